@@ -5,6 +5,7 @@ so executors need no copy of this package, and it must not import from it.
 """
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ SEMI_MAJOR_AXIS_M = 6378137.0
 FLATTENING = 1 / 298.257223563
 
 _ROUNDING = 4 * np.finfo(float).eps
-_MAX_OPEN_RANGES = 1_000_000
+_MAX_OPEN_STRETCHES = 1_000_000
 
 
 def _vertices(lines: pa.Array) -> tuple[np.ndarray, ...]:
@@ -32,8 +33,18 @@ def _norm(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return np.sqrt(x * x + y * y)
 
 
+def _least(group: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each value, the least of its group."""
+    least = np.full(group.max(initial=0) + 1, np.inf)
+    np.minimum.at(least, group, values)
+    return least[group]
+
+
 class Polylines:
-    """Non-empty lines in the plane of unscaled degrees."""
+    """Non-empty lines in the plane of unscaled degrees.
+
+    Segments without length divide zero by zero on purpose, so call under `np.errstate`.
+    """
 
     def __init__(self, lines: pa.Array):
         self.x, self.y, self.first, self.last = _vertices(lines)
@@ -48,58 +59,69 @@ class Polylines:
 
         Of equally near points the earliest wins, so the end of a closed loop is fraction 0.
         """
-        with np.errstate(all="ignore"):
-            candidates = self._candidate_segments(line, x, y)
-            if candidates is None:
-                halves = np.array_split(np.arange(len(x)), 2)
-                return np.hstack([self.locate(line[half], x[half], y[half]) for half in halves])
-            point, start = candidates
-            end = np.minimum(start + 1, self.last[line[point]])
-            dx, dy = self.x[end] - self.x[start], self.y[end] - self.y[start]
-            px, py = x[point] - self.x[start], y[point] - self.y[start]
-            share = np.fmin(np.fmax((px * dx + py * dy) / (dx * dx + dy * dy), 0.0), 1.0)
-            distance = _norm(px - share * dx, py - share * dy)
-
+        located = np.empty((3, len(x)))
+        for point, start in self._candidates(np.arange(len(x)), line, x, y, margin=0.0):
+            distance, noise, *position = self._project(start, line[point], x[point], y[point])
             # Where a line retraces itself, rounding must not decide between the passes.
-            noise = _ROUNDING * (np.abs(px) + np.abs(py))
-            nearest = np.full(len(x), np.inf)
-            np.minimum.at(nearest, point, distance + noise)
-            tied = ~(distance - noise > nearest[point])
-            earliest = self.last[line]
-            np.minimum.at(earliest, point[tied], start[tied])
-            winners = np.flatnonzero(start == earliest[point])
-            won = np.empty(len(x), dtype=int)
-            won[point[winners]] = winners
-
-            dx, dy, share = dx[won], dy[won], share[won]
-            along = self.along[earliest] + share * _norm(dx, dy)
-            fraction = np.nan_to_num(along / self.along[self.last[line]])
-        return np.array([fraction, self.x[earliest] + share * dx, self.y[earliest] + share * dy])
-
-    def _candidate_segments(
-        self, line: np.ndarray, x: np.ndarray, y: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray] | None:
-        """Pairs of a point and the start of a segment that may be nearest to it.
+            tied = ~(distance - noise > _least(point, distance + noise))
+            winner = start == _least(point, np.where(tied, start, np.inf))
+            located[:, point[winner]] = [values[winner] for values in position]
+        return located
+
+    def passes(self, line: np.ndarray, x: np.ndarray, y: np.ndarray, margin: float) -> pa.Array:
+        """For each point, the fractions where its line comes within `margin` of its nearest."""
+        counts, fractions = np.zeros(len(x) + 1, dtype=np.int32), []
+        for point, start in self._candidates(np.arange(len(x)), line, x, y, margin):
+            in_order = np.lexsort((start, point))
+            point, start = point[in_order], start[in_order]
+            distance, _, fraction, _, _ = self._project(start, line[point], x[point], y[point])
+            is_pass = distance <= _least(point, distance) + margin
+            adjacent = (np.diff(point) == 0) & (np.diff(start) == 1)
+            is_pass[1:] &= ~(adjacent & (distance[1:] >= distance[:-1]))
+            is_pass[:-1] &= ~(adjacent & (distance[1:] < distance[:-1]))
+            np.add.at(counts, point[is_pass] + 1, 1)
+            fractions.append(fraction[is_pass])
+        return pa.ListArray.from_arrays(counts.cumsum(dtype=np.int32), np.concatenate(fractions))
+
+    def _project(self, start: np.ndarray, line: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple:
+        """Each point's distance from a segment, its rounding error, and the position nearest it."""
+        last = self.last[line]
+        end = np.minimum(start + 1, last)
+        x0, y0 = self.x[start], self.y[start]
+        dx, dy, px, py = self.x[end] - x0, self.y[end] - y0, x - x0, y - y0
+        share = np.fmin(np.fmax((px * dx + py * dy) / (dx * dx + dy * dy), 0.0), 1.0)
+        fraction = np.nan_to_num((self.along[start] + share * _norm(dx, dy)) / self.along[last])
+        distance = _norm(px - share * dx, py - share * dy)
+        noise = _ROUNDING * (np.abs(px) + np.abs(py))
+        return distance, noise, fraction, x0 + share * dx, y0 + share * dy
+
+    def _candidates(
+        self, points: np.ndarray, line: np.ndarray, x: np.ndarray, y: np.ndarray, margin: float
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Batches of points paired with the starts of segments that may be within `margin` of best.
 
         Lines are halved repeatedly. A stretch of length s whose ends are a and b away from a point
         comes no nearer than (a + b - s) / 2, so it is ruled out once some vertex is nearer than
-        that. This takes about log(vertices) steps per point. Returns None if too many stretches
-        stay open to hold in memory at once.
+        that. This takes about log(vertices) steps per point. If too many stretches stay open to
+        hold in memory, the points are taken in halves.
         """
-        point, low, high = np.arange(len(x)), self.first[line], self.last[line]
-        to_low = _norm(self.x[low] - x, self.y[low] - y)
-        to_high = _norm(self.x[high] - x, self.y[high] - y)
-        nearest = np.minimum(to_low, to_high)
-        slack = 1e-9 * (self.along[high] + nearest)
-        points, starts = [point[:0]], [low[:0]]
+        low, high = self.first[line[points]], self.last[line[points]]
+        to_low = _norm(self.x[low] - x[points], self.y[low] - y[points])
+        to_high = _norm(self.x[high] - x[points], self.y[high] - y[points])
+        nearest = np.zeros(len(x))
+        nearest[points] = np.minimum(to_low, to_high)
+        slack = margin + 1e-9 * (self.along[self.last[line]] + nearest)
+        point, paired, starts = points, [points[:0]], [low[:0]]
         while len(point):
-            if len(point) > _MAX_OPEN_RANGES and len(x) > 1:
-                return None
+            if len(point) > _MAX_OPEN_STRETCHES and len(points) > 1:
+                for half in np.array_split(points, 2):
+                    yield from self._candidates(half, line, x, y, margin)
+                return
             length = self.along[high] - self.along[low]
-            possible = ~(to_low + to_high - length > (2 * nearest + slack)[point])
+            possible = ~(to_low + to_high - length > (2 * (nearest + slack))[point])
             divisible = (high - low > 1) & (length > 0)
             found = np.flatnonzero(possible & ~divisible)
-            points.append(point[found])
+            paired.append(point[found])
             starts.append(low[found])
 
             split = np.flatnonzero(possible & divisible)
@@ -111,7 +133,7 @@ class Polylines:
             low, high = np.concatenate([low, middle]), np.concatenate([middle, high])
             to_low = np.concatenate([to_low[split], to_middle])
             to_high = np.concatenate([to_middle, to_high[split]])
-        return np.concatenate(points), np.concatenate(starts)
+        yield np.concatenate(paired), np.concatenate(starts)
 
 
 def geodesic_lengths(lines: pa.Array) -> pa.Array:

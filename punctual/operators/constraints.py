@@ -83,16 +83,15 @@ def repeated_keys(records: DataFrame) -> DataFrame:
 
 def orphans(records: DataFrame) -> DataFrame:
     """Ids that are referred to but are no key of the target file in the same snapshot."""
-    reference = _per_file(
-        {
-            key.table: f"struct('{key.column}' AS column_name, '{key.target.file_name}' AS target,"
-            f" {field_value(key.table, key.column)} AS missing_id)"
-            for key in FOREIGN_KEYS
-        }
+    references = ", ".join(
+        f"if(file_name = '{key.table.file_name}', struct('{key.column}' AS column_name,"
+        f" '{key.target.file_name}' AS target, {field_value(key.table, key.column)} AS missing_id),"
+        " NULL)"
+        for key in FOREIGN_KEYS
     )
     referred = (
         records.where(F.col("file_name").isin([key.table.file_name for key in FOREIGN_KEYS]))
-        .selectExpr(*FILE, "line_no", f"inline(array({reference}))")
+        .selectExpr(*FILE, "line_no", f"inline(array({references}))")
         .where("missing_id IS NOT NULL")
         .groupBy(*FILE, "column_name", "target", "missing_id")
         .agg(*exprs("count(*) AS records", "min(line_no) AS first_line_no"))

@@ -7,18 +7,17 @@ from typing import Iterator, Tuple
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructField, StructType
 
 from punctual.functions.geo import is_finite
-from punctual.operators.line_lookup import POSITION_COLUMNS, LineLookup
+from punctual.operators.line_lookup import POSITION, POSITION_AND_PASSES, LineLookup
 from punctual.operators.planning import broadcast_limit, computed_once
 
 SHARD_BYTES = 2 * 2**20
 MAX_SHARDS = 2**20
 POINTS_PER_LANE = 100_000
 
-_POSITION = StructType([StructField(name, DoubleType()) for name in POSITION_COLUMNS])
-
 
 class LineLocator:
     """Places points on the lines of a table with `keys`, `geom` and `length_m`.
@@ -26,9 +25,20 @@ class LineLocator:
     `size_bytes` is a measured upper bound on that table. Within the broadcast limit every
     executor gets all lines and points are never shuffled. Beyond it, lines and points meet in
     shards. Both ways run the same arithmetic and agree to the last bit.
+
+    With a `pass_margin` in degrees, points also get `passes`: the fraction of every pass of the
+    line that is at most that much further away than the nearest.
     """
 
-    def __init__(self, lines: DataFrame, keys: Sequence[str], size_bytes: int):
+    def __init__(
+        self,
+        lines: DataFrame,
+        keys: Sequence[str],
+        size_bytes: int,
+        pass_margin: float | None = None,
+    ):
+        self._pass_margin = pass_margin
+        self._position = from_arrow_type(POSITION if pass_margin is None else POSITION_AND_PASSES)
         self._key: Column = F.col(keys[0]) if len(keys) == 1 else F.to_json(F.struct(*keys))
         self._lines = lines.select(self._key.alias("line_key"), "geom", "length_m")
         self._size_bytes = size_bytes
@@ -51,12 +61,13 @@ class LineLocator:
     @cached_property
     def _on_any_line(self):
         lines = self._lines.sparkSession.sparkContext.broadcast(self._lines.toArrow())
+        pass_margin = self._pass_margin
 
-        @F.arrow_udf(_POSITION)
+        @F.arrow_udf(self._position)
         def locate_on_line(
             batches: Iterator[Tuple[pa.Array, pa.Array, pa.Array]],
         ) -> Iterator[pa.Array]:
-            lookup = LineLookup(lines.value)
+            lookup = LineLookup(lines.value, pass_margin)
             for keys, lon, lat in batches:
                 yield lookup.positions(keys, lon, lat)
 
@@ -88,12 +99,14 @@ class LineLocator:
                 *self._lines.columns,
             )
         )
+        pass_margin = self._pass_margin
 
         def locate_in_shard(group: pa.Table, lines: pa.Table) -> pa.Table:
-            positions = LineLookup(lines).positions(group["line_key"], group[lon], group[lat])
+            lookup = LineLookup(lines, pass_margin)
+            positions = lookup.positions(group["line_key"], group[lon], group[lat])
             return group.append_column("position", positions)
 
-        schema = StructType([*salted.schema, StructField("position", _POSITION)])
+        schema = StructType([*salted.schema, StructField("position", self._position)])
         return (
             salted.groupBy("shard", "lane")
             .cogroup(copies.groupBy("line_shard", "line_lane"))

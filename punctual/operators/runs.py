@@ -1,16 +1,35 @@
 """Runs: one vehicle driving one trip on one service day."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from punctual.functions.clock import DEFAULT_ZONE
 from punctual.operators.ordering import stretches
 from punctual.operators.planning import computed_once, exprs
 from punctual.operators.schedule import Schedule
-from punctual.operators.scoring import RUN, locate_pings, shaped_trips
+from punctual.operators.scoring import RUN, bracket_pings, locate_pings, shaped_trips
 
-# A vehicle this near to a call, along the shape, is at that stop.
+# Nearer to a call than these, along the shape, a vehicle is at that stop or approaching it.
 AT_STOP_M = 30
+INCOMING_M = 150
+
+
+def between_stops(pings: DataFrame, schedule: Schedule) -> DataFrame:
+    """Located pings with `from_prev_m` and `to_next_m` to the calls around them, timed or not."""
+    return bracket_pings(pings, schedule, "distance_meters").selectExpr(
+        "*",
+        "distance_meters - prev_call.distance_meters AS from_prev_m",
+        "next_call.distance_meters - distance_meters AS to_next_m",
+    )
+
+
+def status_by_distance(stopped_m: float = AT_STOP_M, incoming_m: float = INCOMING_M) -> Column:
+    """The stop status of a row of `between_stops`; null if its trip has no calls."""
+    return F.expr(
+        f"""CASE WHEN least(from_prev_m, to_next_m) < {stopped_m} THEN 'STOPPED_AT'
+                 WHEN to_next_m < {incoming_m} THEN 'INCOMING_AT'
+                 WHEN coalesce(from_prev_m, to_next_m) IS NOT NULL THEN 'IN_TRANSIT_TO' END"""
+    )
 
 
 def run_summaries(scored: DataFrame) -> DataFrame:

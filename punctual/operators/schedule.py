@@ -57,7 +57,7 @@ class Schedule:
 
     Several schedules can be held side by side: `scope` then names the columns that tell them
     apart, and ids only match within a scope. Geometry that was derived earlier can be passed as
-    `stored_lines` and `stored_calls`.
+    `stored_lines` and `stored_calls`. `pass_margin` is handed on to the `LineLocator`.
     """
 
     trips: DataFrame
@@ -67,6 +67,7 @@ class Schedule:
     scope: tuple[str, ...] = ()
     stored_lines: DataFrame | None = None
     stored_calls: DataFrame | None = None
+    pass_margin: float | None = None
 
     @property
     def trip_key(self) -> list[str]:
@@ -80,7 +81,8 @@ class Schedule:
 
     @cached_property
     def locator(self) -> LineLocator:
-        return LineLocator(self.lines, [*self.scope, "shape_id"], self._sizes["lines"])
+        keys = [*self.scope, "shape_id"]
+        return LineLocator(self.lines, keys, self._sizes["lines"], self.pass_margin)
 
     @cached_property
     def calls(self) -> DataFrame:

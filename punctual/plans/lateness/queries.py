@@ -7,6 +7,7 @@ from punctual.functions.clock import DEFAULT_ZONE, SECOND, local_date, seconds_b
 from punctual.functions.geo import is_finite, is_on_earth
 from punctual.jobs.increments import catch_up
 from punctual.jobs.route_daily import RouteDaily
+from punctual.models.profiles import cluster_rows
 from punctual.operators.ordering import with_previous
 from punctual.operators.percentiles import lateness_distribution, median_seconds
 from punctual.operators.planning import computed_once, concurrently, exprs
@@ -171,6 +172,19 @@ def on_time_performance(
     )
 
 
+def route_delay_profiles(
+    spark: SparkSession, data: Data, groups: int = 4, zone: str = DEFAULT_ZONE
+) -> DataFrame:
+    """Routes clustered by their mix of early, on-time and late running, to find common causes."""
+    kinds = ("early", "on_time", "late")
+    shares = (
+        on_time_performance(spark, data, zone=zone)
+        .where("level = 'route'")
+        .selectExpr("route_id", *(f"{kind} / pings AS {kind}_share" for kind in kinds))
+    )
+    return cluster_rows(checkpoint(shares), [f"{kind}_share" for kind in kinds], groups)
+
+
 def lateness_grid(
     spark: SparkSession, data: Data, cells_per_degree: int = 100, zone: str = DEFAULT_ZONE
 ) -> DataFrame:

@@ -7,8 +7,9 @@ WITH RECURSIVE climbs (stop_id, reached, path) AS (
 )
 SELECT stop_id,
        CASE WHEN list_contains(path, reached) THEN 'cycle'
-            WHEN reached IN (SELECT stop_id FROM stops) THEN 'ok'
+            WHEN is_stop THEN 'ok'
             ELSE 'orphan' END AS outcome,
        if(outcome = 'ok', reached, NULL) AS root_stop_id,
        if(outcome = 'ok', len(path), NULL)::INTEGER AS depth
-FROM climbs QUALIFY len(path) = max(len(path)) OVER (PARTITION BY stop_id)
+FROM climbs LEFT JOIN (SELECT stop_id AS reached, true AS is_stop FROM stops) USING (reached)
+QUALIFY len(path) = max(len(path)) OVER (PARTITION BY stop_id)

@@ -8,7 +8,7 @@ from punctual.functions.geo import great_circle_m, is_finite, planar_bearing
 from punctual.operators.ordering import stretches, with_previous
 from punctual.operators.planning import exprs, union_all
 from punctual.operators.proximity import nearest_stops
-from punctual.operators.runs import AT_STOP_M
+from punctual.operators.runs import AT_STOP_M, INCOMING_M, between_stops, status_by_distance
 from punctual.operators.schedule import shape_vertices
 from punctual.operators.scoring import RUN, bracket_pings, locate_pings
 from punctual.sources.dataset import Data, open_dataset
@@ -57,19 +57,16 @@ def current_stop(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def current_status(
-    spark: SparkSession, data: Data, stopped_m: float = AT_STOP_M, incoming_m: float = 150
+    spark: SparkSession, data: Data, stopped_m: float = AT_STOP_M, incoming_m: float = INCOMING_M
 ) -> DataFrame:
     """Whether each located ping is at, approaching or between stops, by distance along the shape."""
     data = open_dataset(spark, data)
-    return bracket_pings(data.pings, data.schedule, "distance_meters").selectExpr(
+    return between_stops(data.pings, data.schedule).select(
         "ping_id",
-        "distance_meters - prev_call.distance_meters AS from_prev_m",
-        "next_call.distance_meters - distance_meters AS to_next_m",
-        f"""CASE WHEN least(from_prev_m, to_next_m) < {stopped_m} THEN 'STOPPED_AT'
-                 WHEN to_next_m < {incoming_m} THEN 'INCOMING_AT'
-                 WHEN coalesce(from_prev_m, to_next_m) IS NOT NULL THEN 'IN_TRANSIT_TO'
-            END AS derived_status""",
-        "current_status AS reported_status",
+        "from_prev_m",
+        "to_next_m",
+        status_by_distance(stopped_m, incoming_m).alias("derived_status"),
+        F.col("current_status").alias("reported_status"),
     )
 
 

@@ -9,14 +9,16 @@ WITH bound AS (
 )
 SELECT * EXCLUDE (piece, bare),
        CASE WHEN kind = '' THEN raw_value
-            WHEN kind = 'int' AND bare ~ '[-+]?\d+' THEN try_cast(bare AS INTEGER)::VARCHAR
-            WHEN kind = 'smallint' AND bare ~ '[-+]?\d+' THEN try_cast(bare AS SMALLINT)::VARCHAR
-            WHEN kind = 'double' AND bare ~ '[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?'
+            WHEN kind = 'int' AND regexp_full_match(bare, '[-+]?\d+')
+                 THEN try_cast(bare AS INTEGER)::VARCHAR
+            WHEN kind = 'smallint' AND regexp_full_match(bare, '[-+]?\d+')
+                 THEN try_cast(bare AS SMALLINT)::VARCHAR
+            WHEN kind = 'double' AND regexp_full_match(bare, '[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?')
                  AND isfinite(try_cast(bare AS DOUBLE)) THEN try_cast(bare AS DOUBLE)::VARCHAR
             WHEN kind = 'boolean' AND bare IN ('0', '1') THEN bare
-            WHEN kind = 'date' AND bare ~ '\d{8}' AND bare >= '0001'
+            WHEN kind = 'date' AND regexp_full_match(bare, '\d{8}') AND bare >= '0001'
                  THEN try_strptime(bare, '%Y%m%d')::DATE::VARCHAR
-            WHEN kind = 'clock' AND bare ~ '\d{1,3}(:[0-5]\d){2}'
+            WHEN kind = 'clock' AND regexp_full_match(bare, '\d{1,3}(:[0-5]\d){2}')
                  THEN epoch(try_cast(bare AS INTERVAL))::INTEGER::VARCHAR
        END AS plain_value
 FROM bound

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from punctual.operators.schedule import Schedule
 from punctual.schemas import DERIVED_TABLES, SCHEDULE_TABLES, SNAPSHOT, TABLES
+from punctual.sources.filesystem import Folder
 from punctual.sources.landing import read_parquet
 from punctual.sources.warehouse import PUBLISHED, history_store, schedule_store
 
@@ -23,9 +24,13 @@ class Dataset:
     def __init__(self, spark: SparkSession, **tables: DataFrame):
         self.spark = spark
         self._given = tables
+        self._opened = dict(tables)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._given[name] if name in self._given else self._read(name)
+        """A table's files are listed once, so all steps of a query see the same ones."""
+        if name not in self._opened:
+            self._opened[name] = self._read(name)
+        return self._opened[name]
 
     def _read(self, name: str) -> DataFrame:
         raise LookupError(f"this dataset has no table {name}")
@@ -55,12 +60,14 @@ class ParquetFolder(Dataset):
 
     def __init__(self, spark: SparkSession, folder: str | PathLike, **tables: DataFrame):
         super().__init__(spark, **tables)
-        self._folder = str(folder).rstrip("/")
+        self._folder = Folder(spark, folder)
 
     def path(self, name: str) -> str | None:
-        return None if name in self._given else f"{self._folder}/{name}.parquet"
+        return None if name in self._given else f"{self._folder.path}/{name}.parquet"
 
     def _read(self, name: str) -> DataFrame:
+        if name not in TABLES or not self._folder.exists(f"{name}.parquet"):
+            raise LookupError(f"there is no table {name} in {self._folder.path}")
         return read_parquet(self.spark, self.path(name), TABLES[name])
 
 
