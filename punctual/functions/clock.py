@@ -18,8 +18,9 @@ _PAST_CLOCK_CHANGE = 3 * HOUR
 
 
 def floor_div(value: Column, divisor: int) -> Column:
-    """Integer division that rounds down, also below zero."""
-    return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
+    """Division of a 62-bit integer that rounds down, also below zero, where `div` rounds up."""
+    lift = 2**62 // divisor
+    return F.call_function("div", value + lift * divisor, F.lit(divisor)) - lift
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from punctual.schemas import INGEST_LOG, SNAPSHOT
-from punctual.scratch import checkpoint
 from punctual.sources.store import Store
 
 _OUTCOME = ("status", "row_counts", "error_message", "notes")
@@ -30,8 +29,7 @@ class LoadLog:
             "status": F.lit("started"),
             **{name: F.col(name) for name in SNAPSHOT},
         }
-        # Numbered from a checkpoint, so that a retried task gives out the same ids.
-        started = checkpoint(snapshots.select(*SNAPSHOT).sortWithinPartitions(*SNAPSHOT)).select(
+        started = snapshots.sortWithinPartitions(*SNAPSHOT).select(
             *(
                 known.get(field.name, F.lit(None)).cast(field.data_type).alias(field.name)
                 for field in INGEST_LOG.fields

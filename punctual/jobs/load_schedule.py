@@ -16,8 +16,19 @@ from punctual.operators.planning import concurrently
 from punctual.operators.schedule import Schedule
 from punctual.operators.schedule_files import column_outcomes
 from punctual.operators.snapshots import COUNTED_TABLES, Snapshots
-from punctual.schemas import SCHEDULE_TABLES, SNAPSHOT
-from punctual.scratch import checkpoint, stage
+from punctual.schemas import (
+    AGENCY,
+    CALENDAR,
+    CALENDAR_DATES,
+    ROUTES,
+    SHAPES,
+    SNAPSHOT,
+    STOP_TIMES,
+    STOPS,
+    TRIPS,
+    Table,
+)
+from punctual.scratch import checkpoint
 from punctual.sources.snapshot_files import read_snapshot
 from punctual.sources.store import Store
 from punctual.sources.warehouse import PUBLISHED, parts_in, schedule_store
@@ -65,13 +76,14 @@ def load_snapshots(
     store = schedule_store(spark, warehouse)
     log = LoadLog.start(store, snapshots.inventory.where("is_complete"), source_url)
     try:
-        chosen = _choose(snapshots, log, store, roll_back)
-        outcomes, _ = concurrently(
+        counts = snapshots.row_counts()
+        counts, _ = concurrently(
             spark,
-            lambda: checkpoint(_outcomes(snapshots)),
-            lambda: _write_tables(snapshots, chosen, store, log.part),
+            lambda: checkpoint(counts),
+            lambda: _write_tables(snapshots, _choose(snapshots, log, store, roll_back), store, log),
         )
-        concurrently(spark, lambda: _switch_to(chosen, store), lambda: log.finish(store, outcomes))
+        outcomes = _outcomes(snapshots, counts)
+        log.finish(store, outcomes)
         store.publish()
     except Exception as error:
         unchanged = schedule_store(spark, warehouse)
@@ -89,17 +101,44 @@ def load_snapshots(
 
 
 def _choose(snapshots: Snapshots, log: LoadLog, store: Store, roll_back: bool) -> DataFrame:
-    """The snapshots to publish, as rows for the `PUBLISHED` table."""
-    chosen = snapshots.newest.join(log.entries.select(*SNAPSHOT, "ingest_id"), list(SNAPSHOT))
-    if PUBLISHED in store and not roll_back:
-        live = store.read(PUBLISHED).selectExpr("source_name", "snapshot_date AS live_date")
-        chosen = chosen.join(live, "source_name", "left").where(
-            "live_date IS NULL OR snapshot_date >= live_date"
+    """Point each source that gets a new snapshot at this load, and return those sources' rows."""
+    live = snapshots.newest.join(log.entries, list(SNAPSHOT)).selectExpr(
+        *SNAPSHOT, "ingest_id", f"'{log.part}' AS load_part"
+    )
+    if PUBLISHED in store:
+        precedence = "ingest_id" if roll_back else "struct(snapshot_date, ingest_id)"
+        live = (
+            live.unionByName(store.read(PUBLISHED))
+            .groupBy("source_name")
+            .agg(F.expr(f"max_by(struct(snapshot_date, ingest_id, load_part), {precedence}) winner"))
+            .select("source_name", "winner.*")
         )
-    return stage(chosen.selectExpr(*SNAPSHOT, "ingest_id", f"'{log.part}' AS load_part"), "chosen")
+    live = store.replace(PUBLISHED, live)
+    if earlier_loads := set(store.parts(STOP_TIMES.name)):
+        unused = earlier_loads.difference(parts_in(live, F.col("load_part")))
+        for name in COUNTED_TABLES:
+            store.forget(name, unused)
+    return live.where(F.col("load_part") == log.part).drop("load_part")
+
+
+def _write_tables(snapshots: Snapshots, chosen: DataFrame, store: Store, log: LoadLog) -> None:
+    """Add the chosen snapshots' raw tables, and the geometry derived from them as stored."""
+    write = partial(store.append, part=log.part)
+
+    def write_raw(*tables: Table) -> list[DataFrame]:
+        writes = (partial(write, table.name, snapshots.table(table, chosen)) for table in tables)
+        return concurrently(store.spark, *writes)
+
+    def write_schedule() -> None:
+        stored = write_raw(TRIPS, STOP_TIMES, STOPS, SHAPES)
+        write_geometry(Schedule(*stored, scope=chosen.columns), write)
+
+    concurrently(
+        store.spark, write_schedule, partial(write_raw, AGENCY, ROUTES, CALENDAR, CALENDAR_DATES)
+    )
 
 
-def _outcomes(snapshots: Snapshots) -> DataFrame:
+def _outcomes(snapshots: Snapshots, counts: DataFrame) -> DataFrame:
     skipped = (
         column_outcomes(snapshots.headers)
         .where("outcome = 'skipped'")
@@ -107,34 +146,12 @@ def _outcomes(snapshots: Snapshots) -> DataFrame:
         .agg(F.expr("sort_array(collect_list(column_name || ' in ' || file_name)) AS skipped"))
     )
     return (
-        snapshots.verdicts.join(snapshots.row_counts(), list(SNAPSHOT), "left")
+        snapshots.verdicts.join(counts, list(SNAPSHOT), "left")
         .join(skipped, list(SNAPSHOT), "left")
+        .withColumn("counts", F.expr("if(status = 'completed', counts, NULL)"))
         .selectExpr(
             "* EXCEPT (skipped)",
             "to_json(counts) AS row_counts",
             "'skipped columns: ' || array_join(skipped, ', ') AS notes",
         )
     )
-
-
-def _write_tables(snapshots: Snapshots, chosen: DataFrame, store: Store, part: str) -> None:
-    """Add the chosen snapshots' rows, which no reader sees until `PUBLISHED` names their load."""
-    scope = (*SNAPSHOT, "ingest_id")
-    raw = {table.name: snapshots.table(table, chosen.select(*scope)) for table in SCHEDULE_TABLES}
-    schedule = Schedule(raw["trips"], raw["stop_times"], raw["stops"], raw["shapes"], scope)
-    write = partial(store.append, part=part)
-    concurrently(
-        store.spark,
-        partial(write_geometry, schedule, write),
-        *(partial(write, name, rows) for name, rows in raw.items()),
-    )
-
-
-def _switch_to(chosen: DataFrame, store: Store) -> None:
-    """Point the chosen sources at their new rows, and let go of loads that no source uses."""
-    if PUBLISHED in store:
-        others = store.read(PUBLISHED).join(chosen, "source_name", "left_anti")
-        chosen = chosen.unionByName(others)
-    in_use = parts_in(store.replace(PUBLISHED, chosen), F.col("load_part"))
-    for name in COUNTED_TABLES:
-        store.forget(name, set(store.parts(name)).difference(in_use))

@@ -23,7 +23,7 @@ def observed_arrivals(pings: DataFrame, schedule: Schedule, zone: str = DEFAULT_
     `observed_sec` since the epoch. `delay_sec` is untrimmed, and null for an untimed call.
     """
     located = locate_pings(pings, schedule, zone).select(
-        *RUN, "route_id", *PING_ORDER, "actual_fraction", "distance_meters"
+        *RUN, *PING_ORDER, "actual_fraction", "distance_meters"
     )
     in_order = Window.partitionBy(*RUN, "slice").orderBy(*PING_ORDER)
     before = F.lag(F.struct("received_at", "actual_fraction", "distance_meters")).over(in_order)

@@ -110,7 +110,8 @@ def fault_summary(records: DataFrame) -> DataFrame:
     """One row per snapshot that breaks any rule, with its first fault spelled out as `faults`."""
 
     def described(violations: DataFrame, line_no: str, text: str) -> DataFrame:
-        return violations.selectExpr(*FILE, f"{line_no} AS line_no", f"{text} AS fault")
+        fault = f"struct(file_name, {line_no} AS line_no, {text} AS fault)"
+        return violations.groupBy(*SNAPSHOT).agg(*exprs("count(*) found", f"min({fault}) head"))
 
     faults = union_all(
         [
@@ -135,7 +136,7 @@ def fault_summary(records: DataFrame) -> DataFrame:
     )
     return (
         faults.groupBy(*SNAPSHOT)
-        .agg(*exprs("count(*) AS found", "min(struct(file_name, line_no, fault)) AS head"))
+        .agg(*exprs("sum(found) AS found", "min(head) AS head"))
         .selectExpr(
             *SNAPSHOT,
             "format_string('%s line %d: %s (faults in all: %d)',"

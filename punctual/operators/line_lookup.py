@@ -23,13 +23,14 @@ POSITION_AND_PASSES = pa.struct([*POSITION, pa.field("passes", pa.list_(pa.float
 class LineLookup:
     """The rows of a table with `line_key`, `geom` and `length_m`, ready for searching."""
 
-    def __init__(self, lines: pa.Table, pass_margin: float | None):
+    def __init__(self, lines: pa.Table):
         self.keys = lines["line_key"].combine_chunks()
         self.lines = Polylines(lines["geom"].combine_chunks())
         self.length_m = lines["length_m"].to_numpy()
-        self.pass_margin = pass_margin
 
-    def positions(self, keys: pa.Array, lon: pa.Array, lat: pa.Array) -> pa.StructArray:
+    def positions(
+        self, keys: pa.Array, lon: pa.Array, lat: pa.Array, pass_margin: float | None
+    ) -> pa.StructArray:
         """Each point's position, or null if there is no line with its key."""
         line = pc.index_in(keys, value_set=self.keys).fill_null(-1).to_numpy()
         known = line >= 0
@@ -37,8 +38,8 @@ class LineLookup:
         with np.errstate(all="ignore"):
             fraction, line_lon, line_lat = self.lines.locate(line, x, y)
             fields, values = POSITION, [fraction, fraction * self.length_m[line], line_lon, line_lat]
-            if self.pass_margin is not None:
+            if pass_margin is not None:
                 fields = POSITION_AND_PASSES
-                values.append(self.lines.passes(line, x, y, self.pass_margin))
+                values.append(self.lines.passes(line, x, y, pass_margin))
         found = pa.StructArray.from_arrays(values, fields=fields)
         return found.take(pa.array(known.cumsum() - 1, mask=~known))

@@ -5,10 +5,11 @@ from functools import cached_property
 from typing import Iterator, Tuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from punctual.functions.geo import is_finite
 from punctual.operators.line_lookup import POSITION, POSITION_AND_PASSES, LineLookup
@@ -19,62 +20,73 @@ MAX_SHARDS = 2**20
 POINTS_PER_LANE = 100_000
 
 
+def _position_type(pass_margin: float | None) -> DataType:
+    return from_arrow_type(POSITION if pass_margin is None else POSITION_AND_PASSES)
+
+
 class LineLocator:
     """Places points on the lines of a table with `keys`, `geom` and `length_m`.
 
     `size_bytes` is a measured upper bound on that table. Within the broadcast limit every
     executor gets all lines and points are never shuffled. Beyond it, lines and points meet in
     shards. Both ways run the same arithmetic and agree to the last bit.
-
-    With a `pass_margin` in degrees, points also get `passes`: the fraction of every pass of the
-    line that is at most that much further away than the nearest.
     """
 
-    def __init__(
-        self,
-        lines: DataFrame,
-        keys: Sequence[str],
-        size_bytes: int,
-        pass_margin: float | None = None,
-    ):
-        self._pass_margin = pass_margin
-        self._position = from_arrow_type(POSITION if pass_margin is None else POSITION_AND_PASSES)
-        self._key: Column = F.col(keys[0]) if len(keys) == 1 else F.to_json(F.struct(*keys))
+    def __init__(self, lines: DataFrame, keys: Sequence[str], size_bytes: int):
+        self._key = F.col(keys[0]) if len(keys) == 1 else F.to_json(F.struct(*keys))
         self._lines = lines.select(self._key.alias("line_key"), "geom", "length_m")
         self._size_bytes = size_bytes
-        self._fits_broadcast = size_bytes <= broadcast_limit(lines.sparkSession)
 
-    def locate(self, points: DataFrame, lon: str, lat: str, row_key: Sequence[str]) -> DataFrame:
+    def locate(
+        self,
+        points: DataFrame,
+        lon: str,
+        lat: str,
+        row_key: Sequence[str],
+        pass_margin: float | None = None,
+    ) -> DataFrame:
         """Add `fraction`, `distance_meters` and the nearest point `line_lon`, `line_lat`.
 
         The fraction is planar and the length it is multiplied by is geodesic, so `distance_meters`
         is a scale along the line rather than a surveyed distance. Points without a line or with a
         non-finite coordinate drop. `row_key` names columns that tell the points apart.
+
+        With a `pass_margin` in degrees, points also get `passes`: the fraction of every pass of the
+        line that is at most that much further away than the nearest.
         """
         points = points.where(is_finite(lon, lat))
-        if self._fits_broadcast:
-            placed = points.select("*", computed_once(self._on_any_line(self._key, lon, lat)))
+        if self._size_bytes <= broadcast_limit(points.sparkSession):
+            placed = self._by_broadcast(points, lon, lat, pass_margin)
         else:
-            placed = self._in_shards(points, lon, lat, row_key)
+            placed = self._in_shards(points, lon, lat, row_key, pass_margin)
         return placed.where("fraction IS NOT NULL")
 
     @cached_property
-    def _on_any_line(self):
-        lines = self._lines.sparkSession.sparkContext.broadcast(self._lines.toArrow())
-        pass_margin = self._pass_margin
+    def _all_lines(self) -> Broadcast:
+        return self._lines.sparkSession.sparkContext.broadcast(self._lines.toArrow())
 
-        @F.arrow_udf(self._position)
+    def _by_broadcast(
+        self, points: DataFrame, lon: str, lat: str, pass_margin: float | None
+    ) -> DataFrame:
+        lines = self._all_lines
+
+        @F.arrow_udf(_position_type(pass_margin))
         def locate_on_line(
             batches: Iterator[Tuple[pa.Array, pa.Array, pa.Array]],
         ) -> Iterator[pa.Array]:
-            lookup = LineLookup(lines.value, pass_margin)
-            for keys, lon, lat in batches:
-                yield lookup.positions(keys, lon, lat)
+            lookup = LineLookup(lines.value)
+            for batch in batches:
+                yield lookup.positions(*batch, pass_margin)
 
-        return locate_on_line
+        return points.select("*", computed_once(locate_on_line(self._key, lon, lat)))
 
     def _in_shards(
-        self, points: DataFrame, lon: str, lat: str, row_key: Sequence[str]
+        self,
+        points: DataFrame,
+        lon: str,
+        lat: str,
+        row_key: Sequence[str],
+        pass_margin: float | None,
     ) -> DataFrame:
         """Hash lines into small shards and salt each shard into as many lanes as its points need.
 
@@ -99,14 +111,12 @@ class LineLocator:
                 *self._lines.columns,
             )
         )
-        pass_margin = self._pass_margin
 
         def locate_in_shard(group: pa.Table, lines: pa.Table) -> pa.Table:
-            lookup = LineLookup(lines, pass_margin)
-            positions = lookup.positions(group["line_key"], group[lon], group[lat])
-            return group.append_column("position", positions)
+            batch = group["line_key"], group[lon], group[lat]
+            return group.append_column("position", LineLookup(lines).positions(*batch, pass_margin))
 
-        schema = StructType([*salted.schema, StructField("position", self._position)])
+        schema = StructType([*salted.schema, StructField("position", _position_type(pass_margin))])
         return (
             salted.groupBy("shard", "lane")
             .cogroup(copies.groupBy("line_shard", "line_lane"))

@@ -6,7 +6,6 @@ sequence of points takes the passes that keep most of it moving forward.
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -37,17 +36,18 @@ def score_in_order(
 
     `is_anchor` is false where the reported position was set aside and the fraction interpolated.
     """
-    schedule = replace(schedule, pass_margin=PASS_MARGIN)
     calls = _match(
-        schedule.locate_calls().withColumn("clock", F.col("stop_sequence")),
-        ["trip_id"],
+        schedule.locate_calls(PASS_MARGIN).withColumn("clock", F.col("stop_sequence")),
+        ["trip_id", "route_id", "shape_id"],
         ["stop_sequence", "arrival_time"],
     )
-    ordered = replace(schedule, stored_calls=calls.where("is_anchor"))
+    timetables = schedule.calls_by_trip(
+        "arrival_time", among=calls.where("is_anchor AND arrival_time IS NOT NULL")
+    ).select("trip_id", "calls")
 
     offset = great_circle_m("vehicle_lon", "vehicle_lat", "line_lon", "line_lat")
     located = checkpoint(
-        locate_pings(pings, schedule, zone).select(
+        locate_pings(pings, schedule, zone, pass_margin=PASS_MARGIN).select(
             *RUN,
             "route_id",
             *PING_ORDER,
@@ -61,7 +61,6 @@ def score_in_order(
     matched = _match(
         pieces, [*RUN, "route_id", "piece"], ["ping_id", "received_at", "nearest_fraction"]
     ).withColumnRenamed("fraction", "actual_fraction")
-    timetables = ordered.calls_by_trip("arrival_time", timed_only=True)
     return with_lateness(bracket(schedule.attach(matched, timetables, "left")), zone)
 
 

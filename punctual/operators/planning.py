@@ -1,6 +1,6 @@
 """Small helpers that shape Spark's physical plans."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -13,6 +13,8 @@ _DEFAULT_BROADCAST_LIMIT = 128 * 2**20
 
 # Spark does not cut files into splits smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
+# Less compressed input than this is not worth a task of its own.
+_SMALLEST_SHARE_BYTES = 400 * 2**10
 
 
 def exprs(*texts: str) -> list[Column]:
@@ -39,18 +41,18 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
 
 
-def measure_bytes(*frames: DataFrame) -> list[int]:
-    """The uncompressed size of each frame of flat columns, all measured in one job."""
+def measure_bytes(*tables: tuple[DataFrame, Sequence[str]]) -> list[int]:
+    """The uncompressed size of the given flat columns of each table, all measured in one job."""
 
-    def row_sizes(number: int, frame: DataFrame) -> DataFrame:
-        texts = [name for name, kind in frame.dtypes if kind == "string"]
+    def row_sizes(number: int, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        texts = [name for name, kind in rows.dtypes if name in columns and kind == "string"]
         size = " + ".join(
-            [f"{8 * len(frame.columns)}L", *(f"nvl(octet_length({name}), 0)" for name in texts)]
+            [f"{8 * len(columns)}L", *(f"nvl(octet_length({name}), 0)" for name in texts)]
         )
-        return frame.selectExpr(f"{number} AS frame", f"{size} AS size")
+        return rows.selectExpr(f"{number} AS number", f"{size} AS size")
 
-    sizes = union_all(row_sizes(number, frame) for number, frame in enumerate(frames))
-    totals = (f"nvl(sum(size) FILTER (WHERE frame = {number}), 0)" for number in range(len(frames)))
+    sizes = union_all(row_sizes(number, *table) for number, table in enumerate(tables))
+    totals = (f"nvl(sum(size) FILTER (WHERE number = {n}), 0)" for n in range(len(tables)))
     return list(sizes.selectExpr(*totals).first())
 
 
@@ -64,13 +66,15 @@ def skew_tolerant(lookup: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
-    """Deal an input that has fewer splits than there are cores out to all of them.
+    """Deal an input that has fewer splits than there are cores out to more of them.
 
-    For use before costly per-row work. Large inputs are returned as they are.
+    For use before costly per-row work. Large inputs, and tiny ones, are returned as they are.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows.repartition(cores, *columns) if size < cores * _SMALLEST_SPLIT_BYTES else rows
+    tasks = min(cores, size // _SMALLEST_SHARE_BYTES)
+    has_few_splits = size < cores * _SMALLEST_SPLIT_BYTES
+    return rows.repartition(tasks, *columns) if has_few_splits and tasks > 1 else rows
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:

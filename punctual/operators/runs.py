@@ -7,7 +7,7 @@ from punctual.functions.clock import DEFAULT_ZONE
 from punctual.operators.ordering import stretches
 from punctual.operators.planning import computed_once, exprs
 from punctual.operators.schedule import Schedule
-from punctual.operators.scoring import RUN, bracket_pings, locate_pings, shaped_trips
+from punctual.operators.scoring import RUN, bracket_pings, locate_pings
 
 # Nearer to a call than these, along the shape, a vehicle is at that stop or approaching it.
 AT_STOP_M = 30
@@ -16,7 +16,7 @@ INCOMING_M = 150
 
 def between_stops(pings: DataFrame, schedule: Schedule) -> DataFrame:
     """Located pings with `from_prev_m` and `to_next_m` to the calls around them, timed or not."""
-    return bracket_pings(pings, schedule, "distance_meters").selectExpr(
+    return bracket_pings(pings, schedule, schedule.calls_by_trip("distance_meters")).selectExpr(
         "*",
         "distance_meters - prev_call.distance_meters AS from_prev_m",
         "next_call.distance_meters - distance_meters AS to_next_m",
@@ -63,7 +63,7 @@ def stop_visits(
 ) -> DataFrame:
     """One row per stretch of a run's consecutive pings at the same call, with its `stop_id`."""
     calls = schedule.calls_by_trip("stop_id", "distance_meters")
-    located = locate_pings(pings, schedule, zone, calls.join(shaped_trips(schedule), "trip_id"))
+    located = locate_pings(pings, schedule, zone, calls)
     gap = "abs(c.distance_meters - distance_meters)"
     nearest = F.expr(
         f"""array_min(transform(

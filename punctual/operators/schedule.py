@@ -1,7 +1,7 @@
 """A timetable together with the geometry derived from it."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from copy import copy
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -11,11 +11,13 @@ from pyspark.sql.types import DoubleType
 from punctual.functions.geo import is_finite, make_point
 from punctual.functions.polyline import geodesic_lengths
 from punctual.operators.locate import LineLocator
-from punctual.operators.planning import broadcast_limit, measure_bytes, skew_tolerant
-from punctual.scratch import stage
+from punctual.operators.planning import broadcast_limit, measure_bytes, skew_tolerant, spread
+from punctual.scratch import checkpoint, stage
 
 PROGRESS_COLUMNS = ("trip_id", "stop_sequence", "stop_id", "fraction", "distance_meters")
 
+_OF_TRIP = ("route_id", "shape_id")
+
 
 def line_length_m(line: Column | str) -> Column:
     """The length of a non-empty line in metres on the WGS84 ellipsoid."""
@@ -31,7 +33,7 @@ def shape_lines(shapes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """One row per shape: its vertices in order as `geom`, with `n_points` and `length_m`."""
     vertex = F.struct("shape_pt_sequence", make_point("shape_pt_lon", "shape_pt_lat").alias("at"))
     return (
-        shape_vertices(shapes)
+        shape_vertices(spread(shapes, *scope, "shape_id"))
         .groupBy(*scope, "shape_id")
         .agg(F.sort_array(F.collect_list(vertex))["at"].alias("geom"))
         .withColumns({"n_points": F.size("geom"), "length_m": line_length_m("geom")})
@@ -51,65 +53,80 @@ def stop_places(stops: DataFrame, *more: Column) -> DataFrame:
     return stops.select("stop_id", F.coalesce("parent_station", "stop_id").alias("place_id"), *more)
 
 
-@dataclass(frozen=True)
 class Schedule:
     """The tables that pings are scored against.
 
     Several schedules can be held side by side: `scope` then names the columns that tell them
-    apart, and ids only match within a scope. Geometry that was derived earlier can be passed as
-    `stored_lines` and `stored_calls`. `pass_margin` is handed on to the `LineLocator`.
+    apart, and ids only match within a scope. `lines` and `calls` are derived unless they are
+    passed in from storage.
     """
 
-    trips: DataFrame
-    stop_times: DataFrame
-    stops: DataFrame
-    shapes: DataFrame
-    scope: tuple[str, ...] = ()
-    stored_lines: DataFrame | None = None
-    stored_calls: DataFrame | None = None
-    pass_margin: float | None = None
+    def __init__(
+        self,
+        trips: DataFrame,
+        stop_times: DataFrame,
+        stops: DataFrame,
+        shapes: DataFrame,
+        scope: Sequence[str] = (),
+        lines: DataFrame | None = None,
+        calls: DataFrame | None = None,
+    ):
+        self.trips, self.stop_times, self.stops, self.shapes = trips, stop_times, stops, shapes
+        self.scope = tuple(scope)
+        self.trip_key = [*scope, "trip_id"]
+        self._stored_lines, self._stored_calls = lines, calls
 
     @property
-    def trip_key(self) -> list[str]:
-        return [*self.scope, "trip_id"]
+    def shaped_trips(self) -> DataFrame:
+        """The route and shape of every trip that names a shape."""
+        return self.trips.where("shape_id IS NOT NULL").select(*self.trip_key, *_OF_TRIP)
 
     @cached_property
     def lines(self) -> DataFrame:
-        if self.stored_lines is not None:
-            return self.stored_lines
+        if self._stored_lines is not None:
+            return self._stored_lines
         return shape_lines(self.shapes, self.scope)
 
     @cached_property
     def locator(self) -> LineLocator:
-        keys = [*self.scope, "shape_id"]
-        return LineLocator(self.lines, keys, self._sizes["lines"], self.pass_margin)
+        return LineLocator(self.lines, [*self.scope, "shape_id"], self._sizes["lines"])
 
     @cached_property
     def calls(self) -> DataFrame:
-        """`PROGRESS_COLUMNS` and `arrival_time` of every call that has a place on a shape."""
-        if self.stored_calls is not None:
-            return self.stored_calls
-        return self.locate_calls().select(*self.scope, *PROGRESS_COLUMNS, "arrival_time")
+        """`PROGRESS_COLUMNS`, arrival time, route and shape of every call that can be located."""
+        if self._stored_calls is not None:
+            return self._stored_calls
+        return self.locate_calls().select(*self.scope, *PROGRESS_COLUMNS, "arrival_time", *_OF_TRIP)
+
+    @cached_property
+    def timetables(self) -> DataFrame:
+        """`calls_by_trip` of the timed calls with their arrival times: all that scoring needs."""
+        return self.calls_by_trip("arrival_time", among=self.calls.where("arrival_time IS NOT NULL"))
 
-    def locate_calls(self) -> DataFrame:
-        """Calls with their stop's position and the point of the trip's shape nearest to it."""
+    def locate_calls(self, pass_margin: float | None = None) -> DataFrame:
+        """Calls with their stop's position and all that `LineLocator.locate` adds."""
         stop_key = [*self.scope, "stop_id"]
         calls = (
-            self.stop_times.select(*self.trip_key, "stop_sequence", "stop_id", "arrival_time")
+            spread(self.stop_times, *self.trip_key)
+            .select(*self.trip_key, "stop_sequence", "stop_id", "arrival_time")
             .join(self.stops.select(*stop_key, "stop_lon", "stop_lat"), stop_key)
-            .join(self.trips.select(*self.trip_key, "shape_id"), self.trip_key)
+            .join(self.shaped_trips, self.trip_key)
         )
-        return self.locator.locate(calls, "stop_lon", "stop_lat", ["trip_id", "stop_sequence"])
+        call_key = ["trip_id", "stop_sequence"]
+        return self.locator.locate(calls, "stop_lon", "stop_lat", call_key, pass_margin)
 
-    def calls_by_trip(self, *fields: str, timed_only: bool = False) -> DataFrame:
-        """One row per trip with an array `calls` of `fraction`, `stop_sequence` and `fields`.
+    def calls_by_trip(self, *fields: str, among: DataFrame | None = None) -> DataFrame:
+        """Each trip's route, shape and array of `calls`: `fraction`, `stop_sequence` and `fields`.
 
-        The array is in order along the shape. Joining it gives a ping its whole timetable without
-        multiplying rows.
+        The array is in order along the shape, and holds all calls or those `among` the given rows.
+        Joining it gives a ping its whole timetable without multiplying rows.
         """
-        calls = self.calls.where("arrival_time IS NOT NULL") if timed_only else self.calls
         call = F.struct("fraction", "stop_sequence", *fields)
-        return calls.groupBy(*self.trip_key).agg(F.sort_array(F.collect_list(call)).alias("calls"))
+        return (
+            (self.calls if among is None else among)
+            .groupBy(*self.trip_key, *_OF_TRIP)
+            .agg(F.sort_array(F.collect_list(call)).alias("calls"))
+        )
 
     def attach(self, pings: DataFrame, per_trip: DataFrame, how: str = "inner") -> DataFrame:
         """Join pings to a table that was derived from the trips and their calls.
@@ -117,20 +134,28 @@ class Schedule:
         It is broadcast if these were measured to be within the limit. Otherwise the join
         shuffles, and adaptive execution splits the busiest trips.
         """
-        fits = self._sizes["timetable"] <= broadcast_limit(self.trips.sparkSession)
-        side = F.broadcast(per_trip) if fits else skew_tolerant(per_trip)
+        side = F.broadcast(per_trip) if self._fits("timetable") else skew_tolerant(per_trip)
         return pings.join(side, self.trip_key, how)
 
+    def with_lines(self, lines: DataFrame) -> "Schedule":
+        """The same schedule, reading its lines from a stored copy."""
+        tables = self.trips, self.stop_times, self.stops, self.shapes
+        return Schedule(*tables, self.scope, lines, self._stored_calls)
+
     def staged(self) -> "Schedule":
-        """The same schedule with its geometry computed once, for scoring many batches."""
-        with_lines = replace(self, stored_lines=stage(self.lines, "lines"))
-        return replace(with_lines, stored_calls=stage(with_lines.calls, "calls"))
+        """The same schedule with all its work for scoring done once, to score many batches."""
+        staged = copy(self) if self._fits("lines") else self.with_lines(stage(self.lines, "lines"))
+        staged.timetables = checkpoint(staged.timetables)
+        return staged
+
+    def _fits(self, what: str) -> bool:
+        return self._sizes[what] <= broadcast_limit(self.trips.sparkSession)
 
     @cached_property
     def _sizes(self) -> dict[str, int]:
         lines, trips, calls = measure_bytes(
-            self.shapes.select(*self.scope, "shape_id", "shape_pt_lon", "shape_pt_lat"),
-            self.trips.select(*self.trip_key, "route_id", "shape_id"),
-            self.stop_times.select(*self.trip_key, "stop_id", "stop_sequence", "arrival_time"),
+            (self.shapes, [*self.scope, "shape_id", "shape_pt_lon", "shape_pt_lat"]),
+            (self.trips, [*self.trip_key, *_OF_TRIP]),
+            (self.stop_times, ["trip_id", "stop_id", "stop_sequence", "arrival_time"]),
         )
         return {"lines": lines, "timetable": trips + calls}

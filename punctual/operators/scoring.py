@@ -40,29 +40,24 @@ def locate_pings(
     zone: Column | str = DEFAULT_ZONE,
     trips: DataFrame | None = None,
     ping_key: Sequence[str] = ("ping_id",),
+    pass_margin: float | None = None,
 ) -> DataFrame:
     """Pings of trips that have a shape, with their position along it and their `service_date`.
 
     `route_id` becomes the schedule's, whatever the vehicle claimed. A ping is located however far
-    from the shape it lies. Further columns of `trips`, if given, are passed on to the pings.
+    from the shape it lies. `trips` replaces the schedule's `shaped_trips`, to pass on more columns.
     """
     if trips is None:
-        trips = shaped_trips(schedule)
-    assigned = spread(pings.where("trip_id IS NOT NULL").drop("route_id"), *ping_key)
+        trips = schedule.shaped_trips
+    assigned = spread(pings, *ping_key).drop("route_id")
     located = schedule.locator.locate(
-        schedule.attach(assigned, trips), "vehicle_lon", "vehicle_lat", ping_key
+        schedule.attach(assigned, trips), "vehicle_lon", "vehicle_lat", ping_key, pass_margin
     )
     return located.withColumnRenamed("fraction", "actual_fraction").withColumn(
         "service_date", service_date(zone)
     )
 
 
-def shaped_trips(schedule: Schedule) -> DataFrame:
-    """The route and shape of every trip that names a shape."""
-    trips = schedule.trips.where("shape_id IS NOT NULL")
-    return trips.select(*schedule.trip_key, "route_id", "shape_id")
-
-
 def bracket(located: DataFrame) -> DataFrame:
     """Replace the array `calls` by `prev_call` and `next_call`, each null where there is none.
 
@@ -78,15 +73,12 @@ def bracket(located: DataFrame) -> DataFrame:
 
 
 def bracket_pings(
-    pings: DataFrame,
-    schedule: Schedule,
-    *call_fields: str,
-    timed_only: bool = False,
-    zone: str = DEFAULT_ZONE,
+    pings: DataFrame, schedule: Schedule, calls: DataFrame, zone: str = DEFAULT_ZONE
 ) -> DataFrame:
-    """All located pings, with `call_fields` of the calls just behind and just ahead."""
-    calls = schedule.calls_by_trip(*call_fields, timed_only=timed_only)
-    trips = shaped_trips(schedule).join(calls, schedule.trip_key, "left")
+    """All located pings, bracketed among the `calls` of `Schedule.calls_by_trip`."""
+    trips = schedule.shaped_trips.join(
+        calls.select(*schedule.trip_key, "calls"), schedule.trip_key, "left"
+    )
     return bracket(locate_pings(pings, schedule, zone, trips))
 
 
@@ -119,20 +111,18 @@ def score_pings(
     pings: DataFrame,
     schedule: Schedule,
     zone: Column | str = DEFAULT_ZONE,
-    trips: DataFrame | None = None,
+    routes: DataFrame | None = None,
     ping_key: Sequence[str] = ("ping_id",),
 ) -> DataFrame:
     """The pings that lie between two timed calls of their trip, with their untrimmed lateness.
 
-    Only arrival times count, so a scheduled layover shows as lateness. `zone` may be a column of
-    `trips`, to score every trip in its own time zone.
+    Only arrival times count, so a scheduled layover shows as lateness. With `routes`, only their
+    trips are scored, and `zone` may be one of their columns.
     """
-    if trips is None:
-        trips = shaped_trips(schedule)
-    timetables = schedule.calls_by_trip("arrival_time", timed_only=True)
-    located = locate_pings(
-        pings, schedule, zone, timetables.join(trips, schedule.trip_key), ping_key
-    )
+    timetables = schedule.timetables
+    if routes is not None:
+        timetables = timetables.join(routes, [*schedule.scope, "route_id"])
+    located = locate_pings(pings, schedule, zone, timetables, ping_key)
     return with_lateness(bracket(located), zone).where("lateness_us IS NOT NULL")
 
 

@@ -1,13 +1,13 @@
 """A set of raw schedule snapshots: which of them can be loaded, and their typed tables."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from punctual.operators import schedule_files
 from punctual.operators.constraints import fault_summary
-from punctual.operators.planning import exprs, union_all
+from punctual.operators.planning import concurrently, union_all
 from punctual.operators.schedule import Schedule
 from punctual.schemas import (
     DERIVED_TABLES,
@@ -91,15 +91,18 @@ class Snapshots:
         return rows.join(among, list(SNAPSHOT))
 
     def schedule(self, among: DataFrame) -> Schedule:
-        """The schedules of the listed snapshots, side by side."""
+        """The schedules of the listed snapshots side by side, typed once and staged."""
         listed = among.select(*SNAPSHOT)
-        tables = (self.table(table, listed) for table in (TRIPS, STOP_TIMES, STOPS, SHAPES))
-        return Schedule(*tables, scope=SNAPSHOT)
+        stagings = (
+            partial(stage, self.table(table, listed), table.name)
+            for table in (TRIPS, STOP_TIMES, STOPS, SHAPES)
+        )
+        return Schedule(*concurrently(among.sparkSession, *stagings), scope=SNAPSHOT)
 
     def row_counts(self) -> DataFrame:
-        """Per loadable snapshot, the struct `counts` of the rows in each of `COUNTED_TABLES`.
+        """Per snapshot, the struct `counts` of the rows it has for each of `COUNTED_TABLES`.
 
-        Snapshots that a newer one supersedes are counted too, without building their geometry.
+        No geometry is built for this, so snapshots that a newer one supersedes cost little.
         """
         shapes, trips, calls = (
             schedule_files.typed_table(self.records, table) for table in (SHAPES, TRIPS, STOP_TIMES)
@@ -125,5 +128,4 @@ class Snapshots:
             f"sum(if(origin = '{origins.get(name, name)}', count, 0)) AS {name}"
             for name in COUNTED_TABLES
         )
-        totals = tallies.groupBy(*SNAPSHOT).agg(*exprs(f"struct({counts}) AS counts"))
-        return totals.join(self.loadable, list(SNAPSHOT))
+        return tallies.groupBy(*SNAPSHOT).agg(F.expr(f"struct({counts}) AS counts"))

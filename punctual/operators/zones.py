@@ -1,23 +1,19 @@
-"""Each trip's own time zone, for networks that span several."""
+"""Each route's own time zone, for networks that span several."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from punctual.operators.schedule import Schedule
-from punctual.operators.scoring import shaped_trips
-
 
-def zoned_trips(schedule: Schedule, routes: DataFrame, agency: DataFrame) -> DataFrame:
-    """`shaped_trips` with `agency_id` and `agency_timezone`.
+def zoned_routes(routes: DataFrame, agency: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Each route with its `agency_id` and `agency_timezone`.
 
-    Trips drop unless that is exactly a name in the time zone database. Spark would also take
+    Routes drop unless that is exactly a name in the time zone database. Spark would also take
     offsets and abbreviations, which know nothing of daylight saving, and fail the job on the rest.
     """
     java = agency.sparkSession._jvm.java
     names = java.lang.String.join(",", java.time.ZoneId.getAvailableZoneIds())
-    route_key, agency_key = [*schedule.scope, "route_id"], [*schedule.scope, "agency_id"]
     zones = agency.where(F.array_contains(F.split(F.lit(names), ","), F.col("agency_timezone")))
-    zoned_routes = routes.select(*route_key, "agency_id").join(
-        zones.select(*agency_key, "agency_timezone"), agency_key
-    )
-    return shaped_trips(schedule).join(zoned_routes, route_key)
+    key = [*scope, "agency_id"]
+    return routes.select(*key, "route_id").join(zones.select(*key, "agency_timezone"), key)

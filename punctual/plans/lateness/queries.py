@@ -10,7 +10,7 @@ from punctual.jobs.route_daily import RouteDaily
 from punctual.models.profiles import cluster_rows
 from punctual.operators.ordering import with_previous
 from punctual.operators.percentiles import lateness_distribution, median_seconds
-from punctual.operators.planning import computed_once, concurrently, exprs
+from punctual.operators.planning import computed_once, concurrently, exprs, spread
 from punctual.operators.polls import ENTITY, accepted_pings, decode_polls
 from punctual.operators.runs import run_summaries
 from punctual.operators.schedule import shape_vertices
@@ -23,12 +23,11 @@ from punctual.operators.scoring import (
     bracket_pings,
     lateness_micros,
     score_pings,
-    shaped_trips,
     trim,
     with_lateness,
 )
 from punctual.operators.snapshots import Snapshots, timeline
-from punctual.operators.zones import zoned_trips
+from punctual.operators.zones import zoned_routes
 from punctual.schemas import AGENCY, ROUTES, SNAPSHOT
 from punctual.scratch import checkpoint, new_folder, stage
 from punctual.sources.dataset import Data, Dataset, open_dataset
@@ -282,7 +281,7 @@ def ping_drop_reasons(spark: SparkSession, data: Data, zone: str = DEFAULT_ZONE)
                     ELSE 'unknown_trip' END AS reason""",
         )
     )
-    bracketed = bracket_pings(data.pings, data.schedule, "arrival_time", timed_only=True, zone=zone)
+    bracketed = bracket_pings(data.pings, data.schedule, data.schedule.timetables, zone)
     located = with_lateness(bracketed, zone).selectExpr(
         "received_at",
         "vehicle_id",
@@ -379,8 +378,8 @@ def route_daily_merge(
 def lateness_by_agency_zone(spark: SparkSession, data: Data) -> DataFrame:
     """The route report with every trip scored in its own agency's time zone."""
     data = open_dataset(spark, data)
-    trips = zoned_trips(data.schedule, data["routes"], data["agency"])
-    scored = score_pings(data.pings, data.schedule, F.col("agency_timezone"), trips)
+    routes = zoned_routes(data["routes"], data["agency"])
+    scored = score_pings(data.pings, data.schedule, F.col("agency_timezone"), routes)
     return lateness_distribution(trim(scored), ["route_id", "agency_id", "agency_timezone"])
 
 
@@ -397,10 +396,12 @@ def multi_agency_lateness(spark: SparkSession, data: Data) -> DataFrame:
         lambda: stage(snapshots.newest, "current"),
         lambda: checkpoint(decode_polls(data["feed_payloads"])),
     )
-    schedule = snapshots.schedule(current)
-    trips = zoned_trips(schedule, snapshots.table(ROUTES, current), snapshots.table(AGENCY, current))
+    routes = zoned_routes(*(snapshots.table(table, current) for table in (ROUTES, AGENCY)), SNAPSHOT)
+    schedule, routes = concurrently(
+        spark, lambda: snapshots.schedule(current), lambda: stage(routes, "routes")
+    )
     pings = accepted_pings(decoded).join(current, "source_name")
-    scored = score_pings(pings, schedule, F.col("agency_timezone"), trips, ENTITY)
+    scored = score_pings(pings, schedule, F.col("agency_timezone"), routes, ENTITY)
     return lateness_distribution(
         trim(scored), ["source_name", "route_id", "agency_id", "snapshot_date"]
     )
@@ -417,10 +418,11 @@ def lateness_by_schedule_version(
     data = open_dataset(spark, data)
     snapshots = Snapshots(data["snapshot_lines"])
     schedule = snapshots.schedule(snapshots.loadable)
-    versions = shaped_trips(schedule).join(timeline(snapshots.loadable), list(SNAPSHOT))
+    versions = schedule.trips.join(timeline(snapshots.loadable), list(SNAPSHOT))
     versions = stage(versions.select("trip_id", *SNAPSHOT, "next_date"), "trip-versions")
     pings = (
-        data.pings.withColumn("service_date", service_date(zone))
+        spread(data.pings, "ping_id")
+        .withColumn("service_date", service_date(zone))
         .join(versions, "trip_id")
         .where("snapshot_date <= service_date AND (next_date IS NULL OR service_date < next_date)")
     )

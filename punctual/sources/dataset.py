@@ -103,8 +103,8 @@ class Warehouse(Dataset):
     def schedule(self) -> Schedule:
         return Schedule(
             *(self[name] for name in _SCHEDULE_INPUTS),
-            stored_lines=self["shapes_geom"],
-            stored_calls=self["trip_stop_progress"],
+            lines=self["shapes_geom"],
+            calls=self["trip_stop_progress"],
         )
 
     @cached_property
