@@ -61,7 +61,7 @@ class Polylines:
         """
         located = np.empty((3, len(x)))
         for point, start in self._candidates(np.arange(len(x)), line, x, y, margin=0.0):
-            distance, noise, *position = self._project(start, line[point], x[point], y[point])
+            distance, noise, _, *position = self._project(start, line[point], x[point], y[point])
             # Where a line retraces itself, rounding must not decide between the passes.
             tied = ~(distance - noise > _least(point, distance + noise))
             winner = start == _least(point, np.where(tied, start, np.inf))
@@ -74,17 +74,22 @@ class Polylines:
         for point, start in self._candidates(np.arange(len(x)), line, x, y, margin):
             in_order = np.lexsort((start, point))
             point, start = point[in_order], start[in_order]
-            distance, _, fraction, _, _ = self._project(start, line[point], x[point], y[point])
-            is_pass = distance <= _least(point, distance) + margin
-            adjacent = (np.diff(point) == 0) & (np.diff(start) == 1)
-            is_pass[1:] &= ~(adjacent & (distance[1:] >= distance[:-1]))
-            is_pass[:-1] &= ~(adjacent & (distance[1:] < distance[:-1]))
+            own = line[point]
+            distance, _, share, fraction, *_ = self._project(start, own, x[point], y[point])
+            # A pass is where the line stops coming nearer and starts to move away.
+            was_nearing = (share > 0) | (start == self.first[own])
+            is_pass = was_nearing & (distance <= _least(point, distance) + margin)
+            continues = (np.diff(point) == 0) & (np.diff(start) == 1)
+            is_pass[:-1] &= ~(continues & (share[:-1] == 1) & (share[1:] > 0))
             np.add.at(counts, point[is_pass] + 1, 1)
             fractions.append(fraction[is_pass])
         return pa.ListArray.from_arrays(counts.cumsum(dtype=np.int32), np.concatenate(fractions))
 
     def _project(self, start: np.ndarray, line: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple:
-        """Each point's distance from a segment, its rounding error, and the position nearest it."""
+        """Each point's distance from a segment and the rounding error in that.
+
+        Then the segment's nearest point: as a share of it, a fraction of the line, x and y.
+        """
         last = self.last[line]
         end = np.minimum(start + 1, last)
         x0, y0 = self.x[start], self.y[start]
@@ -93,7 +98,7 @@ class Polylines:
         fraction = np.nan_to_num((self.along[start] + share * _norm(dx, dy)) / self.along[last])
         distance = _norm(px - share * dx, py - share * dy)
         noise = _ROUNDING * (np.abs(px) + np.abs(py))
-        return distance, noise, fraction, x0 + share * dx, y0 + share * dy
+        return distance, noise, share, fraction, x0 + share * dx, y0 + share * dy
 
     def _candidates(
         self, points: np.ndarray, line: np.ndarray, x: np.ndarray, y: np.ndarray, margin: float

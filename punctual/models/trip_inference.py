@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from punctual.functions.clock import SECOND, local_date, service_date, timetable_micros
 from punctual.functions.geo import great_circle_m, is_on_earth
+from punctual.operators.matching import timetables_in_order
 from punctual.operators.ordering import time_slice
 from punctual.operators.planning import exprs, skew_tolerant
 from punctual.operators.schedule import Schedule
@@ -56,7 +57,7 @@ def infer_trips(pings: DataFrame, schedule: Schedule, dates: DataFrame, zone: st
     )
     offset = great_circle_m("vehicle_lon", "vehicle_lat", "line_lon", "line_lat")
     fitting = checkpoint(
-        score_pings(tried, schedule, zone)
+        score_pings(tried, schedule, zone, timetables_in_order(schedule))
         .where((offset <= MAX_OFFSET_M) & F.col("lateness_sec").between(EARLIEST_SEC, LATEST_SEC))
         .select(
             "ping_id", "spell", *RUN, "route_id", "received_at", "scheduled_us", "lateness_sec"

@@ -1,4 +1,4 @@
-"""The task-side half of `LineLocator`: finding each point's line and placing the point on it.
+"""The task-side half of locating: finding each point's line and placing the point on it.
 
 The module is sent along with the tasks that use it, like `punctual.functions.polyline`.
 """
@@ -28,11 +28,15 @@ class LineLookup:
         self.lines = Polylines(lines["geom"].combine_chunks())
         self.length_m = lines["length_m"].to_numpy()
 
+    def find(self, keys: pa.Array) -> pa.Array:
+        """The row that has each key, or null."""
+        return pc.index_in(keys, value_set=self.keys)
+
     def positions(
-        self, keys: pa.Array, lon: pa.Array, lat: pa.Array, pass_margin: float | None
+        self, rows: pa.Array, lon: pa.Array, lat: pa.Array, pass_margin: float | None
     ) -> pa.StructArray:
-        """Each point's position, or null if there is no line with its key."""
-        line = pc.index_in(keys, value_set=self.keys).fill_null(-1).to_numpy()
+        """Each point's position on the line in its row, or null if it has none."""
+        line = rows.fill_null(-1).to_numpy()
         known = line >= 0
         line, x, y = line[known], np.asarray(lon)[known], np.asarray(lat)[known]
         with np.errstate(all="ignore"):

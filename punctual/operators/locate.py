@@ -1,125 +1,129 @@
-"""Linear referencing: where along its line does each point lie?"""
+"""Linear referencing: where along its line does each point lie?
+
+A located point has a `fraction` of its line, the point `line_lon`, `line_lat` there, and
+`distance_meters`. The fraction is planar and the length that it is multiplied by is geodesic, so
+the last is a scale along the line rather than a surveyed distance.
+
+Points meet their lines either by broadcast, with no shuffle, or in shards, with one. Both ways run
+the same arithmetic and agree to the last bit. Points without a line drop.
+"""
 
 from collections.abc import Sequence
-from functools import cached_property
+from dataclasses import dataclass
 from typing import Iterator, Tuple
 
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
+from pyspark.sql.types import StructType
 
 from punctual.functions.geo import is_finite
 from punctual.operators.line_lookup import POSITION, POSITION_AND_PASSES, LineLookup
-from punctual.operators.planning import broadcast_limit, computed_once
+from punctual.operators.planning import computed_once
 
-SHARD_BYTES = 2 * 2**20
+LINES_PER_SHARD = 512
 MAX_SHARDS = 2**20
 POINTS_PER_LANE = 100_000
 
-
-def _position_type(pass_margin: float | None) -> DataType:
-    return from_arrow_type(POSITION if pass_margin is None else POSITION_AND_PASSES)
+_LINE = ("line_key", "geom", "length_m")
 
 
-class LineLocator:
-    """Places points on the lines of a table with `keys`, `geom` and `length_m`.
+@dataclass(frozen=True)
+class Points:
+    """Rows to locate: their coordinate columns, and the columns that tell them apart.
 
-    `size_bytes` is a measured upper bound on that table. Within the broadcast limit every
-    executor gets all lines and points are never shuffled. Beyond it, lines and points meet in
-    shards. Both ways run the same arithmetic and agree to the last bit.
+    With a `pass_margin` in degrees they also get `passes`: the fraction of every pass of the line
+    that is at most that much further away than the nearest.
     """
 
-    def __init__(self, lines: DataFrame, keys: Sequence[str], size_bytes: int):
-        self._key = F.col(keys[0]) if len(keys) == 1 else F.to_json(F.struct(*keys))
-        self._lines = lines.select(self._key.alias("line_key"), "geom", "length_m")
-        self._size_bytes = size_bytes
-
-    def locate(
-        self,
-        points: DataFrame,
-        lon: str,
-        lat: str,
-        row_key: Sequence[str],
-        pass_margin: float | None = None,
-    ) -> DataFrame:
-        """Add `fraction`, `distance_meters` and the nearest point `line_lon`, `line_lat`.
-
-        The fraction is planar and the length it is multiplied by is geodesic, so `distance_meters`
-        is a scale along the line rather than a surveyed distance. Points without a line or with a
-        non-finite coordinate drop. `row_key` names columns that tell the points apart.
-
-        With a `pass_margin` in degrees, points also get `passes`: the fraction of every pass of the
-        line that is at most that much further away than the nearest.
-        """
-        points = points.where(is_finite(lon, lat))
-        if self._size_bytes <= broadcast_limit(points.sparkSession):
-            placed = self._by_broadcast(points, lon, lat, pass_margin)
-        else:
-            placed = self._in_shards(points, lon, lat, row_key, pass_margin)
-        return placed.where("fraction IS NOT NULL")
-
-    @cached_property
-    def _all_lines(self) -> Broadcast:
-        return self._lines.sparkSession.sparkContext.broadcast(self._lines.toArrow())
-
-    def _by_broadcast(
-        self, points: DataFrame, lon: str, lat: str, pass_margin: float | None
-    ) -> DataFrame:
-        lines = self._all_lines
-
-        @F.arrow_udf(_position_type(pass_margin))
-        def locate_on_line(
-            batches: Iterator[Tuple[pa.Array, pa.Array, pa.Array]],
-        ) -> Iterator[pa.Array]:
-            lookup = LineLookup(lines.value)
-            for batch in batches:
-                yield lookup.positions(*batch, pass_margin)
-
-        return points.select("*", computed_once(locate_on_line(self._key, lon, lat)))
-
-    def _in_shards(
-        self,
-        points: DataFrame,
-        lon: str,
-        lat: str,
-        row_key: Sequence[str],
-        pass_margin: float | None,
-    ) -> DataFrame:
-        """Hash lines into small shards and salt each shard into as many lanes as its points need.
-
-        A group is thus one shard and about `POINTS_PER_LANE` points, however busy a line is.
-        """
-        shards = min(self._size_bytes // SHARD_BYTES + 1, MAX_SHARDS)
-        shard = F.pmod(F.xxhash64("line_key"), F.lit(shards))
-        keyed = points.withColumn("line_key", self._key).withColumn("shard", shard)
-        # At most MAX_SHARDS rows of two numbers.
-        lanes = F.broadcast(
-            keyed.groupBy("shard").agg(F.ceil(F.count("*") / POINTS_PER_LANE).alias("lanes"))
-        )
-        salted = keyed.join(lanes, "shard").withColumn(
-            "lane", F.pmod(F.xxhash64(*row_key), "lanes")
-        )
-        copies = (
-            self._lines.withColumn("shard", shard)
-            .join(lanes, "shard")
-            .selectExpr(
-                "shard AS line_shard",
-                "explode(sequence(0, lanes - 1)) AS line_lane",
-                *self._lines.columns,
-            )
-        )
+    rows: DataFrame
+    lon: str
+    lat: str
+    row_key: Sequence[str]
+    pass_margin: float | None = None
+
+    @property
+    def finite(self) -> DataFrame:
+        return self.rows.where(is_finite(self.lon, self.lat))
+
+    @property
+    def position_type(self) -> StructType:
+        return from_arrow_type(POSITION if self.pass_margin is None else POSITION_AND_PASSES)
+
 
-        def locate_in_shard(group: pa.Table, lines: pa.Table) -> pa.Table:
-            batch = group["line_key"], group[lon], group[lat]
-            return group.append_column("position", LineLookup(lines).positions(*batch, pass_margin))
+def _line_key(keys: Sequence[str]) -> Column:
+    return F.col(keys[0]) if len(keys) == 1 else F.to_json(F.struct(*keys))
 
-        schema = StructType([*salted.schema, StructField("position", _position_type(pass_margin))])
-        return (
-            salted.groupBy("shard", "lane")
-            .cogroup(copies.groupBy("line_shard", "line_lane"))
-            .applyInArrow(locate_in_shard, schema)
-            .select(*points.columns, "position.*")
+
+def broadcast_lines(lines: DataFrame, keys: Sequence[str]) -> Broadcast:
+    """Send every executor the lines' `geom` and `length_m`. The caller must know that they fit."""
+    table = lines.withColumn("line_key", _line_key(keys)).select(*_LINE).toArrow()
+    return lines.sparkSession.sparkContext.broadcast(table)
+
+
+def locate_by_broadcast(points: Points, lines: Broadcast, keys: Sequence[str]) -> DataFrame:
+    """Locate each point on the one of `broadcast_lines` that has its `keys`."""
+    pass_margin = points.pass_margin
+
+    @F.arrow_udf(points.position_type)
+    def locate_on_line(batches: Iterator[Tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        lookup = LineLookup(lines.value)
+        for line_keys, lon, lat in batches:
+            yield lookup.positions(lookup.find(line_keys), lon, lat, pass_margin)
+
+    position = locate_on_line(_line_key(keys), points.lon, points.lat)
+    return points.finite.select("*", computed_once(position)).where("fraction IS NOT NULL")
+
+
+def locate_in_shards(
+    points: Points, lines: DataFrame, keys: Sequence[str], line_count: int
+) -> DataFrame:
+    """Join each point to the row of `lines` with its `keys`, and locate it on that row's line.
+
+    Keys are hashed into shards of about `LINES_PER_SHARD`, and each shard is salted into as many
+    lanes as its points need. A group is thus one shard and about `POINTS_PER_LANE` points at most,
+    however busy one key is. A line travels once per lane, not once per point.
+    """
+    shards = min(line_count // LINES_PER_SHARD + 1, MAX_SHARDS)
+    shard = F.pmod(F.xxhash64(*keys), F.lit(shards))
+    sharded = points.finite.dropna(subset=list(keys)).withColumn("shard", shard)
+    # At most MAX_SHARDS rows of two numbers.
+    lanes = F.broadcast(
+        sharded.groupBy("shard").agg(F.ceil(F.count("*") / POINTS_PER_LANE).alias("lanes"))
+    )
+    salted = sharded.join(lanes, "shard").withColumns(
+        {"line_key": _line_key(keys), "lane": F.pmod(F.xxhash64(*points.row_key), "lanes")}
+    )
+    copies = (
+        lines.withColumns({"line_key": _line_key(keys), "shard": shard})
+        .join(lanes, "shard")
+        .selectExpr(
+            "* EXCEPT (shard, lanes)",
+            "shard AS line_shard",
+            "explode(sequence(0, lanes - 1)) AS line_lane",
         )
+    )
+
+    own, joined = points.rows.schema, lines.drop(*keys, *_LINE).schema
+    schema = StructType([*own, *joined, *points.position_type]).toNullable()
+    arrow_schema = to_arrow_schema(schema)
+    lon, lat, pass_margin = points.lon, points.lat, points.pass_margin
+
+    def locate_in_shard(group: pa.Table, shard_lines: pa.Table) -> pa.Table:
+        lookup = LineLookup(shard_lines)
+        line = lookup.find(group["line_key"])
+        group, line = group.filter(line.is_valid()), line.drop_null()
+        columns = [
+            *group.select(own.names).columns,
+            *shard_lines.select(joined.names).take(line).columns,
+            *lookup.positions(line, group[lon], group[lat], pass_margin).flatten(),
+        ]
+        return pa.table(columns, names=schema.names).cast(arrow_schema)
+
+    return (
+        salted.groupBy("shard", "lane")
+        .cogroup(copies.groupBy("line_shard", "line_lane"))
+        .applyInArrow(locate_in_shard, schema)
+    )

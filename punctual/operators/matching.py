@@ -29,6 +29,17 @@ MAX_OFFSET_M = 200
 PIECE_PINGS = 5000
 
 
+def timetables_in_order(schedule: Schedule) -> DataFrame:
+    """Like `Schedule.timetables`, but a loop's last call is at its end. Stray calls are left out."""
+    calls = _match(
+        schedule.locate_calls(PASS_MARGIN).withColumn("clock", F.col("stop_sequence")),
+        [*schedule.trip_key, "route_id", "shape_id"],
+        ["stop_sequence", "arrival_time"],
+    )
+    timed = calls.where("is_anchor AND arrival_time IS NOT NULL")
+    return schedule.calls_by_trip("arrival_time", among=timed)
+
+
 def score_in_order(
     pings: DataFrame, schedule: Schedule, zone: str = DEFAULT_ZONE, piece_pings: int = PIECE_PINGS
 ) -> DataFrame:
@@ -36,15 +47,6 @@ def score_in_order(
 
     `is_anchor` is false where the reported position was set aside and the fraction interpolated.
     """
-    calls = _match(
-        schedule.locate_calls(PASS_MARGIN).withColumn("clock", F.col("stop_sequence")),
-        ["trip_id", "route_id", "shape_id"],
-        ["stop_sequence", "arrival_time"],
-    )
-    timetables = schedule.calls_by_trip(
-        "arrival_time", among=calls.where("is_anchor AND arrival_time IS NOT NULL")
-    ).select("trip_id", "calls")
-
     offset = great_circle_m("vehicle_lon", "vehicle_lat", "line_lon", "line_lat")
     located = checkpoint(
         locate_pings(pings, schedule, zone, pass_margin=PASS_MARGIN).select(
@@ -61,6 +63,7 @@ def score_in_order(
     matched = _match(
         pieces, [*RUN, "route_id", "piece"], ["ping_id", "received_at", "nearest_fraction"]
     ).withColumnRenamed("fraction", "actual_fraction")
+    timetables = timetables_in_order(schedule).select(*schedule.trip_key, "calls")
     return with_lateness(bracket(schedule.attach(matched, timetables, "left")), zone)
 
 

@@ -2,15 +2,17 @@
 
 from collections.abc import Sequence
 from copy import copy
+from dataclasses import replace
 from functools import cached_property
 
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from punctual.functions.geo import is_finite, make_point
 from punctual.functions.polyline import geodesic_lengths
-from punctual.operators.locate import LineLocator
+from punctual.operators.locate import Points, broadcast_lines, locate_by_broadcast, locate_in_shards
 from punctual.operators.planning import broadcast_limit, measure_bytes, skew_tolerant, spread
 from punctual.scratch import checkpoint, stage
 
@@ -73,7 +75,7 @@ class Schedule:
     ):
         self.trips, self.stop_times, self.stops, self.shapes = trips, stop_times, stops, shapes
         self.scope = tuple(scope)
-        self.trip_key = [*scope, "trip_id"]
+        self.trip_key, self._shape_key = [*scope, "trip_id"], [*scope, "shape_id"]
         self._stored_lines, self._stored_calls = lines, calls
 
     @property
@@ -87,10 +89,6 @@ class Schedule:
             return self._stored_lines
         return shape_lines(self.shapes, self.scope)
 
-    @cached_property
-    def locator(self) -> LineLocator:
-        return LineLocator(self.lines, [*self.scope, "shape_id"], self._sizes["lines"])
-
     @cached_property
     def calls(self) -> DataFrame:
         """`PROGRESS_COLUMNS`, arrival time, route and shape of every call that can be located."""
@@ -103,17 +101,29 @@ class Schedule:
         """`calls_by_trip` of the timed calls with their arrival times: all that scoring needs."""
         return self.calls_by_trip("arrival_time", among=self.calls.where("arrival_time IS NOT NULL"))
 
+    def locate(self, points: Points, trips: DataFrame) -> DataFrame:
+        """Join points to their row of `trips`, and locate them on the shape that it names.
+
+        Shapes are broadcast only if they were measured to be within the limit.
+        """
+        if self._fits("lines"):
+            joined = replace(points, rows=self.attach(points.rows, trips))
+            return locate_by_broadcast(joined, self._broadcast_lines, self._shape_key)
+        lines = trips.join(
+            skew_tolerant(self.lines.select(*self._shape_key, "geom", "length_m")), self._shape_key
+        )
+        return locate_in_shards(points, lines, self.trip_key, self._trip_count)
+
     def locate_calls(self, pass_margin: float | None = None) -> DataFrame:
-        """Calls with their stop's position and all that `LineLocator.locate` adds."""
+        """Every call located at its stop's position."""
         stop_key = [*self.scope, "stop_id"]
         calls = (
             spread(self.stop_times, *self.trip_key)
             .select(*self.trip_key, "stop_sequence", "stop_id", "arrival_time")
             .join(self.stops.select(*stop_key, "stop_lon", "stop_lat"), stop_key)
-            .join(self.shaped_trips, self.trip_key)
         )
-        call_key = ["trip_id", "stop_sequence"]
-        return self.locator.locate(calls, "stop_lon", "stop_lat", call_key, pass_margin)
+        points = Points(calls, "stop_lon", "stop_lat", ["trip_id", "stop_sequence"], pass_margin)
+        return self.locate(points, self.shaped_trips)
 
     def calls_by_trip(self, *fields: str, among: DataFrame | None = None) -> DataFrame:
         """Each trip's route, shape and array of `calls`: `fraction`, `stop_sequence` and `fields`.
@@ -128,14 +138,14 @@ class Schedule:
             .agg(F.sort_array(F.collect_list(call)).alias("calls"))
         )
 
-    def attach(self, pings: DataFrame, per_trip: DataFrame, how: str = "inner") -> DataFrame:
-        """Join pings to a table that was derived from the trips and their calls.
+    def attach(self, rows: DataFrame, per_trip: DataFrame, how: str = "inner") -> DataFrame:
+        """Join rows to a table that was derived from the trips and their calls.
 
         It is broadcast if these were measured to be within the limit. Otherwise the join
         shuffles, and adaptive execution splits the busiest trips.
         """
         side = F.broadcast(per_trip) if self._fits("timetable") else skew_tolerant(per_trip)
-        return pings.join(side, self.trip_key, how)
+        return rows.join(side, self.trip_key, how)
 
     def with_lines(self, lines: DataFrame) -> "Schedule":
         """The same schedule, reading its lines from a stored copy."""
@@ -151,6 +161,14 @@ class Schedule:
     def _fits(self, what: str) -> bool:
         return self._sizes[what] <= broadcast_limit(self.trips.sparkSession)
 
+    @cached_property
+    def _broadcast_lines(self) -> Broadcast:
+        return broadcast_lines(self.lines, self._shape_key)
+
+    @cached_property
+    def _trip_count(self) -> int:
+        return self.trips.count()
+
     @cached_property
     def _sizes(self) -> dict[str, int]:
         lines, trips, calls = measure_bytes(

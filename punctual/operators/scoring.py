@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from punctual.functions.clock import DEFAULT_ZONE, SECOND, scheduled_micros, service_date
+from punctual.operators.locate import Points
 from punctual.operators.planning import computed_once, spread
 from punctual.operators.schedule import Schedule
 
@@ -33,6 +34,16 @@ SCORE_COLUMNS = (
     "actual_fraction",
 )
 
+_UNUSED_CLAIMS = (
+    "feed_timestamp",
+    "route_id",
+    "direction_id",
+    "bearing",
+    "speed",
+    "current_stop_seq",
+    "stop_id",
+)
+
 
 def locate_pings(
     pings: DataFrame,
@@ -47,14 +58,12 @@ def locate_pings(
     `route_id` becomes the schedule's, whatever the vehicle claimed. A ping is located however far
     from the shape it lies. `trips` replaces the schedule's `shaped_trips`, to pass on more columns.
     """
-    if trips is None:
-        trips = schedule.shaped_trips
-    assigned = spread(pings, *ping_key).drop("route_id")
-    located = schedule.locator.locate(
-        schedule.attach(assigned, trips), "vehicle_lon", "vehicle_lat", ping_key, pass_margin
-    )
-    return located.withColumnRenamed("fraction", "actual_fraction").withColumn(
-        "service_date", service_date(zone)
+    rows = spread(pings, *ping_key).drop(*_UNUSED_CLAIMS)
+    points = Points(rows, "vehicle_lon", "vehicle_lat", ping_key, pass_margin)
+    return (
+        schedule.locate(points, schedule.shaped_trips if trips is None else trips)
+        .withColumnRenamed("fraction", "actual_fraction")
+        .withColumn("service_date", service_date(zone))
     )
 
 
@@ -111,17 +120,16 @@ def score_pings(
     pings: DataFrame,
     schedule: Schedule,
     zone: Column | str = DEFAULT_ZONE,
-    routes: DataFrame | None = None,
+    timetables: DataFrame | None = None,
     ping_key: Sequence[str] = ("ping_id",),
 ) -> DataFrame:
     """The pings that lie between two timed calls of their trip, with their untrimmed lateness.
 
-    Only arrival times count, so a scheduled layover shows as lateness. With `routes`, only their
-    trips are scored, and `zone` may be one of their columns.
+    Only arrival times count, so a scheduled layover shows as lateness. `timetables` replaces the
+    schedule's own, and `zone` may be one of its columns.
     """
-    timetables = schedule.timetables
-    if routes is not None:
-        timetables = timetables.join(routes, [*schedule.scope, "route_id"])
+    if timetables is None:
+        timetables = schedule.timetables
     located = locate_pings(pings, schedule, zone, timetables, ping_key)
     return with_lateness(bracket(located), zone).where("lateness_us IS NOT NULL")
 

@@ -116,6 +116,7 @@ class Snapshots:
         )
         tallies = union_all(
             [
+                self.headers.selectExpr(*SNAPSHOT, "file_name AS origin", "0L AS count"),
                 self.records.selectExpr(*SNAPSHOT, "file_name AS origin", "1L AS count"),
                 lines.selectExpr(*SNAPSHOT, "'shapes_geom' AS origin", "1L AS count"),
                 located_calls.selectExpr(*SNAPSHOT, "'trip_stop_progress' AS origin", "count"),

@@ -378,8 +378,8 @@ def route_daily_merge(
 def lateness_by_agency_zone(spark: SparkSession, data: Data) -> DataFrame:
     """The route report with every trip scored in its own agency's time zone."""
     data = open_dataset(spark, data)
-    routes = zoned_routes(data["routes"], data["agency"])
-    scored = score_pings(data.pings, data.schedule, F.col("agency_timezone"), routes)
+    zoned = data.schedule.timetables.join(zoned_routes(data["routes"], data["agency"]), "route_id")
+    scored = score_pings(data.pings, data.schedule, F.col("agency_timezone"), zoned)
     return lateness_distribution(trim(scored), ["route_id", "agency_id", "agency_timezone"])
 
 
@@ -401,7 +401,8 @@ def multi_agency_lateness(spark: SparkSession, data: Data) -> DataFrame:
         spark, lambda: snapshots.schedule(current), lambda: stage(routes, "routes")
     )
     pings = accepted_pings(decoded).join(current, "source_name")
-    scored = score_pings(pings, schedule, F.col("agency_timezone"), routes, ENTITY)
+    zoned = schedule.timetables.join(routes, [*SNAPSHOT, "route_id"])
+    scored = score_pings(pings, schedule, F.col("agency_timezone"), zoned, ENTITY)
     return lateness_distribution(
         trim(scored), ["source_name", "route_id", "agency_id", "snapshot_date"]
     )

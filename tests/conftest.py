@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from punctual.session import create_session
+from tests.samples import awkward, corner_line
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -12,7 +14,8 @@ def spark(tmp_path_factory):
     return create_session(
         "local[*]",
         {
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "3g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Australia/Adelaide",
             "spark.ui.showConsoleProgress": "false",
@@ -38,5 +41,21 @@ def settings(spark):
             spark.conf.set(key, value)
 
     yield change
-    for key, value in before.items():
+    for key, value in reversed(before.items()):
         spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+@pytest.fixture(scope="session")
+def sample(data_root) -> Path:
+    return data_root / "sf0.01"
+
+
+@pytest.fixture(scope="session")
+def awkward_folder(tmp_path_factory) -> Path:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward.tables())
+
+
+@pytest.fixture(scope="session")
+def corner_folder(tmp_path_factory) -> Path:
+    folder = tmp_path_factory.mktemp("corner")
+    return write_tables(folder, **corner_line.SCHEDULE, vehicle_positions=corner_line.PINGS)

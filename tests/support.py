@@ -1,17 +1,21 @@
 """Writing small tables, running SQL over them in DuckDB, and comparing results."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from punctual.plans.catalog import statement
 from punctual.schemas import TABLES
+from punctual.sources.store import Store
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -38,10 +42,11 @@ def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
 
 
 def land(folder: Path, name: str, rows: Iterable[dict]) -> None:
-    """Add one more file to a table."""
+    """Add one more file to a table, whole at once, as a running stream needs it."""
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"{len(list(table.iterdir()))}.parquet")
+    pq.write_table(arrow_table(name, rows), table / "_arriving")
+    (table / "_arriving").rename(table / f"{len(list(table.iterdir()))}.parquet")
 
 
 def write_tables(folder: Path, **tables: Iterable[dict]) -> Path:
@@ -69,6 +74,23 @@ def stated(folder: Path, name: str) -> list[dict]:
     return run_sql(folder, statement(name))
 
 
+@contextmanager
+def interrupted(after: int = 0, once_published: bool = False) -> Iterator[None]:
+    """Expect a job to die at its next attempt to publish once `after` have succeeded."""
+    publish, attempts = Store.publish, count()
+
+    def publish_or_die(store: Store) -> None:
+        survives = next(attempts) < after
+        if survives or once_published:
+            publish(store)
+        if not survives:
+            raise RuntimeError("simulated crash")
+
+    with pytest.MonkeyPatch.context() as patched, pytest.raises(Exception, match="simulated crash"):
+        patched.setattr(Store, "publish", publish_or_die)
+        yield
+
+
 def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
