@@ -14,7 +14,7 @@ from punctual.functions.clock import DEFAULT_ZONE
 from punctual.jobs.increments import KeptTable, catch_up
 from punctual.jobs.ingest import append_polls, ingest_polls
 from punctual.jobs.load_schedule import LoadError, load_folder
-from punctual.jobs.retention import RAW_DAYS, apply_retention
+from punctual.jobs.retention import RAW_DAYS, apply_retention, compact_history
 from punctual.jobs.route_daily import RouteDaily
 from punctual.plans.catalog import all_queries
 from punctual.schemas import FEED_PAYLOADS, VEHICLE_POSITIONS
@@ -27,7 +27,7 @@ from punctual.sources.warehouse import history_root, history_store
 from punctual.sql import run_sql
 from punctual.streaming import runner
 from punctual.streaming.feeds import FeedHealth, LiveLateness
-from punctual.streaming.lateness import DelayAlerts, LatenessWindows
+from punctual.streaming.lateness import DelayAlerts, LatenessPercentiles, LatenessWindows
 from punctual.streaming.vehicles import VehicleSessions, VehicleState
 
 TableFactory = Callable[[Dataset, str], KeptTable]
@@ -39,6 +39,7 @@ TABLES_OF_POLLS: dict[str, TableFactory] = {
 TABLES_OF_PINGS: dict[str, TableFactory] = {
     "route_daily": lambda data, zone: RouteDaily(data.schedule.staged(), zone),
     "lateness_windows": lambda data, zone: LatenessWindows(data.schedule.staged(), zone),
+    "lateness_percentiles": lambda data, zone: LatenessPercentiles(data.schedule.staged(), zone),
     "delay_alerts": lambda data, zone: DelayAlerts(data.schedule.staged(), zone),
     "vehicle_state": lambda data, zone: VehicleState(),
     "vehicle_sessions": lambda data, zone: VehicleSessions(),
@@ -86,6 +87,17 @@ def retain(spark: SparkSession, options: Namespace) -> None:
     apply_retention(history_store(spark, options.warehouse), options.raw_days, options.zone)
 
 
+def compact(spark: SparkSession, options: Namespace) -> None:
+    """Merge the small files that continuous ingest leaves in past days."""
+    compact_history(history_store(spark, options.warehouse))
+
+
+def unused(spark: SparkSession, options: Namespace) -> None:
+    """List a store's folders that are no longer part of any table. Nothing is deleted."""
+    for folder in Store(spark, options.store).unused_folders():
+        print(folder)
+
+
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Keep a table up to date from arriving files of polls or pings."""
     data = _dataset(spark, options)
@@ -223,6 +235,9 @@ def _parser() -> ArgumentParser:
     retaining.add_argument("--raw-days", type=int, default=RAW_DAYS)
     retaining.add_argument("--zone", default=DEFAULT_ZONE)
 
+    add(compact).add_argument("--warehouse", required=True)
+    add(unused).add_argument("store", help="<warehouse>/history, <warehouse>/schedule or an output")
+
     streaming, refreshing = add(stream), add(refresh)
     streaming.add_argument("table", choices=[*TABLES_OF_POLLS, *TABLES_OF_PINGS])
     streaming.add_argument("--every", type=float, default=runner.POLL_SEC, metavar="SECONDS")

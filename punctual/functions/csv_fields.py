@@ -74,7 +74,8 @@ def typed(text: str, kind: str) -> str:
             return f"if({_matches(bare, _INTEGER)}, try_cast({bare} AS {kind}), NULL)"
         case "double":
             number = f"try_cast({bare} AS double)"
-            return f"if({_matches(bare, _DECIMAL)} AND abs({number}) < double('inf'), {number}, NULL)"
+            is_finite = f"abs({number}) < double('inf')"
+            return f"if({_matches(bare, _DECIMAL)} AND {is_finite}, {number}, NULL)"
         case "boolean":
             return f"CASE {bare} WHEN '0' THEN false WHEN '1' THEN true END"
         case "date":

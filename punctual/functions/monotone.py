@@ -43,7 +43,8 @@ def _longest_chain(choices: list[list[float]]) -> tuple[list[int], list[float]]:
         for fraction in sorted(set(fractions), reverse=True):
             length = bisect_right(ends, fraction)
             ends[length : length + 1] = [fraction]
-            chains[length : length + 1] = [(point, fraction, chains[length - 1] if length else None)]
+            link = point, fraction, chains[length - 1] if length else None
+            chains[length : length + 1] = [link]
     points, chosen, link = [], [], chains[-1] if chains else None
     while link:
         point, fraction, link = link

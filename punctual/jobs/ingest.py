@@ -40,14 +40,19 @@ def record_quarantine(store: Store, decoded: DataFrame) -> DataFrame:
     return store.append(QUARANTINE, quarantined(decoded), utc_day("received_at"))
 
 
+def store_pings(store: Store, pings: DataFrame) -> DataFrame:
+    """Add pings by day and sorted by trip, so that lookups of a period or a trip skip the rest."""
+    with_point = pings.withColumn("geom", make_point("vehicle_lon", "vehicle_lat"))
+    return store.append(PINGS, with_point, utc_day("received_at"), ["trip_id", "received_at"])
+
+
 def append_polls(store: Store, polls: DataFrame) -> DataFrame:
     """Add the pings and rejects of all new polls, yet to be published, and return the pings."""
     decoded = decode_new_polls(store, polls)
 
     def record_pings() -> DataFrame:
         pings = numbered_pings(decoded, store.progress.get("last_ping_id", 0))
-        pings = pings.withColumn("geom", make_point("vehicle_lon", "vehicle_lat"))
-        return _note_ids(store, store.append(PINGS, pings, utc_day("received_at")))
+        return _note_ids(store, store_pings(store, pings))
 
     new_pings, *_ = concurrently(
         store.spark,
@@ -75,7 +80,7 @@ def open_history(data: Dataset, warehouse: str) -> Store:
         if path := data.path(PINGS):
             store.adopt(PINGS, path, data.pings.schema)
         else:
-            store.append(PINGS, data.pings, utc_day("received_at"))
+            store_pings(store, data.pings)
         _note_ids(store, data.pings)
         store.publish()
     return store

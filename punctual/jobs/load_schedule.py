@@ -76,13 +76,12 @@ def load_snapshots(
     store = schedule_store(spark, warehouse)
     log = LoadLog.start(store, snapshots.inventory.where("is_complete"), source_url)
     try:
-        counts = snapshots.row_counts()
-        counts, _ = concurrently(
+        chosen = _choose(snapshots, log, store, roll_back)
+        _, outcomes = concurrently(
             spark,
-            lambda: checkpoint(counts),
-            lambda: _write_tables(snapshots, _choose(snapshots, log, store, roll_back), store, log),
+            lambda: _write_tables(snapshots, chosen, store, log),
+            lambda: checkpoint(_outcomes(snapshots)),
         )
-        outcomes = _outcomes(snapshots, counts)
         log.finish(store, outcomes)
         store.publish()
     except Exception as error:
@@ -106,11 +105,12 @@ def _choose(snapshots: Snapshots, log: LoadLog, store: Store, roll_back: bool) -
         *SNAPSHOT, "ingest_id", f"'{log.part}' AS load_part"
     )
     if PUBLISHED in store:
-        precedence = "ingest_id" if roll_back else "struct(snapshot_date, ingest_id)"
+        load = "struct(snapshot_date, ingest_id, load_part)"
+        precedence = "ingest_id" if roll_back else load
         live = (
             live.unionByName(store.read(PUBLISHED))
             .groupBy("source_name")
-            .agg(F.expr(f"max_by(struct(snapshot_date, ingest_id, load_part), {precedence}) winner"))
+            .agg(F.expr(f"max_by({load}, {precedence}) AS winner"))
             .select("source_name", "winner.*")
         )
     live = store.replace(PUBLISHED, live)
@@ -138,7 +138,7 @@ def _write_tables(snapshots: Snapshots, chosen: DataFrame, store: Store, log: Lo
     )
 
 
-def _outcomes(snapshots: Snapshots, counts: DataFrame) -> DataFrame:
+def _outcomes(snapshots: Snapshots) -> DataFrame:
     skipped = (
         column_outcomes(snapshots.headers)
         .where("outcome = 'skipped'")
@@ -146,7 +146,7 @@ def _outcomes(snapshots: Snapshots, counts: DataFrame) -> DataFrame:
         .agg(F.expr("sort_array(collect_list(column_name || ' in ' || file_name)) AS skipped"))
     )
     return (
-        snapshots.verdicts.join(counts, list(SNAPSHOT), "left")
+        snapshots.verdicts.join(snapshots.row_counts(), list(SNAPSHOT), "left")
         .join(skipped, list(SNAPSHOT), "left")
         .withColumn("counts", F.expr("if(status = 'completed', counts, NULL)"))
         .selectExpr(

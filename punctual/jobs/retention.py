@@ -1,4 +1,4 @@
-"""Keep the history from growing without end: summarise old pings and keep recent ones raw."""
+"""Upkeep of the ping history. Both jobs can run while a stream keeps adding to it."""
 
 from datetime import timedelta
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from punctual.functions.clock import DEFAULT_ZONE, local_date, scheduled_micros
-from punctual.jobs.ingest import PINGS
+from punctual.jobs.ingest import PINGS, POLLS, QUARANTINE, store_pings
 from punctual.operators.planning import concurrently, exprs
 from punctual.sources.store import UNDIVIDED, Store
 from punctual.sources.warehouse import utc_day
@@ -48,10 +48,25 @@ def apply_retention(store: Store, raw_days: int = RAW_DAYS, zone: str = DEFAULT_
         affected = [day for day in store.parts(PINGS) if day == UNDIVIDED or day < last_affected]
 
     pings = store.read(PINGS, affected)
+    store.forget(PINGS, affected)
     is_old = F.col("received_at") < F.timestamp_micros(F.lit(cut.micros))
     concurrently(
         store.spark,
         lambda: store.append(SUMMARY, summarise_pings(pings.where(is_old), zone)),
-        lambda: store.replace(PINGS, pings.where(~is_old), utc_day("received_at"), affected),
+        lambda: store_pings(store, pings.where(~is_old)),
     )
-    store.publish()
+    store.publish_beside_appends()
+
+
+def compact_history(store: Store) -> None:
+    """Rewrite the days that a stream left in many small files, except the one being filled."""
+    for name in (PINGS, POLLS, QUARANTINE):
+        days = [day for day in store.parts(name)[:-1] if store.folder_count(name, day) > 1]
+        if days:
+            rows = store.read(name, days)
+            store.forget(name, days)
+            if name == PINGS:
+                store_pings(store, rows)
+            else:
+                store.append(name, rows, utc_day("received_at"))
+    store.publish_beside_appends()

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from punctual.operators.planning import concurrently
 from punctual.scratch import stage
 
+Centre = list[float]
+
 _STARTS = 4
 
 
@@ -19,21 +21,42 @@ def cluster_rows(rows: DataFrame, columns: Sequence[str], groups: int) -> DataFr
     There are fewer than `groups` only if there are fewer distinct points. The best of several
     starts is kept, as one start can settle on a poor split. `rows` is read twice.
     """
-    point = F.array(*columns)
-    points = stage(rows.groupBy(point.alias("point")).count(), "points")
-    centres = [row.point for row in points.head(groups + 1)]
+    points = stage(rows.groupBy(*columns).count(), "points")
+    centres = [list(point) for point in points.select(*columns).head(groups + 1)]
     if len(centres) > groups:
-        centres = _best_centres(points, groups) if groups > 1 else centres[:1]
+        centres = _all_in_use(points, columns, _best_centres(points, columns, groups), groups)
+    return _assigned(rows, columns, sorted(centres)).drop("distance")
+
+
+def _assigned(rows: DataFrame, columns: Sequence[str], centres: list[Centre]) -> DataFrame:
+    """Add the number of the nearest centre as `cluster`, and the squared `distance` from it."""
 
-    def distance_to(centre: list[float]) -> str:
+    def distance_to(centre: Centre) -> str:
         return " + ".join(f"pow({name} - {value!r}D, 2)" for name, value in zip(columns, centre))
 
-    distances = f"CAST(array({', '.join(map(distance_to, sorted(centres)))}) AS array<double>)"
-    return rows.selectExpr("*", f"int(array_position({distances}, array_min({distances}))) - 1 cluster")
+    distances = f"CAST(array({', '.join(map(distance_to, centres))}) AS array<double>)"
+    return rows.selectExpr(
+        "*",
+        f"array_min({distances}) AS distance",
+        f"int(array_position({distances}, distance)) - 1 AS cluster",
+    )
+
+
+def _all_in_use(
+    points: DataFrame, columns: Sequence[str], centres: list[Centre], groups: int
+) -> list[Centre]:
+    """Replace centres that are missing or have no points by the worst-served point."""
+    while True:
+        worst = F.max(F.struct("distance", F.array(*columns).alias("point")))
+        in_use = _assigned(points, columns, centres).groupBy("cluster").agg(worst).collect()
+        if len(in_use) == groups:
+            return centres
+        worst_served = max(far for _, far in in_use).point
+        centres = [*(centres[cluster] for cluster, _ in in_use), worst_served]
 
 
-def _best_centres(points: DataFrame, groups: int) -> list[list[float]]:
-    weighted = points.select(array_to_vector(F.col("point")).alias("features"), "count")
+def _best_centres(points: DataFrame, columns: Sequence[str], groups: int) -> list[Centre]:
+    weighted = points.select(array_to_vector(F.array(*columns)).alias("features"), "count")
 
     def start(seed: int):
         return lambda: KMeans(k=groups, weightCol="count", maxIter=100, seed=seed).fit(weighted)

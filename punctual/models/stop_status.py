@@ -41,5 +41,7 @@ def predict_status(between_stops: DataFrame, cutoff: datetime) -> DataFrame:
         later = DecisionTreeClassifier(**_TREE).fit(earlier).transform(later)
         predicted = F.expr(f"{names}[int(prediction)]")
     return later.select(
-        "ping_id", F.expr(f"get({names}, label) AS reported_status"), predicted.alias("predicted_status")
+        "ping_id",
+        F.expr(f"get({names}, label) AS reported_status"),
+        predicted.alias("predicted_status"),
     )

@@ -13,7 +13,7 @@ from punctual.functions.clock import SECOND, local_date, service_date, timetable
 from punctual.functions.geo import great_circle_m, is_on_earth
 from punctual.operators.matching import timetables_in_order
 from punctual.operators.ordering import time_slice
-from punctual.operators.planning import exprs, skew_tolerant
+from punctual.operators.planning import exprs, skew_tolerant, spread
 from punctual.operators.schedule import Schedule
 from punctual.operators.scoring import RUN, score_pings
 from punctual.scratch import checkpoint
@@ -41,14 +41,13 @@ def infer_trips(pings: DataFrame, schedule: Schedule, dates: DataFrame, zone: st
     route, which keeps out other operators on the same street. `confidence` is the chosen trip's
     share of the evidence for all trips that fit the ping.
     """
+    half_hour = time_slice("received_at", SPELL_SEC).alias("half_hour")
     unassigned = checkpoint(
         schedule.attach(pings, schedule.trips.select("trip_id"), "left_anti").select(
             *exprs("ping_id", "vehicle_id", "received_at", "start_date"),
             *exprs("vehicle_lon", "vehicle_lat", "trip_id AS reported_trip_id"),
             F.expr("nullif(route_id, '') AS reported_route_id"),
-            F.struct(
-                "vehicle_id", "trip_id", "route_id", time_slice("received_at", SPELL_SEC).alias("at")
-            ).alias("spell"),
+            F.struct("vehicle_id", "trip_id", "route_id", half_hour).alias("spell"),
         )
     )
     placed = unassigned.where(is_on_earth("vehicle_lon", "vehicle_lat"))
@@ -111,7 +110,8 @@ def _candidates(pings: DataFrame, schedule: Schedule, dates: DataFrame, zone: st
 
     slot = f"(bigint(arrival_time) + {{}}) / {_SLOT_SEC}"
     due = (
-        schedule.stop_times.where("arrival_time IS NOT NULL")
+        spread(schedule.stop_times, "trip_id")
+        .where("arrival_time IS NOT NULL")
         .join(schedule.stops.where(is_on_earth("stop_lon", "stop_lat")), "stop_id")
         .join(schedule.trips, "trip_id")
         .selectExpr("*", cells_around("lon"))
@@ -136,7 +136,7 @@ def _evidence(fitting: DataFrame, pings: DataFrame, zone: str) -> DataFrame:
     A trip counts for more if the reported id is the same but for case and padding, or if this
     vehicle names it in other pings, and for less if only other vehicles do.
     """
-    named = pings.select("trip_id", service_date(zone).alias("service_date"), "vehicle_id").distinct()
+    named = pings.withColumn("service_date", service_date(zone)).select(*RUN).distinct()
     taken = named.select(*_DATED_TRIP).distinct()
     return (
         fitting.groupBy("spell", *RUN)

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from punctual.functions.clock import DEFAULT_ZONE, SECOND, floor_div, scheduled_micros
 from punctual.operators.ordering import overlapping_slices
+from punctual.operators.planning import computed_once
 from punctual.operators.schedule import Schedule
-from punctual.operators.scoring import PING_ORDER, RUN, TRIM_SEC, locate_pings
+from punctual.operators.scoring import PING_ORDER, RUN, TRIM_SEC, calls_passed, locate_pings
 
 # Two pings further apart than this say too little about what happened between them.
 MAX_STEP_SEC = 120
@@ -37,13 +38,14 @@ def observed_arrivals(pings: DataFrame, schedule: Schedule, zone: str = DEFAULT_
                 AND distance_meters - before.distance_meters <= {MAX_STEP_M}"""
         )
     )
-    crossings = schedule.attach(
-        steps, schedule.calls_by_trip("stop_id", "arrival_time")
-    ).selectExpr(
-        "*",
-        """inline(filter(
-            calls, c -> before.actual_fraction < c.fraction AND c.fraction <= actual_fraction
-        ))""",
+    passed = F.struct(
+        calls_passed("before.actual_fraction").alias("passed_before"),
+        calls_passed("actual_fraction").alias("passed"),
+    )
+    crossings = (
+        schedule.attach(steps, schedule.calls_by_trip("stop_id", "arrival_time"))
+        .select("*", computed_once(passed))
+        .selectExpr("*", "inline(slice(calls, passed_before + 1, passed - passed_before))")
     )
     crossed_us = F.expr(
         f"""unix_micros(before.received_at) + floor({_ROUNDING_GUARD_US} + step_us
@@ -77,9 +79,9 @@ def traversals(arrivals: DataFrame, stop_times: DataFrame, limit_sec: int = TRIM
     next_call = F.lead("stop_sequence").over(Window.partitionBy("trip_id").orderBy("stop_sequence"))
     neighbours = stop_times.select("trip_id", "stop_sequence", next_call.alias("next_sequence"))
     # A run has at most one arrival per call of its trip, so this window is small.
-    next_arrival = F.lead(F.struct("stop_sequence", "stop_id", "arrival_time", "observed_sec")).over(
-        Window.partitionBy(*RUN).orderBy("stop_sequence")
-    )
+    along_run = Window.partitionBy(*RUN).orderBy("stop_sequence")
+    arrival = F.struct("stop_sequence", "stop_id", "arrival_time", "observed_sec")
+    next_arrival = F.lead(arrival).over(along_run)
     return (
         arrivals.withColumn("later", next_arrival)
         .selectExpr(

@@ -1,16 +1,18 @@
 """Types, required columns, keys and references of a schedule, as queries for their violations.
 
-Parquet enforces none of them. Every check takes the text records of any number of snapshots and
-covers all eight files in one pass.
+Parquet enforces none of them. The checks on text records take any number of snapshots and cover
+all eight files in one pass.
 """
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from punctual.functions import csv_fields
 from punctual.operators.planning import exprs, skew_tolerant, union_all
-from punctual.operators.schedule_files import DECLARED_COLUMNS, FILE, field_value
-from punctual.schemas import FOREIGN_KEYS, SCHEDULE_TABLES, SNAPSHOT, Table
+from punctual.operators.schedule_files import DECLARED_COLUMNS, FIELDS, FILE, field_value
+from punctual.schemas import FOREIGN_KEYS, SCHEDULE_TABLES, SNAPSHOT, ForeignKey, Table
 
 _KINDS = sorted({field.kind for table in SCHEDULE_TABLES for field in table.fields})
 
@@ -35,14 +37,15 @@ def _field_faults(records: DataFrame) -> DataFrame:
         f"WHEN '{kind}' THEN {csv_fields.typed('raw_value', kind)} IS NULL" for kind in _KINDS
     )
     return (
-        records.selectExpr("*", f"inline_outer(if(fields IS NULL, NULL, {DECLARED_COLUMNS}))")
+        records.withColumn("fields", F.expr(f"array({', '.join(FIELDS)})"))
+        .selectExpr("*", f"inline_outer(if(is_malformed, NULL, {DECLARED_COLUMNS}))")
         .selectExpr("*", "get(fields, field_index) AS raw_value")
-        .where(f"fields IS NULL OR if(raw_value IS NULL, is_required, CASE kind {misfit} END)")
+        .where(f"is_malformed OR if(raw_value IS NULL, is_required, CASE kind {misfit} END)")
         .selectExpr(
             *FILE,
             "line_no",
             "nvl(column_name, '') AS column_name",
-            """CASE WHEN fields IS NULL THEN 'malformed'
+            """CASE WHEN is_malformed THEN 'malformed'
                     WHEN raw_value IS NULL THEN 'no_value'
                     ELSE 'bad_value' END AS problem""",
             "raw_value",
@@ -143,3 +146,36 @@ def fault_summary(records: DataFrame) -> DataFrame:
             " head.file_name, head.line_no, head.fault, found) AS faults",
         )
     )
+
+
+def table_violations(tables: Mapping[Table, DataFrame]) -> DataFrame:
+    """One row per constraint of tables that are already typed, with the rows that break it.
+
+    A repeated key counts every row beyond its first.
+    """
+
+    def tally(table: Table, rule: str, columns: Sequence[str], violations: str) -> str:
+        return (
+            f"struct('{table.name}' AS table_name, '{rule}' AS rule,"
+            f" '{', '.join(columns)}' AS column_names, {violations} AS violations)"
+        )
+
+    def within(table: Table) -> DataFrame:
+        required = [field.name for field in table.fields if field.required]
+        nulls = (f"count_if({name} IS NULL) AS no_{name}" for name in required)
+        tallies = [
+            tally(table, "primary_key", table.key, "nvl(sum(copies - 1), 0)"),
+            *(tally(table, "not_null", [name], f"nvl(sum(no_{name}), 0)") for name in required),
+        ]
+        per_key = tables[table].groupBy(*table.key).agg(*exprs("count(*) AS copies", *nulls))
+        return per_key.selectExpr(f"inline(array({', '.join(tallies)}))")
+
+    def between(key: ForeignKey) -> DataFrame:
+        known = tables[key.target].selectExpr(f"{key.target.key[0]} AS {key.column}")
+        referred = tables[key.table].where(f"{key.column} IS NOT NULL").groupBy(key.column).count()
+        dangling = tally(key.table, "foreign_key", [key.column], "nvl(sum(count), 0)")
+        unknown = referred.join(known, key.column, "left_anti")
+        return unknown.selectExpr(f"inline(array({dangling}))")
+
+    keys = [key for key in FOREIGN_KEYS if key.table in tables and key.target in tables]
+    return union_all([*map(within, tables), *map(between, keys)])

@@ -41,7 +41,8 @@ class LineLookup:
         line, x, y = line[known], np.asarray(lon)[known], np.asarray(lat)[known]
         with np.errstate(all="ignore"):
             fraction, line_lon, line_lat = self.lines.locate(line, x, y)
-            fields, values = POSITION, [fraction, fraction * self.length_m[line], line_lon, line_lat]
+            fields = POSITION
+            values = [fraction, fraction * self.length_m[line], line_lon, line_lat]
             if pass_margin is not None:
                 fields = POSITION_AND_PASSES
                 values.append(self.lines.passes(line, x, y, pass_margin))

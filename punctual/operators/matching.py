@@ -30,7 +30,7 @@ PIECE_PINGS = 5000
 
 
 def timetables_in_order(schedule: Schedule) -> DataFrame:
-    """Like `Schedule.timetables`, but a loop's last call is at its end. Stray calls are left out."""
+    """Like `Schedule.timetables`, but a loop's last call is at its end, and stray calls drop."""
     calls = _match(
         schedule.locate_calls(PASS_MARGIN).withColumn("clock", F.col("stop_sequence")),
         [*schedule.trip_key, "route_id", "shape_id"],
@@ -68,7 +68,7 @@ def score_in_order(
 
 
 def _match(points: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """`keys`, `columns`, `fraction` and `is_anchor` of points ordered by `clock`, then `columns`."""
+    """`keys`, `columns`, `fraction` and `is_anchor` of points in order of `clock` and `columns`."""
     match = F.arrow_udf(match_sequences, from_arrow_type(pa.list_(MATCH)))
     point = F.struct("clock", *columns, "passes")
     return (

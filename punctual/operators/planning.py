@@ -14,7 +14,7 @@ _DEFAULT_BROADCAST_LIMIT = 128 * 2**20
 # Spark does not cut files into splits smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 # Less compressed input than this is not worth a task of its own.
-_SMALLEST_SHARE_BYTES = 400 * 2**10
+_SMALLEST_SHARE_BYTES = 256 * 2**10
 
 
 def exprs(*texts: str) -> list[Column]:
@@ -77,6 +77,14 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartition(tasks, *columns) if has_few_splits and tasks > 1 else rows
 
 
+def before_fan_out(rows: DataFrame, *columns: str) -> DataFrame:
+    """Keep all cores on rows that the next step multiplies.
+
+    Adaptive execution would merge their partitions, judging by their size before that step.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side, and raise only after all have ended."""
     with ThreadPoolExecutor(len(actions)) as pool:

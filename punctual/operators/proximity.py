@@ -31,7 +31,8 @@ def _in_reachable_cubes(
     side, reach = 2 * radius_m, radius_m + _MARGIN_M
     for axis in _AXES:
         first, last = f"({low}{axis} - {reach}) / {side}", f"({high}{axis} + {reach}) / {side}"
-        boxes = boxes.selectExpr("*", f"explode(sequence(floor({first}), floor({last}))) cube_{axis}")
+        cubes = f"sequence(floor({first}), floor({last}))"
+        boxes = boxes.selectExpr("*", f"explode({cubes}) AS cube_{axis}")
     return boxes
 
 
@@ -48,7 +49,8 @@ def nearest_stops(pings: DataFrame, stops: DataFrame, radius_m: float) -> DataFr
         .withColumns(cartesian_m("stop_lon", "stop_lat"))
     )
     position = ["vehicle_lon", "vehicle_lat"]
-    points = spread(pings.select("ping_id", *position), "ping_id").withColumns(cartesian_m(*position))
+    points = spread(pings, "ping_id").select("ping_id", *position)
+    points = points.withColumns(cartesian_m(*position))
     candidates = _in_own_cube(points, radius_m).join(
         _in_reachable_cubes(sites, radius_m).drop(*_AXES), _CUBE, "left"
     )
@@ -57,7 +59,7 @@ def nearest_stops(pings: DataFrame, stops: DataFrame, radius_m: float) -> DataFr
         great_circle_m(*position, "stop_lon", "stop_lat"),
     )
     return (
-        candidates.select("ping_id", "stop_id", computed_once(F.struct(distance.alias("distance_m"))))
+        candidates.select("*", computed_once(F.struct(distance.alias("distance_m"))))
         .groupBy("ping_id")
         .agg(F.expr(f"min(if(distance_m <= {radius_m}, struct(distance_m, stop_id), NULL)) best"))
         .select("ping_id", "best.stop_id", "best.distance_m")
@@ -74,7 +76,7 @@ def chained_clusters(stops: DataFrame, radius_m: float) -> DataFrame:
     if side < 7:
         raise ValueError("the radius is too small for its cells to be numbered")
     cell = " + ".join(
-        f"floor({axis} / {side}D) * {2 ** (_CELL_BITS * place)}L" for place, axis in enumerate(_AXES)
+        f"floor({axis} / {side}D) * {2 ** (_CELL_BITS * n)}L" for n, axis in enumerate(_AXES)
     )
     placed = stops.withColumns(cartesian_m("stop_lon", "stop_lat")).withColumn(
         "node", F.when(is_on_earth("stop_lon", "stop_lat"), F.expr(cell))

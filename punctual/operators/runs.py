@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from punctual.functions.clock import DEFAULT_ZONE
 from punctual.operators.ordering import stretches
-from punctual.operators.planning import computed_once, exprs
+from punctual.operators.planning import exprs
 from punctual.operators.schedule import Schedule
-from punctual.operators.scoring import RUN, bracket_pings, locate_pings
+from punctual.operators.scoring import RUN, bracket, bracket_pings, locate_pings
 
 # Nearer to a call than these, along the shape, a vehicle is at that stop or approaching it.
 AT_STOP_M = 30
@@ -61,16 +61,24 @@ def run_summaries(scored: DataFrame) -> DataFrame:
 def stop_visits(
     pings: DataFrame, schedule: Schedule, within_m: float = AT_STOP_M, zone: str = DEFAULT_ZONE
 ) -> DataFrame:
-    """One row per stretch of a run's consecutive pings at the same call, with its `stop_id`."""
-    calls = schedule.calls_by_trip("stop_id", "distance_meters")
-    located = locate_pings(pings, schedule, zone, calls)
-    gap = "abs(c.distance_meters - distance_meters)"
-    nearest = F.expr(
-        f"""array_min(transform(
-            filter(calls, c -> {gap} < {within_m}),
-            c -> struct({gap} AS gap, struct(c.stop_sequence, c.stop_id) AS at_call)
-        ))"""
+    """One row per stretch of a run's consecutive pings at the same call, with its `stop_id`.
+
+    A ping is at the nearer of the calls around it, and at the earliest of equally near ones.
+    """
+    earliest_at_each_place = (
+        schedule.calls.groupBy("trip_id", "route_id", "shape_id", "distance_meters")
+        .agg(F.expr("min(struct(stop_sequence, stop_id, fraction)) AS earliest"))
+        .select("*", "earliest.*")
+    )
+    calls = schedule.calls_by_trip("stop_id", "distance_meters", among=earliest_at_each_place)
+
+    def if_near(call: str) -> str:
+        gap = f"abs({call}.distance_meters - distance_meters)"
+        at_call = f"struct({call}.stop_sequence, {call}.stop_id)"
+        return f"if({gap} < {within_m}, struct({gap} AS gap, {at_call} AS at_call), NULL)"
+
+    placed = bracket(locate_pings(pings, schedule, zone, calls)).selectExpr(
+        "*", f"least({if_near('prev_call')}, {if_near('next_call')}).at_call AS at_call"
     )
-    placed = located.select("*", computed_once(nearest))
     visits = stretches(placed, [*RUN, "route_id"], "at_call").where("at_call IS NOT NULL")
     return visits.selectExpr("* EXCEPT (at_call)", "at_call.*")

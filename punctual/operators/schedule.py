@@ -99,7 +99,8 @@ class Schedule:
     @cached_property
     def timetables(self) -> DataFrame:
         """`calls_by_trip` of the timed calls with their arrival times: all that scoring needs."""
-        return self.calls_by_trip("arrival_time", among=self.calls.where("arrival_time IS NOT NULL"))
+        timed = self.calls.where("arrival_time IS NOT NULL")
+        return self.calls_by_trip("arrival_time", among=timed)
 
     def locate(self, points: Points, trips: DataFrame) -> DataFrame:
         """Join points to their row of `trips`, and locate them on the shape that it names.
@@ -138,14 +139,17 @@ class Schedule:
             .agg(F.sort_array(F.collect_list(call)).alias("calls"))
         )
 
-    def attach(self, rows: DataFrame, per_trip: DataFrame, how: str = "inner") -> DataFrame:
-        """Join rows to a table that was derived from the trips and their calls.
+    def for_joining(self, derived: DataFrame) -> DataFrame:
+        """Prepare a table that was derived from the trips and their calls for a join with pings.
 
-        It is broadcast if these were measured to be within the limit. Otherwise the join
-        shuffles, and adaptive execution splits the busiest trips.
+        It is broadcast if those were measured to be within the limit. Otherwise the join shuffles,
+        and adaptive execution splits the busiest trips.
         """
-        side = F.broadcast(per_trip) if self._fits("timetable") else skew_tolerant(per_trip)
-        return rows.join(side, self.trip_key, how)
+        return F.broadcast(derived) if self._fits("timetable") else skew_tolerant(derived)
+
+    def attach(self, rows: DataFrame, per_trip: DataFrame, how: str = "inner") -> DataFrame:
+        """Join rows by trip to a table that suits `for_joining`."""
+        return rows.join(self.for_joining(per_trip), self.trip_key, how)
 
     def with_lines(self, lines: DataFrame) -> "Schedule":
         """The same schedule, reading its lines from a stored copy."""

@@ -13,6 +13,8 @@ from punctual.operators.planning import computed_once, exprs, spread
 from punctual.schemas import SCHEDULE_TABLES, SNAPSHOT, Table
 
 FILE = (*SNAPSHOT, "file_name")
+# One text column for each declared column of the widest file, so that all files share one table.
+FIELDS = tuple(f"field_{n}" for n in range(max(len(table.fields) for table in SCHEDULE_TABLES)))
 
 
 def _declarations(table: Table) -> str:
@@ -33,9 +35,17 @@ IS_SCHEDULE_FILE = "file_name IN ({})".format(
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file: the number of its first line and the column `names` in it."""
-    first_lines = lines.groupBy(*FILE).agg(
-        *exprs("min(line_no) AS header_line_no", "min_by(line_text, line_no) AS header")
+    """One row per file: the number of its first line and the column `names` in it.
+
+    A scan without the text first finds how far down any header is, so that only those lines'
+    text need be read and sorted.
+    """
+    starts = lines.groupBy(*FILE).agg(F.min("line_no").alias("start"))
+    lowest_header = starts.agg(F.max("start")).first()[0]
+    first_lines = (
+        lines.where(F.col("line_no") <= lowest_header)
+        .groupBy(*FILE)
+        .agg(*exprs("min(line_no) AS header_line_no", "min_by(line_text, line_no) AS header"))
     )
     return first_lines.selectExpr(
         *FILE, "header_line_no", f"{csv_fields.header_names('header')} AS names"
@@ -83,10 +93,10 @@ def column_outcomes(headers: DataFrame) -> DataFrame:
 
 
 def text_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """One row per data line of a schedule file, with its `fields` as text in declared order.
+    """One row per data line of a schedule file, with its `FIELDS` as text in declared order.
 
-    A column that the header lacks is null, and unknown columns are left out. `fields` itself is
-    null for a malformed line: one with broken quoting or another field count than its header.
+    A column that the header lacks is null, and unknown columns are left out. A line with broken
+    quoting or another field count than its header `is_malformed`, and all its fields are null.
     """
     layouts = headers.where(IS_SCHEDULE_FILE).selectExpr(
         *FILE,
@@ -101,23 +111,26 @@ def text_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
         .where("line_no > header_line_no")
         .selectExpr("*", f"{csv_fields.without_line_end('line_text')} AS line")
     )
-    fields = f"transform(positions, at -> {csv_fields.unquoted('get(raw, at)')})"
-    return data_lines.select(
+    split = data_lines.select(
         "*", computed_once(F.expr(f"struct({csv_fields.raw_fields('line')} AS raw)"))
-    ).select(
-        *FILE,
-        "line_no",
-        computed_once(F.expr(f"struct(if(size(raw) = width, {fields}, NULL) AS fields)")),
+    ).selectExpr("*", "NOT array_size(raw) <=> width AS is_malformed")
+    picked = (
+        f"get(raw, if(is_malformed, NULL, get(positions, {index}))) AS {name}"
+        for index, name in enumerate(FIELDS)
+    )
+    line = (*FILE, "line_no", "is_malformed")
+    return split.selectExpr(*line, *picked).selectExpr(
+        *line, *(f"{csv_fields.unquoted(name)} AS {name}" for name in FIELDS)
     )
 
 
 def field_value(table: Table, column: str) -> str:
     """SQL for one column of a text record in its declared type."""
-    return csv_fields.typed(f"get(fields, {table.columns.index(column)})", table.field(column).kind)
+    return csv_fields.typed(FIELDS[table.columns.index(column)], table.field(column).kind)
 
 
 def typed_table(records: DataFrame, table: Table) -> DataFrame:
     """The well-formed records of one file in their declared types; a misfit value is null."""
-    return records.where(f"file_name = '{table.file_name}' AND fields IS NOT NULL").selectExpr(
+    return records.where(f"file_name = '{table.file_name}' AND NOT is_malformed").selectExpr(
         *SNAPSHOT, "line_no", *(f"{field_value(table, name)} AS {name}" for name in table.columns)
     )

@@ -14,6 +14,7 @@ from punctual.functions.clock import DEFAULT_ZONE, SECOND, scheduled_micros, ser
 from punctual.operators.locate import Points
 from punctual.operators.planning import computed_once, spread
 from punctual.operators.schedule import Schedule
+from punctual.scratch import checkpoint
 
 # A vehicle half an hour or more off its timetable is nearly always reporting the wrong trip.
 TRIM_SEC = 1800
@@ -34,6 +35,8 @@ SCORE_COLUMNS = (
     "actual_fraction",
 )
 
+_FIRST_PERIOD_SEC = 900
+_PERIOD_GROWTH = 100
 _UNUSED_CLAIMS = (
     "feed_timestamp",
     "route_id",
@@ -67,13 +70,22 @@ def locate_pings(
     )
 
 
+def calls_passed(fraction: str) -> Column:
+    """How many of the array `calls` lie at or before `fraction`.
+
+    This ranks the fraction among theirs, since a lambda would take the stage out of generated code.
+    """
+    descending = f"sort_array(array_append(calls.fraction, {fraction}), false)"
+    return F.expr(f"size(calls) + 1 - int(array_position({descending}, {fraction}))")
+
+
 def bracket(located: DataFrame) -> DataFrame:
     """Replace the array `calls` by `prev_call` and `next_call`, each null where there is none.
 
     Position decides, not the order of calls: `prev_call.fraction <= actual_fraction <
     next_call.fraction`. Of calls at one position, the last is behind and the first ahead.
     """
-    passed = F.expr("struct(size(filter(calls, c -> c.fraction <= actual_fraction)) AS passed)")
+    passed = F.struct(calls_passed("actual_fraction").alias("passed"))
     return located.select("*", computed_once(passed)).selectExpr(
         "* EXCEPT (calls, passed)",
         "get(calls, passed - 1) AS prev_call",
@@ -91,6 +103,16 @@ def bracket_pings(
     return bracket(locate_pings(pings, schedule, zone, trips))
 
 
+def interpolated_micros() -> Column:
+    """The timetable's time at a bracketed position, from the service day's midnight."""
+    return F.expr(
+        f"""prev_call.arrival_time * {SECOND}L + bigint(rint(
+            (actual_fraction - prev_call.fraction) / (next_call.fraction - prev_call.fraction)
+            * ((bigint(next_call.arrival_time) - prev_call.arrival_time) * {SECOND})
+        ))"""
+    )
+
+
 def lateness_micros(day: Column | str, offset_micros: Column, zone: Column | str) -> Column:
     """How long after a timetable time on `day` the ping was received."""
     return F.unix_micros("received_at") - scheduled_micros(day, offset_micros, zone)
@@ -102,12 +124,7 @@ def with_lateness(bracketed: DataFrame, zone: Column | str = DEFAULT_ZONE) -> Da
     `scheduled_us` counts from the service day's midnight. `lateness_us` and `lateness_sec` are
     positive for a late vehicle. All are null unless the ping has a timed call on both sides.
     """
-    interpolated = F.expr(
-        f"""struct(prev_call.arrival_time * {SECOND}L + bigint(rint(
-            (actual_fraction - prev_call.fraction) / (next_call.fraction - prev_call.fraction)
-            * ((bigint(next_call.arrival_time) - prev_call.arrival_time) * {SECOND})
-        )) AS scheduled_us)"""
-    )
+    interpolated = F.struct(interpolated_micros().alias("scheduled_us"))
     lateness = lateness_micros("service_date", F.col("scheduled_us"), zone)
     return (
         bracketed.select("*", computed_once(interpolated))
@@ -134,6 +151,26 @@ def score_pings(
     return with_lateness(bracket(located), zone).where("lateness_us IS NOT NULL")
 
 
+def newest_scored(pings: DataFrame, schedule: Schedule, count: int, zone: str) -> DataFrame:
+    """The `count` scored pings that were received last, newest first.
+
+    The period that is scored grows back from the newest ping until it holds enough, up to the whole
+    history. Nothing older could displace those, so usually only the newest files are read.
+    """
+    schedule = schedule.staged()
+    ends = (F.unix_micros(end("received_at")) for end in (F.min, F.max))
+    oldest, newest = pings.agg(*ends).first()
+    newest_first = [F.desc(name) for name in PING_ORDER]
+    period = _FIRST_PERIOD_SEC * SECOND
+    while True:
+        since = max(oldest, newest - period) if newest is not None else None
+        recent = pings.where(F.col("received_at") >= F.timestamp_micros(F.lit(since)))
+        found = checkpoint(score_pings(recent, schedule, zone).orderBy(newest_first).limit(count))
+        if since == oldest or found.count() == count:
+            return found.orderBy(newest_first)
+        period *= _PERIOD_GROWTH
+
+
 def trim(scored: DataFrame, limit_sec: float = TRIM_SEC) -> DataFrame:
     """Leave out pings that are `limit_sec` or more off their timetable."""
     return scored.where(F.abs("lateness_us") < round(limit_sec * SECOND))

@@ -1,8 +1,9 @@
--- Every route: its operator, trips, longest shape, longest stretch between stops, and pings.
+-- Every route: its operator, trips, longest shape, longest stretch with stops, and pings.
 WITH served AS (
     SELECT DISTINCT route_id, shape_id, stop_id FROM stop_times JOIN trips USING (trip_id)
 ), positions AS (
-    SELECT route_id, shape_id, ST_LineLocatePoint(geom, ST_MakePoint(stop_lon, stop_lat)) AS fraction
+    SELECT route_id, shape_id,
+           ST_LineLocatePoint(geom, ST_MakePoint(stop_lon, stop_lat)) AS fraction
     FROM served JOIN stops USING (stop_id) JOIN shapes_geom USING (shape_id)
 ), spans AS (
     SELECT route_id, shape_id, max(fraction) - min(fraction) AS served_share

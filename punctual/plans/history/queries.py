@@ -145,7 +145,8 @@ def approx_active_vehicles(spark: SparkSession, data: Data, zone: str = DEFAULT_
         .pings.groupBy(day.alias("day"), hour.alias("hour"))
         .agg(*exprs("count(*) AS pings", *sketches))
         .selectExpr(
-            "explode(array(format_string('%s %02d', string(day), hour), string(day), 'all')) period",
+            """explode(array(format_string('%s %02d', string(day), hour), string(day), 'all'))
+                AS period""",
             "pings",
             *ids,
         )

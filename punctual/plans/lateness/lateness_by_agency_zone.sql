@@ -7,7 +7,8 @@ WITH zoned AS MATERIALIZED (
 ), rescored AS (
     SELECT route_id, agency_id, agency_timezone,
            coalesce(start_date, timezone(agency_timezone, received_at)::DATE) AS day,
-           received_us - epoch_us(timezone(agency_timezone, day + to_microseconds(scheduled_us))) AS us
+           received_us
+               - epoch_us(timezone(agency_timezone, day + to_microseconds(scheduled_us))) AS us
     FROM zoned
 )
 SELECT route_id, agency_id, agency_timezone, count(*) AS pings,

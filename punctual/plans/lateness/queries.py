@@ -22,6 +22,7 @@ from punctual.operators.scoring import (
     TRIM_SEC,
     bracket_pings,
     lateness_micros,
+    newest_scored,
     score_pings,
     trim,
     with_lateness,
@@ -71,20 +72,15 @@ def latest_lateness(
 ) -> DataFrame:
     """The newest scored pings, untrimmed: a quick look at whether live data makes sense."""
     data = open_dataset(spark, data)
-    return (
-        score_pings(data.pings, data.schedule, zone)
-        .orderBy(F.desc("received_at"), F.desc("ping_id"))
-        .limit(pings)
-        .selectExpr(
-            "ping_id",
-            "vehicle_id",
-            "trip_id",
-            "route_id",
-            "received_at",
-            "round(actual_fraction, 4) AS actual_fraction",
-            "timestamp_micros(unix_micros(received_at) - lateness_us) AS scheduled_at_actual",
-            "lateness_sec",
-        )
+    return newest_scored(data.pings, data.schedule, pings, zone).selectExpr(
+        "ping_id",
+        "vehicle_id",
+        "trip_id",
+        "route_id",
+        "received_at",
+        "round(actual_fraction, 4) AS actual_fraction",
+        "timestamp_micros(unix_micros(received_at) - lateness_us) AS scheduled_at_actual",
+        "lateness_sec",
     )
 
 
@@ -96,9 +92,9 @@ def lateness_by_route(
     Pings that are `limit_sec` or more off the timetable are left out. Percentiles are exact.
     """
     kept = _kept(open_dataset(spark, data), zone, limit_sec)
-    return lateness_distribution(kept, ["route_id"]).orderBy(
-        F.desc("median_lateness_sec"), "route_id"
-    )
+    # Sorting samples its input first; the shuffle keeps that from computing the report twice.
+    report = lateness_distribution(kept, ["route_id"]).hint("rebalance")
+    return report.orderBy(F.desc("median_lateness_sec"), "route_id")
 
 
 def lateness_over_time(
@@ -396,7 +392,9 @@ def multi_agency_lateness(spark: SparkSession, data: Data) -> DataFrame:
         lambda: stage(snapshots.newest, "current"),
         lambda: checkpoint(decode_polls(data["feed_payloads"])),
     )
-    routes = zoned_routes(*(snapshots.table(table, current) for table in (ROUTES, AGENCY)), SNAPSHOT)
+    routes = zoned_routes(
+        snapshots.table(ROUTES, current), snapshots.table(AGENCY, current), SNAPSHOT
+    )
     schedule, routes = concurrently(
         spark, lambda: snapshots.schedule(current), lambda: stage(routes, "routes")
     )

@@ -13,7 +13,7 @@ from punctual.scratch import new_folder
 from punctual.sources.dataset import Data, open_dataset
 from punctual.sources.warehouse import history_root
 from punctual.streaming.feeds import FeedHealth, LiveLateness
-from punctual.streaming.lateness import DelayAlerts, LatenessWindows
+from punctual.streaming.lateness import DelayAlerts, LatenessPercentiles, LatenessWindows
 from punctual.streaming.runner import run_to_end
 from punctual.streaming.vehicles import VehicleSessions, VehicleState
 
@@ -60,6 +60,19 @@ def stream_lateness_windows(
     return _caught_up(table, data.stream(PINGS), output)
 
 
+def stream_lateness_over_time(
+    spark: SparkSession,
+    data: Data,
+    output: str | None = None,
+    window: str = LatenessPercentiles.window,
+    zone: str = DEFAULT_ZONE,
+) -> DataFrame:
+    """Each route's hourly lateness distribution, with exact percentiles, kept as pings arrive."""
+    data = open_dataset(spark, data)
+    table = LatenessPercentiles(data.schedule.staged(), zone, window)
+    return _caught_up(table, data.stream(PINGS), output)
+
+
 def stream_delay_alerts(
     spark: SparkSession, data: Data, output: str | None = None, zone: str = DEFAULT_ZONE
 ) -> DataFrame:

@@ -1,10 +1,12 @@
 -- uses: dated_pings
 WITH gaps AS (
-    SELECT *, received_us - lag(received_us) OVER (PARTITION BY vehicle_id ORDER BY received_us) AS gap
+    SELECT *,
+           received_us - lag(received_us) OVER (PARTITION BY vehicle_id ORDER BY received_us) AS gap
     FROM dated_pings
 ), numbered AS (
     SELECT *,
-           count(*) FILTER (gap > 600e6) OVER (PARTITION BY vehicle_id ORDER BY received_us) AS spell
+           count(*) FILTER (gap > 600e6) OVER (PARTITION BY vehicle_id ORDER BY received_us)
+               AS spell
     FROM gaps
 )
 SELECT vehicle_id, min(received_at) AS started_at, max(received_at) AS ended_at,

@@ -1,12 +1,13 @@
-"""Queries on `ingest_log`, which answers whether a report moved because the schedule did."""
+"""Audits of what was loaded, to tell whether a report moved because its inputs did."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punctual.functions.clock import seconds_between
+from punctual.operators.constraints import table_violations
 from punctual.operators.ordering import with_previous
 from punctual.operators.planning import computed_once, exprs, skew_tolerant
-from punctual.schemas import LOAD_STATUSES
+from punctual.schemas import INGEST_LOG, LOAD_STATUSES, SCHEDULE_TABLES, VEHICLE_POSITIONS
 from punctual.sources.dataset import Data, open_dataset
 
 _JSON_SPACE = r"[ \t\r\n]*+"
@@ -78,6 +79,16 @@ def check_ingest_log(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
+def check_stored_tables(spark: SparkSession, data: Data) -> DataFrame:
+    """Every key, required column and reference of the stored tables, with the rows that break it.
+
+    Loads enforce these, but Parquet does not, so tables written by anything else can drift.
+    """
+    data = open_dataset(spark, data)
+    stored = (*SCHEDULE_TABLES, VEHICLE_POSITIONS, INGEST_LOG)
+    return table_violations({table: data[table.name] for table in stored})
+
+
 def load_row_counts(spark: SparkSession, data: Data) -> DataFrame:
     """The number of rows that each completed load wrote to each table."""
     return _counted_loads(_log(spark, data)).selectExpr(

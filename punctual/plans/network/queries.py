@@ -27,7 +27,9 @@ def stop_clusters(spark: SparkSession, data: Data, radius_m: float = 100) -> Dat
     return chained_clusters(open_dataset(spark, data)["stops"], radius_m)
 
 
-def rides_from_main_route(spark: SparkSession, data: Data, route_id: str | None = None) -> DataFrame:
+def rides_from_main_route(
+    spark: SparkSession, data: Data, route_id: str | None = None
+) -> DataFrame:
     """The fewest rides from a route to every served place; null where there is no way at all.
 
     The route is by default the one with the most trips. Times and calendars do not matter.

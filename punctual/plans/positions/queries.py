@@ -59,7 +59,7 @@ def current_stop(spark: SparkSession, data: Data) -> DataFrame:
 def current_status(
     spark: SparkSession, data: Data, stopped_m: float = AT_STOP_M, incoming_m: float = INCOMING_M
 ) -> DataFrame:
-    """Whether each located ping is at, approaching or between stops, by distance along the shape."""
+    """Whether each located ping is at, approaching or between stops, by distance on the shape."""
     data = open_dataset(spark, data)
     return between_stops(data.pings, data.schedule).select(
         "ping_id",
@@ -155,7 +155,9 @@ def spatial_filter(
         )
 
     corners = (
-        f"{end}(shape_pt_{axis}) AS {end}_{axis}" for end in ("min", "max") for axis in ("lon", "lat")
+        f"{end}(shape_pt_{axis}) AS {end}_{axis}"
+        for end in ("min", "max")
+        for axis in ("lon", "lat")
     )
     shapes = (
         shape_vertices(data["shapes"])

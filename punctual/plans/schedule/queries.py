@@ -5,11 +5,12 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from punctual.functions.clock import DEFAULT_ZONE, local_date, service_date
+from punctual.functions.clock import DEFAULT_ZONE, SECOND, local_date, service_date
 from punctual.functions.geo import great_circle_m
 from punctual.jobs.geometry import rebuild_geometry
-from punctual.operators.planning import exprs
+from punctual.operators.planning import before_fan_out, exprs
 from punctual.operators.schedule import PROGRESS_COLUMNS, shape_lines, stop_points
+from punctual.operators.scoring import bracket, interpolated_micros
 from punctual.operators.service import dated_trips, service_dates
 from punctual.operators.thinning import thin_shapes
 from punctual.scratch import new_folder
@@ -50,6 +51,24 @@ def shape_simplify(spark: SparkSession, data: Data, tolerance: float = 0.0001) -
     return thin_shapes(open_dataset(spark, data)["shapes"], tolerance)
 
 
+def untimed_call_times(spark: SparkSession, data: Data) -> DataFrame:
+    """An arrival time for each located call that has none, as scoring assumes it there.
+
+    Publishers often time only major stops. The others are interpolated by position along the
+    shape, and `estimated_sec` is null unless there is a timed call on both sides.
+    """
+    schedule = open_dataset(spark, data).schedule
+    untimed = schedule.calls.where("arrival_time IS NULL").selectExpr(
+        "trip_id", "stop_sequence", "stop_id", "fraction AS actual_fraction"
+    )
+    return bracket(schedule.attach(untimed, schedule.timetables, "left")).select(
+        "trip_id",
+        "stop_sequence",
+        "stop_id",
+        (interpolated_micros() / SECOND).alias("estimated_sec"),
+    )
+
+
 def schedule_anomalies(
     spark: SparkSession, data: Data, backwards_m: float = 1, offset_m: float = 100
 ) -> DataFrame:
@@ -61,7 +80,8 @@ def schedule_anomalies(
     of_time = (
         data["stop_times"]
         .where("arrival_time IS NOT NULL")
-        .select(*call, F.lit("time_backwards").alias("problem"), "stop_id", time_lost.alias("amount"))
+        .withColumn("amount", time_lost)
+        .selectExpr(*call, "'time_backwards' AS problem", "stop_id", "amount")
         .where("amount > 0")
     )
     amounts = {
@@ -107,7 +127,8 @@ def scheduled_service(spark: SparkSession, data: Data) -> DataFrame:
     day = ["route_id", "service_date"]
     balance = F.sum(F.expr("starts - ends")).over(Window.partitionBy(*day).orderBy("second"))
     return (
-        events.join(service_dates(data["calendar"], data["calendar_dates"]), "service_id")
+        before_fan_out(events, "route_id", "second")
+        .join(service_dates(data["calendar"], data["calendar_dates"]), "service_id")
         .groupBy(*day, "second")
         .agg(*totals)
         .withColumn("under_way", balance)

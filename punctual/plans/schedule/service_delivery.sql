@@ -1,6 +1,7 @@
 -- uses: service_days, dated_pings
 WITH seen AS (
-    SELECT DISTINCT trips.route_id, service_date, trip_id FROM dated_pings JOIN trips USING (trip_id)
+    SELECT DISTINCT trips.route_id, service_date, trip_id
+    FROM dated_pings JOIN trips USING (trip_id)
 )
 SELECT route_id, service_date,
        count(due.trip_id) AS scheduled,

@@ -13,7 +13,8 @@ SELECT * EXCLUDE (piece, bare),
                  THEN try_cast(bare AS INTEGER)::VARCHAR
             WHEN kind = 'smallint' AND regexp_full_match(bare, '[-+]?\d+')
                  THEN try_cast(bare AS SMALLINT)::VARCHAR
-            WHEN kind = 'double' AND regexp_full_match(bare, '[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?')
+            WHEN kind = 'double'
+                 AND regexp_full_match(bare, '[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?')
                  AND isfinite(try_cast(bare AS DOUBLE)) THEN try_cast(bare AS DOUBLE)::VARCHAR
             WHEN kind = 'boolean' AND bare IN ('0', '1') THEN bare
             WHEN kind = 'date' AND regexp_full_match(bare, '\d{8}') AND bare >= '0001'

@@ -4,7 +4,8 @@ WITH described AS (
            list([field['route_id'], field['service_id'], field['shape_id'], field['trip_headsign']])
                FILTER (file_name = 'trips.txt') AS details,
            list_sort(list(
-               [field['stop_sequence'], field['stop_id'], field['arrival_time'], field['departure_time']]
+               [field['stop_sequence'], field['stop_id'],
+                field['arrival_time'], field['departure_time']]
            ) FILTER (file_name = 'stop_times.txt')) AS calls
     FROM file_records JOIN loadable_snapshots USING (source_name, snapshot_date)
     WHERE file_name IN ('trips.txt', 'stop_times.txt') GROUP BY ALL
@@ -17,7 +18,8 @@ WITH described AS (
 SELECT source_name, snapshot_date, trip_id, previous_date,
        CASE WHEN older.details IS NULL THEN 'added' WHEN newer.details IS NULL THEN 'removed'
             ELSE 'changed' END AS change,
-       if(change = 'changed', newer.details IS DISTINCT FROM older.details, NULL) AS details_changed,
+       if(change = 'changed', newer.details IS DISTINCT FROM older.details, NULL)
+           AS details_changed,
        if(change = 'changed', newer.calls IS DISTINCT FROM older.calls, NULL) AS calls_changed
 FROM newer FULL JOIN older USING (source_name, snapshot_date, previous_date, trip_id)
 WHERE change <> 'changed' OR details_changed OR calls_changed

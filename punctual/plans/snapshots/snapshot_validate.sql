@@ -1,7 +1,8 @@
 -- uses: declared_columns
 WITH present AS (
     SELECT source_name, snapshot_date, list(DISTINCT file_name) AS files,
-           (SELECT list(file_name ORDER BY file_no) FROM declared_columns WHERE key_place = 1) AS due
+           (SELECT list(file_name ORDER BY file_no) FROM declared_columns WHERE key_place = 1)
+               AS due
     FROM snapshot_lines GROUP BY source_name, snapshot_date
 )
 SELECT source_name, snapshot_date, list_has_all(files, due) AS is_complete,

@@ -11,7 +11,7 @@ from punctual.operators.planning import exprs
 from punctual.operators.runs import AT_STOP_M, stop_visits
 from punctual.operators.schedule import stop_places
 from punctual.operators.scoring import EARLY_SEC, LATE_SEC, RUN
-from punctual.scratch import checkpoint
+from punctual.operators.transfers import count_connections
 from punctual.sources.dataset import Data, Dataset, open_dataset
 
 
@@ -121,45 +121,9 @@ def transfer_reliability(
     """How often the connections that the timetable offers between two routes actually work.
 
     Two arrivals at one place connect if the second is due `min_wait_sec` to `max_wait_sec` after
-    the first, and the connection is made if it really comes `walk_sec` or more after it. Equal
-    arrivals are merged into one weighted row, and rows meet only within a slot of the timetable.
+    the first, and the connection is made if it really comes `walk_sec` or more after it.
     """
     data = open_dataset(spark, data)
-    where = ["place_id", "service_date"]
-    arrivals = checkpoint(
-        plausible(_arrivals(data, zone))
-        .join(stop_places(data["stops"]), "stop_id")
-        .groupBy(*where, "route_id", "arrival_time", "observed_sec")
-        .count()
-        .selectExpr(
-            *where, "struct(route_id, bigint(arrival_time) AS due, observed_sec, count) AS arrival"
-        )
-    )
-
-    def slot(wait_sec: int) -> str:
-        return f"floor((arrival.due + {wait_sec}) / {max_wait_sec - min_wait_sec + 1})"
-
-    feeders = arrivals.selectExpr(
-        *where,
-        f"explode(sequence({slot(min_wait_sec)}, {slot(max_wait_sec)})) AS slot",
-        "arrival AS feeder",
-    )
-    onward = arrivals.selectExpr(*where, f"{slot(0)} AS slot", "arrival AS onward")
-    pairs = "feeder.count * onward.count"
-    return (
-        feeders.join(onward, [*where, "slot"])
-        .where(
-            f"""feeder.route_id != onward.route_id
-                AND onward.due - feeder.due BETWEEN {min_wait_sec} AND {max_wait_sec}"""
-        )
-        .groupBy(
-            *exprs("place_id", "feeder.route_id AS from_route_id", "onward.route_id AS to_route_id")
-        )
-        .agg(
-            *exprs(
-                f"sum({pairs}) AS connections",
-                f"sum(if(onward.observed_sec - feeder.observed_sec >= {walk_sec}, {pairs}, 0)) made",
-            )
-        )
-        .selectExpr("*", "made / connections AS made_share")
-    )
+    arrivals = plausible(_arrivals(data, zone)).join(stop_places(data["stops"]), "stop_id")
+    counts = count_connections(arrivals, min_wait_sec, max_wait_sec, walk_sec)
+    return counts.selectExpr("*", "made / connections AS made_share")

@@ -116,7 +116,8 @@ class Warehouse(Dataset):
             case [load]:
                 return load
             case []:
-                raise LookupError(f"no schedule of {self._source_name or 'any source'} is published")
+                source = self._source_name or "any source"
+                raise LookupError(f"no schedule of {source} is published")
         raise ValueError("several sources have a published schedule; name one")
 
 

@@ -45,4 +45,6 @@ class Folder:
         finally:
             stream.close()
         if self.exists(name) or not self._files.rename(draft, self._at(name)):
-            raise FileExistsError(f"{self.path}/{name} was written by another job")
+            if self.exists(name):
+                raise FileExistsError(f"{self.path}/{name} was written by another job")
+            raise OSError(f"{self.path}/{name} could not be created")

@@ -3,13 +3,15 @@
 Spark writes each change to a new folder. A numbered JSON file then lists the folders that make
 up every table, along with the writing job's progress. Creating that file is the only step that
 readers can observe, so they see all of a change or none of it, and a job that stops earlier has
-changed nothing. Nothing is overwritten or deleted. A store has one writer at a time.
+changed nothing. Nothing is overwritten or deleted. Of two jobs that change the same version, the
+second fails to publish.
 """
 
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import suppress
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -40,6 +42,7 @@ class Store:
             state = json.loads(self._root.read_text(_version_file(self.version)))
         self._tables: dict[str, dict] = state["tables"]
         self.progress: dict = state["progress"]
+        self._published = self._entries()
 
     def _newest_version(self) -> int:
         """Found by bisection, since a stream publishes too many versions to list."""
@@ -66,10 +69,12 @@ class Store:
         chosen = stored if parts is None else sorted(set(parts) & set(stored))
         return self._read_folders(name, [folder for part in chosen for folder in stored[part]])
 
-    def append(self, name: str, rows: DataFrame, part: Column | str = UNDIVIDED) -> DataFrame:
+    def append(
+        self, name: str, rows: DataFrame, part: Column | str = UNDIVIDED, order: Sequence[str] = ()
+    ) -> DataFrame:
         """Add rows to one named part, or each to the part that a column gives it.
 
-        Returns the new rows as stored.
+        In the second case files are sorted by `order`. Returns the new rows as stored.
         """
         folder = f"{name}/{uuid.uuid4().hex}"
         if isinstance(part, str):
@@ -77,7 +82,8 @@ class Store:
             written = {part: folder}
         else:
             divided = rows.withColumn("part", part.cast("string")).hint("rebalance", "part")
-            divided.write.partitionBy("part").parquet(f"{self._root.path}/{folder}")
+            writer = divided.sortWithinPartitions("part", *order).write.partitionBy("part")
+            writer.parquet(f"{self._root.path}/{folder}")
             written = {
                 entry.removeprefix("part="): f"{folder}/{entry}"
                 for entry in self._root.names(folder)
@@ -111,14 +117,76 @@ class Store:
         state = json.dumps({"tables": self._tables, "progress": self.progress})
         self._root.create_text(_version_file(self.version + 1), state)
         self.version += 1
+        self._published = self._entries()
+
+    def publish_beside_appends(self) -> None:
+        """Publish table changes on top of whatever was appended meanwhile, and keep its progress.
+
+        Slow maintenance would otherwise never win against a stream that publishes twice a minute.
+        """
+        added, removed = self._entries() - self._published, self._published - self._entries()
+        schemas = {name: self._schema(name) for name in self._tables}
+        while True:
+            newest = Store(self.spark, self._root.path)
+            if not removed <= newest._published:
+                raise FileExistsError(f"another job replaced the same data in {self._root.path}")
+            for name, schema in schemas.items():
+                newest._list(name, schema, {})
+            for name, part, folder in removed:
+                newest._unlist(name, part, folder)
+            for name, part, folder in added:
+                newest._list(name, schemas[name], {part: folder})
+            with suppress(FileExistsError):
+                newest.publish()
+                vars(self).update(vars(newest))
+                return
+
+    def folder_count(self, name: str, part: str) -> int:
+        return len(self._tables[name]["parts"][part])
+
+    def unused_folders(self) -> list[str]:
+        """The folders that this version does not use: replaced, or written by a job that failed.
+
+        They may be deleted once no reader of an earlier version, and no writer, is still running.
+        """
+        used = {folder for _, _, folder in self._entries()}
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+
+        def unused_in(parent: str) -> Iterator[str]:
+            for folder in (f"{parent}/{entry}" for entry in self._root.names(parent)):
+                if folder in partly_used:
+                    yield from unused_in(folder)
+                elif folder not in used and not folder.endswith("/_SUCCESS"):
+                    yield f"{self._root.path}/{folder}"
+
+        written = filter(self._root.exists, self._tables)
+        return [path for name in written for path in unused_in(name)]
+
+    def _schema(self, name: str) -> StructType:
+        return StructType.fromJson(self._tables[name]["schema"])
+
+    def _entries(self) -> set[tuple[str, str, str]]:
+        return {
+            (name, part, folder)
+            for name, table in self._tables.items()
+            for part, folders in table["parts"].items()
+            for folder in folders
+        }
 
     def _list(self, name: str, schema: StructType, folders: dict[str, str]) -> None:
-        table = self._tables.setdefault(name, {"parts": {}})
-        table["schema"] = schema.jsonValue()
+        """A table keeps every column that any write gave it; they are null in the other rows."""
+        table = self._tables.setdefault(name, {"schema": schema.jsonValue(), "parts": {}})
+        known = self._schema(name)
+        added = [field for field in schema if field.name not in known.names]
+        table["schema"] = StructType([*known, *added]).jsonValue()
         for part, folder in folders.items():
             table["parts"].setdefault(part, []).append(folder)
 
+    def _unlist(self, name: str, part: str, folder: str) -> None:
+        self._tables[name]["parts"][part].remove(folder)
+        if not self.folder_count(name, part):
+            self.forget(name, [part])
+
     def _read_folders(self, name: str, folders: list[str]) -> DataFrame:
-        schema = StructType.fromJson(self._tables[name]["schema"])
         paths = [folder if ":/" in folder else f"{self._root.path}/{folder}" for folder in folders]
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(self._schema(name)).parquet(*paths)

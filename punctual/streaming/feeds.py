@@ -61,7 +61,8 @@ class FeedHealth:
                 F.max(seconds_between("feed_timestamp", "received_at")).alias("max_lag_sec"),
             )
         )
-        combine = [*(f"sum({name}) AS {name}" for name in counts), "max(max_lag_sec) AS max_lag_sec"]
+        combine = [f"sum({name}) AS {name}" for name in counts]
+        combine.append("max(max_lag_sec) AS max_lag_sec")
         part = utc_day("window_start")
         concurrently(
             store.spark,

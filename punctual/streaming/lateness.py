@@ -1,5 +1,6 @@
 """Lateness tables kept from a stream of pings."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from punctual.functions.clock import DEFAULT_ZONE, SECOND
 from punctual.jobs.increments import merge_aggregates
+from punctual.operators.percentiles import COMBINE_LATENESS_BINS, distribution_of, lateness_bins
 from punctual.operators.planning import exprs
 from punctual.operators.schedule import Schedule
 from punctual.operators.scoring import LATE_SEC, RUN, score_pings, trim
@@ -14,6 +16,13 @@ from punctual.scratch import checkpoint
 from punctual.sources.store import Store
 from punctual.sources.warehouse import utc_day
 
+_ROUTE_WINDOW = ("route_id", "window_start")
+
+
+def _windowed(pings: DataFrame, schedule: Schedule, zone: str, window: str) -> DataFrame:
+    kept = trim(score_pings(pings, schedule, zone))
+    return kept.withColumn("window_start", F.window("received_at", window).start)
+
 
 @dataclass(frozen=True)
 class LatenessWindows:
@@ -24,11 +33,9 @@ class LatenessWindows:
     window: str = "15 minutes"
 
     def merge(self, store: Store, pings: DataFrame) -> None:
-        keys = ["route_id", "window_start"]
         update = (
-            trim(score_pings(pings, self.schedule, self.zone))
-            .withColumn("window_start", F.window("received_at", self.window).start)
-            .groupBy(*keys)
+            _windowed(pings, self.schedule, self.zone, self.window)
+            .groupBy(*_ROUTE_WINDOW)
             .agg(
                 *exprs(
                     "count(*) AS pings",
@@ -42,7 +49,8 @@ class LatenessWindows:
             *(f"sum({name}) AS {name}" for name in ("pings", "late_pings", "total_us")),
             "max(max_lateness_sec) AS max_lateness_sec",
         ]
-        merge_aggregates(store, "lateness_windows", update, keys, combine, utc_day("window_start"))
+        day = utc_day("window_start")
+        merge_aggregates(store, "lateness_windows", update, _ROUTE_WINDOW, combine, day)
 
     @staticmethod
     def read(store: Store) -> DataFrame:
@@ -56,6 +64,28 @@ class LatenessWindows:
         )
 
 
+@dataclass(frozen=True)
+class LatenessPercentiles:
+    """Each route's whole lateness distribution per time window, with exact percentiles.
+
+    The table holds counts per tenth of a second, so it can be added to and read at any coarser
+    grain, up to the route report over all time, without scoring a ping again.
+    """
+
+    schedule: Schedule
+    zone: str = DEFAULT_ZONE
+    window: str = "1 hour"
+
+    def merge(self, store: Store, pings: DataFrame) -> None:
+        kept = _windowed(pings, self.schedule, self.zone, self.window)
+        store.append("lateness_bins", lateness_bins(kept, _ROUTE_WINDOW), utc_day("window_start"))
+
+    @staticmethod
+    def read(store: Store, keys: Sequence[str] = _ROUTE_WINDOW) -> DataFrame:
+        bins = store.read("lateness_bins").groupBy(*keys, "bin").agg(*exprs(*COMBINE_LATENESS_BINS))
+        return distribution_of(bins, keys)
+
+
 @dataclass(frozen=True)
 class DelayAlerts:
     """One alert per run that is seen late in `polls` different polls.

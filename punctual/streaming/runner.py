@@ -5,6 +5,8 @@ stay bounded, and would then drop polls that are stored a day late. Merging into
 batch touches keeps executor memory flat and counts every row, however late.
 """
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,11 +26,12 @@ def start(
     """
 
     def merge_once(batch: DataFrame, batch_id: int) -> None:
-        store = Store(batch.sparkSession, root)
-        if batch_id > store.progress.get("batch_id", -1):
+        while (store := Store(batch.sparkSession, root)).progress.get("batch_id", -1) < batch_id:
             merge(store, batch)
             store.progress["batch_id"] = batch_id
-            store.publish()
+            # If a maintenance job published first, merge the batch again on top of its version.
+            with suppress(FileExistsError):
+                store.publish()
 
     writer = stream.writeStream.option("checkpointLocation", f"{root}/_stream")
     if every_sec is None:

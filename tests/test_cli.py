@@ -41,17 +41,20 @@ def test_a_day_of_operations(spark, run, tmp_path):
     (row,) = csv.DictReader(report.read_text().splitlines())
     assert (row["route_id"], row["pings"], row["median_lateness_sec"]) == ("R1", "5", "30.0")
 
-    assert "|R1      |6    |35.0" in run(f"refresh route_daily {warehouse} --output {tmp_path}/daily")
+    daily = run(f"refresh route_daily {warehouse} --output {tmp_path}/daily")
+    assert "|R1      |6    |35.0" in daily
     run(f"stream live_lateness {warehouse} {landed} --output {tmp_path}/live --once")
     assert LiveLateness.read(Store(spark, tmp_path / "live")).count() == 8
 
     run(f"retain {warehouse} --raw-days 1")
-    assert "|2 left|" in run(f"sql {warehouse}", "SELECT count(*) || ' left' n FROM vehicle_positions")
+    remaining = "SELECT count(*) || ' left' AS n FROM vehicle_positions"
+    assert "|2 left|" in run(f"sql {warehouse}", remaining)
 
 
 def test_an_archive_of_snapshots_can_be_checked_before_loading(run, tmp_path):
     files.write_folder(tmp_path / "corner" / "2026-06-01", files.BAD_KEYS)
-    assert "|stop_times.txt|trip_id    |T9" in run(f"query check_foreign_key --snapshots {tmp_path}")
+    orphans = run(f"query check_foreign_key --snapshots {tmp_path}")
+    assert "|stop_times.txt|trip_id    |T9" in orphans
 
 
 def test_mistakes_are_reported_in_one_line(run, tmp_path):

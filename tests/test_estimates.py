@@ -246,11 +246,8 @@ def test_hidden_trip_ids_are_mostly_recovered(spark, sample, tmp_path):
     pings = read_rows(sample, "vehicle_positions")
     masked = [row | hidden if row["vehicle_id"].endswith(("0", "5")) else row for row in pings]
     masked = ParquetFolder(spark, write_tables(tmp_path, vehicle_positions=masked)).pings
-    inferred = by_key(
-        QUERIES["infer_missing_trips"](spark, ParquetFolder(spark, sample, vehicle_positions=masked)),
-        "ping_id",
-        "inferred_trip_id",
-    )
+    data = ParquetFolder(spark, sample, vehicle_positions=masked)
+    inferred = by_key(QUERIES["infer_missing_trips"](spark, data), "ping_id", "inferred_trip_id")
     truth = [row for row in stated(sample, "kept_pings") if row["ping_id"] in inferred]
     right = sum(inferred[row["ping_id"]] == row["trip_id"] for row in truth)
     assert len(truth) > 1000 and right > 0.7 * len(truth)

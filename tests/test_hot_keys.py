@@ -13,8 +13,9 @@ from punctual.operators.ordering import stretches, with_previous, with_row_numbe
 from punctual.operators.percentiles import lateness_distribution, median_seconds, summarise
 from punctual.operators.planning import BROADCAST_LIMIT_SETTING, exprs
 from punctual.plans.catalog import all_queries
+from punctual.schemas import TABLES
 from tests.samples.corner_line import stop
-from tests.support import assert_same_rows, by_key, rows_of, stated, utc, write_tables
+from tests.support import assert_same_rows, by_key, read_rows, rows_of, stated, utc, write_tables
 
 QUERIES = all_queries()
 ORDER = ["received_at", "ping_id"]
@@ -130,3 +131,18 @@ def test_crowds_of_stops_cluster_as_if_all_pairs_were_compared(spark, tmp_path):
     stops = [stop(f"s{number}", at) for number, at in enumerate(spots + [(0.0, 0.0)] * 200)]
     folder = write_tables(tmp_path, stops=stops)
     assert_same_rows(QUERIES["stop_clusters"](spark, folder), stated(folder, "stop_clusters"))
+
+
+def test_many_vehicles_on_one_trip_connect_as_if_all_pairs_were_listed(
+    spark, awkward_folder, tmp_path
+):
+    tables = {name: read_rows(awkward_folder, name) for name in TABLES}
+    tables["vehicle_positions"] = [
+        ping
+        | {"ping_id": 10 * ping["ping_id"] + copy, "vehicle_id": f"{ping['vehicle_id']} {copy}"}
+        | {"received_at": ping["received_at"] + timedelta(seconds=delay)}
+        for ping in tables["vehicle_positions"]
+        for copy, delay in enumerate([0, 0, 60, 150, 420])
+    ]
+    folder, name = write_tables(tmp_path, **tables), "transfer_reliability"
+    assert_same_rows(QUERIES[name](spark, folder), stated(folder, name))

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 import pytest
 
 from punctual.jobs.ingest import PINGS, QUARANTINE, ingest_polls
-from punctual.jobs.retention import SUMMARY
+from punctual.jobs.retention import SUMMARY, compact_history
 from punctual.plans.feeds import queries as feeds
 from punctual.plans.history.queries import retention_rollup
 from punctual.sources.dataset import ParquetFolder, Warehouse
@@ -68,7 +68,8 @@ ODD_POLLS = [
 
 @pytest.fixture
 def odd_folder(tmp_path):
-    return write_tables(tmp_path / "in", feed_payloads=ODD_POLLS, vehicle_positions=corner_line.PINGS)
+    tables = {"feed_payloads": ODD_POLLS, "vehicle_positions": corner_line.PINGS}
+    return write_tables(tmp_path / "in", **tables)
 
 
 @pytest.mark.parametrize("tables", ["sample", "odd_folder"])
@@ -147,5 +148,20 @@ def test_a_late_ping_for_an_expired_day_is_added_to_its_summary(spark, tmp_path)
     (late,) = feeds.ping_append(spark, folder, tmp_path).collect()
     tiers = retention_rollup(spark, folder, tmp_path, raw_days=1).collect()
     assert late.ping_id > 12
-    assert {row.tier: (row.pings, row.trips) for row in tiers} == {"summary": (11, 3), "raw": (2, 1)}
+    counts = {row.tier: (row.pings, row.trips) for row in tiers}
+    assert counts == {"summary": (11, 3), "raw": (2, 1)}
     assert SUMMARY in history_store(spark, tmp_path)
+
+
+def test_compaction_merges_past_days_and_keeps_every_row(spark, tmp_path):
+    folder = write_tables(tmp_path / "in", feed_payloads=map(poll_of, corner_line.PINGS))
+    polls, store = ParquetFolder(spark, folder)["feed_payloads"], history_store(spark, tmp_path)
+    for batch in ("poll_id <= 6", "poll_id > 6"):
+        ingest_polls(store, polls.where(batch))
+    before = rows_of(store.read(PINGS))
+
+    compact_history(store)
+    store = history_store(spark, tmp_path)
+    assert [store.folder_count(PINGS, day) for day in store.parts(PINGS)] == [1, 2]
+    assert_same_rows(store.read(PINGS), before)
+    assert ingest_polls(store, polls).isEmpty()

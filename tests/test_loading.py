@@ -8,7 +8,7 @@ import pytest
 from punctual.jobs import load_schedule
 from punctual.jobs.load_schedule import LoadError, load_folder
 from punctual.plans.lateness import queries as lateness
-from punctual.plans.loads.queries import check_ingest_log, load_row_counts
+from punctual.plans.loads.queries import check_ingest_log, check_stored_tables, load_row_counts
 from punctual.plans.schedule.queries import trip_stop_progress
 from punctual.plans.snapshots import queries as snapshots
 from punctual.schemas import DERIVED_TABLES, SCHEDULE_TABLES, SNAPSHOT
@@ -17,7 +17,7 @@ from punctual.sources.snapshot_files import read_snapshot_archive
 from punctual.sources.store import Store
 from punctual.sources.warehouse import schedule_store
 from tests.samples import files
-from tests.samples.corner_line import FILES, PINGS
+from tests.samples.corner_line import FILES, PINGS, SCHEDULE
 from tests.samples.wire import decode_by_hand, poll_of
 from tests.support import (
     arrow_table,
@@ -204,18 +204,20 @@ def test_every_snapshot_gets_its_status_and_counts(spark, raw_folder, loadable):
     for snapshot, tables in loadable:
         shapes = {row["shape_id"] for row in tables["shapes"]}
         shaped = {row["trip_id"] for row in tables["trips"] if row["shape_id"] in shapes}
+        located = sum(row["trip_id"] in shaped for row in tables["stop_times"])
         completed.append(
             key_of(snapshot)
-            | {"status": "completed", "is_current": not snapshot["next_date"], "error_message": None}
+            | {"status": "completed", "is_current": not snapshot["next_date"]}
             | {f"n_{name}": len(rows) for name, rows in tables.items()}
             | {"n_stops_geom": len(tables["stops"]), "n_shapes_geom": len(shapes)}
-            | {"n_trip_stop_progress": sum(row["trip_id"] in shaped for row in tables["stop_times"])}
+            | {"n_trip_stop_progress": located, "error_message": None}
         )
     outcomes = rows_of(snapshots.load_snapshot(spark, raw_folder))
     assert_same_rows([row for row in outcomes if row["status"] == "completed"], completed)
+    inventory = stated(raw_folder, "snapshot_validate")
     assert_same_rows(
         [key_of(row) | {"whole": row["status"] != "rejected"} for row in outcomes],
-        [key_of(row) | {"whole": row["is_complete"]} for row in stated(raw_folder, "snapshot_validate")],
+        [key_of(row) | {"whole": row["is_complete"]} for row in inventory],
     )
     for row in outcomes:
         if row["status"] != "completed":
@@ -247,3 +249,14 @@ def test_each_schedule_version_scores_the_days_it_was_in_force(
         expected += [row | key_of(snapshot) for row in stated(alone, "lateness_by_route")]
     assert expected
     assert_same_rows(lateness.lateness_by_schedule_version(spark, raw_folder), expected)
+
+
+def test_tables_written_by_other_means_can_be_audited(spark, tmp_path):
+    pings = [*PINGS, PINGS[0], PINGS[0] | {"vehicle_id": None}]
+    folder = write_tables(tmp_path, **SCHEDULE, vehicle_positions=pings)
+    broken = check_stored_tables(spark, folder).where("violations > 0").collect()
+    assert set(map(tuple, broken)) == {
+        ("vehicle_positions", "primary_key", "ping_id", 2),
+        ("vehicle_positions", "not_null", "vehicle_id", 1),
+        ("trips", "foreign_key", "route_id", 3),
+    }

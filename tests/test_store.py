@@ -41,6 +41,41 @@ def test_the_second_of_two_writers_fails_instead_of_undoing_the_first(spark, tmp
         second.publish()
 
 
+def test_maintenance_publishes_beside_appends_but_not_over_other_maintenance(spark, tmp_path):
+    feeder = Store(spark, tmp_path)
+    feeder.append("numbers", spark.range(3))
+    feeder.publish()
+    upkeep, rival = Store(spark, tmp_path), Store(spark, tmp_path)
+    for store in (upkeep, rival):
+        store.replace("numbers", store.read("numbers").where("id > 1"))
+        store.append("expired", spark.range(2))
+    feeder.append("numbers", spark.range(7, 8).withColumn("origin", F.lit("feed")))
+    feeder.progress["batch_id"] = 1
+    feeder.publish()
+
+    upkeep.publish_beside_appends()
+    with pytest.raises(FileExistsError):
+        rival.publish_beside_appends()
+    latest = Store(spark, tmp_path)
+    assert sorted(map(tuple, latest.read("numbers").collect())) == [(2, None), (7, "feed")]
+    assert (ids(latest.read("expired")), latest.progress) == ([0, 1], {"batch_id": 1})
+
+
+def test_exactly_the_folders_out_of_use_are_listed(spark, tmp_path):
+    store, tens = Store(spark, tmp_path), F.expr("id div 10")
+    store.append("numbers", spark.range(20), tens)
+    store.replace("numbers", spark.range(15, 17), tens, replaced=["1"])
+    store.append("whole", spark.range(1))
+    store.publish()
+    Store(spark, tmp_path).append("whole", spark.range(9))
+
+    unused = store.unused_folders()
+    in_use = {file for name in ("numbers", "whole") for file in store.read(name).inputFiles()}
+    assert len(unused) == 2
+    for file in tmp_path.rglob("*.parquet"):
+        assert any(map(file.is_relative_to, unused)) != (f"file://{file}" in in_use)
+
+
 def test_the_newest_of_many_versions_is_found(spark, tmp_path):
     for version in range(18):
         store = Store(spark, tmp_path)

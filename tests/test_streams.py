@@ -6,9 +6,11 @@ import pytest
 
 from punctual.plans.catalog import all_queries
 from punctual.schemas import VEHICLE_POSITIONS
+from punctual.sources.dataset import ParquetFolder
 from punctual.sources.landing import read_parquet
 from punctual.sources.store import Store
 from punctual.streaming import runner
+from punctual.streaming.lateness import LatenessPercentiles
 from punctual.streaming.vehicles import VehicleState
 from tests.samples.corner_line import PINGS, A, ping
 from tests.samples.wire import decode_by_hand
@@ -52,6 +54,7 @@ def run_in_pieces(spark, name: str, source, table: str, tmp_path):
     "name",
     [
         "stream_lateness_windows",
+        "stream_lateness_over_time",
         "stream_delay_alerts",
         "stream_vehicle_state",
         "stream_vehicle_sessions",
@@ -137,6 +140,25 @@ def test_a_running_stream_updates_its_table_as_files_arrive(spark, tmp_path):
         stream.stop()
 
 
+def test_a_batch_is_merged_again_if_maintenance_publishes_under_it(spark, corner_folder, tmp_path):
+    table = VehicleState()
+
+    def merge_during_maintenance(store: Store, pings) -> None:
+        table.merge(store, pings)
+        if store.version == 0:
+            Store(spark, tmp_path).publish_beside_appends()
+
+    pings = ParquetFolder(spark, corner_folder).stream("vehicle_positions")
+    store = runner.run_to_end(pings, str(tmp_path), merge_during_maintenance)
+    assert (store.version, table.read(store).first().pings) == (2, len(PINGS))
+
+
+def test_kept_percentile_bins_also_give_the_route_report(spark, awkward_folder, tmp_path):
+    QUERIES["stream_lateness_over_time"](spark, awkward_folder, str(tmp_path))
+    report = LatenessPercentiles.read(Store(spark, tmp_path), ["route_id"])
+    assert_same_rows(report, stated(awkward_folder, "lateness_by_route"))
+
+
 def test_the_daily_table_resumes_and_takes_only_new_pings(spark, awkward_folder, tmp_path):
     pings = sorted(read_rows(awkward_folder, "vehicle_positions"), key=lambda row: row["ping_id"])
     folder = write_tables(tmp_path, **schedule_of(awkward_folder), vehicle_positions=pings[:900])
