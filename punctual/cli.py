@@ -5,6 +5,7 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from functools import partial
 from pathlib import Path
 from typing import get_args
 
@@ -107,9 +108,15 @@ def stream(spark: SparkSession, options: Namespace) -> None:
         rows = _polls(spark, options, streaming=True)
     else:
         rows = data.stream(FEED_PAYLOADS.name)
-    table = (TABLES_OF_POLLS | TABLES_OF_PINGS)[options.table](data, options.zone)
+    make_table = (TABLES_OF_POLLS | TABLES_OF_PINGS)[options.table]
+    if options.warehouse:
+        merge = runner.following_loads(
+            options.warehouse, options.source_name, partial(make_table, zone=options.zone)
+        )
+    else:
+        merge = make_table(data, options.zone).merge
     every_sec = None if options.once else options.every
-    runner.start(rows, options.output, table.merge, every_sec).awaitTermination()
+    runner.start(rows, options.output, merge, every_sec).awaitTermination()
 
 
 def refresh(spark: SparkSession, options: Namespace) -> None:

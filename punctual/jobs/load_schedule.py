@@ -13,21 +13,10 @@ from pyspark.sql import functions as F
 from punctual.jobs.geometry import write_geometry
 from punctual.jobs.load_log import LoadLog
 from punctual.operators.planning import concurrently
-from punctual.operators.schedule import Schedule
+from punctual.operators.schedule import SCHEDULE_INPUTS, Schedule
 from punctual.operators.schedule_files import column_outcomes
 from punctual.operators.snapshots import COUNTED_TABLES, Snapshots
-from punctual.schemas import (
-    AGENCY,
-    CALENDAR,
-    CALENDAR_DATES,
-    ROUTES,
-    SHAPES,
-    SNAPSHOT,
-    STOP_TIMES,
-    STOPS,
-    TRIPS,
-    Table,
-)
+from punctual.schemas import SCHEDULE_TABLES, SNAPSHOT, STOP_TIMES
 from punctual.scratch import checkpoint
 from punctual.sources.snapshot_files import read_snapshot
 from punctual.sources.store import Store
@@ -122,19 +111,14 @@ def _choose(snapshots: Snapshots, log: LoadLog, store: Store, roll_back: bool) -
 
 
 def _write_tables(snapshots: Snapshots, chosen: DataFrame, store: Store, log: LoadLog) -> None:
-    """Add the chosen snapshots' raw tables, and the geometry derived from them as stored."""
+    """Add the chosen snapshots' raw tables and the geometry derived from them."""
+    raw = {table.name: snapshots.table(table, chosen) for table in SCHEDULE_TABLES}
+    schedule = Schedule(*(raw[name] for name in SCHEDULE_INPUTS), scope=chosen.columns)
     write = partial(store.append, part=log.part)
-
-    def write_raw(*tables: Table) -> list[DataFrame]:
-        writes = (partial(write, table.name, snapshots.table(table, chosen)) for table in tables)
-        return concurrently(store.spark, *writes)
-
-    def write_schedule() -> None:
-        stored = write_raw(TRIPS, STOP_TIMES, STOPS, SHAPES)
-        write_geometry(Schedule(*stored, scope=chosen.columns), write)
-
     concurrently(
-        store.spark, write_schedule, partial(write_raw, AGENCY, ROUTES, CALENDAR, CALENDAR_DATES)
+        store.spark,
+        partial(write_geometry, schedule, write),
+        *(partial(write, name, rows) for name, rows in raw.items()),
     )
 
 

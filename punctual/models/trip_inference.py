@@ -3,13 +3,19 @@
 A vehicle's unassigned pings are cut into *spells* of half an hour. A trip is a candidate for a
 spell if it runs that day and is due at a stop in the same map cell at about that time. Every ping
 of the spell is then scored against each candidate, and takes the one that explains most of the
-spell at the most ordinary delay.
+vehicle's pings from the most ordinary starting delay.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from punctual.functions.clock import SECOND, local_date, service_date, timetable_micros
+from punctual.functions.clock import (
+    SECOND,
+    local_date,
+    seconds_between,
+    service_date,
+    timetable_micros,
+)
 from punctual.functions.geo import great_circle_m, is_on_earth
 from punctual.operators.matching import timetables_in_order
 from punctual.operators.ordering import time_slice
@@ -22,7 +28,9 @@ SPELL_SEC = 1800
 # A ping fits a trip if it is this near its shape, and no earlier or later than this.
 MAX_OFFSET_M = 100
 EARLIEST_SEC, LATEST_SEC = -300, 1500
-# A spell fits if this many of its pings do, and they advance at about the timetable's pace.
+# A vehicle drives a trip during a step of this length if this many of its pings fit and advance at
+# about the timetable's pace. That rules out standing, and going the other way on the same street.
+STEP_SEC = 240
 MIN_PINGS = 3
 SLOWEST_PACE, FASTEST_PACE = 0.4, 2.0
 # How the evidence for a trip is weighed.
@@ -31,6 +39,7 @@ RESPELLED_WEIGHT, OWN_TRIP_WEIGHT, TAKEN_WEIGHT = 100, 3, 0.1
 
 _CELL_DEGREES = 0.01
 _SLOT_SEC = 600
+_FADE_SEC = 30
 _DATED_TRIP = ["trip_id", "service_date"]
 
 
@@ -58,12 +67,18 @@ def infer_trips(pings: DataFrame, schedule: Schedule, dates: DataFrame, zone: st
     fitting = checkpoint(
         score_pings(tried, schedule, zone, timetables_in_order(schedule))
         .where((offset <= MAX_OFFSET_M) & F.col("lateness_sec").between(EARLIEST_SEC, LATEST_SEC))
-        .select(
-            "ping_id", "spell", *RUN, "route_id", "received_at", "scheduled_us", "lateness_sec"
+        .selectExpr(
+            *("ping_id", *RUN, "route_id", "received_at", "scheduled_us", "lateness_sec"),
+            "lower(trim(reported_trip_id)) = lower(trim(trip_id)) AS is_respelled",
         )
     )
+    outside = F.greatest(
+        F.lit(0), seconds_between("received_at", "since"), seconds_between("until", "received_at")
+    )
     best = (
-        fitting.join(skew_tolerant(_evidence(fitting, pings, zone)), ["spell", *_DATED_TRIP])
+        fitting.join(skew_tolerant(_evidence(fitting, pings, zone)), list(RUN))
+        .where(outside < STEP_SEC)
+        .withColumn("evidence", F.col("evidence") * F.exp(-outside / _FADE_SEC))
         .groupBy("ping_id")
         .agg(
             *exprs(
@@ -131,7 +146,7 @@ def _candidates(pings: DataFrame, schedule: Schedule, dates: DataFrame, zone: st
 
 
 def _evidence(fitting: DataFrame, pings: DataFrame, zone: str) -> DataFrame:
-    """Per spell and dated trip that it fits, a positive weight of `evidence`.
+    """Per vehicle and dated trip that it may be driving: `since`, `until` and the `evidence`.
 
     A trip counts for more if the reported id is the same but for case and padding, or if this
     vehicle names it in other pings, and for less if only other vehicles do.
@@ -139,22 +154,32 @@ def _evidence(fitting: DataFrame, pings: DataFrame, zone: str) -> DataFrame:
     named = pings.withColumn("service_date", service_date(zone)).select(*RUN).distinct()
     taken = named.select(*_DATED_TRIP).distinct()
     return (
-        fitting.groupBy("spell", *RUN)
+        fitting.groupBy(*RUN, time_slice("received_at", STEP_SEC))
         .agg(
             *exprs(
                 "count(*) AS pings",
                 "avg(lateness_sec) AS delay",
+                "bool_or(is_respelled) AS is_respelled",
+                "min(received_at) AS since",
+                "max(received_at) AS until",
                 "regr_slope(scheduled_us, unix_micros(received_at)) AS pace",
             )
         )
         .where(f"pings >= {MIN_PINGS} AND pace BETWEEN {SLOWEST_PACE} AND {FASTEST_PACE}")
+        .groupBy(*RUN)
+        .agg(
+            *exprs("sum(pings) AS pings", "min_by(delay, since) AS delay"),
+            *exprs("bool_or(is_respelled) AS is_respelled"),
+            *exprs("min(since) AS since", "max(until) AS until"),
+        )
         .join(named.withColumn("is_own", F.lit(True)), list(RUN), "left")
         .join(taken.withColumn("is_taken", F.lit(True)), _DATED_TRIP, "left")
         .selectExpr(
-            "spell",
-            *_DATED_TRIP,
+            *RUN,
+            "since",
+            "until",
             f"""pings * exp(-abs(delay - {USUAL_DELAY_SEC}) / {DELAY_SPREAD_SEC}) * CASE
-                WHEN lower(trim(spell.trip_id)) = lower(trim(trip_id)) THEN {RESPELLED_WEIGHT}
+                WHEN is_respelled THEN {RESPELLED_WEIGHT}
                 WHEN is_own THEN {OWN_TRIP_WEIGHT}
                 WHEN is_taken THEN {TAKEN_WEIGHT}
                 ELSE 1 END AS evidence""",

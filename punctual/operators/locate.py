@@ -2,7 +2,7 @@
 
 A located point has a `fraction` of its line, the point `line_lon`, `line_lat` there, and
 `distance_meters`. The fraction is planar and the length that it is multiplied by is geodesic, so
-the last is a scale along the line rather than a surveyed distance.
+the last is a scale along the line rather than a distance on the ground.
 
 Points meet their lines either by broadcast, with no shuffle, or in shards, with one. Both ways run
 the same arithmetic and agree to the last bit. Points without a line drop.
@@ -54,7 +54,10 @@ class Points:
 
 
 def _line_key(keys: Sequence[str]) -> Column:
-    return F.col(keys[0]) if len(keys) == 1 else F.to_json(F.struct(*keys))
+    """All keys as one text. Leading ones carry their length, so no two combinations collide."""
+    *leading, last = keys
+    parts = [f"octet_length(string({key})), string({key})" for key in leading]
+    return F.expr(f"concat_ws(' ', {', '.join(parts)}, {last})") if leading else F.col(last)
 
 
 def broadcast_lines(lines: DataFrame, keys: Sequence[str]) -> Broadcast:
@@ -96,17 +99,18 @@ def locate_in_shards(
     salted = sharded.join(lanes, "shard").withColumns(
         {"line_key": _line_key(keys), "lane": F.pmod(F.xxhash64(*points.row_key), "lanes")}
     )
+    own, joined = points.rows.schema, lines.drop(*keys, *_LINE).schema
     copies = (
         lines.withColumns({"line_key": _line_key(keys), "shard": shard})
         .join(lanes, "shard")
         .selectExpr(
-            "* EXCEPT (shard, lanes)",
+            *_LINE,
+            *joined.names,
             "shard AS line_shard",
             "explode(sequence(0, lanes - 1)) AS line_lane",
         )
     )
 
-    own, joined = points.rows.schema, lines.drop(*keys, *_LINE).schema
     schema = StructType([*own, *joined, *points.position_type]).toNullable()
     arrow_schema = to_arrow_schema(schema)
     lon, lat, pass_margin = points.lon, points.lat, points.pass_margin

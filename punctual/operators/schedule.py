@@ -1,9 +1,9 @@
 """A timetable together with the geometry derived from it."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from copy import copy
 from dataclasses import replace
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -13,9 +13,16 @@ from pyspark.sql.types import DoubleType
 from punctual.functions.geo import is_finite, make_point
 from punctual.functions.polyline import geodesic_lengths
 from punctual.operators.locate import Points, broadcast_lines, locate_by_broadcast, locate_in_shards
-from punctual.operators.planning import broadcast_limit, measure_bytes, skew_tolerant, spread
+from punctual.operators.planning import (
+    broadcast_limit,
+    concurrently,
+    measure_bytes,
+    skew_tolerant,
+    spread,
+)
 from punctual.scratch import checkpoint, stage
 
+SCHEDULE_INPUTS = ("trips", "stop_times", "stops", "shapes")
 PROGRESS_COLUMNS = ("trip_id", "stop_sequence", "stop_id", "fraction", "distance_meters")
 
 _OF_TRIP = ("route_id", "shape_id")
@@ -151,14 +158,21 @@ class Schedule:
         """Join rows by trip to a table that suits `for_joining`."""
         return rows.join(self.for_joining(per_trip), self.trip_key, how)
 
-    def with_lines(self, lines: DataFrame) -> "Schedule":
-        """The same schedule, reading its lines from a stored copy."""
+    def with_stored_lines(self, store: Callable[[DataFrame], DataFrame]) -> "Schedule":
+        """The same schedule, reading its lines from the copy that `store` writes and returns."""
+        spark = self.trips.sparkSession
+        lines, sizes = concurrently(spark, lambda: store(self.lines), lambda: self._sizes)
         tables = self.trips, self.stop_times, self.stops, self.shapes
-        return Schedule(*tables, self.scope, lines, self._stored_calls)
+        stored = Schedule(*tables, self.scope, lines, self._stored_calls)
+        stored._sizes = sizes
+        return stored
 
     def staged(self) -> "Schedule":
         """The same schedule with all its work for scoring done once, to score many batches."""
-        staged = copy(self) if self._fits("lines") else self.with_lines(stage(self.lines, "lines"))
+        if self._fits("lines"):
+            staged = copy(self)
+        else:
+            staged = self.with_stored_lines(partial(stage, label="lines"))
         staged.timetables = checkpoint(staged.timetables)
         return staged
 

@@ -4,12 +4,13 @@ Everything goes to the shared folder named by `spark.checkpoint.dir`, each resul
 subfolder. Expiring old subfolders is left to the cluster's own policy for that folder.
 """
 
-import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from punctual.session import is_local
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without the setting."""
@@ -17,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="punctual-")
     if not in_use:

@@ -1,5 +1,7 @@
 """The Spark session used by the command line. The library works with any other session too."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -22,4 +24,18 @@ def create_session(
 ) -> SparkSession:
     """Start or join a session. Without `master`, `spark-submit` decides where it runs."""
     builder = SparkSession.builder.appName("punctual").config(map=SETTINGS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark):
+        # Spark's defaults suit hundreds of cores and remote files that are costly to open.
+        for_one_machine = {
+            "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+            "spark.sql.files.openCostInBytes": "256k",
+        }
+        for key, value in for_one_machine.items():
+            spark.conf.set(key, spark.conf.get(key, value))
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this machine's one process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

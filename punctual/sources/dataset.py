@@ -6,14 +6,12 @@ from os import PathLike
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punctual.operators.schedule import Schedule
+from punctual.operators.schedule import SCHEDULE_INPUTS, Schedule
 from punctual.schemas import DERIVED_TABLES, SCHEDULE_TABLES, SNAPSHOT, TABLES
 from punctual.sources.filesystem import Folder
 from punctual.sources.landing import read_parquet
 from punctual.sources.warehouse import PUBLISHED, history_store, schedule_store
 
-_SCHEDULE_INPUTS = ("trips", "stop_times", "stops", "shapes")
-
 
 class Dataset:
     """Tables by name, with the columns declared in `punctual.schemas`.
@@ -52,7 +50,7 @@ class Dataset:
 
     @cached_property
     def schedule(self) -> Schedule:
-        return Schedule(*(self[name] for name in _SCHEDULE_INPUTS))
+        return Schedule(*(self[name] for name in SCHEDULE_INPUTS))
 
 
 class ParquetFolder(Dataset):
@@ -102,7 +100,7 @@ class Warehouse(Dataset):
     @cached_property
     def schedule(self) -> Schedule:
         return Schedule(
-            *(self[name] for name in _SCHEDULE_INPUTS),
+            *(self[name] for name in SCHEDULE_INPUTS),
             lines=self["shapes_geom"],
             calls=self["trip_stop_progress"],
         )

@@ -7,21 +7,16 @@ from punctual.schemas import FEED_PAYLOADS, Table
 from punctual.sources.snapshot_files import path_segment
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+# A backlog is worked off in batches of this size, so that a crash does not lose all of it.
+_BATCH_BYTES = 64 * 2**30
 
 
-def _reader(spark: SparkSession, streaming: bool, files_per_batch: int | None):
-    if not streaming:
-        return spark.read
-    reader = spark.readStream
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+def _reader(spark: SparkSession, streaming: bool):
+    return spark.readStream.option("maxBytesPerTrigger", _BATCH_BYTES) if streaming else spark.read
 
 
 def read_parquet(
-    spark: SparkSession,
-    path: str,
-    table: Table,
-    streaming: bool = False,
-    files_per_batch: int | None = None,
+    spark: SparkSession, path: str, table: Table, streaming: bool = False
 ) -> DataFrame:
     """The rows of `table` in a Parquet file or folder."""
     path = str(path).rstrip("/")
@@ -29,18 +24,16 @@ def read_parquet(
         # A stream refuses the path of a single file, but takes a pattern that matches only it.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return _reader(spark, streaming, files_per_batch).schema(table.ddl).parquet(path)
+    return _reader(spark, streaming).schema(table.ddl).parquet(path)
 
 
-def read_payload_files(
-    spark: SparkSession, root: str, streaming: bool = False, files_per_batch: int | None = None
-) -> DataFrame:
+def read_payload_files(spark: SparkSession, root: str, streaming: bool = False) -> DataFrame:
     """Polls from raw responses saved as `<root>/<source name>/<name>.pb`.
 
     A name of 13 digits is the time of receipt in epoch milliseconds, which survives copying.
     For any other name the file's modification time is used.
     """
-    reader = _reader(spark, streaming, files_per_batch).format("binaryFile").schema(_BINARY_FILE)
+    reader = _reader(spark, streaming).format("binaryFile").schema(_BINARY_FILE)
     files = reader.load(f"{root}/*/*.pb").withColumns(
         {"source_name": path_segment(-2), "name": path_segment(-1)}
     )

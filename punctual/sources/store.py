@@ -67,7 +67,8 @@ class Store:
             raise LookupError(f"no table {name} has been published under {self._root.path}")
         stored = self._tables[name]["parts"]
         chosen = stored if parts is None else sorted(set(parts) & set(stored))
-        return self._read_folders(name, [folder for part in chosen for folder in stored[part]])
+        folders = [folder for part in chosen for folder in stored[part]]
+        return self._read_folders(self._schema(name), folders)
 
     def append(
         self, name: str, rows: DataFrame, part: Column | str = UNDIVIDED, order: Sequence[str] = ()
@@ -90,7 +91,7 @@ class Store:
                 if entry.startswith("part=")
             }
         self._list(name, rows.schema, written)
-        return self._read_folders(name, list(written.values()))
+        return self._read_folders(rows.schema, written.values())
 
     def replace(
         self,
@@ -187,6 +188,6 @@ class Store:
         if not self.folder_count(name, part):
             self.forget(name, [part])
 
-    def _read_folders(self, name: str, folders: list[str]) -> DataFrame:
+    def _read_folders(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
         paths = [folder if ":/" in folder else f"{self._root.path}/{folder}" for folder in folders]
-        return self.spark.read.schema(self._schema(name)).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*paths)

@@ -5,13 +5,16 @@ stay bounded, and would then drop polls that are stored a day late. Merging into
 batch touches keeps executor memory flat and counts every row, however late.
 """
 
+from collections.abc import Callable
 from contextlib import suppress
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from punctual.jobs.increments import Merge, create_empty
+from punctual.jobs.increments import KeptTable, Merge, create_empty
+from punctual.sources.dataset import Dataset, Warehouse
 from punctual.sources.store import Store
+from punctual.sources.warehouse import schedule_store
 
 POLL_SEC = 30
 
@@ -47,3 +50,19 @@ def run_to_end(stream: DataFrame, root: str, merge: Merge) -> Store:
     store = Store(stream.sparkSession, root)
     create_empty(store, stream, merge)
     return store
+
+
+def following_loads(
+    warehouse: str, source_name: str | None, table_for: Callable[[Dataset], KeptTable]
+) -> Merge:
+    """A merge that sets its table up anew after every load, and so uses the live schedule."""
+    tables: dict[int, KeptTable] = {}
+
+    def merge(store: Store, rows: DataFrame) -> None:
+        version = schedule_store(store.spark, warehouse).version
+        if version not in tables:
+            tables.clear()
+            tables[version] = table_for(Warehouse(store.spark, warehouse, source_name))
+        tables[version].merge(store, rows)
+
+    return merge

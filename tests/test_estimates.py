@@ -250,4 +250,4 @@ def test_hidden_trip_ids_are_mostly_recovered(spark, sample, tmp_path):
     inferred = by_key(QUERIES["infer_missing_trips"](spark, data), "ping_id", "inferred_trip_id")
     truth = [row for row in stated(sample, "kept_pings") if row["ping_id"] in inferred]
     right = sum(inferred[row["ping_id"]] == row["trip_id"] for row in truth)
-    assert len(truth) > 1000 and right > 0.7 * len(truth)
+    assert len(truth) > 1000 and right > 0.8 * len(truth)

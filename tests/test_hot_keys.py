@@ -100,7 +100,14 @@ def test_the_two_pass_median_is_exact(events):
 
 
 @pytest.mark.parametrize(
-    "name", ["ping_lateness", "stop_arrivals", "match_pings_in_order", "stream_delay_alerts"]
+    "name",
+    [
+        "ping_lateness",
+        "stop_arrivals",
+        "match_pings_in_order",
+        "stream_delay_alerts",
+        "load_snapshot",
+    ],
 )
 def test_a_schedule_too_large_to_broadcast_gives_the_same_bits(
     spark, settings, monkeypatch, awkward_folder, name

@@ -8,6 +8,7 @@ from punctual.jobs.ingest import PINGS, QUARANTINE, ingest_polls
 from punctual.jobs.retention import SUMMARY, compact_history
 from punctual.plans.feeds import queries as feeds
 from punctual.plans.history.queries import retention_rollup
+from punctual.schemas import VEHICLE_POSITIONS
 from punctual.sources.dataset import ParquetFolder, Warehouse
 from punctual.sources.warehouse import history_store
 from tests.samples import corner_line
@@ -83,6 +84,7 @@ def test_polls_decode_as_they_do_by_hand(spark, request, tables):
 
 def test_unset_fields_depend_on_whether_their_message_is_there(spark, odd_folder):
     pings = rows_of(feeds.ping_append(spark, odd_folder).where("poll_id = 1").sort("entity_index"))
+    assert list(pings[0]) == ["poll_id", "entity_index", *VEHICLE_POSITIONS.columns]
     no_trip, empty, zeros, too_large = pings[:4]
     assert (no_trip["trip_id"], no_trip["vehicle_lat"]) == (None, 47.347347259521484)
     assert [empty[name] for name in ("vehicle_id", "trip_id", "vehicle_lon")] == ["", "", 0]
@@ -97,10 +99,8 @@ def test_appending_keeps_old_pings_and_stores_each_poll_once(spark, odd_folder,
     warehouse = tmp_path / "warehouse"
     first = feeds.ping_append(spark, odd_folder, warehouse).count()
     land(odd_folder, "feed_payloads", [*ODD_POLLS, ODD_POLLS[3] | {"poll_id": 10}])
-    assert [row.poll_id for row in feeds.ping_append(spark, odd_folder, warehouse).collect()] == [
-        10,
-        10,
-    ]
+    second = feeds.ping_append(spark, odd_folder, warehouse).collect()
+    assert [row.poll_id for row in second] == [10, 10]
 
     store = history_store(spark, warehouse)
     history = store.read(PINGS)

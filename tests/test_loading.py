@@ -7,6 +7,7 @@ import pytest
 
 from punctual.jobs import load_schedule
 from punctual.jobs.load_schedule import LoadError, load_folder
+from punctual.operators.planning import BROADCAST_LIMIT_SETTING
 from punctual.plans.lateness import queries as lateness
 from punctual.plans.loads.queries import check_ingest_log, check_stored_tables, load_row_counts
 from punctual.plans.schedule.queries import trip_stop_progress
@@ -16,6 +17,8 @@ from punctual.sources.dataset import ParquetFolder, Warehouse
 from punctual.sources.snapshot_files import read_snapshot_archive
 from punctual.sources.store import Store
 from punctual.sources.warehouse import schedule_store
+from punctual.streaming.feeds import LiveLateness
+from punctual.streaming.runner import following_loads
 from tests.samples import files
 from tests.samples.corner_line import FILES, PINGS, SCHEDULE
 from tests.samples.wire import decode_by_hand, poll_of
@@ -116,6 +119,16 @@ def test_sources_are_independent_and_only_go_back_when_told_to(spark, load, tmp_
         arrival_at_b(Warehouse(spark, tmp_path))
 
 
+def test_live_scoring_moves_on_to_a_newly_loaded_schedule(spark, load, tmp_path):
+    merge = following_loads(tmp_path, None, lambda data: LiveLateness(data.schedule.staged()))
+    store = Store(spark, tmp_path / "live")
+    for day, snapshot in enumerate([FILES, files.RETIMED], start=1):
+        load(snapshot, day)
+        at_b = arrow_table("feed_payloads", [poll_of(PINGS[3], poll_id=day)])
+        merge(store, spark.createDataFrame(at_b))
+    assert by_key(LiveLateness.read(store), "poll_id", "lateness_sec") == {1: 120, 2: 0}
+
+
 def test_loading_again_changes_nothing(spark, awkward_folder, tmp_path):
     first = rows_of(snapshots.load_snapshot(spark, awkward_folder, tmp_path))
     assert_same_rows(snapshots.load_snapshot(spark, awkward_folder, tmp_path), first)
@@ -224,7 +237,11 @@ def test_every_snapshot_gets_its_status_and_counts(spark, raw_folder, loadable):
             assert row["error_message"] and row["is_current"] is False and row["n_stops"] is None
 
 
-def test_agencies_scored_together_score_as_they_do_alone(spark, raw_folder, loadable, tmp_path):
+@pytest.mark.parametrize("broadcast_limit", [2**20, 0])
+def test_agencies_scored_together_score_as_they_do_alone(
+    spark, settings, raw_folder, loadable, tmp_path, broadcast_limit
+):
+    settings({BROADCAST_LIMIT_SETTING: broadcast_limit})
     polls, expected = read_rows(raw_folder, "feed_payloads"), []
     for number, (snapshot, tables) in enumerate(loadable):
         if snapshot["next_date"] is None:

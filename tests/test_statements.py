@@ -39,7 +39,9 @@ def results(request, spark, folders):
 def test_query_matches_its_statement(results, folders, name, tables):
     expected = stated(folders[tables], name)
     assert expected or tables == "empty", "these tables do not exercise the query"
-    assert_same_rows(results.pop((name, tables)).result(), expected)
+    found = results.pop((name, tables)).result()
+    assert_same_rows(found, expected)
+    assert [list(row) for row in found[:1]] == [list(row) for row in expected[:1]]
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
