@@ -15,7 +15,7 @@ from punctual.functions.clock import DEFAULT_ZONE
 from punctual.jobs.increments import KeptTable, catch_up
 from punctual.jobs.ingest import append_polls, ingest_polls
 from punctual.jobs.load_schedule import LoadError, load_folder
-from punctual.jobs.retention import RAW_DAYS, apply_retention, compact_history
+from punctual.jobs.retention import RAW_DAYS, apply_retention, compact_store
 from punctual.jobs.route_daily import RouteDaily
 from punctual.plans.catalog import all_queries
 from punctual.schemas import FEED_PAYLOADS, VEHICLE_POSITIONS
@@ -31,20 +31,16 @@ from punctual.streaming.feeds import FeedHealth, LiveLateness
 from punctual.streaming.lateness import DelayAlerts, LatenessPercentiles, LatenessWindows
 from punctual.streaming.vehicles import VehicleSessions, VehicleState
 
-TableFactory = Callable[[Dataset, str], KeptTable]
-
-TABLES_OF_POLLS: dict[str, TableFactory] = {
-    "live_lateness": lambda data, zone: LiveLateness(data.schedule.staged(), zone),
-    "feed_health": lambda data, zone: FeedHealth(),
-}
-TABLES_OF_PINGS: dict[str, TableFactory] = {
-    "route_daily": lambda data, zone: RouteDaily(data.schedule.staged(), zone),
-    "lateness_windows": lambda data, zone: LatenessWindows(data.schedule.staged(), zone),
-    "lateness_percentiles": lambda data, zone: LatenessPercentiles(data.schedule.staged(), zone),
-    "delay_alerts": lambda data, zone: DelayAlerts(data.schedule.staged(), zone),
-    "vehicle_state": lambda data, zone: VehicleState(),
-    "vehicle_sessions": lambda data, zone: VehicleSessions(),
+TABLES_OF_POLLS = {"live_lateness": LiveLateness, "feed_health": FeedHealth}
+TABLES_OF_PINGS = {
+    "route_daily": RouteDaily,
+    "lateness_windows": LatenessWindows,
+    "lateness_percentiles": LatenessPercentiles,
+    "delay_alerts": DelayAlerts,
+    "vehicle_state": VehicleState,
+    "vehicle_sessions": VehicleSessions,
 }
+KEPT_TABLES = TABLES_OF_POLLS | TABLES_OF_PINGS
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -89,8 +85,15 @@ def retain(spark: SparkSession, options: Namespace) -> None:
 
 
 def compact(spark: SparkSession, options: Namespace) -> None:
-    """Merge the small files that continuous ingest leaves in past days."""
-    compact_history(history_store(spark, options.warehouse))
+    """Merge the small files that a stream has left in a store's past days."""
+    compact_store(Store(spark, options.store))
+
+
+def show(spark: SparkSession, options: Namespace) -> None:
+    """Show or export a table of a store as it is published now."""
+    store = Store(spark, options.store)
+    kept = KEPT_TABLES.get(options.table)
+    _emit(kept.read(store) if kept else store.read(options.table), options)
 
 
 def unused(spark: SparkSession, options: Namespace) -> None:
@@ -108,13 +111,11 @@ def stream(spark: SparkSession, options: Namespace) -> None:
         rows = _polls(spark, options, streaming=True)
     else:
         rows = data.stream(FEED_PAYLOADS.name)
-    make_table = (TABLES_OF_POLLS | TABLES_OF_PINGS)[options.table]
+    table_for = partial(_kept_table, options)
     if options.warehouse:
-        merge = runner.following_loads(
-            options.warehouse, options.source_name, partial(make_table, zone=options.zone)
-        )
+        merge = runner.following_loads(options.warehouse, options.source_name, table_for)
     else:
-        merge = make_table(data, options.zone).merge
+        merge = table_for(data).merge
     every_sec = None if options.once else options.every
     runner.start(rows, options.output, merge, every_sec).awaitTermination()
 
@@ -122,7 +123,7 @@ def stream(spark: SparkSession, options: Namespace) -> None:
 def refresh(spark: SparkSession, options: Namespace) -> None:
     """Merge the pings stored since the last refresh into a table, and show it."""
     data, store = _dataset(spark, options), Store(spark, options.output)
-    table = TABLES_OF_PINGS[options.table](data, options.zone)
+    table = _kept_table(options, data)
     catch_up(store, data.pings, table.merge)
     _emit(table.read(store), options)
 
@@ -139,6 +140,12 @@ def query(spark: SparkSession, options: Namespace) -> None:
     _emit(options.query(spark, _dataset(spark, options), **settings), options)
 
 
+def _kept_table(options: Namespace, data: Dataset) -> KeptTable:
+    kind = KEPT_TABLES[options.table]
+    scores_pings = "schedule" in inspect.signature(kind).parameters
+    return kind(data.schedule.staged(), options.zone) if scores_pings else kind()
+
+
 def _polls(spark: SparkSession, options: Namespace, streaming: bool = False) -> DataFrame:
     if options.payloads:
         return read_payload_files(spark, options.payloads, streaming)
@@ -242,11 +249,14 @@ def _parser() -> ArgumentParser:
     retaining.add_argument("--raw-days", type=int, default=RAW_DAYS)
     retaining.add_argument("--zone", default=DEFAULT_ZONE)
 
-    add(compact).add_argument("--warehouse", required=True)
-    add(unused).add_argument("store", help="<warehouse>/history, <warehouse>/schedule or an output")
+    showing = add(show)
+    for on_store in (add(compact), add(unused), showing):
+        on_store.add_argument("store", help="such as <warehouse>/history, or a stream's output")
+    showing.add_argument("table")
+    _add_result(showing)
 
     streaming, refreshing = add(stream), add(refresh)
-    streaming.add_argument("table", choices=[*TABLES_OF_POLLS, *TABLES_OF_PINGS])
+    streaming.add_argument("table", choices=KEPT_TABLES)
     streaming.add_argument("--every", type=float, default=runner.POLL_SEC, metavar="SECONDS")
     streaming.add_argument("--once", action="store_true", help="stop on catching up")
     refreshing.add_argument("table", choices=TABLES_OF_PINGS)

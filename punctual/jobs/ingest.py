@@ -19,6 +19,7 @@ from punctual.sources.warehouse import history_store, parts_in, utc_day
 PINGS = VEHICLE_POSITIONS.name
 POLLS = "polls"
 QUARANTINE = "quarantine"
+FILE_ORDER = ("trip_id", "received_at")
 
 
 def decode_new_polls(store: Store, polls: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def record_quarantine(store: Store, decoded: DataFrame) -> DataFrame:
 def store_pings(store: Store, pings: DataFrame) -> DataFrame:
     """Add pings by day and sorted by trip, so that lookups of a period or a trip skip the rest."""
     with_point = pings.withColumn("geom", make_point("vehicle_lon", "vehicle_lat"))
-    return store.append(PINGS, with_point, utc_day("received_at"), ["trip_id", "received_at"])
+    return store.append(PINGS, with_point, utc_day("received_at"), FILE_ORDER)
 
 
 def append_polls(store: Store, polls: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Upkeep of the ping history. Both jobs can run while a stream keeps adding to it."""
+"""Upkeep of stored tables. Both jobs can run while a stream keeps adding to them."""
 
 from datetime import timedelta
 
@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from punctual.functions.clock import DEFAULT_ZONE, local_date, scheduled_micros
-from punctual.jobs.ingest import PINGS, POLLS, QUARANTINE, store_pings
+from punctual.jobs.ingest import FILE_ORDER, PINGS, store_pings
 from punctual.operators.planning import concurrently, exprs
 from punctual.sources.store import UNDIVIDED, Store
-from punctual.sources.warehouse import utc_day
 
 SUMMARY = "ping_summary"
 RAW_DAYS = 3
@@ -58,15 +57,12 @@ def apply_retention(store: Store, raw_days: int = RAW_DAYS, zone: str = DEFAULT_
     store.publish_beside_appends()
 
 
-def compact_history(store: Store) -> None:
+def compact_store(store: Store) -> None:
     """Rewrite the days that a stream left in many small files, except the one being filled."""
-    for name in (PINGS, POLLS, QUARANTINE):
-        days = [day for day in store.parts(name)[:-1] if store.folder_count(name, day) > 1]
-        if days:
-            rows = store.read(name, days)
-            store.forget(name, days)
-            if name == PINGS:
-                store_pings(store, rows)
-            else:
-                store.append(name, rows, utc_day("received_at"))
+    for name in store.names:
+        for day in store.parts(name)[:-1]:
+            if day != UNDIVIDED and store.folder_count(name, day) > 1:
+                rows = store.read(name, [day])
+                store.forget(name, [day])
+                store.append(name, rows, F.lit(day), FILE_ORDER if name == PINGS else ())
     store.publish_beside_appends()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from punctual.functions.clock import SECOND, local_hour
 from punctual.models.effects import MedianEffects
 from punctual.operators.ordering import overlapping_slices
+from punctual.operators.planning import exprs, join_back
 from punctual.operators.scoring import RUN
 from punctual.scratch import checkpoint
 
@@ -41,8 +42,18 @@ def with_later_ping(scored: DataFrame, horizon_sec: int, leeway_sec: int) -> Dat
     )
 
 
+def _with_later_ping_by_poll(scored: DataFrame, horizon_sec: int, leeway_sec: int) -> DataFrame:
+    """`with_later_ping` for crowded polls: one ping asks and answers for all of its poll."""
+    scored, poll = checkpoint(scored), [*RUN, "received_at"]
+    firsts = scored.groupBy(*poll).agg(
+        *exprs("min(ping_id) AS ping_id", "min_by(lateness_sec, ping_id) AS lateness_sec")
+    )
+    answers = with_later_ping(firsts, horizon_sec, leeway_sec).select(*poll, "later")
+    return join_back(scored, answers, poll)
+
+
 def lateness_forecasts(
-    scored: DataFrame, cutoff: datetime, horizon_sec: int, leeway_sec: int
+    scored: DataFrame, cutoff: datetime, horizon_sec: int, leeway_sec: int, crowded: bool = False
 ) -> DataFrame:
     """Forecast the lateness `horizon_sec` after each ping from `cutoff` on whose outcome is known.
 
@@ -58,7 +69,8 @@ def lateness_forecasts(
         "prev_call.stop_sequence",
         "floor(lateness_sec / 120) AS delay_band",
     )
-    pairs = checkpoint(with_later_ping(features, horizon_sec, leeway_sec).drop(*RUN))
+    pair_up = _with_later_ping_by_poll if crowded else with_later_ping
+    pairs = checkpoint(pair_up(features, horizon_sec, leeway_sec).drop(*RUN))
     model = MedianEffects.fit(
         pairs.where(F.col("later.received_at") < cutoff),
         target="later.lateness_sec - lateness_sec",

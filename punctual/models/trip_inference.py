@@ -19,7 +19,7 @@ from punctual.functions.clock import (
 from punctual.functions.geo import great_circle_m, is_on_earth
 from punctual.operators.matching import timetables_in_order
 from punctual.operators.ordering import time_slice
-from punctual.operators.planning import exprs, skew_tolerant, spread
+from punctual.operators.planning import exprs, join_back, spread
 from punctual.operators.schedule import Schedule
 from punctual.operators.scoring import RUN, score_pings
 from punctual.scratch import checkpoint
@@ -60,9 +60,8 @@ def infer_trips(pings: DataFrame, schedule: Schedule, dates: DataFrame, zone: st
         )
     )
     placed = unassigned.where(is_on_earth("vehicle_lon", "vehicle_lat"))
-    tried = placed.drop("start_date").join(
-        skew_tolerant(_candidates(placed, schedule, dates, zone)), "spell"
-    )
+    candidates = _candidates(placed, schedule, dates, zone)
+    tried = join_back(placed.drop("start_date"), candidates, ["spell"])
     offset = great_circle_m("vehicle_lon", "vehicle_lat", "line_lon", "line_lat")
     fitting = checkpoint(
         score_pings(tried, schedule, zone, timetables_in_order(schedule))
@@ -76,7 +75,7 @@ def infer_trips(pings: DataFrame, schedule: Schedule, dates: DataFrame, zone: st
         F.lit(0), seconds_between("received_at", "since"), seconds_between("until", "received_at")
     )
     best = (
-        fitting.join(skew_tolerant(_evidence(fitting, pings, zone)), list(RUN))
+        join_back(fitting, _evidence(fitting, pings, zone), RUN)
         .where(outside < STEP_SEC)
         .withColumn("evidence", F.col("evidence") * F.exp(-outside / _FADE_SEC))
         .groupBy("ping_id")

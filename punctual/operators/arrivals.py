@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from punctual.functions.clock import DEFAULT_ZONE, SECOND, floor_div, scheduled_micros
-from punctual.operators.ordering import overlapping_slices
+from punctual.operators.ordering import is_crowded, with_recent_previous
 from punctual.operators.planning import computed_once
 from punctual.operators.schedule import Schedule
 from punctual.operators.scoring import PING_ORDER, RUN, TRIM_SEC, calls_passed, locate_pings
@@ -23,23 +23,16 @@ def observed_arrivals(pings: DataFrame, schedule: Schedule, zone: str = DEFAULT_
     `observed_at` is interpolated between the two and rounded down to a second, which is
     `observed_sec` since the epoch. `delay_sec` is untrimmed, and null for an untimed call.
     """
-    located = locate_pings(pings, schedule, zone).select(
-        *RUN, *PING_ORDER, "actual_fraction", "distance_meters"
-    )
-    in_order = Window.partitionBy(*RUN, "slice").orderBy(*PING_ORDER)
-    before = F.lag(F.struct("received_at", "actual_fraction", "distance_meters")).over(in_order)
-    steps = (
-        overlapping_slices(located, "received_at", MAX_STEP_SEC)
-        .withColumn("before", before)
-        .selectExpr("*", "unix_micros(received_at) - unix_micros(before.received_at) AS step_us")
-        .where(
-            f"""NOT borrowed AND before.actual_fraction < actual_fraction
-                AND step_us <= {MAX_STEP_SEC * SECOND}
-                AND distance_meters - before.distance_meters <= {MAX_STEP_M}"""
-        )
+    position = ["actual_fraction", "distance_meters"]
+    located = locate_pings(pings, schedule, zone).select(*RUN, *PING_ORDER, *position)
+    steps = with_recent_previous(
+        located, RUN, PING_ORDER, position, MAX_STEP_SEC, is_crowded(pings, "vehicle_id")
+    ).where(
+        f"""previous.actual_fraction < actual_fraction
+            AND distance_meters - previous.distance_meters <= {MAX_STEP_M}"""
     )
     passed = F.struct(
-        calls_passed("before.actual_fraction").alias("passed_before"),
+        calls_passed("previous.actual_fraction").alias("passed_before"),
         calls_passed("actual_fraction").alias("passed"),
     )
     crossings = (
@@ -47,10 +40,10 @@ def observed_arrivals(pings: DataFrame, schedule: Schedule, zone: str = DEFAULT_
         .select("*", computed_once(passed))
         .selectExpr("*", "inline(slice(calls, passed_before + 1, passed - passed_before))")
     )
-    crossed_us = F.expr(
-        f"""unix_micros(before.received_at) + floor({_ROUNDING_GUARD_US} + step_us
-            * ((fraction - before.actual_fraction) / (actual_fraction - before.actual_fraction)))"""
-    )
+    start_us = "unix_micros(previous.received_at)"
+    share = "(fraction - previous.actual_fraction) / (actual_fraction - previous.actual_fraction)"
+    elapsed_us = f"({share}) * (unix_micros(received_at) - {start_us})"
+    crossed_us = F.expr(f"{start_us} + floor({elapsed_us} + {_ROUNDING_GUARD_US})")
     due_us = scheduled_micros("service_date", F.col("arrival_time").cast("bigint") * SECOND, zone)
     # A later crossing is never interpolated to an earlier time, so the first is the least.
     return (

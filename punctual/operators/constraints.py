@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from punctual.functions import csv_fields
-from punctual.operators.planning import exprs, skew_tolerant, union_all
+from punctual.operators.planning import exprs, union_all
 from punctual.operators.schedule_files import DECLARED_COLUMNS, FIELDS, FILE, field_value
 from punctual.schemas import FOREIGN_KEYS, SCHEDULE_TABLES, SNAPSHOT, ForeignKey, Table
 
@@ -104,9 +104,8 @@ def orphans(records: DataFrame) -> DataFrame:
         .selectExpr(*SNAPSHOT, "file_name AS target", f"{_KEY_ID} AS missing_id")
         .distinct()
     )
-    return referred.join(
-        skew_tolerant(keys), [*SNAPSHOT, "target", "missing_id"], "left_anti"
-    ).select(*FILE, "column_name", "missing_id", "records", "first_line_no")
+    unknown = referred.join(keys, [*SNAPSHOT, "target", "missing_id"], "left_anti")
+    return unknown.select(*FILE, "column_name", "missing_id", "records", "first_line_no")
 
 
 def fault_summary(records: DataFrame) -> DataFrame:

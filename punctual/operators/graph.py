@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from punctual.operators.planning import exprs, skew_tolerant
+from punctual.operators.planning import exprs, join_back
 from punctual.scratch import stage
 
 EDGES_PER_BLOCK = 200_000
@@ -30,10 +30,8 @@ def least_labels(
     """
     lanes = edges.groupBy("region").agg(F.ceil(F.count("*") / edges_per_block).alias("lanes"))
     block = "xxhash64(region, pmod(xxhash64(source, target), lanes)) AS block"
-    blocked = stage(
-        edges.join(skew_tolerant(lanes), "region").selectExpr(block, "source", "target", "cost"),
-        "edges",
-    )
+    salted = join_back(edges, lanes, ["region"])
+    blocked = stage(salted.selectExpr(block, "source", "target", "cost"), "edges")
     entrances = blocked.selectExpr("source AS node", "block AS to_block").distinct()
     labels = stage(seeds.selectExpr("node", "label", "bigint(NULL) AS found_in"), "labels")
     schema, news = labels.schema, labels

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from punctual.functions.clock import DEFAULT_ZONE
 from punctual.functions.geo import great_circle_m
 from punctual.functions.monotone import MATCH, match_sequences
-from punctual.operators.ordering import with_row_number
+from punctual.operators.ordering import is_crowded, with_row_number
 from punctual.operators.planning import computed_once
 from punctual.operators.schedule import Schedule
 from punctual.operators.scoring import PING_ORDER, RUN, bracket, locate_pings, with_lateness
@@ -57,7 +57,8 @@ def score_in_order(
             F.when(offset <= MAX_OFFSET_M, F.col("passes")).otherwise(F.array()).alias("passes"),
         )
     )
-    pieces = with_row_number(located, RUN, PING_ORDER).selectExpr(
+    crowded = is_crowded(pings, "vehicle_id")
+    pieces = with_row_number(located, RUN, PING_ORDER, crowded=crowded).selectExpr(
         "*", f"(row_no - 1) div {piece_pings} AS piece", "unix_micros(received_at) AS clock"
     )
     matched = _match(

@@ -4,6 +4,10 @@ A window partitioned by vehicle or trip sorts all of that key's rows in one task
 placeholder id can hold a large share of the history. These operators cut every key's rows into
 time slices, work on the slices in parallel, and stitch them together from at most two rows each.
 
+Time alone cannot cut a pile of rows with one timestamp, such as a poll that was stored over and
+over. Where `is_crowded` finds one, slices are sampled ranges of the sort order instead, which
+splits any distribution evenly at the price of another shuffle.
+
 In all of them `order` starts with a timestamp column and tells a key's rows apart.
 """
 
@@ -12,9 +16,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from punctual.functions.clock import SECOND, floor_div
+from punctual.functions.clock import SECOND, floor_div, seconds_between
+from punctual.operators.planning import estimated_bytes
+from punctual.scratch import checkpoint
 
 SLICE_SEC = 900
+ROWS_PER_SLICE = 1_000_000
+# Files no larger than this hold too few rows in all to be worth checking.
+NEVER_CROWDED_BYTES = 16 * 2**20
+
+_SAMPLED_PER_FULL_SLICE = 100
+_MAX_RANGES = 100_000
 
 
 def time_slice(time: str, slice_sec: int) -> Column:
@@ -22,6 +34,33 @@ def time_slice(time: str, slice_sec: int) -> Column:
     return floor_div(F.unix_micros(time), slice_sec * SECOND)
 
 
+def is_crowded(rows: DataFrame, key: str, time: str = "received_at") -> bool:
+    """Whether some key has more than about `ROWS_PER_SLICE` rows in one time slice.
+
+    Only the choice of plan rests on this, so a sample of the two columns is enough.
+    """
+    if estimated_bytes(rows) <= NEVER_CROWDED_BYTES:
+        return False
+    share = min(_SAMPLED_PER_FULL_SLICE / ROWS_PER_SLICE, 1.0)
+    sample = rows.where(F.col(key).isNotNull()).sample(share, seed=0)
+    sizes = sample.groupBy(key, time_slice(time, SLICE_SEC)).count()
+    return not sizes.where(F.col("count") > share * ROWS_PER_SLICE).isEmpty()
+
+
+def _sliced(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_sec: int, crowded: bool
+) -> DataFrame:
+    """Add `slice`, a number that never falls along a key's rows."""
+    if not crowded:
+        return rows.withColumn("slice", time_slice(order[0], slice_sec))
+    rows = checkpoint(rows)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    ranges = min(max(rows.count() // ROWS_PER_SLICE + 1, cores), _MAX_RANGES)
+    # Range bounds differ from one sampling to the next, so they are fixed by a checkpoint.
+    ranged = rows.repartitionByRange(ranges, *keys, *order)
+    return checkpoint(ranged.withColumn("slice", F.spark_partition_id()))
+
+
 def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
@@ -40,12 +79,13 @@ def with_previous(
     order: Sequence[str],
     values: Sequence[str],
     slice_sec: int = SLICE_SEC,
+    crowded: bool = False,
 ) -> DataFrame:
     """Add `previous`: a struct of `values` from the key's preceding row, however old, or null."""
     within = Window.partitionBy(*keys, "slice").orderBy(*order)
     across = Window.partitionBy(*keys).orderBy(*order)
     previous = F.lag(F.struct(*values))
-    sliced = rows.withColumn("slice", time_slice(order[0], slice_sec)).withColumns(
+    sliced = _sliced(rows, keys, order, slice_sec, crowded).withColumns(
         {"previous": previous.over(within), "ends_slice": _is_last(within)}
     )
     settled = sliced.where("previous IS NOT NULL").select(*rows.columns, "previous")
@@ -63,13 +103,14 @@ def with_row_number(
     keys: Sequence[str],
     order: Sequence[str],
     slice_sec: int = SLICE_SEC,
+    crowded: bool = False,
 ) -> DataFrame:
     """Add `row_no`, from 1 within each key, and `previous_time`, that of the preceding row.
 
     Keys must not be null. The key and time columns of `rows` are read twice.
     """
     time = order[0]
-    sliced = rows.withColumn("slice", time_slice(time, slice_sec))
+    sliced = _sliced(rows, keys, order, slice_sec, crowded)
     across = Window.partitionBy(*keys).orderBy("slice")
     earlier = (
         sliced.groupBy(*keys, "slice")
@@ -107,12 +148,39 @@ def overlapping_slices(
     )
 
 
+def with_recent_previous(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    values: Sequence[str],
+    within_sec: int,
+    crowded: bool = False,
+) -> DataFrame:
+    """The rows of `with_previous` whose preceding row is at most `within_sec` older.
+
+    `previous` also has that row's time. The short reach lets overlapping slices replace stitching.
+    """
+    time = order[0]
+    if crowded:
+        paired = with_previous(rows, keys, order, [time, *values], crowded=True)
+    else:
+        within = Window.partitionBy(*keys, "slice").orderBy(*order)
+        paired = (
+            overlapping_slices(rows, time, within_sec)
+            .withColumn("previous", F.lag(F.struct(time, *values)).over(within))
+            .where("NOT borrowed")
+            .drop("slice", "borrowed")
+        )
+    return paired.where(seconds_between(f"previous.{time}", time) <= within_sec)
+
+
 def stretches(
     pings: DataFrame,
     keys: Sequence[str],
     state: str,
     maxima: Sequence[str] = (),
     slice_sec: int = SLICE_SEC,
+    crowded: bool = False,
 ) -> DataFrame:
     """One row per maximal stretch of a key's consecutive pings with an equal `state` column.
 
@@ -136,24 +204,24 @@ def stretches(
     def changes(window: WindowSpec) -> Column:
         return _is_first(window) | ~F.lag(state).over(window).eqNullSafe(F.col(state))
 
-    within = Window.partitionBy(*keys, "slice").orderBy("started_at", "first_ping_id")
-    single = pings.withColumn("slice", time_slice("received_at", slice_sec)).selectExpr(
+    order = ["started_at", "first_ping_id"]
+    within = Window.partitionBy(*keys, "slice").orderBy(*order)
+    single = pings.selectExpr(
         *keys,
         state,
         *maxima,
-        "slice",
         "ping_id AS first_ping_id",
         "received_at AS started_at",
         "received_at AS ended_at",
         "1L AS pings",
     )
-    marked = single.withColumns(
+    marked = _sliced(single, keys, order, slice_sec, crowded).withColumns(
         {"starts": changes(within), "at_edge": _is_first(within) | _is_last(within)}
     )
     pieces = join_up(marked, [*keys, "slice"], within, F.max("at_edge").alias("at_edge"))
 
     # Only a slice's first and last piece can continue elsewhere, and never into each other.
-    across = Window.partitionBy(*keys).orderBy("started_at", "first_ping_id")
+    across = Window.partitionBy(*keys).orderBy(*order)
     starts = changes(across) | (F.lag("slice").over(across) == F.col("slice"))
     joined = join_up(pieces.where("at_edge").withColumn("starts", starts), list(keys), across)
     return pieces.where("NOT at_edge").drop("slice", "at_edge").unionByName(joined).drop("stretch")

@@ -56,13 +56,30 @@ def measure_bytes(*tables: tuple[DataFrame, Sequence[str]]) -> list[int]:
     return list(sizes.selectExpr(*totals).first())
 
 
-def skew_tolerant(lookup: DataFrame) -> DataFrame:
-    """Prepare an aggregated table for a join in which one key may match a large share of rows.
+def skew_tolerant(lookup: DataFrame, *keys: str) -> DataFrame:
+    """Prepare a table grouped on `keys` for a join in which one key may match a third of the rows.
 
     Adaptive execution splits a hot key only if both sides come straight from a shuffle, which is
-    not so for a table that is still partitioned by the key it was grouped on.
+    not so for a table that is still partitioned the way the join needs it.
     """
-    return lookup.hint("rebalance")
+    return lookup.repartition(F.xxhash64(*keys))
+
+
+def join_back(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to a table that was grouped on `keys`, such that hot keys can be split.
+
+    Spark will not split them if a later step could reuse the join's partitioning, so the keys come
+    out as new columns, which it knows nothing about.
+    """
+    joined = rows.join(skew_tolerant(lookup, *keys), list(keys), how)
+    return joined.select(computed_once(F.struct(*keys)), *joined.drop(*keys).columns)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's size for `rows`, without running anything. For a table it is its files'."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
@@ -71,7 +88,7 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     For use before costly per-row work. Large inputs, and tiny ones, are returned as they are.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    size = estimated_bytes(rows)
     tasks = min(cores, size // _SMALLEST_SHARE_BYTES)
     has_few_splits = size < cores * _SMALLEST_SPLIT_BYTES
     return rows.repartition(tasks, *columns) if has_few_splits and tasks > 1 else rows

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from punctual.functions.geo import cartesian_m, great_circle_m, is_on_earth
 from punctual.operators.graph import least_labels, map_tile
-from punctual.operators.planning import computed_once, exprs, skew_tolerant, spread
+from punctual.operators.planning import computed_once, exprs, join_back, spread
 from punctual.scratch import checkpoint
 
 _AXES = ("x", "y", "z")
@@ -94,7 +94,7 @@ def chained_clusters(stops: DataFrame, radius_m: float) -> DataFrame:
     clusters = members.groupBy("component").agg(
         *exprs("min(stop_id) AS cluster_id", "count(*) AS cluster_size")
     )
-    return members.join(skew_tolerant(clusters), "component").drop("component")
+    return join_back(members, clusters, ["component"]).drop("component")
 
 
 def _cell_links(sites: DataFrame, radius_m: float) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from punctual.functions.clock import DEFAULT_ZONE
-from punctual.operators.ordering import stretches
+from punctual.operators.ordering import is_crowded, stretches
 from punctual.operators.planning import exprs
 from punctual.operators.schedule import Schedule
 from punctual.operators.scoring import RUN, bracket, bracket_pings, locate_pings
@@ -80,5 +80,6 @@ def stop_visits(
     placed = bracket(locate_pings(pings, schedule, zone, calls)).selectExpr(
         "*", f"least({if_near('prev_call')}, {if_near('next_call')}).at_call AS at_call"
     )
-    visits = stretches(placed, [*RUN, "route_id"], "at_call").where("at_call IS NOT NULL")
-    return visits.selectExpr("* EXCEPT (at_call)", "at_call.*")
+    crowded = is_crowded(pings, "vehicle_id")
+    visits = stretches(placed, [*RUN, "route_id"], "at_call", crowded=crowded)
+    return visits.where("at_call IS NOT NULL").selectExpr("* EXCEPT (at_call)", "at_call.*")

@@ -16,8 +16,8 @@ from punctual.operators.locate import Points, broadcast_lines, locate_by_broadca
 from punctual.operators.planning import (
     broadcast_limit,
     concurrently,
+    join_back,
     measure_bytes,
-    skew_tolerant,
     spread,
 )
 from punctual.scratch import checkpoint, stage
@@ -109,18 +109,18 @@ class Schedule:
         timed = self.calls.where("arrival_time IS NOT NULL")
         return self.calls_by_trip("arrival_time", among=timed)
 
-    def locate(self, points: Points, trips: DataFrame) -> DataFrame:
-        """Join points to their row of `trips`, and locate them on the shape that it names.
+    def locate(self, points: Points, timetables: DataFrame | None = None) -> DataFrame:
+        """Join points to their trip's row of `timetables` or `shaped_trips`, and locate them.
 
-        Shapes are broadcast only if they were measured to be within the limit.
+        Those rows and the shapes are broadcast only if both were measured to be within the limit.
         """
-        if self._fits("lines"):
-            joined = replace(points, rows=self.attach(points.rows, trips))
+        trips = self.shaped_trips if timetables is None else timetables
+        if self._fits("lines") and self._fits("trips" if timetables is None else "timetable"):
+            joined = replace(points, rows=points.rows.join(F.broadcast(trips), self.trip_key))
             return locate_by_broadcast(joined, self._broadcast_lines, self._shape_key)
-        lines = trips.join(
-            skew_tolerant(self.lines.select(*self._shape_key, "geom", "length_m")), self._shape_key
-        )
-        return locate_in_shards(points, lines, self.trip_key, self._trip_count)
+        lines = self.lines.select(*self._shape_key, "geom", "length_m")
+        trip_lines = join_back(trips, lines, self._shape_key)
+        return locate_in_shards(points, trip_lines, self.trip_key, self._trip_count)
 
     def locate_calls(self, pass_margin: float | None = None) -> DataFrame:
         """Every call located at its stop's position."""
@@ -131,7 +131,7 @@ class Schedule:
             .join(self.stops.select(*stop_key, "stop_lon", "stop_lat"), stop_key)
         )
         points = Points(calls, "stop_lon", "stop_lat", ["trip_id", "stop_sequence"], pass_margin)
-        return self.locate(points, self.shaped_trips)
+        return self.locate(points)
 
     def calls_by_trip(self, *fields: str, among: DataFrame | None = None) -> DataFrame:
         """Each trip's route, shape and array of `calls`: `fraction`, `stop_sequence` and `fields`.
@@ -146,17 +146,19 @@ class Schedule:
             .agg(F.sort_array(F.collect_list(call)).alias("calls"))
         )
 
-    def for_joining(self, derived: DataFrame) -> DataFrame:
-        """Prepare a table that was derived from the trips and their calls for a join with pings.
-
-        It is broadcast if those were measured to be within the limit. Otherwise the join shuffles,
-        and adaptive execution splits the busiest trips.
-        """
-        return F.broadcast(derived) if self._fits("timetable") else skew_tolerant(derived)
+    @property
+    def is_small(self) -> bool:
+        """Whether the trips and their calls were measured to be within the broadcast limit."""
+        return self._fits("timetable")
 
     def attach(self, rows: DataFrame, per_trip: DataFrame, how: str = "inner") -> DataFrame:
-        """Join rows by trip to a table that suits `for_joining`."""
-        return rows.join(self.for_joining(per_trip), self.trip_key, how)
+        """Join rows to a table that was derived from the trips and their calls.
+
+        Unless it can be broadcast, the join shuffles and Spark splits the busiest trips.
+        """
+        if self.is_small:
+            return rows.join(F.broadcast(per_trip), self.trip_key, how)
+        return join_back(rows, per_trip, self.trip_key, how)
 
     def with_stored_lines(self, store: Callable[[DataFrame], DataFrame]) -> "Schedule":
         """The same schedule, reading its lines from the copy that `store` writes and returns."""
@@ -169,7 +171,7 @@ class Schedule:
 
     def staged(self) -> "Schedule":
         """The same schedule with all its work for scoring done once, to score many batches."""
-        if self._fits("lines"):
+        if self._fits("lines") and self.is_small:
             staged = copy(self)
         else:
             staged = self.with_stored_lines(partial(stage, label="lines"))
@@ -194,4 +196,4 @@ class Schedule:
             (self.trips, [*self.trip_key, *_OF_TRIP]),
             (self.stop_times, ["trip_id", "stop_id", "stop_sequence", "arrival_time"]),
         )
-        return {"lines": lines, "timetable": trips + calls}
+        return {"lines": lines, "trips": trips, "timetable": trips + calls}

@@ -52,19 +52,19 @@ def locate_pings(
     pings: DataFrame,
     schedule: Schedule,
     zone: Column | str = DEFAULT_ZONE,
-    trips: DataFrame | None = None,
+    timetables: DataFrame | None = None,
     ping_key: Sequence[str] = ("ping_id",),
     pass_margin: float | None = None,
 ) -> DataFrame:
     """Pings of trips that have a shape, with their position along it and their `service_date`.
 
     `route_id` becomes the schedule's, whatever the vehicle claimed. A ping is located however far
-    from the shape it lies. `trips` replaces the schedule's `shaped_trips`, to pass on more columns.
+    from the shape it lies. With `timetables`, it also gets its trip's other columns from there.
     """
     rows = spread(pings, *ping_key).drop(*_UNUSED_CLAIMS)
     points = Points(rows, "vehicle_lon", "vehicle_lat", ping_key, pass_margin)
     return (
-        schedule.locate(points, schedule.shaped_trips if trips is None else trips)
+        schedule.locate(points, timetables)
         .withColumnRenamed("fraction", "actual_fraction")
         .withColumn("service_date", service_date(zone))
     )

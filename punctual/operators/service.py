@@ -58,7 +58,7 @@ def service_dates(
         )
         .where("is_added OR NOT is_removed")
     )
-    return skew_tolerant(running.drop("is_removed"))
+    return skew_tolerant(running.drop("is_removed"), "service_id", "service_date")
 
 
 def dated_trips(trips: DataFrame, dates: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from punctual.functions.clock import DEFAULT_ZONE, SECOND, local_date, local_hour, seconds_between
 from punctual.jobs.ingest import PINGS, open_history
 from punctual.jobs.retention import RAW_DAYS, SUMMARY, apply_retention, summarise_pings
-from punctual.operators.ordering import with_previous, with_row_number
+from punctual.operators.ordering import is_crowded, with_previous, with_row_number
 from punctual.operators.percentiles import median_seconds
 from punctual.operators.planning import exprs
 from punctual.operators.scoring import PING_ORDER
@@ -53,9 +53,15 @@ def trip_history(spark: SparkSession, data: Data, trip_id: str | None = None) ->
     """Every trip's pings numbered in time order, for replay; or only those of `trip_id`."""
     wanted = F.col("trip_id").isNotNull() if trip_id is None else F.col("trip_id") == trip_id
     pings = open_dataset(spark, data).pings.where(wanted)
-    return with_row_number(pings, ["trip_id"], PING_ORDER).select(
-        *exprs("ping_id", "trip_id", "row_no AS ping_no", "received_at"),
-        *exprs("vehicle_id", "vehicle_lat", "vehicle_lon"),
+    vehicle = ["vehicle_id", "vehicle_lat", "vehicle_lon"]
+    numbered = with_row_number(
+        pings.select("trip_id", *PING_ORDER, *vehicle),
+        keys=["trip_id"],
+        order=PING_ORDER,
+        crowded=is_crowded(pings, "trip_id"),
+    )
+    return numbered.select(
+        *exprs("ping_id", "trip_id", "row_no AS ping_no", "received_at", *vehicle),
         seconds_between("previous_time", "received_at").alias("gap_sec"),
     )
 
@@ -176,18 +182,16 @@ def poll_gaps(spark: SparkSession, data: Data, min_gap_sec: float = SILENCE_SEC)
 
 def report_staleness(spark: SparkSession, data: Data, stale_sec: float = SILENCE_SEC) -> DataFrame:
     """Per vehicle, how old its reports are on receipt and how often they repeat or go back."""
-    reports = (
-        open_dataset(spark, data)
-        .pings.where("vehicle_timestamp IS NOT NULL")
-        .selectExpr(
-            "vehicle_id",
-            *PING_ORDER,
-            "vehicle_timestamp",
-            "unix_micros(received_at) - unix_micros(vehicle_timestamp) AS age_us",
-        )
+    pings = open_dataset(spark, data).pings.where("vehicle_timestamp IS NOT NULL")
+    reports = pings.selectExpr(
+        "vehicle_id",
+        *PING_ORDER,
+        "vehicle_timestamp",
+        "unix_micros(received_at) - unix_micros(vehicle_timestamp) AS age_us",
     )
+    crowded = is_crowded(pings, "vehicle_id")
     return (
-        with_previous(reports, ["vehicle_id"], PING_ORDER, ["vehicle_timestamp"])
+        with_previous(reports, ["vehicle_id"], PING_ORDER, ["vehicle_timestamp"], crowded=crowded)
         .groupBy("vehicle_id")
         .agg(
             *exprs(

@@ -14,6 +14,7 @@ from punctual.models.stop_status import predict_status
 from punctual.models.trip_inference import infer_trips
 from punctual.operators.arrivals import observed_arrivals, traversals
 from punctual.operators.matching import score_in_order
+from punctual.operators.ordering import is_crowded
 from punctual.operators.runs import between_stops
 from punctual.operators.scoring import score_pings, trim
 from punctual.operators.service import service_dates
@@ -33,7 +34,8 @@ def forecast_lateness(
     """How late each vehicle will be `horizon_sec` after a ping, forecast and actual."""
     data = open_dataset(spark, data)
     kept = trim(score_pings(data.pings, data.schedule, zone))
-    return lateness_forecasts(kept, cutoff, horizon_sec, leeway_sec)
+    crowded = is_crowded(data.pings, "vehicle_id")
+    return lateness_forecasts(kept, cutoff, horizon_sec, leeway_sec, crowded)
 
 
 def predict_segment_times(

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from punctual.functions.clock import seconds_between
 from punctual.operators.constraints import table_violations
-from punctual.operators.ordering import with_previous
-from punctual.operators.planning import computed_once, exprs, skew_tolerant
+from punctual.operators.ordering import is_crowded, with_previous
+from punctual.operators.planning import computed_once, exprs, join_back
 from punctual.schemas import INGEST_LOG, LOAD_STATUSES, SCHEDULE_TABLES, VEHICLE_POSITIONS
 from punctual.sources.dataset import Data, open_dataset
 
@@ -73,7 +73,7 @@ def check_ingest_log(spark: SparkSession, data: Data) -> DataFrame:
     found = ", ".join(f"if({test}, '{name}', NULL)" for name, test in problems.items())
     latest = log.groupBy("source_name").agg(F.max("started_at").alias("last_started_at"))
     return (
-        log.join(skew_tolerant(latest), "source_name")
+        join_back(log, latest, ["source_name"])
         .selectExpr("ingest_id", f"explode(array({found})) AS problem", "source_name", "status")
         .where("problem IS NOT NULL")
     )
@@ -101,12 +101,14 @@ def load_count_drift(spark: SparkSession, data: Data, max_change: float = 0.25)
 
     A table is suspect if it came, went, or changed by more than the share `max_change`.
     """
+    log = _log(spark, data)
     loads = with_previous(
-        _counted_loads(_log(spark, data)),
+        _counted_loads(log).select("source_name", "started_at", "ingest_id", "counts"),
         keys=["source_name"],
         order=["started_at", "ingest_id"],
         values=["ingest_id", "counts"],
-        slice_sec=7 * 86400,
+        slice_sec=86400,
+        crowded=is_crowded(log, "source_name", "started_at"),
     )
     return (
         loads.where("previous IS NOT NULL")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from punctual.functions.clock import DEFAULT_ZONE, seconds_between
 from punctual.functions.geo import great_circle_m, is_finite, planar_bearing
-from punctual.operators.ordering import stretches, with_previous
+from punctual.operators.ordering import is_crowded, stretches, with_previous
 from punctual.operators.planning import exprs, union_all
 from punctual.operators.proximity import nearest_stops
 from punctual.operators.runs import AT_STOP_M, INCOMING_M, between_stops, status_by_distance
@@ -73,12 +73,13 @@ def current_status(
 def derived_speed(spark: SparkSession, data: Data, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Speed along the shape since the run's previous report. Implausible speeds are kept."""
     data = open_dataset(spark, data)
-    located = locate_pings(data.pings, data.schedule, zone).selectExpr(
-        "ping_id", *RUN, "distance_meters", _REPORTED_AT
-    )
+    pings = data.pings.selectExpr("*", _REPORTED_AT)
+    report = ["reported_at", "distance_meters"]
+    located = locate_pings(pings, data.schedule, zone).select("ping_id", *RUN, *report)
+    crowded = is_crowded(pings, "vehicle_id", "reported_at")
     moved = F.expr("distance_meters - previous.distance_meters")
     elapsed = seconds_between("previous.reported_at", "reported_at")
-    return with_previous(located, RUN, _REPORT_ORDER, ["reported_at", "distance_meters"]).select(
+    return with_previous(located, RUN, _REPORT_ORDER, report, crowded=crowded).select(
         "ping_id",
         "vehicle_id",
         "trip_id",
@@ -92,10 +93,16 @@ def derived_speed(spark: SparkSession, data: Data, zone: str = DEFAULT_ZONE) ->
 def derived_bearing(spark: SparkSession, data: Data) -> DataFrame:
     """The direction of travel since the vehicle's previous report, with or without a trip."""
     position = ["vehicle_lon", "vehicle_lat"]
-    pings = open_dataset(spark, data).pings.where(is_finite(*position))
-    reports = pings.selectExpr("ping_id", "vehicle_id", *position, _REPORTED_AT)
+    pings = open_dataset(spark, data).pings.selectExpr("*", _REPORTED_AT)
+    reports = with_previous(
+        pings.where(is_finite(*position)).select("vehicle_id", *_REPORT_ORDER, *position),
+        keys=["vehicle_id"],
+        order=_REPORT_ORDER,
+        values=["ping_id", *position],
+        crowded=is_crowded(pings, "vehicle_id", "reported_at"),
+    )
     bearing = planar_bearing("previous.vehicle_lon", "previous.vehicle_lat", *position)
-    return with_previous(reports, ["vehicle_id"], _REPORT_ORDER, ["ping_id", *position]).select(
+    return reports.select(
         *exprs("ping_id", "vehicle_id", "previous.ping_id AS prev_ping_id"),
         bearing.alias("bearing_deg"),
     )
@@ -114,8 +121,9 @@ def off_route_episodes(
     located = locate_pings(data.pings, data.schedule, zone).withColumns(
         {"max_offset_m": offset, "is_off": offset > offset_m}
     )
+    crowded = is_crowded(data.pings, "vehicle_id")
     return (
-        stretches(located, RUN, "is_off", ["max_offset_m"])
+        stretches(located, RUN, "is_off", ["max_offset_m"], crowded=crowded)
         .where(f"is_off AND pings >= {min_pings}")
         .select(
             "first_ping_id",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from punctual.functions.clock import DEFAULT_ZONE, seconds_between
 from punctual.operators.arrivals import observed_arrivals, plausible, traversals
-from punctual.operators.ordering import with_previous
+from punctual.operators.ordering import is_crowded, with_previous
 from punctual.operators.percentiles import summarise
 from punctual.operators.planning import exprs
 from punctual.operators.runs import AT_STOP_M, stop_visits
@@ -84,12 +84,14 @@ def headway_regularity(
     A gap is bunched if it is under a quarter of the planned one. Uneven gaps raise the expected
     wait above half the mean, since more riders turn up during the long ones.
     """
+    data = open_dataset(spark, data)
     arrivals = with_previous(
-        plausible(_arrivals(open_dataset(spark, data), zone)),
+        plausible(_arrivals(data, zone)),
         keys=["route_id", "stop_id", "service_date"],
         order=["observed_at", "trip_id", "vehicle_id", "stop_sequence"],
         values=["observed_sec", "trip_id", "arrival_time"],
-        slice_sec=4 * 3600,
+        slice_sec=3600,
+        crowded=is_crowded(data.pings, "trip_id"),
     )
     return (
         arrivals.selectExpr(

@@ -9,7 +9,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The default INT96 timestamps carry no statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Split a hot join key even when the next step then has to shuffle again.
+    # Split a hot join key early, as pings compress well, and even if that adds a shuffle later.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A load or a micro-batch alone compiles about as many classes as the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",

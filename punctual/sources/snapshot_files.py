@@ -6,10 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from punctual.operators.planning import exprs
+from punctual.operators.schedule_files import FILE
 from punctual.schemas import SCHEDULE_TABLES, SNAPSHOT_LINES
 from punctual.scratch import stage
 from punctual.sources.filesystem import Folder
 
+_HAS_OPEN_QUOTE = """contains(line_text, '"') AND regexp_count(line_text, '"') % 2 = 1"""
+_MAX_RECORD_LINES = 1000
+
 
 def read_snapshot(
     spark: SparkSession, folder: str, source_name: str, snapshot_date: date
@@ -42,7 +46,6 @@ def _numbered_lines(
     spark: SparkSession, paths: list[str], source_name: Column, snapshot_date: Column
 ) -> DataFrame:
     """Number lines within each split, then shift them by the sizes of the splits before it."""
-    file = ["source_name", "snapshot_date", "file_name"]
     lines = stage(
         spark.read.text(paths, lineSep="\n").select(
             source_name.alias("source_name"),
@@ -52,14 +55,47 @@ def _numbered_lines(
         ),
         "lines",
     )
-    earlier = Window.partitionBy(*file).orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*FILE).orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     splits = (
-        lines.groupBy(*file, "split")
-        .agg(*exprs("count(*) AS size", "min(serial) AS first_serial"))
+        lines.groupBy(*FILE, "split")
+        .agg(
+            *exprs("count(*) AS size", "min(serial) AS first_serial"),
+            F.expr(f"count_if({_HAS_OPEN_QUOTE}) AS open_quotes"),
+        )
         .withColumn("lines_before", F.sum("size").over(earlier))
+        .withColumn("open_quotes_before", F.sum("open_quotes").over(earlier))
+    )
+    splits = stage(splits, "splits")
+    numbered = lines.join(splits, [*FILE, "split"]).selectExpr(
+        "*", "nvl(lines_before, 0) + serial - first_serial + 1 AS line_no"
+    )
+    if splits.where("open_quotes > 0").isEmpty():
+        return numbered.select(*SNAPSHOT_LINES.columns)
+    return _join_wrapped(numbered)
+
+
+def _join_wrapped(lines: DataFrame) -> DataFrame:
+    """Make one line, with its first line's number, of a record with line breaks inside quotes.
+
+    Such a record runs from a line with an odd number of quotes to the file's next such line. If
+    there is none within reach, the quote is a stray one and the line stays, to be found malformed.
+    """
+    in_split = Window.partitionBy(*FILE, "split").orderBy("line_no")
+    members = (
+        lines.where(_HAS_OPEN_QUOTE)
+        .withColumn("nth", F.row_number().over(in_split))
+        .groupBy(*FILE, F.expr("(nvl(open_quotes_before, 0) + nth - 1) div 2"))
+        .agg(*exprs("min(line_no) AS start", "max(line_no) AS end"))
+        .where(f"end - start < {_MAX_RECORD_LINES}")
+        .selectExpr(*FILE, "start", "explode(sequence(start, end)) AS line_no")
     )
-    return (
-        lines.join(stage(splits, "splits"), [*file, "split"])
-        .selectExpr("*", "nvl(lines_before, 0) + serial - first_serial + 1 AS line_no")
-        .select(*SNAPSHOT_LINES.columns)
+    members, line = stage(members, "wrapped"), [*FILE, "line_no"]
+    text = r"array_join(sort_array(collect_list(struct(line_no, line_text))).line_text, '\n')"
+    joined = (
+        lines.join(members, line)
+        .groupBy(*FILE, "start")
+        .agg(F.expr(f"{text} AS line_text"))
+        .withColumnRenamed("start", "line_no")
     )
+    others = lines.join(members, line, "left_anti").select(*SNAPSHOT_LINES.columns)
+    return others.unionByName(stage(joined, "joined"))

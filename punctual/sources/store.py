@@ -58,6 +58,10 @@ class Store:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
+    @property
+    def names(self) -> list[str]:
+        return sorted(self._tables)
+
     def parts(self, name: str) -> list[str]:
         return sorted(self._tables[name]["parts"]) if name in self else []
 

@@ -6,8 +6,6 @@ import pytest
 
 from punctual.cli import main
 from punctual.plans.catalog import all_queries
-from punctual.sources.store import Store
-from punctual.streaming.feeds import LiveLateness
 from tests.samples import files
 from tests.samples.corner_line import FILES, PINGS
 from tests.samples.wire import feed, vehicle_entity
@@ -44,11 +42,13 @@ def test_a_day_of_operations(spark, run, tmp_path):
     daily = run(f"refresh route_daily {warehouse} --output {tmp_path}/daily")
     assert "|R1      |6    |35.0" in daily
     run(f"stream live_lateness {warehouse} {landed} --output {tmp_path}/live --once")
-    assert LiveLateness.read(Store(spark, tmp_path / "live")).count() == 8
+    assert run(f"show {tmp_path}/live live_lateness").count("|V1") == 8
 
     run(f"retain {warehouse} --raw-days 1")
     remaining = "SELECT count(*) || ' left' AS n FROM vehicle_positions"
     assert "|2 left|" in run(f"sql {warehouse}", remaining)
+    run(f"compact {tmp_path}/warehouse/history")
+    assert "/vehicle_positions/" in run(f"unused {tmp_path}/warehouse/history")
 
 
 def test_an_archive_of_snapshots_can_be_checked_before_loading(run, tmp_path):

@@ -3,13 +3,16 @@
 import re
 import subprocess
 import sys
+from datetime import timedelta
 from types import SimpleNamespace
 
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from punctual.functions import monotone, polyline, simplify, sql_geometry
+from punctual.operators import locate
 from punctual.operators.line_lookup import LineLookup
 from punctual.operators.planning import BROADCAST_LIMIT_SETTING
 from punctual.plans.catalog import all_queries
@@ -79,21 +82,41 @@ def test_lookups_reach_the_scan(spark, corner_folder, final_plan, name, options,
     assert scans and all(pushed in scan for scan in scans)
 
 
-def test_a_hot_trip_is_split_when_the_schedule_is_shuffled(spark, settings, final_plan, tmp_path):
-    folder = write_tables(tmp_path, **SCHEDULE)
+@pytest.fixture
+def hot_trip(settings, tmp_path):
+    """8,000 pings of one vehicle that creeps to its next stop. Nothing may be broadcast."""
+    settings({BROADCAST_LIMIT_SETTING: 100, "spark.sql.autoBroadcastJoinThreshold": -1})
+    folder, start = write_tables(tmp_path, **SCHEDULE), PINGS[0]["received_at"]
     for first in range(0, 8000, 2000):
-        copies = [PINGS[0] | {"ping_id": number} for number in range(first, first + 2000)]
-        land(folder, "vehicle_positions", copies)
+        pings = [
+            PINGS[0]
+            | {"ping_id": n, "vehicle_lon": -122.5 + n / 63_000}
+            | {"vehicle_timestamp": start, "received_at": start + timedelta(seconds=3 * n)}
+            for n in range(first, first + 2000)
+        ]
+        land(folder, "vehicle_positions", pings)
+    return folder
+
+
+def test_a_hot_trip_is_scored_by_many_tasks(spark, settings, monkeypatch, hot_trip):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    monkeypatch.setattr(locate, "POINTS_PER_LANE", 100)
+    per_task = QUERIES["ping_lateness"](spark, hot_trip).groupBy(F.spark_partition_id()).count()
+    counts = [count for _, count in per_task.collect()]
+    assert sum(counts) == 8000 and max(counts) < 2000
+
+
+@pytest.mark.parametrize("name", ["stop_arrivals", "report_staleness"])
+def test_a_hot_join_key_is_split_in_any_session(spark, settings, final_plan, hot_trip, name):
     settings(
         {
-            BROADCAST_LIMIT_SETTING: 100,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+            "spark.sql.adaptive.coalescePartitions.enabled": False,
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
         }
     )
-    assert "skew=true" in final_plan(QUERIES["ping_lateness"](spark, folder))
+    assert "skew=true" in final_plan(QUERIES[name](spark, hot_trip))
 
 
 def test_task_code_needs_no_copy_of_the_package(tmp_path):

@@ -7,18 +7,23 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from punctual.operators import locate
+from punctual.operators import locate, ordering
 from punctual.operators.graph import least_labels
 from punctual.operators.ordering import stretches, with_previous, with_row_number
 from punctual.operators.percentiles import lateness_distribution, median_seconds, summarise
 from punctual.operators.planning import BROADCAST_LIMIT_SETTING, exprs
 from punctual.plans.catalog import all_queries
+from punctual.plans.learning.queries import CUTOFF
 from punctual.schemas import TABLES
+from punctual.sources.dataset import ParquetFolder
 from tests.samples.corner_line import stop
 from tests.support import assert_same_rows, by_key, read_rows, rows_of, stated, utc, write_tables
 
 QUERIES = all_queries()
 ORDER = ["received_at", "ping_id"]
+SLICINGS = pytest.mark.parametrize(
+    "slicing", [{"slice_sec": 1}, {"slice_sec": 60}, {}, {"crowded": True}], ids=str
+)
 
 
 @pytest.fixture(scope="module")
@@ -44,23 +49,23 @@ def whole_key(spark):
     return Window.partitionBy("key").orderBy(*ORDER)
 
 
-@pytest.mark.parametrize("slice_sec", [1, 900])
-def test_the_previous_row_is_found_across_slices(events, whole_key, slice_sec):
+@SLICINGS
+def test_the_previous_row_is_found_across_slices(events, whole_key, slicing):
     expected = events.withColumn("previous", F.lag(F.struct("ping_id", "state")).over(whole_key))
-    found = with_previous(events, ["key"], ORDER, ["ping_id", "state"], slice_sec)
+    found = with_previous(events, ["key"], ORDER, ["ping_id", "state"], **slicing)
     assert_same_rows(found, expected)
 
 
-@pytest.mark.parametrize("slice_sec", [1, 900])
-def test_rows_are_numbered_across_slices(events, whole_key, slice_sec):
+@SLICINGS
+def test_rows_are_numbered_across_slices(events, whole_key, slicing):
     expected = events.withColumn("row_no", F.row_number().over(whole_key)).withColumn(
         "previous_time", F.lag("received_at").over(whole_key)
     )
-    assert_same_rows(with_row_number(events, ["key"], ORDER, slice_sec), expected)
+    assert_same_rows(with_row_number(events, ["key"], ORDER, **slicing), expected)
 
 
-@pytest.mark.parametrize("slice_sec", [1, 60, 900])
-def test_stretches_continue_across_slices(events, whole_key, slice_sec):
+@SLICINGS
+def test_stretches_continue_across_slices(events, whole_key, slicing):
     same_state = Window.partitionBy("key", "state").orderBy(*ORDER)
     island = F.row_number().over(whole_key) - F.row_number().over(same_state)
     summary = exprs(
@@ -71,10 +76,46 @@ def test_stretches_continue_across_slices(events, whole_key, slice_sec):
         "max(lateness_us) AS lateness_us",
     )
     expected = events.withColumn("island", island).groupBy("key", "state", "island").agg(*summary)
-    found = stretches(events, ["key"], "state", ["lateness_us"], slice_sec)
+    found = stretches(events, ["key"], "state", ["lateness_us"], **slicing)
     assert_same_rows(found, expected.drop("island"))
 
 
+@pytest.fixture(scope="module")
+def copied_ping(awkward_folder, tmp_path_factory):
+    """The awkward tables with one scored ping stored so often that it is a third of the history."""
+    tables = {name: read_rows(awkward_folder, name) for name in TABLES}
+    pings = tables["vehicle_positions"]
+    kept = [ping for ping in stated(awkward_folder, "kept_pings") if ping["received_at"] > CUTOFF]
+    original = min(kept, key=lambda ping: (ping["received_at"], ping["ping_id"]))
+    pings += [original | {"ping_id": 2 * 10**6 + copy} for copy in range(len(pings) // 2)]
+    return write_tables(tmp_path_factory.mktemp("copies"), **tables)
+
+
+@pytest.fixture
+def small_slices(monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_SLICE", 300)
+    monkeypatch.setattr(ordering, "NEVER_CROWDED_BYTES", 0)
+
+
+def test_a_pile_of_copies_is_noticed(spark, awkward_folder, copied_ping, small_slices):
+    assert ordering.is_crowded(ParquetFolder(spark, copied_ping).pings, "vehicle_id")
+    assert not ordering.is_crowded(ParquetFolder(spark, awkward_folder).pings, "vehicle_id")
+
+
+@pytest.mark.parametrize("name", ["trip_history", "derived_speed", "dwell_times", "stop_arrivals"])
+def test_a_pile_of_copies_is_split_without_changing_results(spark, copied_ping, small_slices, name):
+    assert_same_rows(QUERIES[name](spark, copied_ping), stated(copied_ping, name))
+
+
+def test_a_pile_of_copies_finds_the_same_outcomes_to_forecast(spark, copied_ping, request):
+    def outcomes() -> list[dict]:
+        return rows_of(QUERIES["forecast_lateness"](spark, copied_ping).drop("predicted_sec"))
+
+    by_time_slices = outcomes()
+    request.getfixturevalue("small_slices")
+    assert_same_rows(outcomes(), by_time_slices)
+
+
 def test_percentiles_from_bins_are_exact(events):
     percents = [0, 33, 50, 95, 100]
     exact = (f"percentile(lateness_us, {percent} / 100) AS p{percent}" for percent in percents)

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 import pytest
 
 from punctual.jobs.ingest import PINGS, QUARANTINE, ingest_polls
-from punctual.jobs.retention import SUMMARY, compact_history
+from punctual.jobs.retention import SUMMARY, compact_store
 from punctual.plans.feeds import queries as feeds
 from punctual.plans.history.queries import retention_rollup
 from punctual.schemas import VEHICLE_POSITIONS
@@ -160,7 +160,7 @@ def test_compaction_merges_past_days_and_keeps_every_row(spark, tmp_path):
         ingest_polls(store, polls.where(batch))
     before = rows_of(store.read(PINGS))
 
-    compact_history(store)
+    compact_store(store)
     store = history_store(spark, tmp_path)
     assert [store.folder_count(PINGS, day) for day in store.parts(PINGS)] == [1, 2]
     assert_same_rows(store.read(PINGS), before)

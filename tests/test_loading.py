@@ -13,7 +13,7 @@ from punctual.plans.loads.queries import check_ingest_log, check_stored_tables,
 from punctual.plans.schedule.queries import trip_stop_progress
 from punctual.plans.snapshots import queries as snapshots
 from punctual.schemas import DERIVED_TABLES, SCHEDULE_TABLES, SNAPSHOT
-from punctual.sources.dataset import ParquetFolder, Warehouse
+from punctual.sources.dataset import Dataset, ParquetFolder, Warehouse
 from punctual.sources.snapshot_files import read_snapshot_archive
 from punctual.sources.store import Store
 from punctual.sources.warehouse import schedule_store
@@ -156,6 +156,17 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, settings,
     assert tuple(read.first())[:3] == ("a + b 100%", date(2026, 6, 1), "stops.txt")
 
 
+def test_a_quoted_field_may_span_lines_and_splits(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": 12, "spark.sql.files.openCostInBytes": 1})
+    # Text that is made up for the test; the last record is deliberately cut short.
+    stops = ["stop_id,stop_name", 'A,"two\r', 'lines"', '"B', '","x', "", '""y"""', "C,c", 'D,"cut']
+    files.write_folder(tmp_path / "corner" / "2026-06-01", {"stops.txt": stops})
+    data = Dataset(spark, snapshot_lines=read_snapshot_archive(spark, tmp_path))
+    read = snapshots.csv_scan_stops(spark, data).select("line_no", "stop_id", "stop_name").collect()
+    assert sorted(read) == [(2, "A", "two\r\nlines"), (4, "B\n", 'x\n\n"y"'), (8, "C", "c")]
+    assert by_key(snapshots.check_bad_values(spark, data), "line_no", "problem") == {9: "malformed"}
+
+
 def test_stop_versions_can_be_merged_in_any_order_and_more_than_once(
     spark, awkward_folder, tmp_path
 ):
