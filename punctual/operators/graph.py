@@ -4,10 +4,16 @@ import heapq
 from collections import defaultdict
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from punctual.operators.planning import exprs, join_back
+from punctual.operators.planning import (
+    broadcast_limit,
+    exprs,
+    join_back,
+    measure_bytes,
+    on_all_cores,
+)
 from punctual.scratch import stage
 
 EDGES_PER_BLOCK = 200_000
@@ -23,13 +29,15 @@ def least_labels(
 ) -> DataFrame:
     """For every reachable `node`, the least `label` of a seed plus the cost of a path from it.
 
-    `edges` has `source`, `target`, a `cost` of at least 0 and a `region`; `seeds` has one `label`
-    per `node`. Edges are grouped by region into blocks of bounded size. A pass settles every block
-    that has news on its own, and Spark carries better labels to the other blocks. Passes thus
-    follow how often a path changes region, not its length. Any choice of regions gives this result.
+    `edges` has `source`, `target`, a `cost` of at least 0, a `region` and a `strand`; `seeds` has
+    one `label` per `node`. Edges are grouped by region into blocks of bounded size, and those of a
+    strand, a small connected piece, stay together where a region needs several. A pass settles
+    every block that has news on its own, and Spark carries better labels to the other blocks.
+    Passes thus follow how often a path changes block, not its length. The result is the same for
+    any choice of regions and strands.
     """
     lanes = edges.groupBy("region").agg(F.ceil(F.count("*") / edges_per_block).alias("lanes"))
-    block = "xxhash64(region, pmod(xxhash64(source, target), lanes)) AS block"
+    block = "xxhash64(region, pmod(xxhash64(strand), lanes)) AS block"
     salted = join_back(edges, lanes, ["region"])
     blocked = stage(salted.selectExpr(block, "source", "target", "cost"), "edges")
     entrances = blocked.selectExpr("source AS node", "block AS to_block").distinct()
@@ -118,29 +126,39 @@ def earliest_arrivals(
     """Per `origin_id`, the earliest `arrival_sec` by `end_sec` at every other `place_id`.
 
     All origins are searched together, one more ride per pass, from the places whose time has just
-    improved (Delling, Pajor and Werneck, 2012). A trip is scanned once per origin and pass, however
-    many of its calls could be boarded.
+    improved (Delling, Pajor and Werneck, 2012). Of all the calls at which a rider could board a
+    trip only the first matters, except that each step back in its times starts a `leg` afresh.
     """
     window = f"BETWEEN {start_sec} AND {end_sec}"
-    usable = stage(calls.where(f"departure_time {window} OR arrival_time {window}"), "calls")
-    departures = usable.where(f"departure_time {window}").drop("arrival_time")
-    arrivals = usable.where(f"arrival_time {window}").drop("departure_time")
+    in_order = Window.partitionBy("trip_id").orderBy("stop_sequence")
+    last_departure = F.last("departure_time", ignorenulls=True).over(
+        in_order.rowsBetween(Window.unboundedPreceding, -1)
+    )
+    usable = stage(
+        calls.where(f"departure_time {window} OR arrival_time {window}")
+        .withColumn("steps_back", F.col("departure_time") < last_departure)
+        .withColumn("leg", F.count_if("steps_back").over(in_order)),
+        "calls",
+    )
+    (size,) = measure_bytes((usable, usable.columns))
+    is_small = size <= broadcast_limit(calls.sparkSession)
+    usable = F.broadcast(usable) if is_small else usable
+    departures = usable.where(f"departure_time {window}")
+    arrivals = usable.where(f"arrival_time {window}")
 
     reached = news = origins.selectExpr(
         "origin_id", "origin_id AS place_id", f"{start_sec} AS arrival_sec"
     )
     while not news.isEmpty():
-        # Times may run backwards within a trip, so the first boarding does not stand for all.
+        # With the calls broadcast, each origin's pass stays within one task and needs no shuffle.
         offers = (
-            news.join(departures, "place_id")
+            (on_all_cores(news, "origin_id") if is_small else news)
+            .join(departures, "place_id")
             .where("departure_time >= arrival_sec")
-            .groupBy("origin_id", "trip_id")
-            .agg(F.expr("collect_list(struct(stop_sequence, departure_time)) AS boardings"))
+            .groupBy("origin_id", "trip_id", "leg")
+            .agg(*exprs("min(stop_sequence) AS boarded", "min(departure_time) AS departed"))
             .join(arrivals, "trip_id")
-            .where(
-                """exists(boardings,
-                    b -> b.stop_sequence < stop_sequence AND b.departure_time <= arrival_time)"""
-            )
+            .where("boarded < stop_sequence AND departed <= arrival_time")
             .selectExpr("origin_id", "place_id", "arrival_time AS arrival_sec")
         )
         reached = _keep_least(reached, offers, ["origin_id", "place_id"], "arrival_sec")

@@ -94,8 +94,8 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartition(tasks, *columns) if has_few_splits and tasks > 1 else rows
 
 
-def before_fan_out(rows: DataFrame, *columns: str) -> DataFrame:
-    """Keep all cores on rows that the next step multiplies.
+def on_all_cores(rows: DataFrame, *columns: str) -> DataFrame:
+    """Keep all cores on rows that are small for the work that the next step does on them.
 
     Adaptive execution would merge their partitions, judging by their size before that step.
     """

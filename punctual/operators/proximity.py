@@ -84,7 +84,10 @@ def chained_clusters(stops: DataFrame, radius_m: float) -> DataFrame:
     sites = placed.where("node IS NOT NULL").select("node", "stop_lon", "stop_lat", *_AXES)
     links = checkpoint(_cell_links(sites.distinct(), radius_m))
     edges = links.selectExpr(
-        "region", "stack(2, low, high, high, low) AS (source, target)", "0L AS cost"
+        "stack(2, low, high, high, low) AS (source, target)",
+        "0L AS cost",
+        "region",
+        "low AS strand",
     )
     labels = least_labels(edges, links.selectExpr("low AS node", "low AS label").distinct())
 

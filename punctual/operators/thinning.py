@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from punctual.functions.simplify import vertices_to_keep
-from punctual.operators.planning import spread
+from punctual.operators.planning import on_all_cores
 from punctual.operators.schedule import shape_vertices
 
 PIECE_VERTICES = 4096
@@ -28,7 +28,7 @@ def thin_shapes(
 
     in_order = Window.partitionBy("shape_id").orderBy("shape_pt_sequence")
     pieces = (
-        spread(shape_vertices(shapes), "shape_id")
+        shape_vertices(shapes)
         .withColumn("place", F.row_number().over(in_order) - 1)
         .selectExpr(
             "*",
@@ -38,8 +38,10 @@ def thin_shapes(
         .groupBy("shape_id", "piece")
         .agg(F.sort_array(F.collect_list(F.struct(*_VERTEX))).alias("vertices"))
     )
-    return pieces.withColumn(
-        "kept", keep("vertices.shape_pt_lon", "vertices.shape_pt_lat")
-    ).selectExpr(
-        "shape_id", "inline(transform(filter(kept, i -> i > 0 OR piece = 0), i -> vertices[i]))"
+    # A piece's first vertex is the last one of the piece before.
+    unshared = "filter(kept, i -> i > 0 OR piece = 0)"
+    return (
+        on_all_cores(pieces, "shape_id", "piece")
+        .withColumn("kept", keep("vertices.shape_pt_lon", "vertices.shape_pt_lat"))
+        .selectExpr("shape_id", f"inline(transform({unshared}, i -> vertices[i]))")
     )

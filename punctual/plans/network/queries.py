@@ -15,6 +15,7 @@ from punctual.sources.dataset import Data, open_dataset
 
 # About the size of a metropolitan network, within which most rides begin and end.
 _REGION_DEGREES = 2
+_CALLS_PER_STRAND = 30_000
 
 
 def station_roots(spark: SparkSession, data: Data) -> DataFrame:
@@ -62,6 +63,7 @@ def rides_from_main_route(
     here, onward = aboard.format(0), aboard.format(1)
     edges = calls.selectExpr(
         "region",
+        f"xxhash64(trip_id, call_no div {_CALLS_PER_STRAND}) AS strand",
         f"stack(3, {place}, {onward}, 1L, {here}, {onward}, 0L, {here}, {place}, 0L)"
         " AS (source, target, cost)",
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from punctual.functions.clock import DEFAULT_ZONE, SECOND, local_date, service_date
 from punctual.functions.geo import great_circle_m
 from punctual.jobs.geometry import rebuild_geometry
-from punctual.operators.planning import before_fan_out, exprs
+from punctual.operators.planning import exprs, on_all_cores
 from punctual.operators.schedule import PROGRESS_COLUMNS, shape_lines, stop_points
 from punctual.operators.scoring import bracket, interpolated_micros
 from punctual.operators.service import dated_trips, service_dates
@@ -127,7 +127,7 @@ def scheduled_service(spark: SparkSession, data: Data) -> DataFrame:
     day = ["route_id", "service_date"]
     balance = F.sum(F.expr("starts - ends")).over(Window.partitionBy(*day).orderBy("second"))
     return (
-        before_fan_out(events, "route_id", "second")
+        on_all_cores(events, "route_id", "second")
         .join(service_dates(data["calendar"], data["calendar_dates"]), "service_id")
         .groupBy(*day, "second")
         .agg(*totals)

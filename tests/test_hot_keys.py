@@ -166,6 +166,7 @@ def test_labels_cross_regions_and_the_blocks_of_a_crowded_one(spark):
     star = [(30, leaf, 0, 9) for leaf in range(100, 200)]
     shortcut = [(150, 45, 2, 8)]
     edges = spark.createDataFrame(chain + star + shortcut, ["source", "target", "cost", "region"])
+    edges = edges.withColumn("strand", F.col("target"))
     seeds = spark.createDataFrame([(5, 0), (999, 7)], ["node", "label"])
     expected = {node: node - 5 if node < 45 else node - 18 for node in range(5, 60)}
     expected |= dict.fromkeys(range(100, 200), 25) | {999: 7}
