@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from typing import Iterator, Tuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,9 +22,9 @@ from pyspark.sql.types import StructType
 
 from punctual.functions.geo import is_finite
 from punctual.operators.line_lookup import POSITION, POSITION_AND_PASSES, LineLookup
-from punctual.operators.planning import computed_once
+from punctual.operators.planning import computed_once, join_back
 
-LINES_PER_SHARD = 512
+TRIPS_PER_SHARD = 512
 MAX_SHARDS = 2**20
 POINTS_PER_LANE = 100_000
 
@@ -53,7 +54,17 @@ class Points:
         return from_arrow_type(POSITION if self.pass_margin is None else POSITION_AND_PASSES)
 
 
-def _line_key(keys: Sequence[str]) -> Column:
+@dataclass(frozen=True)
+class ShardedLines:
+    """Trips hashed into shards, and as `rows` one copy of each line that a shard's trips follow."""
+
+    rows: DataFrame
+    shard: Column
+    trip_key: Sequence[str]
+    shape_key: Sequence[str]
+
+
+def _as_text(keys: Sequence[str]) -> Column:
     """All keys as one text. Leading ones carry their length, so no two combinations collide."""
     *leading, last = keys
     parts = [f"octet_length(string({key})), string({key})" for key in leading]
@@ -62,7 +73,7 @@ def _line_key(keys: Sequence[str]) -> Column:
 
 def broadcast_lines(lines: DataFrame, keys: Sequence[str]) -> Broadcast:
     """Send every executor the lines' `geom` and `length_m`. The caller must know that they fit."""
-    table = lines.withColumn("line_key", _line_key(keys)).select(*_LINE).toArrow()
+    table = lines.withColumn("line_key", _as_text(keys)).select(*_LINE).toArrow()
     return lines.sparkSession.sparkContext.broadcast(table)
 
 
@@ -76,38 +87,46 @@ def locate_by_broadcast(points: Points, lines: Broadcast, keys: Sequence[str]) -
         for line_keys, lon, lat in batches:
             yield lookup.positions(lookup.find(line_keys), lon, lat, pass_margin)
 
-    position = locate_on_line(_line_key(keys), points.lon, points.lat)
+    position = locate_on_line(_as_text(keys), points.lon, points.lat)
     return points.finite.select("*", computed_once(position)).where("fraction IS NOT NULL")
 
 
-def locate_in_shards(
-    points: Points, lines: DataFrame, keys: Sequence[str], line_count: int
-) -> DataFrame:
-    """Join each point to the row of `lines` with its `keys`, and locate it on that row's line.
+def shard_lines(
+    lines: DataFrame, trips: DataFrame, trip_key: Sequence[str], shape_key: Sequence[str]
+) -> ShardedLines:
+    """Deal lines of any total size out to shards of about `TRIPS_PER_SHARD` trips."""
+    shards = min(trips.count() // TRIPS_PER_SHARD + 1, MAX_SHARDS)
+    shard = F.pmod(F.xxhash64(*trip_key), F.lit(shards))
+    followed = trips.select(shard.alias("shard"), *shape_key).distinct()
+    copies = join_back(followed, lines, shape_key).withColumn("line_key", _as_text(shape_key))
+    return ShardedLines(copies.select("shard", *_LINE), shard, trip_key, shape_key)
+
+
+def locate_in_shards(points: Points, trips: DataFrame, lines: ShardedLines) -> DataFrame:
+    """Join each point to its row of `trips`, and locate it on that trip's line.
 
-    Keys are hashed into shards of about `LINES_PER_SHARD`, and each shard is salted into as many
-    lanes as its points need. A group is thus one shard and about `POINTS_PER_LANE` points at most,
-    however busy one key is. A line travels once per lane, not once per point.
+    Each shard is salted into as many lanes as its points need. A group is thus one shard and about
+    `POINTS_PER_LANE` points at most, however busy one trip is.
     """
-    shards = min(line_count // LINES_PER_SHARD + 1, MAX_SHARDS)
-    shard = F.pmod(F.xxhash64(*keys), F.lit(shards))
-    sharded = points.finite.dropna(subset=list(keys)).withColumn("shard", shard)
+    in_shard = {"shard": lines.shard, "trip_text": _as_text(lines.trip_key)}
+    sharded = points.finite.dropna(subset=list(lines.trip_key)).withColumns(in_shard)
     # At most MAX_SHARDS rows of two numbers.
     lanes = F.broadcast(
         sharded.groupBy("shard").agg(F.ceil(F.count("*") / POINTS_PER_LANE).alias("lanes"))
     )
-    salted = sharded.join(lanes, "shard").withColumns(
-        {"line_key": _line_key(keys), "lane": F.pmod(F.xxhash64(*points.row_key), "lanes")}
+    salted = sharded.join(lanes, "shard").withColumn(
+        "lane", F.pmod(F.xxhash64(*points.row_key), "lanes")
     )
-    own, joined = points.rows.schema, lines.drop(*keys, *_LINE).schema
-    copies = (
-        lines.withColumns({"line_key": _line_key(keys), "shard": shard})
+    own, joined = points.rows.schema, trips.drop(*lines.trip_key).schema
+    trips_and_lines = (
+        trips.withColumns(in_shard | {"line_key": _as_text(lines.shape_key)})
+        .drop(*lines.trip_key)
+        .unionByName(lines.rows, allowMissingColumns=True)
         .join(lanes, "shard")
         .selectExpr(
-            *_LINE,
-            *joined.names,
-            "shard AS line_shard",
-            "explode(sequence(0, lanes - 1)) AS line_lane",
+            *("trip_text", *_LINE, *joined.names),
+            "shard AS copy_shard",
+            "explode(sequence(0, lanes - 1)) AS copy_lane",
         )
     )
 
@@ -115,19 +134,20 @@ def locate_in_shards(
     arrow_schema = to_arrow_schema(schema)
     lon, lat, pass_margin = points.lon, points.lat, points.pass_margin
 
-    def locate_in_shard(group: pa.Table, shard_lines: pa.Table) -> pa.Table:
-        lookup = LineLookup(shard_lines)
-        line = lookup.find(group["line_key"])
-        group, line = group.filter(line.is_valid()), line.drop_null()
+    def locate_in_shard(group: pa.Table, shard: pa.Table) -> pa.Table:
+        lookup = LineLookup(shard.filter(shard["geom"].is_valid()))
+        trip = pc.index_in(group["trip_text"], value_set=shard["trip_text"])
+        line = lookup.find(shard["line_key"]).take(trip)
+        group, trip, line = (rows.filter(line.is_valid()) for rows in (group, trip, line))
         columns = [
             *group.select(own.names).columns,
-            *shard_lines.select(joined.names).take(line).columns,
+            *shard.select(joined.names).take(trip).columns,
             *lookup.positions(line, group[lon], group[lat], pass_margin).flatten(),
         ]
         return pa.table(columns, names=schema.names).cast(arrow_schema)
 
     return (
         salted.groupBy("shard", "lane")
-        .cogroup(copies.groupBy("line_shard", "line_lane"))
+        .cogroup(trips_and_lines.groupBy("copy_shard", "copy_lane"))
         .applyInArrow(locate_in_shard, schema)
     )

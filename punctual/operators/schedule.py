@@ -12,7 +12,14 @@ from pyspark.sql.types import DoubleType
 
 from punctual.functions.geo import is_finite, make_point
 from punctual.functions.polyline import geodesic_lengths
-from punctual.operators.locate import Points, broadcast_lines, locate_by_broadcast, locate_in_shards
+from punctual.operators.locate import (
+    Points,
+    ShardedLines,
+    broadcast_lines,
+    locate_by_broadcast,
+    locate_in_shards,
+    shard_lines,
+)
 from punctual.operators.planning import (
     broadcast_limit,
     concurrently,
@@ -118,9 +125,7 @@ class Schedule:
         if self._fits("lines") and self._fits("trips" if timetables is None else "timetable"):
             joined = replace(points, rows=points.rows.join(F.broadcast(trips), self.trip_key))
             return locate_by_broadcast(joined, self._broadcast_lines, self._shape_key)
-        lines = self.lines.select(*self._shape_key, "geom", "length_m")
-        trip_lines = join_back(trips, lines, self._shape_key)
-        return locate_in_shards(points, trip_lines, self.trip_key, self._trip_count)
+        return locate_in_shards(points, trips, self._sharded_lines)
 
     def locate_calls(self, pass_margin: float | None = None) -> DataFrame:
         """Every call located at its stop's position."""
@@ -186,8 +191,8 @@ class Schedule:
         return broadcast_lines(self.lines, self._shape_key)
 
     @cached_property
-    def _trip_count(self) -> int:
-        return self.trips.count()
+    def _sharded_lines(self) -> ShardedLines:
+        return shard_lines(self.lines, self.shaped_trips, self.trip_key, self._shape_key)
 
     @cached_property
     def _sizes(self) -> dict[str, int]:

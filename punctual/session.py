@@ -14,7 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A load or a micro-batch alone compiles about as many classes as the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.checkpoint.compress": "true",
+    # A stream makes checkpoints in every batch; let Spark drop those it is done with.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -155,7 +155,7 @@ def test_a_schedule_too_large_to_broadcast_gives_the_same_bits(
 ):
     broadcast = rows_of(QUERIES[name](spark, awkward_folder))
     settings({BROADCAST_LIMIT_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1})
-    monkeypatch.setattr(locate, "LINES_PER_SHARD", 2)
+    monkeypatch.setattr(locate, "TRIPS_PER_SHARD", 2)
     monkeypatch.setattr(locate, "POINTS_PER_LANE", 100)
     sharded = rows_of(QUERIES[name](spark, awkward_folder))
     assert sorted(sharded, key=str) == sorted(broadcast, key=str)
