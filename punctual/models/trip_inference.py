@@ -1,9 +1,10 @@
 """Work out which scheduled trip a vehicle is driving when its trip id is missing or stale.
 
-A vehicle's unassigned pings are cut into *spells* of half an hour. A trip is a candidate for a
-spell if it runs that day and is due at a stop in the same map cell at about that time. Every ping
-of the spell is then scored against each candidate, and takes the one that explains most of the
-vehicle's pings from the most ordinary starting delay.
+A vehicle's unassigned pings are cut into *spells* of half an hour and a few kilometres, which keeps
+them local even if many vehicles share an id. A trip is a candidate for a spell if it runs that day
+and is due at a stop in the same map cell at about that time. Every ping of the spell is then scored
+against each candidate, and takes the one that explains most of the vehicle's pings from the most
+ordinary starting delay.
 """
 
 from pyspark.sql import DataFrame
@@ -16,15 +17,15 @@ from punctual.functions.clock import (
     service_date,
     timetable_micros,
 )
-from punctual.functions.geo import great_circle_m, is_on_earth
+from punctual.functions.geo import great_circle_m, is_on_earth, map_tile
 from punctual.operators.matching import timetables_in_order
 from punctual.operators.ordering import time_slice
 from punctual.operators.planning import exprs, join_back, spread
 from punctual.operators.schedule import Schedule
-from punctual.operators.scoring import RUN, score_pings
+from punctual.operators.scoring import RUN, SCORE_COLUMNS, score_pings
 from punctual.scratch import checkpoint
 
-SPELL_SEC = 1800
+SPELL_SEC, SPELL_DEGREES = 1800, 0.04
 # A ping fits a trip if it is this near its shape, and no earlier or later than this.
 MAX_OFFSET_M = 100
 EARLIEST_SEC, LATEST_SEC = -300, 1500
@@ -50,16 +51,25 @@ def infer_trips(pings: DataFrame, schedule: Schedule, dates: DataFrame, zone: st
     route, which keeps out other operators on the same street. `confidence` is the chosen trip's
     share of the evidence for all trips that fit the ping.
     """
-    half_hour = time_slice("received_at", SPELL_SEC).alias("half_hour")
     unassigned = checkpoint(
-        schedule.attach(pings, schedule.trips.select("trip_id"), "left_anti").select(
-            *exprs("ping_id", "vehicle_id", "received_at", "start_date"),
-            *exprs("vehicle_lon", "vehicle_lat", "trip_id AS reported_trip_id"),
-            F.expr("nullif(route_id, '') AS reported_route_id"),
-            F.struct("vehicle_id", "trip_id", "route_id", half_hour).alias("spell"),
+        schedule.attach(pings, schedule.trips.select("trip_id"), "left_anti").selectExpr(
+            "ping_id",
+            "vehicle_id",
+            "received_at",
+            "start_date",
+            "vehicle_lon",
+            "vehicle_lat",
+            "trip_id AS reported_trip_id",
+            "nullif(route_id, '') AS reported_route_id",
         )
     )
-    placed = unassigned.where(is_on_earth("vehicle_lon", "vehicle_lat"))
+    spell = F.struct(
+        "vehicle_id",
+        "reported_route_id",
+        time_slice("received_at", SPELL_SEC).alias("period"),
+        map_tile("vehicle_lon", "vehicle_lat", SPELL_DEGREES).alias("area"),
+    )
+    placed = unassigned.where(is_on_earth("vehicle_lon", "vehicle_lat")).withColumn("spell", spell)
     candidates = _candidates(placed, schedule, dates, zone)
     tried = join_back(placed.drop("start_date"), candidates, ["spell"])
     offset = great_circle_m("vehicle_lon", "vehicle_lat", "line_lon", "line_lat")
@@ -67,7 +77,10 @@ def infer_trips(pings: DataFrame, schedule: Schedule, dates: DataFrame, zone: st
         score_pings(tried, schedule, zone, timetables_in_order(schedule))
         .where((offset <= MAX_OFFSET_M) & F.col("lateness_sec").between(EARLIEST_SEC, LATEST_SEC))
         .selectExpr(
-            *("ping_id", *RUN, "route_id", "received_at", "scheduled_us", "lateness_sec"),
+            "ping_id",
+            *SCORE_COLUMNS,
+            "scheduled_us",
+            "lateness_sec",
             "lower(trim(reported_trip_id)) = lower(trim(trip_id)) AS is_respelled",
         )
     )
@@ -115,25 +128,19 @@ def _candidates(pings: DataFrame, schedule: Schedule, dates: DataFrame, zone: st
         .distinct()
     )
 
-    def covering(name: str, low: str, high: str) -> str:
-        return f"explode(sequence(floor({low}), floor({high}))) AS {name}"
+    def around(name: str, low: str, high: str, width: float) -> str:
+        return f"explode(sequence(floor(({low}) / {width}), floor(({high}) / {width}))) AS {name}"
 
-    def cells_around(axis: str) -> str:
-        cell = f"stop_{axis} / {_CELL_DEGREES}"
-        return covering(axis, f"{cell} - 0.5", f"{cell} + 0.5")
-
-    slot = f"(bigint(arrival_time) + {{}}) / {_SLOT_SEC}"
+    half, due_sec = _CELL_DEGREES / 2, "bigint(arrival_time)"
+    slots = around("slot", f"{due_sec} + {EARLIEST_SEC}", f"{due_sec} + {LATEST_SEC}", _SLOT_SEC)
     due = (
         spread(schedule.stop_times, "trip_id")
         .where("arrival_time IS NOT NULL")
         .join(schedule.stops.where(is_on_earth("stop_lon", "stop_lat")), "stop_id")
         .join(schedule.trips, "trip_id")
-        .selectExpr("*", cells_around("lon"))
-        .selectExpr("*", cells_around("lat"))
-        .selectExpr(
-            *("trip_id", "route_id", "service_id", "lon", "lat"),
-            covering("slot", slot.format(EARLIEST_SEC), slot.format(LATEST_SEC)),
-        )
+        .selectExpr("*", around("lon", f"stop_lon - {half}", f"stop_lon + {half}", _CELL_DEGREES))
+        .selectExpr("*", around("lat", f"stop_lat - {half}", f"stop_lat + {half}", _CELL_DEGREES))
+        .selectExpr("trip_id", "route_id", "service_id", "lon", "lat", slots)
     )
     return (
         visited.join(due, ["lon", "lat", "slot"])
@@ -167,9 +174,13 @@ def _evidence(fitting: DataFrame, pings: DataFrame, zone: str) -> DataFrame:
         .where(f"pings >= {MIN_PINGS} AND pace BETWEEN {SLOWEST_PACE} AND {FASTEST_PACE}")
         .groupBy(*RUN)
         .agg(
-            *exprs("sum(pings) AS pings", "min_by(delay, since) AS delay"),
-            *exprs("bool_or(is_respelled) AS is_respelled"),
-            *exprs("min(since) AS since", "max(until) AS until"),
+            *exprs(
+                "sum(pings) AS pings",
+                "min_by(delay, since) AS delay",
+                "bool_or(is_respelled) AS is_respelled",
+                "min(since) AS since",
+                "max(until) AS until",
+            )
         )
         .join(named.withColumn("is_own", F.lit(True)), list(RUN), "left")
         .join(taken.withColumn("is_taken", F.lit(True)), _DATED_TRIP, "left")

@@ -5,8 +5,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from punctual.functions.geo import cartesian_m, great_circle_m, is_on_earth
-from punctual.operators.graph import least_labels, map_tile
+from punctual.functions.geo import cartesian_m, great_circle_m, is_on_earth, map_tile
+from punctual.operators.graph import least_labels
 from punctual.operators.planning import computed_once, exprs, join_back, spread
 from punctual.scratch import checkpoint
 

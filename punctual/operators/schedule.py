@@ -33,6 +33,7 @@ SCHEDULE_INPUTS = ("trips", "stop_times", "stops", "shapes")
 PROGRESS_COLUMNS = ("trip_id", "stop_sequence", "stop_id", "fraction", "distance_meters")
 
 _OF_TRIP = ("route_id", "shape_id")
+_OF_CALL = ("stop_sequence", "stop_id", "arrival_time")
 
 
 def line_length_m(line: Column | str) -> Column:
@@ -69,39 +70,79 @@ def stop_places(stops: DataFrame, *more: Column) -> DataFrame:
     return stops.select("stop_id", F.coalesce("parent_station", "stop_id").alias("place_id"), *more)
 
 
-class Schedule:
-    """The tables that pings are scored against.
+class TripShapes:
+    """Trips and the shapes that they follow: enough to locate a point of a trip.
 
-    Several schedules can be held side by side: `scope` then names the columns that tell them
-    apart, and ids only match within a scope. `lines` and `calls` are derived unless they are
+    Several publishers' or dates' tables can be held side by side: `scope` then names the columns
+    that tell them apart, and ids only match within a scope. `lines` are derived unless they are
     passed in from storage.
     """
 
     def __init__(
         self,
         trips: DataFrame,
-        stop_times: DataFrame,
-        stops: DataFrame,
         shapes: DataFrame,
         scope: Sequence[str] = (),
         lines: DataFrame | None = None,
-        calls: DataFrame | None = None,
     ):
-        self.trips, self.stop_times, self.stops, self.shapes = trips, stop_times, stops, shapes
-        self.scope = tuple(scope)
+        self.trips, self.shapes, self.scope = trips, shapes, tuple(scope)
         self.trip_key, self._shape_key = [*scope, "trip_id"], [*scope, "shape_id"]
-        self._stored_lines, self._stored_calls = lines, calls
+        self.lines = shape_lines(shapes, scope) if lines is None else lines
+        self.shaped_trips = trips.where("shape_id IS NOT NULL").select(*self.trip_key, *_OF_TRIP)
 
-    @property
-    def shaped_trips(self) -> DataFrame:
-        """The route and shape of every trip that names a shape."""
-        return self.trips.where("shape_id IS NOT NULL").select(*self.trip_key, *_OF_TRIP)
+    def locate(self, points: Points, timetables: DataFrame | None = None) -> DataFrame:
+        """Join points to their trip's row of `shaped_trips`, and locate them on its shape.
+
+        A `Schedule` can join wider `timetables` instead. The rows and the shapes are broadcast only
+        if both were measured to be within the limit.
+        """
+        if timetables is None:
+            trips, trips_fit = self.shaped_trips, self._fits("trips")
+        else:
+            trips, trips_fit = timetables, self._fits("trips", "calls")
+        if trips_fit and self._fits("lines"):
+            joined = replace(points, rows=points.rows.join(F.broadcast(trips), self.trip_key))
+            return locate_by_broadcast(joined, self._broadcast_lines, self._shape_key)
+        return locate_in_shards(points, trips, self._sharded_lines)
+
+    @cached_property
+    def _broadcast_lines(self) -> Broadcast:
+        return broadcast_lines(self.lines, self._shape_key)
 
     @cached_property
-    def lines(self) -> DataFrame:
-        if self._stored_lines is not None:
-            return self._stored_lines
-        return shape_lines(self.shapes, self.scope)
+    def _sharded_lines(self) -> ShardedLines:
+        return shard_lines(self.lines, self.shaped_trips, self.trip_key, self._shape_key)
+
+    def _fits(self, *names: str) -> bool:
+        return sum(self._sizes[name] for name in names) <= broadcast_limit(self.trips.sparkSession)
+
+    @cached_property
+    def _sizes(self) -> dict[str, int]:
+        measured = self._to_measure()
+        return dict(zip(measured, measure_bytes(*measured.values())))
+
+    def _to_measure(self) -> dict[str, tuple[DataFrame, list[str]]]:
+        return {
+            "lines": (self.shapes, [*self._shape_key, "shape_pt_lon", "shape_pt_lat"]),
+            "trips": (self.trips, [*self.trip_key, *_OF_TRIP]),
+        }
+
+
+class Schedule(TripShapes):
+    """Trips, shapes and calls: enough to score a ping. `calls` too can come from storage."""
+
+    def __init__(
+        self,
+        trips: DataFrame,
+        stop_times: DataFrame,
+        stops: DataFrame,
+        shapes: DataFrame,
+        scope: Sequence[str] = (),
+        lines: DataFrame | None = None,
+        calls: DataFrame | None = None,
+    ):
+        super().__init__(trips, shapes, scope, lines)
+        self.stop_times, self.stops, self._stored_calls = stop_times, stops, calls
 
     @cached_property
     def calls(self) -> DataFrame:
@@ -116,27 +157,21 @@ class Schedule:
         timed = self.calls.where("arrival_time IS NOT NULL")
         return self.calls_by_trip("arrival_time", among=timed)
 
-    def locate(self, points: Points, timetables: DataFrame | None = None) -> DataFrame:
-        """Join points to their trip's row of `timetables` or `shaped_trips`, and locate them.
-
-        Those rows and the shapes are broadcast only if both were measured to be within the limit.
-        """
-        trips = self.shaped_trips if timetables is None else timetables
-        if self._fits("lines") and self._fits("trips" if timetables is None else "timetable"):
-            joined = replace(points, rows=points.rows.join(F.broadcast(trips), self.trip_key))
-            return locate_by_broadcast(joined, self._broadcast_lines, self._shape_key)
-        return locate_in_shards(points, trips, self._sharded_lines)
+    @property
+    def is_small(self) -> bool:
+        """Whether the trips and their calls were measured to be within the broadcast limit."""
+        return self._fits("trips", "calls")
 
     def locate_calls(self, pass_margin: float | None = None) -> DataFrame:
         """Every call located at its stop's position."""
         stop_key = [*self.scope, "stop_id"]
         calls = (
             spread(self.stop_times, *self.trip_key)
-            .select(*self.trip_key, "stop_sequence", "stop_id", "arrival_time")
+            .select(*self.trip_key, *_OF_CALL)
             .join(self.stops.select(*stop_key, "stop_lon", "stop_lat"), stop_key)
         )
-        points = Points(calls, "stop_lon", "stop_lat", ["trip_id", "stop_sequence"], pass_margin)
-        return self.locate(points)
+        call_key = ["trip_id", "stop_sequence"]
+        return self.locate(Points(calls, "stop_lon", "stop_lat", call_key, pass_margin))
 
     def calls_by_trip(self, *fields: str, among: DataFrame | None = None) -> DataFrame:
         """Each trip's route, shape and array of `calls`: `fraction`, `stop_sequence` and `fields`.
@@ -151,11 +186,6 @@ class Schedule:
             .agg(F.sort_array(F.collect_list(call)).alias("calls"))
         )
 
-    @property
-    def is_small(self) -> bool:
-        """Whether the trips and their calls were measured to be within the broadcast limit."""
-        return self._fits("timetable")
-
     def attach(self, rows: DataFrame, per_trip: DataFrame, how: str = "inner") -> DataFrame:
         """Join rows to a table that was derived from the trips and their calls.
 
@@ -183,22 +213,5 @@ class Schedule:
         staged.timetables = checkpoint(staged.timetables)
         return staged
 
-    def _fits(self, what: str) -> bool:
-        return self._sizes[what] <= broadcast_limit(self.trips.sparkSession)
-
-    @cached_property
-    def _broadcast_lines(self) -> Broadcast:
-        return broadcast_lines(self.lines, self._shape_key)
-
-    @cached_property
-    def _sharded_lines(self) -> ShardedLines:
-        return shard_lines(self.lines, self.shaped_trips, self.trip_key, self._shape_key)
-
-    @cached_property
-    def _sizes(self) -> dict[str, int]:
-        lines, trips, calls = measure_bytes(
-            (self.shapes, [*self.scope, "shape_id", "shape_pt_lon", "shape_pt_lat"]),
-            (self.trips, [*self.trip_key, *_OF_TRIP]),
-            (self.stop_times, ["trip_id", "stop_id", "stop_sequence", "arrival_time"]),
-        )
-        return {"lines": lines, "trips": trips, "timetable": trips + calls}
+    def _to_measure(self) -> dict[str, tuple[DataFrame, list[str]]]:
+        return super()._to_measure() | {"calls": (self.stop_times, ["trip_id", *_OF_CALL])}

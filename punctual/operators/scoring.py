@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from punctual.functions.clock import DEFAULT_ZONE, SECOND, scheduled_micros, service_date
 from punctual.operators.locate import Points
 from punctual.operators.planning import computed_once, spread
-from punctual.operators.schedule import Schedule
+from punctual.operators.schedule import Schedule, TripShapes
 from punctual.scratch import checkpoint
 
 # A vehicle half an hour or more off its timetable is nearly always reporting the wrong trip.
@@ -50,7 +50,7 @@ _UNUSED_CLAIMS = (
 
 def locate_pings(
     pings: DataFrame,
-    schedule: Schedule,
+    shapes: TripShapes,
     zone: Column | str = DEFAULT_ZONE,
     timetables: DataFrame | None = None,
     ping_key: Sequence[str] = ("ping_id",),
@@ -64,7 +64,7 @@ def locate_pings(
     rows = spread(pings, *ping_key).drop(*_UNUSED_CLAIMS)
     points = Points(rows, "vehicle_lon", "vehicle_lat", ping_key, pass_margin)
     return (
-        schedule.locate(points, timetables)
+        shapes.locate(points, timetables)
         .withColumnRenamed("fraction", "actual_fraction")
         .withColumn("service_date", service_date(zone))
     )

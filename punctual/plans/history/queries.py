@@ -122,13 +122,15 @@ def retention_rollup(
 
 def service_curve(spark: SparkSession, data: Data, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Pings and distinct vehicles per local hour of the day, and overall as hour -1."""
+    # A rollup of no rows has no total, but the overall row should be there regardless.
+    always = spark.sql("SELECT int(NULL) AS local_hour, 0L AS pings, 0L AS vehicles")
     return (
         open_dataset(spark, data)
         .pings.groupBy(local_hour("received_at", zone).alias("local_hour"), "vehicle_id")
         .count()
         .rollup("local_hour")
         .agg(*exprs("sum(count) AS pings", "count(DISTINCT vehicle_id) AS vehicles"))
-        .unionByName(spark.sql("SELECT int(NULL) AS local_hour, 0L AS pings, 0L AS vehicles"))
+        .unionByName(always)
         .groupBy(F.expr("nvl(local_hour, -1) AS local_hour"))
         .agg(*exprs("sum(pings) AS pings", "sum(vehicles) AS vehicles"))
     )
@@ -167,7 +169,10 @@ def approx_active_vehicles(spark: SparkSession, data: Data, zone: str = DEFAULT_
 
 
 def poll_gaps(spark: SparkSession, data: Data, min_gap_sec: float = SILENCE_SEC) -> DataFrame:
-    """Outages of the collector: stretches longer than `min_gap_sec` without any ping."""
+    """Outages of the collector: stretches longer than `min_gap_sec` without any ping.
+
+    Hours are searched in parallel; only the first and last poll of each are put in one order.
+    """
     polls = open_dataset(spark, data).pings.groupBy("received_at").count()
     return (
         with_previous(polls, [], ["received_at"], ["received_at", "count"], slice_sec=3600)

@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punctual.operators.graph import earliest_arrivals, least_labels, map_tile, parent_roots
+from punctual.functions.geo import map_tile
+from punctual.operators.graph import earliest_arrivals, least_labels, parent_roots
 from punctual.operators.planning import exprs
 from punctual.operators.proximity import chained_clusters
 from punctual.operators.schedule import stop_places

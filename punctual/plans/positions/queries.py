@@ -21,7 +21,7 @@ _REPORT_ORDER = ("reported_at", "ping_id")
 def ping_fractions(spark: SparkSession, data: Data, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Every ping of a trip with a shape: how far along that it is, and its service date."""
     data = open_dataset(spark, data)
-    return locate_pings(data.pings, data.schedule, zone).select(
+    return locate_pings(data.pings, data.trip_shapes, zone).select(
         "ping_id",
         "trip_id",
         "route_id",
@@ -75,7 +75,7 @@ def derived_speed(spark: SparkSession, data: Data, zone: str = DEFAULT_ZONE) ->
     data = open_dataset(spark, data)
     pings = data.pings.selectExpr("*", _REPORTED_AT)
     report = ["reported_at", "distance_meters"]
-    located = locate_pings(pings, data.schedule, zone).select("ping_id", *RUN, *report)
+    located = locate_pings(pings, data.trip_shapes, zone).select("ping_id", *RUN, *report)
     crowded = is_crowded(pings, "vehicle_id", "reported_at")
     moved = F.expr("distance_meters - previous.distance_meters")
     elapsed = seconds_between("previous.reported_at", "reported_at")
@@ -118,7 +118,7 @@ def off_route_episodes(
     """Stretches in which a vehicle stays far from its trip's shape: detours or a wrong trip id."""
     data = open_dataset(spark, data)
     offset = great_circle_m("vehicle_lon", "vehicle_lat", "line_lon", "line_lat")
-    located = locate_pings(data.pings, data.schedule, zone).withColumns(
+    located = locate_pings(data.pings, data.trip_shapes, zone).withColumns(
         {"max_offset_m": offset, "is_off": offset > offset_m}
     )
     crowded = is_crowded(data.pings, "vehicle_id")

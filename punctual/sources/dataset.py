@@ -6,7 +6,7 @@ from os import PathLike
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punctual.operators.schedule import SCHEDULE_INPUTS, Schedule
+from punctual.operators.schedule import SCHEDULE_INPUTS, Schedule, TripShapes
 from punctual.schemas import DERIVED_TABLES, SCHEDULE_TABLES, SNAPSHOT, TABLES
 from punctual.sources.filesystem import Folder
 from punctual.sources.landing import read_parquet
@@ -48,6 +48,10 @@ class Dataset:
     def pings(self) -> DataFrame:
         return self["vehicle_positions"]
 
+    @cached_property
+    def trip_shapes(self) -> TripShapes:
+        return TripShapes(self["trips"], self["shapes"])
+
     @cached_property
     def schedule(self) -> Schedule:
         return Schedule(*(self[name] for name in SCHEDULE_INPUTS))
@@ -97,6 +101,10 @@ class Warehouse(Dataset):
             rows = rows.where(F.coalesce("source_name", wanted) == wanted)
         return rows.select(*TABLES[name].columns) if name in TABLES else rows
 
+    @cached_property
+    def trip_shapes(self) -> TripShapes:
+        return TripShapes(self["trips"], self["shapes"], lines=self["shapes_geom"])
+
     @cached_property
     def schedule(self) -> Schedule:
         return Schedule(
