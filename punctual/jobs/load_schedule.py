@@ -89,7 +89,7 @@ def load_snapshots(
 
 
 def _choose(snapshots: Snapshots, log: LoadLog, store: Store, roll_back: bool) -> DataFrame:
-    """Point each source that gets a new snapshot at this load, and return those sources' rows."""
+    """Point each source that gets a new snapshot at this load, and return those snapshots."""
     live = snapshots.newest.join(log.entries, list(SNAPSHOT)).selectExpr(
         *SNAPSHOT, "ingest_id", f"'{log.part}' AS load_part"
     )
@@ -107,14 +107,17 @@ def _choose(snapshots: Snapshots, log: LoadLog, store: Store, roll_back: bool) -
         unused = earlier_loads.difference(parts_in(live, F.col("load_part")))
         for name in COUNTED_TABLES:
             store.forget(name, unused)
-    return live.where(F.col("load_part") == log.part).drop("load_part")
+    return live.where(F.col("load_part") == log.part).select(*SNAPSHOT)
 
 
 def _write_tables(snapshots: Snapshots, chosen: DataFrame, store: Store, log: LoadLog) -> None:
     """Add the chosen snapshots' raw tables and the geometry derived from them."""
     raw = {table.name: snapshots.table(table, chosen) for table in SCHEDULE_TABLES}
-    schedule = Schedule(*(raw[name] for name in SCHEDULE_INPUTS), scope=chosen.columns)
-    write = partial(store.append, part=log.part)
+    schedule = Schedule(*(raw[name] for name in SCHEDULE_INPUTS), scope=SNAPSHOT)
+
+    def write(name: str, rows: DataFrame) -> DataFrame:
+        return store.append(name, rows.withColumn("load_part", F.lit(log.part)), log.part)
+
     concurrently(
         store.spark,
         partial(write_geometry, schedule, write),

@@ -88,7 +88,8 @@ class Snapshots:
     def table(self, table: Table, among: DataFrame) -> DataFrame:
         """The typed rows of the snapshots listed in `among`, with any other columns of that."""
         rows = schedule_files.typed_table(self.records, table).drop("line_no")
-        return rows.join(among, list(SNAPSHOT))
+        adds_columns = len(among.columns) > len(SNAPSHOT)
+        return rows.join(among, list(SNAPSHOT), "inner" if adds_columns else "left_semi")
 
     def schedule(self, among: DataFrame) -> Schedule:
         """The schedules of the listed snapshots side by side, typed once and staged."""

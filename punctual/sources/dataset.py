@@ -92,7 +92,7 @@ class Warehouse(Dataset):
         if name in DERIVED_TABLES or TABLES.get(name) in SCHEDULE_TABLES:
             load = self._live_load
             rows = self._schedules.read(name, [load.load_part])
-            return rows.where(F.col("ingest_id") == load.ingest_id).drop("ingest_id", *SNAPSHOT)
+            return rows.where(F.col("source_name") == load.source_name).drop("load_part", *SNAPSHOT)
         if name == "ingest_log":
             return self._schedules.read(name)
         rows = self._history.read(name)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from punctual.functions.clock import local_date
 from punctual.sources.store import Store
 
-# Names each source's live snapshot: source_name, snapshot_date, ingest_id and the load's part.
+# Names each source's live snapshot: source_name, snapshot_date, ingest_id and load_part.
 PUBLISHED = "published"
 
 
@@ -29,8 +29,8 @@ def history_store(spark: SparkSession, warehouse: str) -> Store:
 
 def published_table(store: Store, name: str) -> DataFrame:
     """A schedule table of all sources, keyed by `source_name` and `snapshot_date`."""
-    live = store.read(PUBLISHED).select("ingest_id")
-    return store.read(name).join(live, "ingest_id", "left_semi").drop("ingest_id")
+    live = store.read(name).join(store.read(PUBLISHED), ["source_name", "load_part"], "left_semi")
+    return live.drop("load_part")
 
 
 def utc_day(instant: str) -> Column:
