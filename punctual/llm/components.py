@@ -1,0 +1,32 @@
+"""Connected components by star contraction (Kiveris et al., 2014)."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from punctual.operators.planning import join_back
+from punctual.scratch import stage
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """From pairs of `node` and `root`, each linked `node` with the least of its component as `root`.
+
+    That least node itself gets no row. Passes grow with the logarithm of a chain's length, each is
+    staged, and a node's neighbours are only ever reduced to their minimum, never gathered.
+    """
+    links = links.where("node != root").selectExpr(
+        "greatest(node, root) AS node", "least(node, root) AS root"
+    )
+    while True:
+        links = stage(links.distinct(), "links")
+        ends = links.selectExpr("stack(2, node, 1, root, 0) AS (end, is_leaf)")
+        roles = ends.groupBy("end").agg(F.expr("max(is_leaf) = 1 AND count(*) > 1 AS is_inner"))
+        if not roles.where("is_inner").count():
+            return links
+
+        # Each node hands its larger neighbours to the least that it knows, then its smaller ones.
+        least = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
+        links = join_back(links, least, ["root"], "left").selectExpr("node", "nvl(least, root) AS root")
+        least = links.groupBy("node").agg(F.min("root").alias("least"))
+        links = join_back(links, least, ["node"]).selectExpr(
+            "if(root = least, node, root) AS node", "least AS root"
+        )
