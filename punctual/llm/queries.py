@@ -6,12 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punctual.llm.language_id import identify_language, train_language_model
+from punctual.llm.lexicon_learning import learn_lexicon
 from punctual.llm.licenses import find_licenses
 from punctual.llm.mixing import plan_mix, weights_in_turn
 from punctual.llm.near_duplicates import near_duplicate_classes
+from punctual.llm.nearest import nearest_neighbours
 from punctual.llm.packing import pack_documents
+from punctual.llm.repeats import remove_repeats
 from punctual.llm.secret_rules import GENERIC_RULES
 from punctual.llm.secrets import find_secrets
+from punctual.llm.top_k import exact_top_k
+from punctual.llm.toxicity import score_toxicity
 
 MIX = {"weigh": weights_in_turn((3, 1, 2)), "volume": 1.5, "max_epochs": 2.0}
 END_OF_DOCUMENT_ID = 2
@@ -25,6 +30,17 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 200-byte strings that occur twice in the corpus."""
+    return remove_repeats(_texts(spark, folder), length=200).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the secrets of each generic kind, a digest of those, and all `spans`."""
 
@@ -44,6 +60,12 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def approximate_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings found, by inner product, for every twentieth id."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
 def language_id(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's language, by a model that has not seen the quarter that is `held_out`."""
     docs = read_table(spark, folder, "documents")
@@ -86,6 +108,24 @@ def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
     return pack_documents(_texts(spark, folder), tokenizer_file(), END_OF_DOCUMENT_ID)
 
 
+def top_k_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 highest inner products of quantized embeddings, exactly, for every fiftieth id."""
+    vectors = read_table(spark, folder, "embeddings")
+    return exact_top_k(vectors, vectors.where("vec_id % 50 = 0"), k=5, scale=256)
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, by a lexicon that has not seen the fifth that is `held_out`."""
+    docs, held_out = _texts(spark, folder), _fold(5) == 0
+    lexicon = learn_lexicon(docs, read_table(spark, folder, "labels").where(~held_out))
+    return score_toxicity(docs, lexicon).select(
+        "doc_id",
+        held_out.eqNullSafe(True).alias("held_out"),
+        "score",
+        F.expr("int(score >= 0.5) AS predicted"),
+    )
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class of exact and near copies, named after its first document."""
     return near_duplicate_classes(_texts(spark, folder)).select("doc_id", "class_id", "class_size")
