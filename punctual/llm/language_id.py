@@ -176,8 +176,10 @@ def _features(words: pa.Array, level: int) -> tuple[np.ndarray, np.ndarray]:
     if level == 0:
         placed = scramble(points + (ranges(0, sizes).astype(np.uint64) << np.uint64(32)))
         return np.add.reduceat(placed, offsets(sizes)[:-1]).view(np.int64), np.arange(len(words))
-    counts = np.maximum(sizes - level + 1, 0)
-    starts = ranges(offsets(sizes)[:-1], counts)
+    # A space alone is no evidence: it would give a language to a script that none is written in.
+    skipped = int(level == 1)
+    counts = np.maximum(sizes - level + 1 - 2 * skipped, 0)
+    starts = ranges(offsets(sizes)[:-1] + skipped, counts)
     hashes = np.full(len(starts), level, np.uint64)
     for step in range(level):
         hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + points[step:][starts]

@@ -72,7 +72,8 @@ def contained_templates(
 
     # A token that no template has adds to no overlap, so it is dropped before any shuffle.
     uses = _tokens(texts, "text_id").join(shipped(template_tokens), "token", "left_semi")
-    in_blocks = f"explode(sequence(greatest(word div {stride} - 1, 0), word div {stride})) AS block"
+    first_block = f"greatest((word + 1) div {stride} - 1, 0)"
+    in_blocks = f"explode(sequence({first_block}, word div {stride})) AS block"
     uses = stage(uses, "tokens")
     frequencies = stage(uses.groupBy("token").agg(F.count("*").alias("uses")), "frequencies")
 
