@@ -6,37 +6,21 @@ The module is sent along with the tasks that use it, like `punctual.functions.po
 import sys
 from bisect import bisect_right
 
-import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MATCH = pa.struct({"fraction": pa.float64(), "is_anchor": pa.bool_()})
 
+def match_sequences(options: pa.Array) -> pa.Array:
+    """For each sequence of points with their possible fractions, the fraction chosen for each.
 
-def match_sequences(clocks: pa.Array, options: pa.Array) -> pa.Array:
-    """For each sequence of points, with their times and possible fractions, a list of `MATCH`.
-
-    The *anchors* are the longest chain of options that never goes back. Other points are
-    interpolated in time between the anchors around them, and are null outside them.
+    The chosen ones are the longest chain that never goes back. Points outside it get null.
     """
-    fractions, anchors = [np.empty(0)], [np.empty(0, dtype=bool)]
-    for clock, choices in zip(clocks, options):
-        time = clock.values.to_numpy()
-        points, chosen = _longest_chain(choices.as_py())
-        fraction, is_anchor = np.full(len(time), np.nan), np.zeros(len(time), dtype=bool)
-        if points:
-            fraction = np.interp(time, time[points], chosen, left=np.nan, right=np.nan)
-            fraction[points], is_anchor[points] = chosen, True
-        fractions.append(fraction)
-        anchors.append(is_anchor)
-    columns = [pa.array(np.concatenate(fractions), from_pandas=True), np.concatenate(anchors)]
-    offsets = pa.array(np.cumsum([len(part) for part in anchors]), pa.int32())
-    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, fields=MATCH))
-
-
-def _longest_chain(choices: list[list[float]]) -> tuple[list[int], list[float]]:
+    return pa.array((_longest_chain(choices.as_py()) for choices in options), pa.list_(pa.float64()))
+
+
+def _longest_chain(choices: list[list[float]]) -> list[float | None]:
     """Patience sorting. A point's options go in from the highest, so no chain takes two of them."""
     ends, chains = [], []
     for point, fractions in enumerate(choices):
@@ -45,9 +29,7 @@ def _longest_chain(choices: list[list[float]]) -> tuple[list[int], list[float]]:
             ends[length : length + 1] = [fraction]
             link = point, fraction, chains[length - 1] if length else None
             chains[length : length + 1] = [link]
-    points, chosen, link = [], [], chains[-1] if chains else None
+    chosen, link = [None] * len(choices), chains[-1] if chains else None
     while link:
-        point, fraction, link = link
-        points.append(point)
-        chosen.append(fraction)
-    return points[::-1], chosen[::-1]
+        point, chosen[point], link = link
+    return chosen

@@ -4,6 +4,7 @@ The module is sent along with the tasks that use it, like `punctual.functions.po
 """
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,9 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_STARTS_AT_ONCE = 64
+_FIRST_STRIDE, _LONGEST_STRIDE = 32, 2048
+
 
 def vertices_to_keep(lons: pa.Array, lats: pa.Array, tolerance: float) -> pa.Array:
     """For each line, given as lists of coordinates, the indexes of the vertices to keep."""
@@ -21,38 +25,67 @@ def vertices_to_keep(lons: pa.Array, lats: pa.Array, tolerance: float) -> pa.Arr
 
 
 def _shortest_chain(z: np.ndarray, tolerance: float) -> list[int]:
-    """A vertex is near a segment exactly if it is near the rays that extend it either way."""
-    shortcut = _near_ray(z, tolerance).T & _near_ray(z[::-1], tolerance)[::-1, ::-1]
-    hops, came_from = np.zeros(len(z), dtype=int), np.zeros(len(z), dtype=int)
-    for end in range(1, len(z)):
-        starts = np.flatnonzero(shortcut[end])
-        came_from[end] = starts[hops[starts].argmin()]
-        hops[end] = hops[came_from[end]] + 1
+    """A breadth-first search over shortcuts, furthest first, in memory linear in the line."""
+    came_from = np.full(len(z), -1)
+    came_from[0], queue, done = 0, [0], 0
+    while came_from[-1] < 0:
+        level, done = np.sort(queue[done:])[::-1], len(queue)
+        for starts in np.split(level, range(_STARTS_AT_ONCE, len(level), _STARTS_AT_ONCE)):
+            for start, end in _shortcuts(z, starts, came_from, tolerance):
+                came_from[end] = start
+                queue += end.tolist()
+            if came_from[-1] >= 0:
+                break
     chain = [len(z) - 1]
     while chain[-1]:
         chain.append(came_from[chain[-1]])
     return chain
 
 
-def _near_ray(z: np.ndarray, tolerance: float) -> np.ndarray:
-    """Entry [i, j], for i < j: are all vertices between them near the ray from i through j?
+def _shortcuts(
+    z: np.ndarray, starts: np.ndarray, came_from: np.ndarray, tolerance: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Batches of segments from `starts` to vertices not yet reached, near all that they skip.
 
-    Every vertex beyond the tolerance narrows the wedge of directions in which a ray may leave i.
-    All wedges advance a vertex at a time, each until it closes.
+    Every vertex beyond the tolerance narrows the wedge of directions in which a segment may leave
+    its start. All wedges advance a stride at a time, each until it closes.
     """
-    near = np.zeros((len(z), len(z)), dtype=bool)
-    start, step = np.arange(len(z) - 1), 1
-    axis = np.zeros(len(start), dtype=complex)
-    low, high = np.full(len(start), -np.pi), np.full(len(start), np.pi)
-    while len(start):
-        ray = z[start + step] - z[start]
-        length, is_free = np.abs(ray), axis == 0
-        axis = np.where(is_free & (length > tolerance), ray.conj(), axis)
+    axis, furthest = np.zeros((len(starts), 1), complex), np.zeros((len(starts), 1))
+    low, high = furthest - np.pi, furthest + np.pi
+    seen, stride = 0, _FIRST_STRIDE
+    while len(starts):
+        ends = np.minimum(starts[:, None] + np.arange(seen + 1, seen + stride + 1), len(z) - 1)
+        ray = z[ends] - z[starts, None]
+        length = np.abs(ray)
+        first_far = np.take_along_axis(ray * (length > tolerance), (length > tolerance).argmax(1)[:, None], 1)
+        axis = np.where(axis == 0, first_far.conj(), axis)
         angle = np.angle(ray * axis)
-        near[start, start + step] = is_free | ((length > 0) & (low <= angle) & (angle <= high))
         spread = np.where(length > tolerance, np.arcsin(tolerance / length), np.inf)
-        low, high = np.maximum(low, angle - spread), np.minimum(high, angle + spread)
-        step += 1
-        is_open = (low <= high) & (start + step < len(z))
-        start, axis, low, high = start[is_open], axis[is_open], low[is_open], high[is_open]
-    return near
+        low = np.maximum.accumulate(np.hstack([low, angle - spread]), axis=1)
+        high = np.minimum.accumulate(np.hstack([high, angle + spread]), axis=1)
+        furthest = np.maximum.accumulate(np.hstack([furthest, length]), axis=1)
+
+        in_wedge = (low[:, :-1] <= angle) & (angle <= high[:, :-1])
+        skipped = furthest[:, :-1]
+        is_sure = (skipped <= tolerance) | in_wedge & (skipped <= length)
+        row, column = np.nonzero(is_sure & (came_from[ends] < 0))
+        reached, first = np.unique(ends[row, column], return_index=True)
+        yield starts[row[first]], reached
+        # Where the line has doubled back a little, a skipped vertex may lie beyond the end.
+        in_doubt = in_wedge & (skipped <= length + tolerance) & (came_from[ends] < 0)
+        for row, column in zip(*np.nonzero(in_doubt)):
+            end = ends[row, column]
+            if came_from[end] < 0 and _is_near(z[starts[row] : end + 1], tolerance):
+                yield starts[[row]], np.array([end])
+
+        is_open = (low[:, -1] <= high[:, -1]) & (ends[:, -1] < len(z) - 1)
+        starts = starts[is_open]
+        axis, low, high, furthest = (state[is_open, -1:] for state in (axis, low, high, furthest))
+        seen, stride = seen + stride, min(2 * stride, _LONGEST_STRIDE)
+
+
+def _is_near(z: np.ndarray, tolerance: float) -> bool:
+    """Whether all vertices are near the segment from the first to the last."""
+    chord, offset = z[-1] - z[0], z - z[0]
+    share = np.clip((offset / chord).real, 0, 1) if chord else 0
+    return bool(np.all(np.abs(offset - share * chord) <= tolerance))

@@ -18,7 +18,7 @@ from punctual.functions.clock import (
     timetable_micros,
 )
 from punctual.functions.geo import great_circle_m, is_on_earth, map_tile
-from punctual.operators.matching import timetables_in_order
+from punctual.operators.matching import timetable_in_order
 from punctual.operators.ordering import time_slice
 from punctual.operators.planning import exprs, join_back, spread
 from punctual.operators.schedule import Schedule
@@ -26,7 +26,7 @@ from punctual.operators.scoring import RUN, SCORE_COLUMNS, score_pings
 from punctual.scratch import checkpoint
 
 SPELL_SEC, SPELL_DEGREES = 1800, 0.04
-# A ping fits a trip if it is this near its shape, and no earlier or later than this.
+# A ping fits a trip if it is this near its shape, and by default no earlier or later than this.
 MAX_OFFSET_M = 100
 EARLIEST_SEC, LATEST_SEC = -300, 1500
 # A vehicle drives a trip during a step of this length if this many of its pings fit and advance at
@@ -44,12 +44,19 @@ _FADE_SEC = 30
 _DATED_TRIP = ["trip_id", "service_date"]
 
 
-def infer_trips(pings: DataFrame, schedule: Schedule, dates: DataFrame, zone: str) -> DataFrame:
+def infer_trips(
+    pings: DataFrame,
+    schedule: Schedule,
+    dates: DataFrame,
+    zone: str,
+    window_sec: tuple[int, int] = (EARLIEST_SEC, LATEST_SEC),
+) -> DataFrame:
     """One row per ping without a scheduled trip id: the trip it most likely is on, or nulls.
 
     `dates` are the schedule's `service_dates`. A ping that names a route is only matched to that
     route, which keeps out other operators on the same street. `confidence` is the chosen trip's
-    share of the evidence for all trips that fit the ping.
+    share of the evidence for all trips that fit the ping. A trip fits only if the ping's lateness on
+    it is within `window_sec`, so no inferred lateness lies outside that.
     """
     unassigned = checkpoint(
         schedule.attach(pings, schedule.trips.select("trip_id"), "left_anti").selectExpr(
@@ -70,12 +77,12 @@ def infer_trips(pings: DataFrame, schedule: Schedule, dates: DataFrame, zone: st
         map_tile("vehicle_lon", "vehicle_lat", SPELL_DEGREES).alias("area"),
     )
     placed = unassigned.where(is_on_earth("vehicle_lon", "vehicle_lat")).withColumn("spell", spell)
-    candidates = _candidates(placed, schedule, dates, zone)
+    candidates = _candidates(placed, schedule, dates, zone, window_sec)
     tried = join_back(placed.drop("start_date"), candidates, ["spell"])
     offset = great_circle_m("vehicle_lon", "vehicle_lat", "line_lon", "line_lat")
     fitting = checkpoint(
-        score_pings(tried, schedule, zone, timetables_in_order(schedule))
-        .where((offset <= MAX_OFFSET_M) & F.col("lateness_sec").between(EARLIEST_SEC, LATEST_SEC))
+        score_pings(tried, schedule, zone, timetable_in_order(schedule))
+        .where((offset <= MAX_OFFSET_M) & F.col("lateness_sec").between(*window_sec))
         .selectExpr(
             "ping_id",
             *SCORE_COLUMNS,
@@ -112,7 +119,9 @@ def infer_trips(pings: DataFrame, schedule: Schedule, dates: DataFrame, zone: st
     )
 
 
-def _candidates(pings: DataFrame, schedule: Schedule, dates: DataFrame, zone: str) -> DataFrame:
+def _candidates(
+    pings: DataFrame, schedule: Schedule, dates: DataFrame, zone: str, window_sec: tuple[int, int]
+) -> DataFrame:
     """Per spell, each `trip_id` and `start_date` that is due nearby at a fitting time."""
     today = local_date("received_at", zone)
     days = F.when(F.col("start_date").isNull(), F.array(today, F.date_sub(today, 1)))
@@ -132,7 +141,7 @@ def _candidates(pings: DataFrame, schedule: Schedule, dates: DataFrame, zone: st
         return f"explode(sequence(floor(({low}) / {width}), floor(({high}) / {width}))) AS {name}"
 
     half, due_sec = _CELL_DEGREES / 2, "bigint(arrival_time)"
-    slots = around("slot", f"{due_sec} + {EARLIEST_SEC}", f"{due_sec} + {LATEST_SEC}", _SLOT_SEC)
+    slots = around("slot", *(f"{due_sec} + {limit}" for limit in window_sec), _SLOT_SEC)
     due = (
         spread(schedule.stop_times, "trip_id")
         .where("arrival_time IS NOT NULL")

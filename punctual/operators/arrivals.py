@@ -1,13 +1,12 @@
 """What riders saw at the stops, reconstructed from pings that were taken between them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from punctual.functions.clock import DEFAULT_ZONE, SECOND, floor_div, scheduled_micros
-from punctual.operators.ordering import is_crowded, with_recent_previous
-from punctual.operators.planning import computed_once
+from punctual.operators.ordering import is_crowded, with_previous, with_recent_previous
 from punctual.operators.schedule import Schedule
-from punctual.operators.scoring import PING_ORDER, RUN, TRIM_SEC, calls_passed, locate_pings
+from punctual.operators.scoring import PING_ORDER, RUN, TRIM_SEC, locate_pings
 
 # Two pings further apart than this say too little about what happened between them.
 MAX_STEP_SEC = 120
@@ -15,6 +14,7 @@ MAX_STEP_M = 2000
 
 # Keeps a crossing that falls exactly on a whole second from being rounded into the one before.
 _ROUNDING_GUARD_US = 1e-4
+_CALLS_PER_CELL = 4
 
 
 def observed_arrivals(pings: DataFrame, schedule: Schedule, zone: str = DEFAULT_ZONE) -> DataFrame:
@@ -31,15 +31,7 @@ def observed_arrivals(pings: DataFrame, schedule: Schedule, zone: str = DEFAULT_
         f"""previous.actual_fraction < actual_fraction
             AND distance_meters - previous.distance_meters <= {MAX_STEP_M}"""
     )
-    passed = F.struct(
-        calls_passed("previous.actual_fraction").alias("passed_before"),
-        calls_passed("actual_fraction").alias("passed"),
-    )
-    crossings = (
-        schedule.attach(steps, schedule.calls_by_trip("stop_id", "arrival_time"))
-        .select("*", computed_once(passed))
-        .selectExpr("*", "inline(slice(calls, passed_before + 1, passed - passed_before))")
-    )
+    crossings = _crossings(steps, schedule)
     start_us = "unix_micros(previous.received_at)"
     share = "(fraction - previous.actual_fraction) / (actual_fraction - previous.actual_fraction)"
     elapsed_us = f"({share}) * (unix_micros(received_at) - {start_us})"
@@ -58,6 +50,24 @@ def observed_arrivals(pings: DataFrame, schedule: Schedule, zone: str = DEFAULT_
     )
 
 
+def _crossings(steps: DataFrame, schedule: Schedule) -> DataFrame:
+    """Each step with each call that it passes.
+
+    A trip's shape is cut into cells of a few calls, and a step meets only those of its own cells.
+    """
+    cells = F.ceil(F.count("*") / _CALLS_PER_CELL).alias("cells")
+    grids = schedule.stop_times.groupBy(*schedule.trip_key).agg(cells)
+    calls = schedule.attach(schedule.calls, grids).selectExpr(
+        *(*schedule.trip_key, "route_id", "stop_sequence", "stop_id", "arrival_time", "fraction"),
+        "floor(fraction * cells) AS cell",
+    )
+    spanned = "sequence(floor(previous.actual_fraction * cells), floor(actual_fraction * cells))"
+    in_cells = schedule.attach(steps, grids).selectExpr("*", f"explode({spanned}) AS cell")
+    return schedule.attach(in_cells, calls, also_on=["cell"]).where(
+        "previous.actual_fraction < fraction AND fraction <= actual_fraction"
+    )
+
+
 def plausible(arrivals: DataFrame, limit_sec: int = TRIM_SEC) -> DataFrame:
     """Arrivals at timed calls that are less than `limit_sec` off the timetable."""
     return arrivals.where(F.abs("delay_sec") < limit_sec)
@@ -69,27 +79,24 @@ def traversals(arrivals: DataFrame, stop_times: DataFrame, limit_sec: int = TRIM
     `stop_sequence`, `observed_at` and `delay_sec` are the earlier call's. `actual_sec` is the time
     taken, above 0 and below `limit_sec`; `scheduled_sec` is null unless both calls are timed.
     """
-    next_call = F.lead("stop_sequence").over(Window.partitionBy("trip_id").orderBy("stop_sequence"))
-    neighbours = stop_times.select("trip_id", "stop_sequence", next_call.alias("next_sequence"))
-    # A run has at most one arrival per call of its trip, so this window is small.
-    along_run = Window.partitionBy(*RUN).orderBy("stop_sequence")
-    arrival = F.struct("stop_sequence", "stop_id", "arrival_time", "observed_sec")
-    next_arrival = F.lead(arrival).over(along_run)
+    order = ["stop_sequence"]
+    calls = with_previous(stop_times.select("trip_id", *order), ["trip_id"], order, order)
+    pair = ["previous.stop_sequence", "stop_sequence AS next_sequence"]
+    arrival = [*order, "stop_id", "arrival_time", "observed_sec", "observed_at", "delay_sec"]
     return (
-        arrivals.withColumn("later", next_arrival)
+        with_previous(arrivals, RUN, order, arrival)
         .selectExpr(
             *RUN,
             "route_id",
-            "stop_sequence",
-            "later.stop_sequence AS next_sequence",
-            "stop_id AS from_stop_id",
-            "later.stop_id AS to_stop_id",
-            "observed_at",
-            "delay_sec",
-            "bigint(later.arrival_time) - arrival_time AS scheduled_sec",
-            "later.observed_sec - observed_sec AS actual_sec",
+            *pair,
+            "previous.stop_id AS from_stop_id",
+            "stop_id AS to_stop_id",
+            "previous.observed_at",
+            "previous.delay_sec",
+            "bigint(arrival_time) - previous.arrival_time AS scheduled_sec",
+            "observed_sec - previous.observed_sec AS actual_sec",
         )
         .where(f"actual_sec > 0 AND actual_sec < {limit_sec}")
-        .join(neighbours, ["trip_id", "stop_sequence", "next_sequence"], "left_semi")
+        .join(calls.selectExpr("trip_id", *pair), ["trip_id", *order, "next_sequence"], "left_semi")
         .drop("next_sequence")
     )

@@ -1,9 +1,5 @@
-"""Searches over the transit network. Each pass is staged, so a lost executor costs one at most."""
+"""Searches over graphs. Each pass is staged, so a lost executor costs one at most."""
 
-import heapq
-from collections import defaultdict
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,71 +9,38 @@ from punctual.operators.planning import (
     join_back,
     measure_bytes,
     on_all_cores,
+    skew_tolerant,
+    union_all,
 )
 from punctual.scratch import stage
 
-EDGES_PER_BLOCK = 200_000
+# No leg spans more stop sequence numbers than this, and so none has more calls.
+SEQUENCES_PER_STRETCH = 1024
 
 
-def least_labels(
-    edges: DataFrame, seeds: DataFrame, edges_per_block: int = EDGES_PER_BLOCK
-) -> DataFrame:
-    """For every reachable `node`, the least `label` of a seed plus the cost of a path from it.
-
-    `edges` has `source`, `target`, a `cost` of at least 0, a `region` and a `strand`; `seeds` has
-    one `label` per `node`. Edges are grouped by region into blocks of bounded size, and those of a
-    strand, a small connected piece, stay together where a region needs several. A pass settles
-    every block that has news on its own, and Spark carries better labels to the other blocks.
-    Passes thus follow how often a path changes block, not its length. The result is the same for
-    any choice of regions and strands.
-    """
-    lanes = edges.groupBy("region").agg(F.ceil(F.count("*") / edges_per_block).alias("lanes"))
-    block = "xxhash64(region, pmod(xxhash64(strand), lanes)) AS block"
-    salted = join_back(edges, lanes, ["region"])
-    blocked = stage(salted.selectExpr(block, "source", "target", "cost"), "edges")
-    entrances = blocked.selectExpr("source AS node", "block AS to_block").distinct()
-    labels = stage(seeds.selectExpr("node", "label", "bigint(NULL) AS found_in"), "labels")
-    schema, news = labels.schema, labels
-
-    def settle(arrived: pa.Table, links: pa.Table) -> pa.Table:
-        onward = defaultdict(list)
-        for source, *step in zip(*links.select(["source", "target", "cost"]).to_pydict().values()):
-            onward[source].append(step)
-        queue = sorted(zip(arrived["label"].to_pylist(), arrived["node"].to_pylist()))
-        best = {}
-        while queue:
-            label, node = heapq.heappop(queue)
-            if node not in best:
-                best[node] = label
-                for target, cost in onward.pop(node, ()):
-                    heapq.heappush(queue, (label + cost, target))
-        found_in = pa.repeat(arrived["to_block"][0], len(best))
-        return pa.table({"node": list(best), "label": list(best.values()), "found_in": found_in})
+def connected_components(links: DataFrame) -> DataFrame:
+    """From pairs of `node` and `root`, each `node` with the least of its component as `root`.
 
+    That least node itself gets no row. Star contraction (Kiveris et al., 2014) takes passes by the
+    logarithm of a chain's length, and only ever reduces a node's neighbours to their minimum.
+    """
+    links = links.where("node != root").selectExpr(
+        "greatest(node, root) AS node", "least(node, root) AS root"
+    )
     while True:
-        inbox = news.join(entrances, "node").where("NOT to_block <=> found_in")
-        inbox = stage(inbox.select("to_block", "node", "label"), "inbox")
-        if inbox.isEmpty():
-            return labels.select("node", "label")
-        active = blocked.join(inbox.selectExpr("to_block AS block"), "block", "left_semi")
-        offers = (
-            inbox.groupBy("to_block").cogroup(active.groupBy("block")).applyInArrow(settle, schema)
+        links = stage(links.distinct(), "links")
+        ends = links.selectExpr("stack(2, node, 1, root, 0) AS (end, is_leaf)")
+        roles = ends.groupBy("end").agg(F.expr("max(is_leaf) = 1 AND count(*) > 1 AS is_inner"))
+        if not roles.where("is_inner").count():
+            return links
+
+        # Each node hands its larger neighbours to the least that it knows, then its smaller ones.
+        least = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
+        links = join_back(links, least, ["root"], "left").selectExpr("node", "nvl(least, root) AS root")
+        least = links.groupBy("node").agg(F.min("root").alias("least"))
+        links = join_back(links, least, ["node"]).selectExpr(
+            "if(root = least, node, root) AS node", "least AS root"
         )
-        labels = _keep_least(labels, offers, ["node"], "label", "min_by(found_in, label) found_in")
-        news = labels.where("is_better")
-
-
-def _keep_least(
-    known: DataFrame, offers: DataFrame, keys: list[str], value: str, *more: str
-) -> DataFrame:
-    """Stage the least `value` per key, with `is_better` where an offer beats what was known."""
-    both = offers.unionByName(
-        known.selectExpr(*keys, value, f"{value} AS known"), allowMissingColumns=True
-    )
-    least = both.groupBy(*keys).agg(
-        *exprs(f"min({value}) AS {value}", f"NOT min({value}) <=> min(known) AS is_better", *more)
-    )
-    return stage(least, "labels")
 
 
 def parent_roots(stops: DataFrame) -> DataFrame:
@@ -115,31 +78,45 @@ def parent_roots(stops: DataFrame) -> DataFrame:
     )
 
 
+def fewest_rides(calls: DataFrame, starts: DataFrame) -> DataFrame:
+    """The fewest `rides` from any `place_id` of `starts` to every place that can be reached.
+
+    `calls` has `trip_id`, `stop_sequence` and `place_id`. Each pass boards every trip at its first
+    call among the newly reached places, and stores only the places that are new in turn.
+    """
+    calls, is_small = _broadcast_if_small(calls)
+    reached = [stage(starts.select("place_id", F.lit(0).alias("rides")).distinct(), "reached")]
+    while not reached[-1].isEmpty():
+        first_call = F.min("stop_sequence").alias("boarded")
+        boardings = reached[-1].join(calls, "place_id").groupBy("trip_id").agg(first_call)
+        news = (
+            calls.join(boardings if is_small else skew_tolerant(boardings, "trip_id"), "trip_id")
+            .where("boarded < stop_sequence")
+            .select("place_id", F.lit(len(reached)).alias("rides"))
+            .distinct()
+            .join(union_all(reached), "place_id", "left_anti")
+        )
+        reached.append(stage(news, "reached"))
+    return union_all(reached)
+
+
 def earliest_arrivals(
     calls: DataFrame, origins: DataFrame, start_sec: int, end_sec: int
 ) -> DataFrame:
     """Per `origin_id`, the earliest `arrival_sec` by `end_sec` at every other `place_id`.
 
     All origins are searched together, one more ride per pass, from the places whose time has just
-    improved (Delling, Pajor and Werneck, 2012). Of all the calls at which a rider could board a
-    trip only the first matters, except that each step back in its times starts a `leg` afresh.
+    improved (Delling, Pajor and Werneck, 2012). A boarding matters only if it departs before all
+    that come earlier in its trip, and only until the next such one. So an origin meets a call at
+    most twice in a pass, however often the trip's times step back.
     """
     window = f"BETWEEN {start_sec} AND {end_sec}"
-    in_order = Window.partitionBy("trip_id").orderBy("stop_sequence")
-    last_departure = F.last("departure_time", ignorenulls=True).over(
-        in_order.rowsBetween(Window.unboundedPreceding, -1)
-    )
-    usable = stage(
-        calls.where(f"departure_time {window} OR arrival_time {window}")
-        .withColumn("steps_back", F.col("departure_time") < last_departure)
-        .withColumn("leg", F.count_if("steps_back").over(in_order)),
-        "calls",
-    )
-    (size,) = measure_bytes((usable, usable.columns))
-    is_small = size <= broadcast_limit(calls.sparkSession)
-    usable = F.broadcast(usable) if is_small else usable
+    usable = _with_legs(calls.where(f"departure_time {window} OR arrival_time {window}"))
+    usable, is_small = _broadcast_if_small(stage(usable, "calls"))
     departures = usable.where(f"departure_time {window}")
     arrivals = usable.where(f"arrival_time {window}")
+    by_leg = Window.partitionBy("origin_id", "trip_id").orderBy("leg")
+    earlier = by_leg.rowsBetween(Window.unboundedPreceding, -1)
 
     reached = news = origins.selectExpr(
         "origin_id", "origin_id AS place_id", f"{start_sec} AS arrival_sec"
@@ -150,12 +127,48 @@ def earliest_arrivals(
             (on_all_cores(news, "origin_id") if is_small else news)
             .join(departures, "place_id")
             .where("departure_time >= arrival_sec")
-            .groupBy("origin_id", "trip_id", "leg")
+            .groupBy("origin_id", "trip_id", "leg", "last_leg")
             .agg(*exprs("min(stop_sequence) AS boarded", "min(departure_time) AS departed"))
-            .join(arrivals, "trip_id")
+            .withColumn("to_beat", F.min("departed").over(earlier))
+            .where("to_beat IS NULL OR departed < to_beat")
+            .withColumn("last_leg", F.coalesce(F.lead("leg").over(by_leg), "last_leg"))
+            .withColumn("leg", F.explode(F.sequence("leg", "last_leg")))
+            .join(arrivals, ["trip_id", "leg"])
             .where("boarded < stop_sequence AND departed <= arrival_time")
-            .selectExpr("origin_id", "place_id", "arrival_time AS arrival_sec")
+            .selectExpr("origin_id", "place_id", "arrival_time AS arrival_sec", "NULL AS known")
         )
-        reached = _keep_least(reached, offers, ["origin_id", "place_id"], "arrival_sec")
-        news = reached.where("is_better")
+        known = reached.selectExpr("origin_id", "place_id", "arrival_sec", "arrival_sec AS known")
+        best = exprs("min(arrival_sec) AS arrival_sec", "min(known) AS known")
+        reached = stage(offers.union(known).groupBy("origin_id", "place_id").agg(*best), "reached")
+        news = reached.where("NOT arrival_sec <=> known")
     return reached.where("origin_id != place_id").select("origin_id", "place_id", "arrival_sec")
+
+
+def _with_legs(calls: DataFrame) -> DataFrame:
+    """Number a trip's `leg`s up to `last_leg`: short runs of calls whose departures never fall."""
+    stretch = ["trip_id", "stretch"]
+    in_order = Window.partitionBy(*stretch).orderBy("stop_sequence")
+    last_departure = F.last("departure_time", ignorenulls=True).over(
+        in_order.rowsBetween(Window.unboundedPreceding, -1)
+    )
+    numbered = (
+        calls.withColumn("stretch", F.floor(F.col("stop_sequence") / SEQUENCES_PER_STRETCH))
+        .withColumn("steps_back", F.col("departure_time") < last_departure)
+        .withColumn("leg", F.count_if("steps_back").over(in_order))
+    )
+    trip = Window.partitionBy("trip_id")
+    stretches = (
+        numbered.groupBy(*stretch)
+        .agg(F.expr("max(leg) + 1 AS legs"))
+        .withColumn("legs_before", F.sum("legs").over(trip.orderBy("stretch")) - F.col("legs"))
+        .withColumn("last_leg", F.sum("legs").over(trip) - 1)
+    )
+    return join_back(numbered, stretches, stretch).selectExpr(
+        *calls.columns, "legs_before + leg AS leg", "last_leg"
+    )
+
+
+def _broadcast_if_small(calls: DataFrame) -> tuple[DataFrame, bool]:
+    (size,) = measure_bytes((calls, calls.columns))
+    is_small = size <= broadcast_limit(calls.sparkSession)
+    return F.broadcast(calls) if is_small else calls, is_small

@@ -6,6 +6,7 @@ The module is sent along with the tasks that use it, like `punctual.functions.po
 import sys
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
@@ -39,6 +40,13 @@ class LineLookup:
         line = rows.fill_null(-1).to_numpy()
         known = line >= 0
         line, x, y = line[known], np.asarray(lon)[known], np.asarray(lat)[known]
+        # All trips of a shape call at the same few stops, so each distinct point is located once.
+        number = line
+        for axis in (x, y):
+            number = pd.factorize(number * np.int64(len(line)) + pd.factorize(axis)[0])[0]
+        distinct = np.zeros(number.max(initial=-1) + 1, np.int64)
+        distinct[number] = np.arange(len(number))
+        line, x, y = line[distinct], x[distinct], y[distinct]
         with np.errstate(all="ignore"):
             fraction, line_lon, line_lat = self.lines.locate(line, x, y)
             fields = POSITION
@@ -46,5 +54,5 @@ class LineLookup:
             if pass_margin is not None:
                 fields = POSITION_AND_PASSES
                 values.append(self.lines.passes(line, x, y, pass_margin))
-        found = pa.StructArray.from_arrays(values, fields=fields)
+        found = pa.StructArray.from_arrays(values, fields=fields).take(number)
         return found.take(pa.array(known.cumsum() - 1, mask=~known))

@@ -5,7 +5,8 @@ A located point has a `fraction` of its line, the point `line_lon`, `line_lat` t
 the last is a scale along the line rather than a distance on the ground.
 
 Points meet their lines either by broadcast, with no shuffle, or in shards, with one. Both ways run
-the same arithmetic and agree to the last bit. Points without a line drop.
+the same arithmetic and agree to the last bit. Points without a line drop. Given a `Timetable`, both
+also look up the calls around each point while they have it at hand.
 """
 
 from collections.abc import Sequence
@@ -21,13 +22,19 @@ from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from punctual.functions.geo import is_finite
+from punctual.operators.call_lookup import CallLookup, index_calls
 from punctual.operators.line_lookup import POSITION, POSITION_AND_PASSES, LineLookup
-from punctual.operators.planning import computed_once, join_back
+from punctual.operators.planning import as_text, computed_once, estimated_bytes, join_back
+from punctual.operators.timetable import Timetable
+from punctual.scratch import checkpoint
 
 TRIPS_PER_SHARD = 512
 MAX_SHARDS = 2**20
 POINTS_PER_LANE = 100_000
+# The lanes for a larger input than this are sized from a sample.
+COUNTED_BYTES = 256 * 2**20
 
+_SAMPLED_PER_LANE = 100
 _LINE = ("line_key", "geom", "length_m")
 
 
@@ -64,30 +71,29 @@ class ShardedLines:
     shape_key: Sequence[str]
 
 
-def _as_text(keys: Sequence[str]) -> Column:
-    """All keys as one text. Leading ones carry their length, so no two combinations collide."""
-    *leading, last = keys
-    parts = [f"octet_length(string({key})), string({key})" for key in leading]
-    return F.expr(f"concat_ws(' ', {', '.join(parts)}, {last})") if leading else F.col(last)
-
-
 def broadcast_lines(lines: DataFrame, keys: Sequence[str]) -> Broadcast:
     """Send every executor the lines' `geom` and `length_m`. The caller must know that they fit."""
-    table = lines.withColumn("line_key", _as_text(keys)).select(*_LINE).toArrow()
+    table = lines.withColumn("line_key", as_text(keys)).select(*_LINE).toArrow()
     return lines.sparkSession.sparkContext.broadcast(table)
 
 
-def locate_by_broadcast(points: Points, lines: Broadcast, keys: Sequence[str]) -> DataFrame:
+def locate_by_broadcast(
+    points: Points, lines: Broadcast, keys: Sequence[str], timetable: Timetable | None = None
+) -> DataFrame:
     """Locate each point on the one of `broadcast_lines` that has its `keys`."""
-    pass_margin = points.pass_margin
+    found = StructType([*points.position_type, *(timetable.bracket_type if timetable else [])])
+    pass_margin, names, calls = points.pass_margin, found.names, timetable and timetable.broadcast
 
-    @F.arrow_udf(points.position_type)
+    @F.arrow_udf(found)
     def locate_on_line(batches: Iterator[Tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        lookup = LineLookup(lines.value)
-        for line_keys, lon, lat in batches:
-            yield lookup.positions(lookup.find(line_keys), lon, lat, pass_margin)
-
-    position = locate_on_line(_as_text(keys), points.lon, points.lat)
+        lookup, call_lookup = LineLookup(lines.value), calls and CallLookup(calls.value)
+        for line_keys, lon, lat, *trips in batches:
+            position = lookup.positions(lookup.find(line_keys), lon, lat, pass_margin).flatten()
+            around = call_lookup.around(*trips, position[0]) if calls else []
+            yield pa.StructArray.from_arrays([*position, *around], names)
+
+    trips = [as_text(timetable.trip_key)] if timetable else []
+    position = locate_on_line(as_text(keys), points.lon, points.lat, *trips)
     return points.finite.select("*", computed_once(position)).where("fraction IS NOT NULL")
 
 
@@ -98,56 +104,78 @@ def shard_lines(
     shards = min(trips.count() // TRIPS_PER_SHARD + 1, MAX_SHARDS)
     shard = F.pmod(F.xxhash64(*trip_key), F.lit(shards))
     followed = trips.select(shard.alias("shard"), *shape_key).distinct()
-    copies = join_back(followed, lines, shape_key).withColumn("line_key", _as_text(shape_key))
+    copies = join_back(followed, lines, shape_key).withColumn("line_key", as_text(shape_key))
     return ShardedLines(copies.select("shard", *_LINE), shard, trip_key, shape_key)
 
 
-def locate_in_shards(points: Points, trips: DataFrame, lines: ShardedLines) -> DataFrame:
+def locate_in_shards(
+    points: Points, trips: DataFrame, lines: ShardedLines, timetable: Timetable | None = None
+) -> DataFrame:
     """Join each point to its row of `trips`, and locate it on that trip's line.
 
     Each shard is salted into as many lanes as its points need. A group is thus one shard and about
     `POINTS_PER_LANE` points at most, however busy one trip is.
     """
-    in_shard = {"shard": lines.shard, "trip_text": _as_text(lines.trip_key)}
-    sharded = points.finite.dropna(subset=list(lines.trip_key)).withColumns(in_shard)
+    in_shard = {"shard": lines.shard, "trip_text": as_text(lines.trip_key)}
     # At most MAX_SHARDS rows of two numbers.
-    lanes = F.broadcast(
-        sharded.groupBy("shard").agg(F.ceil(F.count("*") / POINTS_PER_LANE).alias("lanes"))
-    )
-    salted = sharded.join(lanes, "shard").withColumn(
-        "lane", F.pmod(F.xxhash64(*points.row_key), "lanes")
+    lanes = F.broadcast(_lanes(points.rows, trips, lines))
+    salted = (
+        points.finite.dropna(subset=list(lines.trip_key))
+        .withColumns(in_shard)
+        .join(lanes, "shard")
+        .withColumn("lane", F.pmod(F.xxhash64(*points.row_key), "lanes"))
     )
     own, joined = points.rows.schema, trips.drop(*lines.trip_key).schema
-    trips_and_lines = (
-        trips.withColumns(in_shard | {"line_key": _as_text(lines.shape_key)})
+    of_trips, bracket = trips.withColumn("line_key", as_text(lines.shape_key)), []
+    if timetable:
+        of_trips = of_trips.unionByName(timetable.calls, allowMissingColumns=True)
+        bracket = timetable.bracket_type.fields
+    shards = (
+        of_trips.withColumns(in_shard)
         .drop(*lines.trip_key)
         .unionByName(lines.rows, allowMissingColumns=True)
         .join(lanes, "shard")
         .selectExpr(
-            *("trip_text", *_LINE, *joined.names),
+            "* EXCEPT (shard, lanes)",
             "shard AS copy_shard",
             "explode(sequence(0, lanes - 1)) AS copy_lane",
         )
     )
 
-    schema = StructType([*own, *joined, *points.position_type]).toNullable()
+    schema = StructType([*own, *joined, *points.position_type, *bracket]).toNullable()
     arrow_schema = to_arrow_schema(schema)
     lon, lat, pass_margin = points.lon, points.lat, points.pass_margin
 
     def locate_in_shard(group: pa.Table, shard: pa.Table) -> pa.Table:
-        lookup = LineLookup(shard.filter(shard["geom"].is_valid()))
-        trip = pc.index_in(group["trip_text"], value_set=shard["trip_text"])
-        line = lookup.find(shard["line_key"]).take(trip)
+        shaped = shard.filter(shard["line_key"].is_valid())
+        lookup = LineLookup(shaped.filter(shaped["geom"].is_valid()))
+        trip = pc.index_in(group["trip_text"], value_set=shaped["trip_text"])
+        line = lookup.find(shaped["line_key"]).take(trip)
         group, trip, line = (rows.filter(line.is_valid()) for rows in (group, trip, line))
-        columns = [
-            *group.select(own.names).columns,
-            *shard.select(joined.names).take(trip).columns,
-            *lookup.positions(line, group[lon], group[lat], pass_margin).flatten(),
-        ]
-        return pa.table(columns, names=schema.names).cast(arrow_schema)
+        found = lookup.positions(line, group[lon], group[lat], pass_margin).flatten()
+        if bracket:
+            calls = index_calls(shard.select(["trip_text", "call"]).drop_null())
+            found += CallLookup(calls).around(group["trip_text"], found[0])
+        columns = [*group.select(own.names).columns, *shaped.select(joined.names).take(trip).columns]
+        return pa.table([*columns, *found], names=schema.names).cast(arrow_schema)
 
     return (
         salted.groupBy("shard", "lane")
-        .cogroup(trips_and_lines.groupBy("copy_shard", "copy_lane"))
+        .cogroup(shards.groupBy("copy_shard", "copy_lane"))
         .applyInArrow(locate_in_shard, schema)
     )
+
+
+def _lanes(points: DataFrame, trips: DataFrame, lines: ShardedLines) -> DataFrame:
+    """The `lanes` of each `shard`, read from the trip ids alone.
+
+    A small input, such as a batch of a stream, is counted, so that shards it misses are not sent.
+    """
+    shard = lines.shard.alias("shard")
+    weights = points.dropna(subset=list(lines.trip_key)).select(shard, F.lit(1.0).alias("weight"))
+    if estimated_bytes(points) > COUNTED_BYTES:
+        share = min(_SAMPLED_PER_LANE / POINTS_PER_LANE, 1.0)
+        sample = weights.sample(share, seed=0).withColumn("weight", F.lit(1 / share))
+        weights = sample.union(trips.select(shard, F.lit(1.0)))
+    lanes = weights.groupBy("shard").agg(F.ceil(F.sum("weight") / POINTS_PER_LANE).alias("lanes"))
+    return checkpoint(lanes)

@@ -2,50 +2,51 @@
 
 The nearest point of a line is the wrong one at the end of a loop, on the way back along the same
 street, and after a bad fix. Here each point is offered every pass of the line near it, and a
-sequence of points takes the passes that keep most of it moving forward.
+sequence of points takes the passes that keep most of it moving forward: its *anchors*.
+
+A vehicle is in one place at a time, so only one point of each second has a say in that chain. Its
+size thus follows a run's duration, not its rows, and no run is ever cut. All points are then placed
+between the anchors around them by a join.
 """
 
 from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 from punctual.functions.clock import DEFAULT_ZONE
 from punctual.functions.geo import great_circle_m
-from punctual.functions.monotone import MATCH, match_sequences
-from punctual.operators.ordering import is_crowded, with_row_number
-from punctual.operators.planning import computed_once
+from punctual.functions.monotone import match_sequences
+from punctual.operators.ordering import time_slice
+from punctual.operators.planning import computed_once, join_back
 from punctual.operators.schedule import Schedule
-from punctual.operators.scoring import PING_ORDER, RUN, bracket, locate_pings, with_lateness
+from punctual.operators.scoring import PING_ORDER, RUN, locate_pings, with_lateness
+from punctual.operators.timetable import Timetable
 from punctual.scratch import checkpoint
 
 # A pass that is within this many degrees, about 50 m, of being the nearest may be the true one.
 PASS_MARGIN = 0.0005
 # A ping further than this from its shape says nothing about how far along it is.
 MAX_OFFSET_M = 200
-# More than a day of polls. A longer run, such as that of a shared vehicle id, is matched in pieces.
-PIECE_PINGS = 5000
 
 
-def timetables_in_order(schedule: Schedule) -> DataFrame:
-    """Like `Schedule.timetables`, but a loop's last call is at its end, and stray calls drop."""
-    calls = _match(
-        schedule.locate_calls(PASS_MARGIN).withColumn("clock", F.col("stop_sequence")),
-        [*schedule.trip_key, "route_id", "shape_id"],
-        ["stop_sequence", "arrival_time"],
+def timetable_in_order(schedule: Schedule) -> Timetable:
+    """Like `Schedule.timed_calls`, but a loop's last call is at its end, and stray calls drop."""
+    # Untimed calls have a say once per stop.
+    tick = "struct(arrival_time, if(arrival_time IS NULL, stop_id, '') AS stop_id) AS tick"
+    calls = schedule.locate_calls(PASS_MARGIN).selectExpr(
+        *schedule.trip_key, "stop_sequence", "arrival_time", "passes", tick
     )
-    timed = calls.where("is_anchor AND arrival_time IS NOT NULL")
-    return schedule.calls_by_trip("arrival_time", among=timed)
+    matched = _match(checkpoint(calls), schedule.trip_key, ["stop_sequence"])
+    timed = matched.where("fraction IS NOT NULL AND arrival_time IS NOT NULL")
+    return schedule.timetable("arrival_time", among=timed)
 
 
-def score_in_order(
-    pings: DataFrame, schedule: Schedule, zone: str = DEFAULT_ZONE, piece_pings: int = PIECE_PINGS
-) -> DataFrame:
+def score_in_order(pings: DataFrame, schedule: Schedule, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Every located ping with its `nearest_fraction`, and `actual_fraction` and lateness in order.
 
-    `is_anchor` is false where the reported position was set aside and the fraction interpolated.
+    `is_anchor` is false where the reported position was set aside. The fraction is then
+    interpolated in time between the anchors around it, and is null outside them.
     """
     offset = great_circle_m("vehicle_lon", "vehicle_lat", "line_lon", "line_lat")
     located = checkpoint(
@@ -53,29 +54,42 @@ def score_in_order(
             *RUN,
             "route_id",
             *PING_ORDER,
+            time_slice("received_at", 1).alias("tick"),
             F.col("actual_fraction").alias("nearest_fraction"),
             F.when(offset <= MAX_OFFSET_M, F.col("passes")).otherwise(F.array()).alias("passes"),
         )
     )
-    crowded = is_crowded(pings, "vehicle_id")
-    pieces = with_row_number(located, RUN, PING_ORDER, crowded=crowded).selectExpr(
-        "*", f"(row_no - 1) div {piece_pings} AS piece", "unix_micros(received_at) AS clock"
+    since, until = (f"unix_micros({side}.received_at)" for side in ("behind", "ahead"))
+    share = f"(unix_micros(received_at) - {since}) / ({until} - {since})"
+    between = f"behind.fraction + greatest({share}, 0) * (ahead.fraction - behind.fraction)"
+    matched = _match(located, RUN, PING_ORDER).selectExpr(
+        *(*RUN, "route_id", *PING_ORDER, "nearest_fraction"),
+        "fraction IS NOT NULL AS is_anchor",
+        f"nvl(fraction, {between}) AS actual_fraction",
     )
-    matched = _match(
-        pieces, [*RUN, "route_id", "piece"], ["ping_id", "received_at", "nearest_fraction"]
-    ).withColumnRenamed("fraction", "actual_fraction")
-    timetables = timetables_in_order(schedule).select(*schedule.trip_key, "calls")
-    return with_lateness(bracket(schedule.attach(matched, timetables, "left")), zone)
+    return with_lateness(schedule.bracket(matched, timetable_in_order(schedule)), zone)
 
 
-def _match(points: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """`keys`, `columns`, `fraction` and `is_anchor` of points in order of `clock` and `columns`."""
-    match = F.arrow_udf(match_sequences, from_arrow_type(pa.list_(MATCH)))
-    point = F.struct("clock", *columns, "passes")
-    return (
-        points.groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(point)).alias("point"))
-        .select("*", computed_once(F.struct(match("point.clock", "point.passes").alias("found"))))
-        .selectExpr(*keys, "inline(arrays_zip(point, found))")
-        .select(*keys, *(f"point.{name}" for name in columns), "found.*")
+def _match(points: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add the anchors `behind` and `ahead` of each `tick`, and as `fraction` a pass between them."""
+    speaker = F.min(F.struct(F.expr("size(passes) = 0 AS is_lost"), *order, "passes"))
+    point = F.struct(*(f"first.{name}" for name in order), "tick", "first.passes")
+    chosen = F.arrow_udf(match_sequences, "array<double>")("points.passes")
+    anchor = F.when(F.col("fraction").isNotNull(), F.struct(order[0], "fraction"))
+    sequence = Window.partitionBy(*keys)
+    so_far = sequence.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    to_come = sequence.orderBy(*map(F.desc, order)).rowsBetween(Window.unboundedPreceding, -1)
+    ticks = (
+        points.groupBy(*keys, "tick")
+        .agg(speaker.alias("first"))
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(point)).alias("points"))
+        .select("*", computed_once(F.struct(chosen.alias("fraction"))))
+        .selectExpr(*keys, "inline(arrays_zip(points, fraction))")
+        .select(*keys, "points.*", "fraction")
+        .select(*keys, "tick", F.max(anchor).over(so_far), F.min(anchor).over(to_come))
+        .toDF(*keys, "tick", "behind", "ahead")
     )
+    fits = "pass -> pass BETWEEN nvl(behind.fraction, pass) AND nvl(ahead.fraction, pass)"
+    placed = join_back(points, ticks, [*keys, "tick"])
+    return placed.selectExpr("*", f"array_min(filter(passes, {fits})) AS fraction")

@@ -8,13 +8,15 @@ Time alone cannot cut a pile of rows with one timestamp, such as a poll that was
 over. Where `is_crowded` finds one, slices are sampled ranges of the sort order instead, which
 splits any distribution evenly at the price of another shuffle.
 
-In all of them `order` starts with a timestamp column and tells a key's rows apart.
+In all of them `order` starts with a timestamp column and tells a key's rows apart. It may also be
+one whole number, such as a trip's stop sequence, which is then sliced as if it were seconds.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from punctual.functions.clock import SECOND, floor_div, seconds_between
 from punctual.operators.planning import estimated_bytes
@@ -51,13 +53,20 @@ def _sliced(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_sec: int, crowded: bool
 ) -> DataFrame:
     """Add `slice`, a number that never falls along a key's rows."""
-    if not crowded:
-        return rows.withColumn("slice", time_slice(order[0], slice_sec))
+    if crowded:
+        return in_ranges(rows, [*keys, *order])
+    if isinstance(rows.schema[order[0]].dataType, IntegralType):
+        return rows.withColumn("slice", floor_div(F.col(order[0]).cast("long"), slice_sec))
+    return rows.withColumn("slice", time_slice(order[0], slice_sec))
+
+
+def in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add `slice`, the number of a range of `order` that has about `ROWS_PER_SLICE` rows at most."""
     rows = checkpoint(rows)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     ranges = min(max(rows.count() // ROWS_PER_SLICE + 1, cores), _MAX_RANGES)
     # Range bounds differ from one sampling to the next, so they are fixed by a checkpoint.
-    ranged = rows.repartitionByRange(ranges, *keys, *order)
+    ranged = rows.repartitionByRange(ranges, *order)
     return checkpoint(ranged.withColumn("slice", F.spark_partition_id()))
 
 

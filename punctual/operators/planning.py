@@ -27,6 +27,13 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def as_text(keys: Sequence[str]) -> Column:
+    """All keys as one text. Leading ones carry their length, so no two combinations collide."""
+    *leading, last = keys
+    parts = [f"octet_length(string({key})), string({key})" for key in leading]
+    return F.expr(f"concat_ws(' ', {', '.join(parts)}, {last})") if leading else F.col(last)
+
+
 def computed_once(struct: Column) -> Column:
     """Expand a costly struct into its fields.
 

@@ -5,8 +5,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from punctual.functions.geo import cartesian_m, great_circle_m, is_on_earth, map_tile
-from punctual.operators.graph import least_labels
+from punctual.functions.geo import cartesian_m, great_circle_m, is_on_earth
+from punctual.operators.graph import connected_components
 from punctual.operators.planning import computed_once, exprs, join_back, spread
 from punctual.scratch import checkpoint
 
@@ -82,17 +82,10 @@ def chained_clusters(stops: DataFrame, radius_m: float) -> DataFrame:
         "node", F.when(is_on_earth("stop_lon", "stop_lat"), F.expr(cell))
     )
     sites = placed.where("node IS NOT NULL").select("node", "stop_lon", "stop_lat", *_AXES)
-    links = checkpoint(_cell_links(sites.distinct(), radius_m))
-    edges = links.selectExpr(
-        "stack(2, low, high, high, low) AS (source, target)",
-        "0L AS cost",
-        "region",
-        "low AS strand",
-    )
-    labels = least_labels(edges, links.selectExpr("low AS node", "low AS label").distinct())
+    roots = connected_components(_cell_links(sites.distinct(), radius_m).toDF("root", "node"))
 
-    members = placed.join(labels, "node", "left").selectExpr(
-        "stop_id", "coalesce(string(label), string(node), 'stop ' || stop_id) AS component"
+    members = placed.join(roots, "node", "left").selectExpr(
+        "stop_id", "coalesce(string(root), string(node), 'stop ' || stop_id) AS component"
     )
     clusters = members.groupBy("component").agg(
         *exprs("min(stop_id) AS cluster_id", "count(*) AS cluster_size")
@@ -101,7 +94,7 @@ def chained_clusters(stops: DataFrame, radius_m: float) -> DataFrame:
 
 
 def _cell_links(sites: DataFrame, radius_m: float) -> DataFrame:
-    """The pairs of cells `low` < `high` with two sites within `radius_m`, and their `region`.
+    """The pairs of cells `low` < `high` with two sites within `radius_m`. Some come twice.
 
     Each site is measured against one site of every nearby cell, which settles nearly all pairs.
     Only where that fails are the sites that face the other cell's bounding box compared.
@@ -119,18 +112,17 @@ def _cell_links(sites: DataFrame, radius_m: float) -> DataFrame:
         .select(
             *exprs("least(node, other) AS low", "greatest(node, other) AS high"),
             *exprs("node", "stop_lon", "stop_lat"),
-            map_tile("stop_lon", "stop_lat", 0.25).alias("region"),
             (to_sample <= radius_m).alias("is_linked"),
         )
     )
     pair = ["low", "high"]
-    settled = facing.where("is_linked").select(*pair, "region")
+    settled = facing.where("is_linked").select(*pair)
     far_side = facing.where("node = high").selectExpr(*pair, "stop_lon AS lon", "stop_lat AS lat")
     compared = (
         facing.where("node = low")
         .join(settled, pair, "left_anti")
         .join(far_side, pair)
         .where(great_circle_m("stop_lon", "stop_lat", "lon", "lat") <= radius_m)
-        .select(*pair, "region")
+        .select(*pair)
     )
-    return settled.union(compared).groupBy(*pair).agg(F.min("region").alias("region"))
+    return settled.union(compared)

@@ -7,7 +7,7 @@ from punctual.functions.clock import DEFAULT_ZONE
 from punctual.operators.ordering import is_crowded, stretches
 from punctual.operators.planning import exprs
 from punctual.operators.schedule import Schedule
-from punctual.operators.scoring import RUN, bracket, bracket_pings, locate_pings
+from punctual.operators.scoring import RUN, bracket_pings
 
 # Nearer to a call than these, along the shape, a vehicle is at that stop or approaching it.
 AT_STOP_M = 30
@@ -16,7 +16,7 @@ INCOMING_M = 150
 
 def between_stops(pings: DataFrame, schedule: Schedule) -> DataFrame:
     """Located pings with `from_prev_m` and `to_next_m` to the calls around them, timed or not."""
-    return bracket_pings(pings, schedule, schedule.calls_by_trip("distance_meters")).selectExpr(
+    return bracket_pings(pings, schedule, schedule.timetable("distance_meters")).selectExpr(
         "*",
         "distance_meters - prev_call.distance_meters AS from_prev_m",
         "next_call.distance_meters - distance_meters AS to_next_m",
@@ -66,18 +66,18 @@ def stop_visits(
     A ping is at the nearer of the calls around it, and at the earliest of equally near ones.
     """
     earliest_at_each_place = (
-        schedule.calls.groupBy("trip_id", "route_id", "shape_id", "distance_meters")
+        schedule.calls.groupBy("trip_id", "distance_meters")
         .agg(F.expr("min(struct(stop_sequence, stop_id, fraction)) AS earliest"))
         .select("*", "earliest.*")
     )
-    calls = schedule.calls_by_trip("stop_id", "distance_meters", among=earliest_at_each_place)
+    calls = schedule.timetable("stop_id", "distance_meters", among=earliest_at_each_place)
 
     def if_near(call: str) -> str:
         gap = f"abs({call}.distance_meters - distance_meters)"
         at_call = f"struct({call}.stop_sequence, {call}.stop_id)"
         return f"if({gap} < {within_m}, struct({gap} AS gap, {at_call} AS at_call), NULL)"
 
-    placed = bracket(locate_pings(pings, schedule, zone, calls)).selectExpr(
+    placed = bracket_pings(pings, schedule, calls, zone).selectExpr(
         "*", f"least({if_near('prev_call')}, {if_near('next_call')}).at_call AS at_call"
     )
     crowded = is_crowded(pings, "vehicle_id")

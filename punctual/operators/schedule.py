@@ -1,7 +1,6 @@
 """A timetable together with the geometry derived from it."""
 
 from collections.abc import Callable, Sequence
-from copy import copy
 from dataclasses import replace
 from functools import cached_property, partial
 
@@ -20,6 +19,7 @@ from punctual.operators.locate import (
     locate_in_shards,
     shard_lines,
 )
+from punctual.operators.ordering import with_previous
 from punctual.operators.planning import (
     broadcast_limit,
     concurrently,
@@ -27,11 +27,15 @@ from punctual.operators.planning import (
     measure_bytes,
     spread,
 )
-from punctual.scratch import checkpoint, stage
+from punctual.operators.timetable import Timetable, bracket_by_broadcast, bracket_by_merging
+from punctual.scratch import stage
 
 SCHEDULE_INPUTS = ("trips", "stop_times", "stops", "shapes")
 PROGRESS_COLUMNS = ("trip_id", "stop_sequence", "stop_id", "fraction", "distance_meters")
 
+# The calls of a longer trip than this are not sent to one shard, but split by position.
+LONG_TRIP_CALLS = 10_000
+
 _OF_TRIP = ("route_id", "shape_id")
 _OF_CALL = ("stop_sequence", "stop_id", "arrival_time")
 
@@ -57,6 +61,23 @@ def shape_lines(shapes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def shape_outlines(shapes: DataFrame) -> DataFrame:
+    """Per shape its `n_points`, `start`, `end` and `length_m`, without gathering its vertices."""
+    point = make_point("shape_pt_lon", "shape_pt_lat").alias("at")
+    vertices = shape_vertices(shapes).select("shape_id", "shape_pt_sequence", point)
+    segments = with_previous(vertices, ["shape_id"], ["shape_pt_sequence"], ["at"])
+    return (
+        segments.withColumn("length_m", line_length_m(F.expr("array(nvl(previous.at, at), at)")))
+        .groupBy("shape_id")
+        .agg(
+            F.count("*").cast("int").alias("n_points"),
+            F.min_by("at", "shape_pt_sequence").alias("start"),
+            F.max_by("at", "shape_pt_sequence").alias("end"),
+            F.sum("length_m").alias("length_m"),
+        )
+    )
+
+
 def stop_points(stops: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """One row per stop that has a position, with that position as `geom`."""
     point = make_point("stop_lon", "stop_lat").alias("geom")
@@ -65,9 +86,9 @@ def stop_points(stops: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def stop_places(stops: DataFrame, *more: Column) -> DataFrame:
+def stop_places(stops: DataFrame) -> DataFrame:
     """Each stop's `place_id`: its station if it has one, since riders change freely within it."""
-    return stops.select("stop_id", F.coalesce("parent_station", "stop_id").alias("place_id"), *more)
+    return stops.select("stop_id", F.coalesce("parent_station", "stop_id").alias("place_id"))
 
 
 class TripShapes:
@@ -90,20 +111,20 @@ class TripShapes:
         self.lines = shape_lines(shapes, scope) if lines is None else lines
         self.shaped_trips = trips.where("shape_id IS NOT NULL").select(*self.trip_key, *_OF_TRIP)
 
-    def locate(self, points: Points, timetables: DataFrame | None = None) -> DataFrame:
+    def locate(self, points: Points) -> DataFrame:
         """Join points to their trip's row of `shaped_trips`, and locate them on its shape.
 
-        A `Schedule` can join wider `timetables` instead. The rows and the shapes are broadcast only
-        if both were measured to be within the limit.
+        The rows and the shapes are broadcast only if both were measured to be within the limit.
         """
-        if timetables is None:
-            trips, trips_fit = self.shaped_trips, self._fits("trips")
-        else:
-            trips, trips_fit = timetables, self._fits("trips", "calls")
-        if trips_fit and self._fits("lines"):
-            joined = replace(points, rows=points.rows.join(F.broadcast(trips), self.trip_key))
-            return locate_by_broadcast(joined, self._broadcast_lines, self._shape_key)
-        return locate_in_shards(points, trips, self._sharded_lines)
+        if self._fits("lines") and self._fits("trips"):
+            return self._locate_by_broadcast(points, self.shaped_trips)
+        return locate_in_shards(points, self.shaped_trips, self._sharded_lines)
+
+    def _locate_by_broadcast(
+        self, points: Points, trips: DataFrame, timetable: Timetable | None = None
+    ) -> DataFrame:
+        joined = replace(points, rows=points.rows.join(F.broadcast(trips), self.trip_key))
+        return locate_by_broadcast(joined, self._broadcast_lines, self._shape_key, timetable)
 
     @cached_property
     def _broadcast_lines(self) -> Broadcast:
@@ -152,10 +173,9 @@ class Schedule(TripShapes):
         return self.locate_calls().select(*self.scope, *PROGRESS_COLUMNS, "arrival_time", *_OF_TRIP)
 
     @cached_property
-    def timetables(self) -> DataFrame:
-        """`calls_by_trip` of the timed calls with their arrival times: all that scoring needs."""
-        timed = self.calls.where("arrival_time IS NOT NULL")
-        return self.calls_by_trip("arrival_time", among=timed)
+    def timed_calls(self) -> Timetable:
+        """The timed calls with their arrival times: all that scoring needs."""
+        return self.timetable("arrival_time", among=self.calls.where("arrival_time IS NOT NULL"))
 
     @property
     def is_small(self) -> bool:
@@ -166,34 +186,58 @@ class Schedule(TripShapes):
         """Every call located at its stop's position."""
         stop_key = [*self.scope, "stop_id"]
         calls = (
-            spread(self.stop_times, *self.trip_key)
+            spread(self.stop_times, *self.trip_key, "stop_sequence")
             .select(*self.trip_key, *_OF_CALL)
             .join(self.stops.select(*stop_key, "stop_lon", "stop_lat"), stop_key)
         )
         call_key = ["trip_id", "stop_sequence"]
         return self.locate(Points(calls, "stop_lon", "stop_lat", call_key, pass_margin))
 
-    def calls_by_trip(self, *fields: str, among: DataFrame | None = None) -> DataFrame:
-        """Each trip's route, shape and array of `calls`: `fraction`, `stop_sequence` and `fields`.
-
-        The array is in order along the shape, and holds all calls or those `among` the given rows.
-        Joining it gives a ping its whole timetable without multiplying rows.
-        """
-        call = F.struct("fraction", "stop_sequence", *fields)
-        return (
-            (self.calls if among is None else among)
-            .groupBy(*self.trip_key, *_OF_TRIP)
-            .agg(F.sort_array(F.collect_list(call)).alias("calls"))
+    def timetable(self, *fields: str, among: DataFrame | None = None) -> Timetable:
+        """All calls, or those `among` the given rows, with these `fields`, to look up by position."""
+        call = F.struct("fraction", "stop_sequence", *fields).alias("call")
+        calls = self.calls if among is None else among
+        return Timetable(calls.select(*self.trip_key, call), self.trip_key)
+
+    def bracket(self, rows: DataFrame, timetable: Timetable) -> DataFrame:
+        """Add the `prev_call` and `next_call` around the `actual_fraction` of each row's trip."""
+        look_up = bracket_by_broadcast if self.is_small else bracket_by_merging
+        return look_up(rows, timetable, "actual_fraction")
+
+    def locate_between_calls(
+        self, points: Points, timetable: Timetable, trips: DataFrame | None = None
+    ) -> DataFrame:
+        """`locate` and `bracket` in one step. `trips` replaces `shaped_trips` by wider rows."""
+        trips = self.shaped_trips if trips is None else trips
+        if self._fits("lines") and self.is_small:
+            return self._locate_by_broadcast(points, trips, timetable)
+        if self._long_trips is None:
+            return locate_in_shards(points, trips, self._sharded_lines, timetable)
+
+        def part(how: str) -> tuple[Points, Timetable]:
+            rows, calls = (
+                frame.join(self._long_trips, self.trip_key, how)
+                for frame in (points.rows, timetable.calls)
+            )
+            return replace(points, rows=rows), replace(timetable, calls=calls)
+
+        (usual, usual_calls), (long, long_calls) = part("left_anti"), part("left_semi")
+        located = locate_in_shards(long, trips, self._sharded_lines)
+        return locate_in_shards(usual, trips, self._sharded_lines, usual_calls).unionByName(
+            bracket_by_merging(located, long_calls, "fraction")
         )
 
-    def attach(self, rows: DataFrame, per_trip: DataFrame, how: str = "inner") -> DataFrame:
+    def attach(
+        self, rows: DataFrame, per_trip: DataFrame, how: str = "inner", also_on: Sequence[str] = ()
+    ) -> DataFrame:
         """Join rows to a table that was derived from the trips and their calls.
 
         Unless it can be broadcast, the join shuffles and Spark splits the busiest trips.
         """
+        keys = [*self.trip_key, *also_on]
         if self.is_small:
-            return rows.join(F.broadcast(per_trip), self.trip_key, how)
-        return join_back(rows, per_trip, self.trip_key, how)
+            return rows.join(F.broadcast(per_trip), keys, how)
+        return join_back(rows, per_trip, keys, how)
 
     def with_stored_lines(self, store: Callable[[DataFrame], DataFrame]) -> "Schedule":
         """The same schedule, reading its lines from the copy that `store` writes and returns."""
@@ -207,11 +251,17 @@ class Schedule(TripShapes):
     def staged(self) -> "Schedule":
         """The same schedule with all its work for scoring done once, to score many batches."""
         if self._fits("lines") and self.is_small:
-            staged = copy(self)
-        else:
-            staged = self.with_stored_lines(partial(stage, label="lines"))
-        staged.timetables = checkpoint(staged.timetables)
+            return self
+        staged = self.with_stored_lines(partial(stage, label="lines"))
+        timed = staged.timed_calls
+        staged.timed_calls = replace(timed, calls=stage(timed.calls, "calls"))
         return staged
 
+    @cached_property
+    def _long_trips(self) -> DataFrame | None:
+        sizes = self.stop_times.groupBy(*self.trip_key).count()
+        long_trips = stage(sizes.where(F.col("count") > LONG_TRIP_CALLS), "long-trips")
+        return None if long_trips.isEmpty() else long_trips
+
     def _to_measure(self) -> dict[str, tuple[DataFrame, list[str]]]:
         return super()._to_measure() | {"calls": (self.stop_times, ["trip_id", *_OF_CALL])}

@@ -14,6 +14,7 @@ from punctual.functions.clock import DEFAULT_ZONE, SECOND, scheduled_micros, ser
 from punctual.operators.locate import Points
 from punctual.operators.planning import computed_once, spread
 from punctual.operators.schedule import Schedule, TripShapes
+from punctual.operators.timetable import Timetable
 from punctual.scratch import checkpoint
 
 # A vehicle half an hour or more off its timetable is nearly always reporting the wrong trip.
@@ -49,58 +50,36 @@ _UNUSED_CLAIMS = (
 
 
 def locate_pings(
-    pings: DataFrame,
-    shapes: TripShapes,
-    zone: Column | str = DEFAULT_ZONE,
-    timetables: DataFrame | None = None,
-    ping_key: Sequence[str] = ("ping_id",),
-    pass_margin: float | None = None,
+    pings: DataFrame, shapes: TripShapes, zone: str = DEFAULT_ZONE, pass_margin: float | None = None
 ) -> DataFrame:
     """Pings of trips that have a shape, with their position along it and their `service_date`.
 
     `route_id` becomes the schedule's, whatever the vehicle claimed. A ping is located however far
-    from the shape it lies. With `timetables`, it also gets its trip's other columns from there.
+    from the shape it lies.
     """
-    rows = spread(pings, *ping_key).drop(*_UNUSED_CLAIMS)
-    points = Points(rows, "vehicle_lon", "vehicle_lat", ping_key, pass_margin)
-    return (
-        shapes.locate(points, timetables)
-        .withColumnRenamed("fraction", "actual_fraction")
-        .withColumn("service_date", service_date(zone))
-    )
+    return _dated(shapes.locate(_points(pings, ["ping_id"], pass_margin)), zone)
 
 
-def calls_passed(fraction: str) -> Column:
-    """How many of the array `calls` lie at or before `fraction`.
-
-    This ranks the fraction among theirs, since a lambda would take the stage out of generated code.
-    """
-    descending = f"sort_array(array_append(calls.fraction, {fraction}), false)"
-    return F.expr(f"size(calls) + 1 - int(array_position({descending}, {fraction}))")
-
+def bracket_pings(
+    pings: DataFrame,
+    schedule: Schedule,
+    timetable: Timetable,
+    zone: Column | str = DEFAULT_ZONE,
+    trips: DataFrame | None = None,
+    ping_key: Sequence[str] = ("ping_id",),
+) -> DataFrame:
+    """All located pings, with the `prev_call` and `next_call` of the `timetable` around them."""
+    return _dated(schedule.locate_between_calls(_points(pings, ping_key), timetable, trips), zone)
 
-def bracket(located: DataFrame) -> DataFrame:
-    """Replace the array `calls` by `prev_call` and `next_call`, each null where there is none.
 
-    Position decides, not the order of calls: `prev_call.fraction <= actual_fraction <
-    next_call.fraction`. Of calls at one position, the last is behind and the first ahead.
-    """
-    passed = F.struct(calls_passed("actual_fraction").alias("passed"))
-    return located.select("*", computed_once(passed)).selectExpr(
-        "* EXCEPT (calls, passed)",
-        "get(calls, passed - 1) AS prev_call",
-        "get(calls, passed) AS next_call",
-    )
+def _points(pings: DataFrame, key: Sequence[str], pass_margin: float | None = None) -> Points:
+    rows = spread(pings, *key).drop(*_UNUSED_CLAIMS)
+    return Points(rows, "vehicle_lon", "vehicle_lat", key, pass_margin)
 
 
-def bracket_pings(
-    pings: DataFrame, schedule: Schedule, calls: DataFrame, zone: str = DEFAULT_ZONE
-) -> DataFrame:
-    """All located pings, bracketed among the `calls` of `Schedule.calls_by_trip`."""
-    trips = schedule.shaped_trips.join(
-        calls.select(*schedule.trip_key, "calls"), schedule.trip_key, "left"
-    )
-    return bracket(locate_pings(pings, schedule, zone, trips))
+def _dated(located: DataFrame, zone: Column | str) -> DataFrame:
+    renamed = located.withColumnRenamed("fraction", "actual_fraction")
+    return renamed.withColumn("service_date", service_date(zone))
 
 
 def interpolated_micros() -> Column:
@@ -137,18 +116,18 @@ def score_pings(
     pings: DataFrame,
     schedule: Schedule,
     zone: Column | str = DEFAULT_ZONE,
-    timetables: DataFrame | None = None,
+    timetable: Timetable | None = None,
+    trips: DataFrame | None = None,
     ping_key: Sequence[str] = ("ping_id",),
 ) -> DataFrame:
     """The pings that lie between two timed calls of their trip, with their untrimmed lateness.
 
-    Only arrival times count, so a scheduled layover shows as lateness. `timetables` replaces the
-    schedule's own, and `zone` may be one of its columns.
+    Only arrival times count, so a scheduled layover shows as lateness. `timetable` and `trips`
+    replace the schedule's `timed_calls` and `shaped_trips`, and `zone` may be a column of `trips`.
     """
-    if timetables is None:
-        timetables = schedule.timetables
-    located = locate_pings(pings, schedule, zone, timetables, ping_key)
-    return with_lateness(bracket(located), zone).where("lateness_us IS NOT NULL")
+    timetable = timetable or schedule.timed_calls
+    bracketed = bracket_pings(pings, schedule, timetable, zone, trips, ping_key)
+    return with_lateness(bracketed, zone).where("lateness_us IS NOT NULL")
 
 
 def newest_scored(pings: DataFrame, schedule: Schedule, count: int, zone: str) -> DataFrame:

@@ -1,40 +1,52 @@
 """Lighter route lines for maps."""
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from punctual.functions.simplify import vertices_to_keep
-from punctual.operators.planning import on_all_cores
+from punctual.operators.ordering import with_row_number
+from punctual.operators.planning import exprs, join_back, on_all_cores, union_all
 from punctual.operators.schedule import shape_vertices
-
-PIECE_VERTICES = 4096
+from punctual.scratch import stage
 
 _VERTEX = ("shape_pt_sequence", "shape_pt_lat", "shape_pt_lon")
+_FIRST_PIECE_VERTICES = 4096
+_PIECE_GROWTH = 8
+# A shape's cuts may force at most one in this many of its kept vertices.
+_KEPT_PER_CUT = 20
 
 
 def thin_shapes(
-    shapes: DataFrame, tolerance: float, piece_vertices: int = PIECE_VERTICES
+    shapes: DataFrame, tolerance: float, piece_vertices: int = _FIRST_PIECE_VERTICES
 ) -> DataFrame:
     """The fewest vertices that leave every dropped one within `tolerance` degrees of the line.
 
-    A very long shape is cut into pieces that share their end vertices, which costs at most one
-    more vertex per cut.
+    A very long shape is shared among tasks in pieces, whose ends must be kept. Where those are
+    more than a twentieth of all that it keeps, its pieces are merged and thinned again from the
+    original vertices, until they are not or no cut is left.
     """
-
+    vertices = shape_vertices(shapes).select("shape_id", *_VERTEX)
+    pending, results = with_row_number(vertices, ["shape_id"], ["shape_pt_sequence"]), []
+    while True:
+        kept = stage(_thin_pieces(pending, tolerance, piece_vertices), "thinned")
+        counts = kept.groupBy("shape_id").agg(*exprs("count(*) AS kept", "max(piece) AS cuts"))
+        overcut = counts.where(f"kept < {_KEPT_PER_CUT} * cuts")
+        if overcut.isEmpty():
+            return union_all([*results, kept]).select("shape_id", *_VERTEX)
+        results.append(join_back(kept, overcut, ["shape_id"], "left_anti"))
+        pending = join_back(pending, overcut, ["shape_id"], "left_semi")
+        piece_vertices *= _PIECE_GROWTH
+
+
+def _thin_pieces(vertices: DataFrame, tolerance: float, size: int) -> DataFrame:
     @F.arrow_udf("array<int>")
     def keep(lons: pa.Array, lats: pa.Array) -> pa.Array:
         return vertices_to_keep(lons, lats, tolerance)
 
-    in_order = Window.partitionBy("shape_id").orderBy("shape_pt_sequence")
+    piece = f"explode(sequence(greatest(row_no - 2, 0) div {size}, (row_no - 1) div {size}))"
     pieces = (
-        shape_vertices(shapes)
-        .withColumn("place", F.row_number().over(in_order) - 1)
-        .selectExpr(
-            "*",
-            f"explode(sequence(greatest(place - 1, 0) div {piece_vertices},"
-            f" place div {piece_vertices})) AS piece",
-        )
+        vertices.selectExpr("*", f"{piece} AS piece")
         .groupBy("shape_id", "piece")
         .agg(F.sort_array(F.collect_list(F.struct(*_VERTEX))).alias("vertices"))
     )
@@ -43,5 +55,5 @@ def thin_shapes(
     return (
         on_all_cores(pieces, "shape_id", "piece")
         .withColumn("kept", keep("vertices.shape_pt_lon", "vertices.shape_pt_lat"))
-        .selectExpr("shape_id", f"inline(transform({unshared}, i -> vertices[i]))")
+        .selectExpr("shape_id", "piece", f"inline(transform({unshared}, i -> vertices[i]))")
     )

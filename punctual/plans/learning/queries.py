@@ -7,11 +7,12 @@ beside what really happened, so their accuracy can be read straight from the res
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from punctual.functions.clock import DEFAULT_ZONE
+from punctual.functions.clock import DEFAULT_ZONE, service_date
 from punctual.models.forecasts import lateness_forecasts, running_time_forecasts
 from punctual.models.stop_status import predict_status
-from punctual.models.trip_inference import infer_trips
+from punctual.models.trip_inference import EARLIEST_SEC, LATEST_SEC, infer_trips
 from punctual.operators.arrivals import observed_arrivals, traversals
 from punctual.operators.matching import score_in_order
 from punctual.operators.ordering import is_crowded
@@ -76,8 +77,19 @@ def match_pings_in_order(spark: SparkSession, data: Data, zone: str = DEFAULT_ZO
     )
 
 
-def infer_missing_trips(spark: SparkSession, data: Data, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Every ping without a scheduled trip id, with the trip it seems to be on and its lateness."""
+def infer_missing_trips(
+    spark: SparkSession,
+    data: Data,
+    earliest_sec: int = EARLIEST_SEC,
+    latest_sec: int = LATEST_SEC,
+    zone: str = DEFAULT_ZONE,
+) -> DataFrame:
+    """Every ping without a scheduled trip id, with the trip it seems to be on and its lateness.
+
+    Only trips on which that lateness is from `earliest_sec` to `latest_sec` are considered. A wider
+    window finds worse delays, but more often takes a vehicle for the one before or after it.
+    """
     data = open_dataset(spark, data)
-    dates = service_dates(data["calendar"], data["calendar_dates"])
-    return infer_trips(data.pings, data.schedule, dates, zone)
+    first, last = data.pings.agg(F.min(service_date(zone)) - 1, F.max(service_date(zone))).first()
+    dates = service_dates(data["calendar"], data["calendar_dates"], first, last)
+    return infer_trips(data.pings, data.schedule, dates, zone, (earliest_sec, latest_sec))

@@ -5,19 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punctual.functions.geo import map_tile
-from punctual.operators.graph import earliest_arrivals, least_labels, parent_roots
-from punctual.operators.planning import exprs
+from punctual.operators.graph import earliest_arrivals, fewest_rides, parent_roots
 from punctual.operators.proximity import chained_clusters
 from punctual.operators.schedule import stop_places
 from punctual.operators.service import dated_trips, service_dates
 from punctual.scratch import stage
 from punctual.sources.dataset import Data, open_dataset
 
-# About the size of a metropolitan network, within which most rides begin and end.
-_REGION_DEGREES = 2
-_CALLS_PER_STRAND = 30_000
-
 
 def station_roots(spark: SparkSession, data: Data) -> DataFrame:
     """The station at the top of every stop's parent chain, or whether the chain is broken."""
@@ -42,39 +36,16 @@ def rides_from_main_route(
         busiest = trips.groupBy("route_id").count().orderBy(F.desc("count"), "route_id").first()
         route_id = busiest and busiest.route_id
 
-    # Trips that serve the same places in the same order offer the same rides; one stands for all.
-    region = map_tile("stop_lon", "stop_lat", _REGION_DEGREES).alias("region")
     calls = stage(
         data["stop_times"]
-        .join(stop_places(data["stops"], region), "stop_id")
+        .join(stop_places(data["stops"]), "stop_id")
         .join(trips, "trip_id")
-        .groupBy("trip_id", "route_id")
-        .agg(
-            F.expr("sort_array(collect_list(struct(stop_sequence, place_id))).place_id AS places"),
-            F.expr("min_by(region, stop_sequence) AS region"),
-        )
-        .groupBy("route_id", "places")
-        .agg(*exprs("min(trip_id) AS trip_id", "min(region) AS region"))
-        .selectExpr("route_id", "trip_id", "region", "posexplode(places) AS (call_no, place_id)"),
-        "patterns",
-    )
-
-    # Boarding costs a ride; staying aboard and alighting are free. That is three edges per call.
-    place, aboard = "'place ' || place_id", "concat_ws(' ', 'aboard', call_no + {}, trip_id)"
-    here, onward = aboard.format(0), aboard.format(1)
-    edges = calls.selectExpr(
-        "region",
-        f"xxhash64(trip_id, call_no div {_CALLS_PER_STRAND}) AS strand",
-        f"stack(3, {place}, {onward}, 1L, {here}, {onward}, 0L, {here}, {place}, 0L)"
-        " AS (source, target, cost)",
-    )
-    seeds = calls.where(F.col("route_id") == route_id).selectExpr(f"{place} AS node", "0L AS label")
-    return (
-        calls.groupBy("place_id")
-        .agg(*exprs("count(DISTINCT route_id) AS routes", f"{place} AS node"))
-        .join(least_labels(edges, seeds.distinct()), "node", "left")
-        .selectExpr("place_id", "int(label) AS rides", "routes")
+        .select("route_id", "trip_id", "stop_sequence", "place_id"),
+        "calls",
     )
+    rides = fewest_rides(calls.drop("route_id"), calls.where(F.col("route_id") == route_id))
+    served = calls.groupBy("place_id").agg(F.count_distinct("route_id").alias("routes"))
+    return served.join(rides, "place_id", "left").select("place_id", "rides", "routes")
 
 
 def station_reach(

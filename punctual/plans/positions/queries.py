@@ -36,7 +36,7 @@ def ping_brackets(spark: SparkSession, data: Data) -> DataFrame:
     """Every located ping with the timed calls just behind and just ahead of it, if any."""
     data = open_dataset(spark, data)
     fields = {"stop_sequence": "sequence", "fraction": "frac", "arrival_time": "arrival"}
-    return bracket_pings(data.pings, data.schedule, data.schedule.timetables).selectExpr(
+    return bracket_pings(data.pings, data.schedule, data.schedule.timed_calls).selectExpr(
         "ping_id",
         "trip_id",
         "actual_fraction",
@@ -51,7 +51,7 @@ def ping_brackets(spark: SparkSession, data: Data) -> DataFrame:
 def current_stop(spark: SparkSession, data: Data) -> DataFrame:
     """The last call, timed or not, that each located ping has passed."""
     data = open_dataset(spark, data)
-    return bracket_pings(data.pings, data.schedule, data.schedule.calls_by_trip("stop_id")).select(
+    return bracket_pings(data.pings, data.schedule, data.schedule.timetable("stop_id")).select(
         "ping_id", "trip_id", "prev_call.stop_id", "prev_call.stop_sequence"
     )
 

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from punctual.functions.clock import DEFAULT_ZONE, SECOND, local_date, service_date
 from punctual.functions.geo import great_circle_m
 from punctual.jobs.geometry import rebuild_geometry
+from punctual.operators.ordering import with_previous
 from punctual.operators.planning import exprs, on_all_cores
-from punctual.operators.schedule import PROGRESS_COLUMNS, shape_lines, stop_points
-from punctual.operators.scoring import bracket, interpolated_micros
+from punctual.operators.schedule import PROGRESS_COLUMNS, shape_outlines, stop_points
+from punctual.operators.scoring import interpolated_micros
 from punctual.operators.service import dated_trips, service_dates
 from punctual.operators.thinning import thin_shapes
 from punctual.scratch import new_folder
@@ -34,13 +35,13 @@ def stops_geom(spark: SparkSession, data: Data) -> DataFrame:
 
 def shapes_geom(spark: SparkSession, data: Data) -> DataFrame:
     """Each shape as a line: its vertex count, ends, geodesic length and whether it is a loop."""
-    return shape_lines(open_dataset(spark, data)["shapes"]).selectExpr(
+    return shape_outlines(open_dataset(spark, data)["shapes"]).selectExpr(
         "shape_id",
         "n_points",
-        "geom[0].lon AS start_lon",
-        "geom[0].lat AS start_lat",
-        "geom[n_points - 1].lon AS end_lon",
-        "geom[n_points - 1].lat AS end_lat",
+        "start.lon AS start_lon",
+        "start.lat AS start_lat",
+        "end.lon AS end_lon",
+        "end.lat AS end_lat",
         "length_m",
         "start_lon = end_lon AND start_lat = end_lat AS is_closed",
     )
@@ -61,7 +62,7 @@ def untimed_call_times(spark: SparkSession, data: Data) -> DataFrame:
     untimed = schedule.calls.where("arrival_time IS NULL").selectExpr(
         "trip_id", "stop_sequence", "stop_id", "fraction AS actual_fraction"
     )
-    return bracket(schedule.attach(untimed, schedule.timetables, "left")).select(
+    return schedule.bracket(untimed, schedule.timed_calls).select(
         "trip_id",
         "stop_sequence",
         "stop_id",
@@ -74,22 +75,23 @@ def schedule_anomalies(
 ) -> DataFrame:
     """Calls that would distort lateness: going back in time or place, or far from their shape."""
     data = open_dataset(spark, data)
-    in_order = Window.partitionBy("trip_id").orderBy("stop_sequence")
     call = ["trip_id", "stop_sequence"]
-    time_lost = F.lag("arrival_time").over(in_order).cast("double") - F.col("arrival_time")
+
+    def with_call_before(calls: DataFrame, value: str) -> DataFrame:
+        return with_previous(calls, ["trip_id"], ["stop_sequence"], [value])
+
     of_time = (
-        data["stop_times"]
-        .where("arrival_time IS NOT NULL")
-        .withColumn("amount", time_lost)
+        with_call_before(data["stop_times"].where("arrival_time IS NOT NULL"), "arrival_time")
+        .withColumn("amount", F.expr("double(previous.arrival_time) - arrival_time"))
         .selectExpr(*call, "'time_backwards' AS problem", "stop_id", "amount")
         .where("amount > 0")
     )
     amounts = {
-        "position_backwards": F.lag("distance_meters").over(in_order) - F.col("distance_meters"),
+        "position_backwards": F.expr("previous.distance_meters - distance_meters"),
         "far_from_shape": great_circle_m("stop_lon", "stop_lat", "line_lon", "line_lat"),
     }
     of_place = (
-        data.schedule.locate_calls()
+        with_call_before(data.schedule.locate_calls(), "distance_meters")
         .withColumns(amounts)
         .unpivot([*call, "stop_id"], list(amounts), "problem", "amount")
         .where(f"amount > if(problem = 'far_from_shape', {offset_m}, {backwards_m})")

@@ -6,9 +6,11 @@ from datetime import timedelta
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from punctual.functions.simplify import vertices_to_keep
 from punctual.models.profiles import cluster_rows
 from punctual.operators.thinning import thin_shapes
 from punctual.plans.catalog import all_queries, statement
@@ -72,8 +74,24 @@ def test_sketched_distinct_counts_are_within_five_percent(spark, folder):
     assert not periods
 
 
+def is_near_chord(points: np.ndarray) -> bool:
+    chord, offsets = points[-1] - points[0], points - points[0]
+    shares = np.clip((offsets / chord).real, 0, 1) if chord else 0
+    return bool((np.abs(offsets - shares * chord) <= 1e-4).all())
+
+
+def fewest_vertices(points: np.ndarray) -> int:
+    fewest = [1]
+    for end in range(1, len(points)):
+        by_count = sorted(range(end), key=fewest.__getitem__)
+        fewest.append(1 + next(fewest[n] for n in by_count if is_near_chord(points[n : end + 1])))
+    return fewest[-1]
+
+
 @pytest.mark.parametrize("piece_vertices", [16, 4096])
-def test_thinned_shapes_stay_near_every_vertex(spark, folder, piece_vertices):
+def test_thinned_shapes_stay_near_every_vertex_with_hardly_any_to_spare(
+    spark, folder, piece_vertices
+):
     thinned = rows_of(thin_shapes(ParquetFolder(spark, folder)["shapes"], 1e-4, piece_vertices))
     kept = {(row["shape_id"], row["shape_pt_sequence"]) for row in thinned}
     lines = defaultdict(list)
@@ -82,12 +100,26 @@ def test_thinned_shapes_stay_near_every_vertex(spark, folder, piece_vertices):
         lines[row["shape_id"]].append((at, (row["shape_id"], row["seq"]) in kept))
     assert len(kept) == len(thinned) < 0.6 * sum(map(len, lines.values()))
     for line in lines.values():
-        assert line[0][1] and line[-1][1]
-        for start, end in pairwise(n for n, (_, is_kept) in enumerate(line) if is_kept):
-            a, b = line[start][0], line[end][0]
-            for point, _ in line[start + 1 : end]:
-                share = min(max(((point - a) / (b - a)).real, 0), 1) if a != b else 0
-                assert abs(point - a - share * (b - a)) <= 1e-4
+        points, is_kept = map(np.array, zip(*line))
+        assert is_kept[0] and is_kept[-1]
+        assert all(is_near_chord(points[a : b + 1]) for a, b in pairwise(np.flatnonzero(is_kept)))
+        assert len(line) > 150 or is_kept.sum() <= 1.1 * fewest_vertices(points)
+
+
+def test_thinning_is_optimal_on_lines_that_jitter_and_double_back():
+    random = np.random.default_rng(0)
+    steps = random.normal(size=(300, 50, 2)) * random.uniform(0, 2e-4, size=(300, 1, 2))
+    lons, lats = (steps + random.uniform(0, 5e-5, size=(300, 1, 2))).cumsum(axis=1).T.swapaxes(1, 2)
+    chains = vertices_to_keep(pa.array(lons.tolist()), pa.array(lats.tolist()), 1e-4).to_pylist()
+    for points, chain in zip(lons + 1j * lats, chains):
+        assert all(is_near_chord(points[a : b + 1]) for a, b in pairwise(sorted(chain)))
+        assert len(chain) == fewest_vertices(points)
+
+
+def test_a_very_long_straight_line_keeps_only_its_ends(spark, tmp_path):
+    straight = shape("line", [(n / 10_000, 50 + n / 30_000) for n in range(20_000)])
+    kept = QUERIES["shape_simplify"](spark, write_tables(tmp_path, shapes=straight))
+    assert_same_rows(kept, [straight[0], straight[-1]])
 
 
 def assert_well_clustered(points: np.ndarray, clusters: np.ndarray) -> None:
@@ -222,6 +254,34 @@ def test_matching_in_order_scores_the_way_back_and_sets_jumps_aside(spark, shutt
     assert max(row["nearest_fraction"] for row in matched) <= 0.5
 
 
+def test_jumps_are_set_aside_anywhere_in_a_long_run_full_of_copies(spark, tmp_path):
+    ends, start = [(10.0, 50.0), (10.6, 50.0)], utc("2026-06-24 15:00:45")
+    jumps = {999, 4095, 4999, 5000}
+    pings = [
+        ping(number, "T", (10 + (5990 if n in jumps else n) / 10_000, 50.0), "2026-06-24")
+        | {"received_at": start + timedelta(seconds=n)}
+        for number, n in enumerate([*range(6000), *[3000] * 3000])
+    ]
+    folder = write_tables(
+        tmp_path,
+        shapes=shape("street", ends),
+        stops=[stop("A", ends[0]), stop("B", ends[1])],
+        trips=[trip("T", "street")],
+        stop_times=calls("T", "AB", [clock(8, 0), clock(9, 40)]),
+        vehicle_positions=pings,
+    )
+    matched = rows_of(QUERIES["match_pings_in_order"](spark, folder))
+    assert [row["lateness_sec"] for row in matched] == pytest.approx([45] * 9000, abs=0.01)
+    assert {row["ping_id"] for row in matched if not row["is_anchor"]} == jumps
+
+
+def test_the_window_decides_which_trips_a_vehicle_may_be_on(spark, shuttle, tmp_path):
+    folder = write_tables(tmp_path, **shuttle, vehicle_positions=shuttle_pings(None, range(9)))
+    inferred = QUERIES["infer_missing_trips"](spark, folder, earliest_sec=-1800, latest_sec=0)
+    found = {(row.inferred_trip_id, round(row.lateness_sec)) for row in inferred.collect()}
+    assert found == {("second", -1755)}
+
+
 def test_trips_are_inferred_only_for_vehicles_that_drive_them(spark, shuttle, tmp_path):
     parked = {"vehicle_id": "parked", "vehicle_lon": 10.003}
     pings = [
@@ -241,7 +301,7 @@ def test_trips_are_inferred_only_for_vehicles_that_drive_them(spark, shuttle, tm
     }
 
 
-def test_hidden_trip_ids_are_mostly_recovered(spark, sample, tmp_path):
+def test_hidden_trip_ids_are_recovered_and_foreign_vehicles_left_alone(spark, sample, tmp_path):
     hidden = {"trip_id": None, "route_id": None, "start_date": None}
     pings = read_rows(sample, "vehicle_positions")
     masked = [row | hidden if row["vehicle_id"].endswith(("0", "5")) else row for row in pings]
@@ -251,3 +311,8 @@ def test_hidden_trip_ids_are_mostly_recovered(spark, sample, tmp_path):
     truth = [row for row in stated(sample, "kept_pings") if row["ping_id"] in inferred]
     right = sum(inferred[row["ping_id"]] == row["trip_id"] for row in truth)
     assert len(truth) > 1000 and right > 0.8 * len(truth)
+
+    own = {row["vehicle_id"] for row in stated(sample, "located_pings")}
+    foreign = [row["ping_id"] for row in pings if row["vehicle_id"] not in own and row["trip_id"]]
+    mistaken = sum(inferred.get(ping_id) is not None for ping_id in foreign)
+    assert len(foreign) > 1000 and mistaken < 0.1 * len(foreign)

@@ -2,21 +2,23 @@
 
 import random
 from datetime import timedelta
+from functools import reduce
+from operator import xor
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from punctual.operators import locate, ordering
-from punctual.operators.graph import least_labels
+from punctual.operators import graph, locate, ordering, schedule
+from punctual.operators.graph import connected_components
 from punctual.operators.ordering import stretches, with_previous, with_row_number
 from punctual.operators.percentiles import lateness_distribution, median_seconds, summarise
 from punctual.operators.planning import BROADCAST_LIMIT_SETTING, exprs
 from punctual.plans.catalog import all_queries
 from punctual.plans.learning.queries import CUTOFF
-from punctual.schemas import TABLES
+from punctual.schemas import TABLES, WEEKDAYS
 from punctual.sources.dataset import ParquetFolder
-from tests.samples.corner_line import stop
+from tests.samples.corner_line import calls, clock, ping, shape, stop, trip
 from tests.support import assert_same_rows, by_key, read_rows, rows_of, stated, utc, write_tables
 
 QUERIES = all_queries()
@@ -156,21 +158,76 @@ def test_a_schedule_too_large_to_broadcast_gives_the_same_bits(
     broadcast = rows_of(QUERIES[name](spark, awkward_folder))
     settings({BROADCAST_LIMIT_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1})
     monkeypatch.setattr(locate, "TRIPS_PER_SHARD", 2)
-    monkeypatch.setattr(locate, "POINTS_PER_LANE", 100)
+    monkeypatch.setattr(locate, "POINTS_PER_LANE", 200)
+    monkeypatch.setattr(locate, "COUNTED_BYTES", 0)
     sharded = rows_of(QUERIES[name](spark, awkward_folder))
     assert sorted(sharded, key=str) == sorted(broadcast, key=str)
 
 
-def test_labels_cross_regions_and_the_blocks_of_a_crowded_one(spark):
-    chain = [(node, node + 1, 1, node // 20) for node in range(59)]
-    star = [(30, leaf, 0, 9) for leaf in range(100, 200)]
-    shortcut = [(150, 45, 2, 8)]
-    edges = spark.createDataFrame(chain + star + shortcut, ["source", "target", "cost", "region"])
-    edges = edges.withColumn("strand", F.col("target"))
-    seeds = spark.createDataFrame([(5, 0), (999, 7)], ["node", "label"])
-    expected = {node: node - 5 if node < 45 else node - 18 for node in range(5, 60)}
-    expected |= dict.fromkeys(range(100, 200), 25) | {999: 7}
-    assert by_key(least_labels(edges, seeds, edges_per_block=25), "node", "label") == expected
+def test_components_follow_a_long_shuffled_chain_and_a_hub(spark):
+    nodes = random.Random(0).sample(range(1, 41), 40)
+    pairs = [*zip(nodes, nodes[1:]), *((200, leaf) for leaf in range(100, 200)), (60, 60)]
+    found = connected_components(spark.createDataFrame(pairs, "node long, root long"))
+    expected = dict.fromkeys(range(2, 41), 1) | dict.fromkeys(range(101, 201), 100)
+    assert by_key(found, "node", "root") == expected
+
+
+@pytest.fixture(scope="module")
+def long_trip(tmp_path_factory):
+    """A trip with most of all calls and vertices, whose times step back at every other call."""
+    rng = random.Random(7)
+    line = [(n / 10_000, 50 + rng.random() / 10_000) for n in range(3000)]
+    stops = [stop(f"s{n}", line[10 * n], location_type=int(n % 50 == 0)) for n in range(300)]
+    served = [f"s{n // 10}" for n in range(2500)]
+    stop_times = calls("long", served, [clock(7, 0) + rng.randrange(8000) for _ in served])
+    for n in range(40):
+        times = sorted(clock(7, 0) + rng.randrange(7000) for _ in range(4))
+        stop_times += calls(f"t{n}", [f"s{rng.randrange(230, 300)}" for _ in times], times)
+    pings = [
+        ping(n, "long" if n % 10 else "t1", line[7 * n], f"2026-11-02 16:{n // 60:02}:{n % 60:02}")
+        for n in range(400)
+    ]
+    period = {"start_date": utc("2026-01-01").date(), "end_date": utc("2026-12-31").date()}
+    return write_tables(
+        tmp_path_factory.mktemp("long"),
+        shapes=shape("line", line),
+        stops=stops,
+        trips=[trip("long", "line"), *(trip(f"t{n}", "line", f"F{n // 2}") for n in range(40))],
+        stop_times=stop_times,
+        calendar=[dict.fromkeys(WEEKDAYS, True) | {"service_id": "all"} | period],
+        vehicle_positions=pings,
+    )
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "ping_brackets",
+        "segment_travel_times",
+        "schedule_anomalies",
+        "shapes_geom",
+        "station_reach",
+        "rides_from_main_route",
+    ],
+)
+def test_a_long_trip_is_split_without_changing_results(
+    spark, settings, monkeypatch, long_trip, name
+):
+    settings({BROADCAST_LIMIT_SETTING: 0})
+    monkeypatch.setattr(schedule, "LONG_TRIP_CALLS", 100)
+    monkeypatch.setattr(graph, "SEQUENCES_PER_STRETCH", 64)
+    assert_same_rows(QUERIES[name](spark, long_trip), stated(long_trip, name))
+
+
+def test_the_matrix_of_a_long_trip_is_shared_among_tasks(spark, settings, long_trip):
+    digest = exprs("count(*) AS rows", "bit_xor(xxhash64(*)) AS digest")
+    whole = QUERIES["sql_ping_stop_matrix"](spark, long_trip).agg(*digest).first()
+    settings({BROADCAST_LIMIT_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1})
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    tiled = QUERIES["sql_ping_stop_matrix"](spark, long_trip)
+    tasks = tiled.groupBy(F.spark_partition_id()).agg(*digest).collect()
+    assert reduce(xor, (task.digest for task in tasks)) == whole.digest
+    assert sum(task.rows for task in tasks) == whole.rows > 1.4 * max(task.rows for task in tasks)
 
 
 def test_crowds_of_stops_cluster_as_if_all_pairs_were_compared(spark, tmp_path):
