@@ -39,6 +39,11 @@ def raw_fields(line: str) -> str:
     END"""
 
 
+def ends_inside_field(line: str) -> str:
+    """Whether a line is sound up to a quoted field that it leaves open."""
+    return _matches(line, f'(?:{_FIELD},)*+"(?:[^"]++|"")*+')
+
+
 def unquoted(field: str) -> str:
     """A raw field's text. An empty field is null unless it was quoted."""
     return f"""CASE

@@ -1,5 +1,7 @@
 """The audit trail of schedule loads: one row per snapshot that a load attempted."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 
 from punctual.schemas import INGEST_LOG, SNAPSHOT
 from punctual.sources.store import Store
+from punctual.sources.warehouse import schedule_store
 
 _OUTCOME = ("status", "row_counts", "error_message", "notes")
 
@@ -48,10 +51,26 @@ class LoadLog:
         )
         self._replace(store, ended)
 
-    def fail(self, store: Store, error: Exception) -> None:
-        """Record that the whole load broke off, yet to be published."""
-        outcome = {"status": F.lit("failed"), "error_message": F.lit(str(error) or repr(error))}
-        self._replace(store, self.entries.withColumns(outcome))
+    def complete(self, store: Store, row_counts: str, notes: str | None) -> None:
+        """Record that the load's only snapshot was loaded, yet to be published."""
+        outcome = {"status": "completed", "row_counts": row_counts, "notes": notes}
+        self._replace(store, self._with(outcome))
+
+    @contextmanager
+    def recording_errors(self, warehouse: str) -> Iterator[None]:
+        """If the load breaks off, publish that and nothing else of it."""
+        try:
+            yield
+        except Exception as error:
+            unchanged = schedule_store(self.entries.sparkSession, warehouse)
+            outcome = {"status": "failed", "error_message": str(error) or repr(error)}
+            self._replace(unchanged, self._with(outcome))
+            unchanged.publish()
+            raise
+
+    def _with(self, outcome: dict[str, str | None]) -> DataFrame:
+        texts = {name: F.lit(text).cast("string") for name, text in outcome.items()}
+        return self.entries.withColumns(texts)
 
     def _replace(self, store: Store, entries: DataFrame) -> None:
         ended = entries.withColumn("completed_at", F.current_timestamp())

@@ -3,22 +3,25 @@
 A source's eight raw and three derived tables change together with its log entry, or not at all.
 """
 
+import json
 import logging
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
+from punctual.functions.csv_fields import header_names
 from punctual.jobs.geometry import write_geometry
 from punctual.jobs.load_log import LoadLog
+from punctual.operators.constraints import has_sound_keys
 from punctual.operators.planning import concurrently
 from punctual.operators.schedule import SCHEDULE_INPUTS, Schedule
-from punctual.operators.schedule_files import column_outcomes
+from punctual.operators.schedule_files import column_outcomes, typed_lines
 from punctual.operators.snapshots import COUNTED_TABLES, Snapshots
-from punctual.schemas import SCHEDULE_TABLES, SNAPSHOT, STOP_TIMES
+from punctual.schemas import SCHEDULE_TABLES, SNAPSHOT, STOP_TIMES, Table
 from punctual.scratch import checkpoint
-from punctual.sources.snapshot_files import read_snapshot
+from punctual.sources.snapshot_files import read_snapshot, schedule_paths
 from punctual.sources.store import Store
 from punctual.sources.warehouse import PUBLISHED, parts_in, schedule_store
 
@@ -38,18 +41,45 @@ def load_folder(
     source_url: str | None = None,
     roll_back: bool = False,
 ) -> dict[str, int]:
-    """Load one unzipped GTFS folder and return the number of rows in each of its tables."""
-    snapshots = Snapshots(read_snapshot(spark, folder, source_name, snapshot_date))
-    outcome = load_snapshots(snapshots, warehouse, source_url, roll_back).first()
-    if outcome is None:
-        raise LoadError(f"all schedule files in {folder} are empty")
-    if outcome.notes:
-        logger.warning(outcome.notes)
-    if outcome.status != "completed":
-        raise LoadError(outcome.error_message)
-    if not outcome.is_current:
+    """Load one unzipped GTFS folder and return the number of rows written to each of its tables.
+
+    Each file is cast once, straight into its unpublished table. Only if a line or key is then in
+    doubt are the lines numbered and examined, to join wrapped records or to name the fault.
+    """
+    paths = schedule_paths(spark, folder)
+    files = {table: spark.read.text(path, lineSep="\n") for table, path in paths.items()}
+    firsts = (lines.selectExpr("value", f"{header_names('value')} AS names") for lines in files.values())
+    headers = dict(zip(files, concurrently(spark, *(first.head for first in firsts))))
+    if empty := [table.file_name for table, header in headers.items() if header is None]:
+        raise LoadError(f"{', '.join(empty)} in {folder} must at least have a header")
+    if notes := _skipped_columns(headers):
+        logger.warning(notes)
+
+    store = schedule_store(spark, warehouse)
+    snapshot = dict(zip(SNAPSHOT, map(F.lit, (source_name, snapshot_date))))
+    only_snapshot = spark.range(1, numPartitions=1).withColumns(snapshot).drop("id")
+    log = LoadLog.start(store, only_snapshot, source_url)
+    with log.recording_errors(warehouse):
+        writer = _Writer(store, log.part, snapshot)
+        if _write_if_sound(files, headers, writer):
+            counts = {name: writer.counts[name] for name in COUNTED_TABLES}
+            concurrently(
+                spark,
+                lambda: _choose(only_snapshot, log, store, roll_back),
+                lambda: log.complete(store, json.dumps(counts), notes),
+            )
+            store.publish()
+            is_current, fault = log.part in store.parts(STOP_TIMES.name), None
+        else:
+            snapshots = Snapshots(read_snapshot(spark, folder, source_name, snapshot_date))
+            outcome = _examine_and_load(snapshots, warehouse, log, roll_back).first()
+            counts = {name: outcome[f"n_{name}"] for name in COUNTED_TABLES}
+            is_current, fault = outcome.is_current, outcome.error_message
+    if fault:
+        raise LoadError(fault)
+    if not is_current:
         logger.warning("a newer snapshot of %s stays published", source_name)
-    return {name: outcome[f"n_{name}"] for name in COUNTED_TABLES}
+    return counts
 
 
 def load_snapshots(
@@ -61,23 +91,78 @@ def load_snapshots(
     `roll_back` is not set. Incomplete snapshots are rejected before anything is logged, and one
     snapshot's faults never hold up another.
     """
-    spark = snapshots.headers.sparkSession
-    store = schedule_store(spark, warehouse)
+    store = schedule_store(snapshots.headers.sparkSession, warehouse)
     log = LoadLog.start(store, snapshots.inventory.where("is_complete"), source_url)
-    try:
-        chosen = _choose(snapshots, log, store, roll_back)
-        _, outcomes = concurrently(
-            spark,
-            lambda: _write_tables(snapshots, chosen, store, log),
-            lambda: checkpoint(_outcomes(snapshots)),
+    with log.recording_errors(warehouse):
+        return _examine_and_load(snapshots, warehouse, log, roll_back)
+
+
+class _Writer:
+    """Adds tables to one load's part of a store, and counts the rows as they are written."""
+
+    def __init__(self, store: Store, part: str, constants: dict[str, Column] | None = None):
+        self._store, self._part = store, part
+        self._constants = (constants or {}) | {"load_part": F.lit(part)}
+        self.counts: dict[str, int] = {}
+
+    def write(self, name: str, rows: DataFrame) -> DataFrame:
+        written = Observation()
+        rows = rows.withColumns(self._constants).observe(written, F.count("*").alias("rows"))
+        stored = self._store.append(name, rows, self._part)
+        self.counts[name] = written.get["rows"]
+        return stored
+
+
+def _skipped_columns(headers: dict[Table, Row]) -> str | None:
+    skipped = sorted(
+        f"{name} in {table.file_name}"
+        for table, header in headers.items()
+        for name in set(header.names).difference(table.columns)
+    )
+    return f"skipped columns: {', '.join(skipped)}" if skipped else None
+
+
+def _write_if_sound(
+    files: dict[Table, DataFrame], headers: dict[Table, Row], writer: _Writer
+) -> bool:
+    """Write the raw tables, and their geometry if they break no rule."""
+
+    def write_raw(table: Table) -> DataFrame | None:
+        seen, is_header = Observation(), F.col("value") == headers[table].value
+        lines = typed_lines(files[table], table, headers[table].names).observe(
+            seen, F.count_if(is_header | F.col("is_faulty")).alias("not_records")
         )
-        log.finish(store, outcomes)
-        store.publish()
-    except Exception as error:
-        unchanged = schedule_store(spark, warehouse)
-        log.fail(unchanged, error)
-        unchanged.publish()
-        raise
+        stored = writer.write(table.name, lines.where(~is_header).select(*table.columns))
+        return stored if seen.get["not_records"] == 1 else None
+
+    spark = files[STOP_TIMES].sparkSession
+    raw = dict(zip(files, concurrently(spark, *(partial(write_raw, table) for table in files))))
+    if any(rows is None for rows in raw.values()) or not has_sound_keys(raw):
+        return False
+    by_name = {table.name: rows for table, rows in raw.items()}
+    write_geometry(Schedule(*(by_name[name] for name in SCHEDULE_INPUTS)), writer.write)
+    return True
+
+
+def _examine_and_load(
+    snapshots: Snapshots, warehouse: str, log: LoadLog, roll_back: bool
+) -> DataFrame:
+    store = schedule_store(log.entries.sparkSession, warehouse)
+    chosen, writer = _choose(snapshots.newest, log, store, roll_back), _Writer(store, log.part)
+    _, outcomes = concurrently(
+        store.spark,
+        lambda: _write_tables(snapshots, chosen, writer),
+        lambda: checkpoint(_outcomes(snapshots)),
+    )
+    totals = (f"nvl(sum(counts.{name}), 0) AS {name}" for name in COUNTED_TABLES)
+    logged, _ = concurrently(
+        store.spark,
+        outcomes.join(chosen, list(SNAPSHOT)).selectExpr(*totals).first,
+        lambda: log.finish(store, outcomes),
+    )
+    if logged.asDict() != writer.counts:
+        raise LoadError(f"{writer.counts} rows were written instead of {logged.asDict()}")
+    store.publish()
     return outcomes.join(store.read(PUBLISHED), list(SNAPSHOT), "left").selectExpr(
         *SNAPSHOT,
         "status",
@@ -88,9 +173,9 @@ def load_snapshots(
     )
 
 
-def _choose(snapshots: Snapshots, log: LoadLog, store: Store, roll_back: bool) -> DataFrame:
+def _choose(newest: DataFrame, log: LoadLog, store: Store, roll_back: bool) -> DataFrame:
     """Point each source that gets a new snapshot at this load, and return those snapshots."""
-    live = snapshots.newest.join(log.entries, list(SNAPSHOT)).selectExpr(
+    live = newest.join(log.entries, list(SNAPSHOT)).selectExpr(
         *SNAPSHOT, "ingest_id", f"'{log.part}' AS load_part"
     )
     if PUBLISHED in store:
@@ -103,25 +188,21 @@ def _choose(snapshots: Snapshots, log: LoadLog, store: Store, roll_back: bool) -
             .select("source_name", "winner.*")
         )
     live = store.replace(PUBLISHED, live)
-    if earlier_loads := set(store.parts(STOP_TIMES.name)):
-        unused = earlier_loads.difference(parts_in(live, F.col("load_part")))
+    if (loads := set(store.parts(STOP_TIMES.name))) - {log.part}:
+        unused = loads.difference(parts_in(live, F.col("load_part")))
         for name in COUNTED_TABLES:
             store.forget(name, unused)
     return live.where(F.col("load_part") == log.part).select(*SNAPSHOT)
 
 
-def _write_tables(snapshots: Snapshots, chosen: DataFrame, store: Store, log: LoadLog) -> None:
+def _write_tables(snapshots: Snapshots, chosen: DataFrame, writer: _Writer) -> None:
     """Add the chosen snapshots' raw tables and the geometry derived from them."""
     raw = {table.name: snapshots.table(table, chosen) for table in SCHEDULE_TABLES}
     schedule = Schedule(*(raw[name] for name in SCHEDULE_INPUTS), scope=SNAPSHOT)
-
-    def write(name: str, rows: DataFrame) -> DataFrame:
-        return store.append(name, rows.withColumn("load_part", F.lit(log.part)), log.part)
-
     concurrently(
-        store.spark,
-        partial(write_geometry, schedule, write),
-        *(partial(write, name, rows) for name, rows in raw.items()),
+        chosen.sparkSession,
+        partial(write_geometry, schedule, writer.write),
+        *(partial(writer.write, name, rows) for name, rows in raw.items()),
     )
 
 

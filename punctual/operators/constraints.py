@@ -147,6 +147,21 @@ def fault_summary(records: DataFrame) -> DataFrame:
     )
 
 
+def has_sound_keys(tables: Mapping[Table, DataFrame]) -> bool:
+    """Whether no key of one typed schedule repeats and no reference dangles, in one shuffle."""
+
+    def mentions(table: Table) -> DataFrame:
+        rest = f"string({table.key[1]})" if len(table.key) > 1 else "''"
+        own = f"'{table.name}', {table.key[0]}, {rest}, 1"
+        keys = (key for key in FOREIGN_KEYS if key.table == table)
+        rows = [own, *(f"'{key.target.name}', {key.column}, '', 0" for key in keys)]
+        stacked = f"stack({len(rows)}, {', '.join(rows)}) AS (target, id, rest, is_key)"
+        return tables[table].selectExpr(stacked).where("id IS NOT NULL")
+
+    holders = union_all(map(mentions, tables)).groupBy("target", "id", "rest").sum("is_key")
+    return holders.where("`sum(is_key)` != 1").count() == 0
+
+
 def table_violations(tables: Mapping[Table, DataFrame]) -> DataFrame:
     """One row per constraint of tables that are already typed, with the rows that break it.
 

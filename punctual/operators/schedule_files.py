@@ -5,6 +5,8 @@ Only the headers are grouped by file. Data lines are parsed where they lie, so o
 is spread over as many tasks as it has splits.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -134,3 +136,28 @@ def typed_table(records: DataFrame, table: Table) -> DataFrame:
     return records.where(f"file_name = '{table.file_name}' AND NOT is_malformed").selectExpr(
         *SNAPSHOT, "line_no", *(f"{field_value(table, name)} AS {name}" for name in table.columns)
     )
+
+
+def typed_lines(lines: DataFrame, table: Table, names: Sequence[str]) -> DataFrame:
+    """Each text `value` of one file, whose header has these `names`, cast to the table's columns.
+
+    A line `is_faulty` if it is malformed, has a value that does not fit or lacks a required one.
+    """
+    split = F.expr(f"struct({csv_fields.raw_fields('line')} AS raw)")
+    texts, values, faults = [], [], [f"NOT array_size(raw) <=> {len(names)}"]
+    for field in table.fields:
+        text, value = f"{field.name}_text", f"CAST(NULL AS {field.data_type})"
+        if field.name in names:
+            texts.append(f"{csv_fields.unquoted(f'get(raw, {names.index(field.name)})')} AS {text}")
+            value = csv_fields.typed(text, field.kind)
+            faults.append(f"if({text} IS NULL, {field.required}, {field.name} IS NULL)")
+        elif field.required:
+            faults.append("true")
+        values.append(f"{value} AS {field.name}")
+    return (
+        lines.selectExpr("value", f"{csv_fields.without_line_end('value')} AS line")
+        .select("value", computed_once(split))
+        .selectExpr("*", *texts)
+        .selectExpr("*", *values)
+        .selectExpr("value", *table.columns, f"{' OR '.join(faults)} AS is_faulty")
+    )

@@ -23,12 +23,18 @@ def _log(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def _counted_loads(log: DataFrame) -> DataFrame:
-    """Completed loads whose `row_counts` is a JSON object of integers, parsed as `counts`."""
+    """Completed loads whose `row_counts` is a JSON object of integers, parsed as `counts`.
+
+    Of a name that is given twice, the last value counts.
+    """
     counts = F.from_json("row_counts", "map<string, bigint>").alias("counts")
+    backwards = "reverse(map_entries(counts))"
+    is_first = "(entry, at) -> array_position(reverse(map_keys(counts)), entry.key) = at + 1"
     return (
         log.where((F.col("status") == "completed") & F.col("row_counts").rlike(_JSON_COUNTS))
         .select("*", computed_once(F.struct(counts)))
         .where("counts IS NOT NULL")
+        .withColumn("counts", F.expr(f"map_from_entries(filter({backwards}, {is_first}))"))
     )
 
 

@@ -5,28 +5,32 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from punctual.functions.csv_fields import ends_inside_field
 from punctual.operators.planning import exprs
 from punctual.operators.schedule_files import FILE
-from punctual.schemas import SCHEDULE_TABLES, SNAPSHOT_LINES
+from punctual.schemas import SCHEDULE_TABLES, SNAPSHOT_LINES, Table
 from punctual.scratch import stage
 from punctual.sources.filesystem import Folder
 
 _HAS_OPEN_QUOTE = """contains(line_text, '"') AND regexp_count(line_text, '"') % 2 = 1"""
-_MAX_RECORD_LINES = 1000
 
 
-def read_snapshot(
-    spark: SparkSession, folder: str, source_name: str, snapshot_date: date
-) -> DataFrame:
-    """The lines of one snapshot's schedule files. Raises if any is missing, naming them all."""
+def schedule_paths(spark: SparkSession, folder: str) -> dict[Table, str]:
+    """Where each table's file is in a snapshot. Raises if any is missing, naming them all."""
     snapshot = Folder(spark, folder)
     if not snapshot.exists():
         raise FileNotFoundError(f"there is no snapshot folder {folder}")
-    names = [table.file_name for table in SCHEDULE_TABLES]
     present = set(snapshot.names())
-    if missing := [name for name in names if name not in present]:
+    if missing := [table.file_name for table in SCHEDULE_TABLES if table.file_name not in present]:
         raise FileNotFoundError(f"{folder} lacks {', '.join(missing)}")
-    paths = [f"{snapshot.path}/{name}" for name in names]
+    return {table: f"{snapshot.path}/{table.file_name}" for table in SCHEDULE_TABLES}
+
+
+def read_snapshot(
+    spark: SparkSession, folder: str, source_name: str, snapshot_date: date
+) -> DataFrame:
+    """The lines of one snapshot's schedule files."""
+    paths = list(schedule_paths(spark, folder).values())
     return _numbered_lines(spark, paths, F.lit(source_name), F.lit(snapshot_date))
 
 
@@ -77,16 +81,20 @@ def _numbered_lines(
 def _join_wrapped(lines: DataFrame) -> DataFrame:
     """Make one line, with its first line's number, of a record with line breaks inside quotes.
 
-    Such a record runs from a line with an odd number of quotes to the file's next such line. If
-    there is none within reach, the quote is a stray one and the line stays, to be found malformed.
+    Such a record runs from a line with an odd number of quotes to the file's next such line,
+    however far that is. If the quote opens no field, or is still open at the end of the file, the
+    line stays as it is, to be found malformed.
     """
     in_split = Window.partitionBy(*FILE, "split").orderBy("line_no")
     members = (
         lines.where(_HAS_OPEN_QUOTE)
         .withColumn("nth", F.row_number().over(in_split))
         .groupBy(*FILE, F.expr("(nvl(open_quotes_before, 0) + nth - 1) div 2"))
-        .agg(*exprs("min(line_no) AS start", "max(line_no) AS end"))
-        .where(f"end - start < {_MAX_RECORD_LINES}")
+        .agg(
+            *exprs("min(line_no) AS start", "max(line_no) AS end"),
+            F.expr(f"min_by({ends_inside_field('line_text')}, line_no) AS opens_field"),
+        )
+        .where("opens_field")
         .selectExpr(*FILE, "start", "explode(sequence(start, end)) AS line_no")
     )
     members, line = stage(members, "wrapped"), [*FILE, "line_no"]
