@@ -67,3 +67,15 @@ def scheduled_micros(day: Column | str, offset_micros: Column, zone: Column | st
     second_pass = instant_of(wall + _PAST_CLOCK_CHANGE) - _PAST_CLOCK_CHANGE
     shows_same_time = _wall_micros(F.timestamp_micros(second_pass), zone) == wall
     return F.when(shows_same_time, second_pass).otherwise(instant_of(wall))
+
+
+def instant_sql(wall_micros: str, zone: str) -> str:
+    """The rule of `scheduled_micros` as SQL text, which the body of a SQL function has to be."""
+
+    def instant_after(shift: int) -> str:
+        clock = f"timestamp_micros({wall_micros} + {shift})"
+        return f"unix_micros(to_utc_timestamp({clock}, {zone})) - {shift}"
+
+    second_pass = instant_after(_PAST_CLOCK_CHANGE)
+    shown = f"unix_micros(from_utc_timestamp(timestamp_micros({second_pass}), {zone}))"
+    return f"if({shown} = {wall_micros}, {second_pass}, {instant_after(0)})"

@@ -1,9 +1,11 @@
 """Ad-hoc and saved Spark SQL. `punctual.sql` lists the views and functions that it can use."""
 
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from punctual.functions.clock import DEFAULT_ZONE
 from punctual.sources.dataset import Data, open_dataset
 from punctual.sql import run_sql
 
@@ -15,13 +17,34 @@ def adhoc_sql(
     data: Data,
     text: str | None = None,
     file: Path = SAVED / "route_overview.sql",
+    zone: str = DEFAULT_ZONE,
 ) -> DataFrame:
     """Run SQL `text`, or else a SQL `file`: by default an overview of every route."""
     if text is None:
         text = Path(file).read_text(encoding="utf-8")
-    return run_sql(open_dataset(spark, data), text)
+    return run_sql(open_dataset(spark, data), text, zone)
 
 
 def sql_ping_stop_matrix(spark: SparkSession, data: Data) -> DataFrame:
     """Each located ping against every call of its trip, from saved SQL that spans all layers."""
-    return adhoc_sql(spark, data, file=SAVED / "ping_stop_matrix.sql")
+    data = open_dataset(spark, data)
+    saved = "ping_stop_matrix.sql" if data.schedule.is_small else "ping_stop_matrix_tiled.sql"
+    return adhoc_sql(spark, data, file=SAVED / saved)
+
+
+def sql_period_comparison(
+    spark: SparkSession,
+    data: Data,
+    before_first: date = date(2026, 10, 26),
+    before_last: date = date(2026, 11, 1),
+    after_first: date = date(2026, 11, 2),
+    after_last: date = date(2026, 11, 8),
+) -> DataFrame:
+    """Which routes got better or worse between two ranges of service dates, from saved SQL.
+
+    Each route is scored in its agency's time zone. A positive `median_change_sec` means later.
+    """
+    text = (SAVED / "period_comparison.sql").read_text(encoding="utf-8")
+    before = {"before_first": before_first, "before_last": before_last}
+    after = {"after_first": after_first, "after_last": after_last}
+    return run_sql(open_dataset(spark, data), text, values=before | after)

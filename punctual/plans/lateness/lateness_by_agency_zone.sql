@@ -1,20 +1,8 @@
--- uses: scored_pings
-WITH zoned AS MATERIALIZED (
-    SELECT * FROM scored_pings JOIN routes USING (route_id) JOIN agency USING (agency_id)
-    WHERE agency_timezone IN (
-        SELECT name FROM pg_timezone_names() WHERE regexp_full_match(name, 'UTC|.+/.+')
-    )
-), rescored AS (
-    SELECT route_id, agency_id, agency_timezone,
-           coalesce(start_date, timezone(agency_timezone, received_at)::DATE) AS day,
-           received_us
-               - epoch_us(timezone(agency_timezone, day + to_microseconds(scheduled_us))) AS us
-    FROM zoned
-)
+-- uses: zoned_pings
 SELECT route_id, agency_id, agency_timezone, count(*) AS pings,
        round(avg(us) / 1e5) / 10 AS mean_lateness_sec,
        round(quantile_cont(us, 0.5) / 1e5) / 10 AS median_lateness_sec,
        round(round(quantile_cont(us, 0.95), 2) / 1e5) / 10 AS p95_lateness_sec,
        round(min(us) / 1e5) / 10 AS min_lateness_sec,
        round(max(us) / 1e5) / 10 AS max_lateness_sec
-FROM rescored WHERE abs(us) < 1800e6 GROUP BY ALL
+FROM zoned_pings GROUP BY ALL
