@@ -28,12 +28,18 @@ from punctual.sources.warehouse import history_root, history_store
 from punctual.sql import run_sql
 from punctual.streaming import runner
 from punctual.streaming.feeds import FeedHealth, LiveLateness
-from punctual.streaming.lateness import DelayAlerts, LatenessPercentiles, LatenessWindows
+from punctual.streaming.lateness import (
+    DelayAlerts,
+    LatenessPercentiles,
+    LatenessWindows,
+    RouteTotals,
+)
 from punctual.streaming.vehicles import VehicleSessions, VehicleState
 
 TABLES_OF_POLLS = {"live_lateness": LiveLateness, "feed_health": FeedHealth}
 TABLES_OF_PINGS = {
     "route_daily": RouteDaily,
+    "route_totals": RouteTotals,
     "lateness_windows": LatenessWindows,
     "lateness_percentiles": LatenessPercentiles,
     "delay_alerts": DelayAlerts,
@@ -73,10 +79,11 @@ def ingest(spark: SparkSession, options: Namespace) -> None:
     """Add the polls that have landed to the ping history, once or continuously."""
     polls = _polls(spark, options, streaming=options.follow)
     if options.follow:
-        root = history_root(options.warehouse)
-        runner.start(polls, root, append_polls, options.every).awaitTermination()
+        merge = partial(append_polls, whole_polls=options.whole_polls)
+        runner.start(polls, history_root(options.warehouse), merge, options.every).awaitTermination()
     else:
-        print(f"new pings: {ingest_polls(history_store(spark, options.warehouse), polls).count()}")
+        pings = ingest_polls(history_store(spark, options.warehouse), polls, options.whole_polls)
+        print(f"new pings: {pings.count()}")
 
 
 def retain(spark: SparkSession, options: Namespace) -> None:
@@ -103,19 +110,25 @@ def unused(spark: SparkSession, options: Namespace) -> None:
 
 
 def stream(spark: SparkSession, options: Namespace) -> None:
-    """Keep a table up to date from arriving files of polls or pings."""
-    data = _dataset(spark, options)
+    """Keep a table up to date from arriving files of polls or pings, or a warehouse's history."""
+    data, table_for = _dataset(spark, options), partial(_kept_table, options)
+    if options.warehouse:
+        merge = runner.following_loads(options.warehouse, options.source_name, table_for)
+    else:
+        merge = table_for(data).merge
+    if options.warehouse and options.table in TABLES_OF_PINGS:
+        if options.once:
+            catch_up(Store(spark, options.output), data, merge)
+        else:
+            places = options.warehouse, options.source_name, options.output
+            runner.follow_history(spark, *places, merge, options.every).awaitTermination()
+        return
     if options.table in TABLES_OF_PINGS:
         rows = data.stream(VEHICLE_POSITIONS.name)
     elif options.polls or options.payloads:
         rows = _polls(spark, options, streaming=True)
     else:
         rows = data.stream(FEED_PAYLOADS.name)
-    table_for = partial(_kept_table, options)
-    if options.warehouse:
-        merge = runner.following_loads(options.warehouse, options.source_name, table_for)
-    else:
-        merge = table_for(data).merge
     every_sec = None if options.once else options.every
     runner.start(rows, options.output, merge, every_sec).awaitTermination()
 
@@ -124,20 +137,21 @@ def refresh(spark: SparkSession, options: Namespace) -> None:
     """Merge the pings stored since the last refresh into a table, and show it."""
     data, store = _dataset(spark, options), Store(spark, options.output)
     table = _kept_table(options, data)
-    catch_up(store, data.pings, table.merge)
+    catch_up(store, data, table.merge)
     _emit(table.read(store), options)
 
 
 def sql(spark: SparkSession, options: Namespace) -> None:
     """Run Spark SQL over the schedule, geometry, ping history and load log."""
     text = options.file.read_text(encoding="utf-8") if options.file else options.text
-    _emit(run_sql(_dataset(spark, options), text), options)
+    values = dict(value.split("=", 1) for value in options.set)
+    _emit(run_sql(_in_period(spark, options), text, options.zone, values or None), options)
 
 
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run a named query."""
     settings = {name: getattr(options, name) for name in _settings_of(options.query)}
-    _emit(options.query(spark, _dataset(spark, options), **settings), options)
+    _emit(options.query(spark, _in_period(spark, options), **settings), options)
 
 
 def _kept_table(options: Namespace, data: Dataset) -> KeptTable:
@@ -163,6 +177,13 @@ def _dataset(spark: SparkSession, options: Namespace) -> Dataset:
     return ParquetFolder(spark, options.data, **given) if options.data else Dataset(spark, **given)
 
 
+def _in_period(spark: SparkSession, options: Namespace) -> Dataset:
+    data = _dataset(spark, options)
+    if options.since or options.until:
+        return data.between(options.since, options.until, getattr(options, "zone", DEFAULT_ZONE))
+    return data
+
+
 def _emit(result: DataFrame, options: Namespace) -> None:
     if options.save:
         result.write.save(options.save, options.format, header=True)
@@ -195,6 +216,11 @@ def _add_input(parser: ArgumentParser) -> None:
     _add_polls(parser, required=False)
 
 
+def _add_period(parser: ArgumentParser) -> None:
+    parser.add_argument("--since", type=date.fromisoformat, help="first local date of pings to use")
+    parser.add_argument("--until", type=date.fromisoformat, help="last local date of pings to use")
+
+
 def _add_result(parser: ArgumentParser) -> None:
     parser.add_argument("--save", help="new folder to write all rows to, instead of showing some")
     parser.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
@@ -208,6 +234,7 @@ def _add_queries(parser: ArgumentParser) -> None:
         named = names.add_parser(name, help=about.splitlines()[0], description=about)
         named.set_defaults(query=function)
         _add_input(named)
+        _add_period(named)
         _add_result(named)
         for setting in _settings_of(function).values():
             kind, *_ = get_args(setting.annotation) or [setting.annotation]
@@ -242,6 +269,7 @@ def _parser() -> ArgumentParser:
     ingesting.add_argument("--warehouse", required=True)
     _add_polls(ingesting, required=True)
     ingesting.add_argument("--follow", action="store_true", help="keep running as files arrive")
+    ingesting.add_argument("--whole-polls", action="store_true", help="reject partly faulty polls")
     ingesting.add_argument("--every", type=float, default=runner.POLL_SEC, metavar="SECONDS")
 
     retaining = add(retain)
@@ -270,7 +298,12 @@ def _parser() -> ArgumentParser:
     statement = running_sql.add_mutually_exclusive_group(required=True)
     statement.add_argument("text", nargs="?")
     statement.add_argument("--file", type=Path)
+    running_sql.add_argument("--zone", default=DEFAULT_ZONE, help="of located and scored pings")
+    running_sql.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="fills the marker :NAME"
+    )
     _add_input(running_sql)
+    _add_period(running_sql)
     _add_result(running_sql)
 
     _add_queries(add(query))

@@ -1,6 +1,7 @@
 """Keep a stored summary in step with the ping history without reading all of it again."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from punctual.operators.planning import exprs
 from punctual.scratch import checkpoint
+from punctual.sources.dataset import Dataset
 from punctual.sources.store import Store
 from punctual.sources.warehouse import parts_in
 
@@ -23,6 +25,31 @@ class KeptTable(Protocol):
     def read(self, store: Store, /) -> DataFrame: ...
 
 
+@dataclass(frozen=True)
+class Totals:
+    """A stored table of aggregates per key, which batches add to without rewriting it.
+
+    Each batch appends its own totals. The SQL aggregates `combine` those of one key, for good when
+    folders are folded, and for the few that are left when the table is read.
+    """
+
+    name: str
+    keys: Sequence[str]
+    combine: Sequence[str]
+
+    def add(self, store: Store, update: DataFrame, part: Column) -> DataFrame:
+        """Returns `update` as stored."""
+        stored = store.append(self.name, update, part)
+        store.fold(self.name, combine=self._combined)
+        return stored
+
+    def read(self, store: Store, parts: Sequence[str] | None = None) -> DataFrame:
+        return self._combined(store.read(self.name, parts))
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(*exprs(*self.combine))
+
+
 def merge_aggregates(
     store: Store,
     name: str,
@@ -30,19 +57,19 @@ def merge_aggregates(
     keys: Sequence[str],
     combine: Sequence[str],
     part: Column,
-) -> list[str] | None:
+) -> None:
     """Upsert one row per key. Where a key is stored already, the SQL aggregates `combine` both.
 
-    Only the parts that `update` touches are rewritten. Returns them, or None for a new table.
+    Only the parts that `update` touches are rewritten. This suits parts that do not grow with
+    the number of batches, and that each batch changes mostly anyway.
     """
     if not store.parts(name):
         store.replace(name, update, part)
-        return None
+        return
     update = checkpoint(update)
     touched = parts_in(update, part)
     both = update.unionByName(store.read(name, touched))
     store.replace(name, both.groupBy(*keys).agg(*exprs(*combine)), part, touched)
-    return touched
 
 
 def create_empty(store: Store, like: DataFrame, merge: Merge) -> None:
@@ -52,14 +79,13 @@ def create_empty(store: Store, like: DataFrame, merge: Merge) -> None:
         store.publish()
 
 
-def catch_up(store: Store, pings: DataFrame, merge: Merge, increments: int = 1) -> None:
+def catch_up(store: Store, data: Dataset, merge: Merge, increments: int = 1) -> None:
     """Merge the pings stored since the last call, in up to `increments` steps of rising ids.
 
     Progress follows `ping_id`, the order of storing, so a ping that was stored late is still
     picked up. It is published with each step, so a stopped job resumes where it left off.
     """
-    if "last_ping_id" in store.progress:
-        pings = pings.where(F.col("ping_id") > store.progress["last_ping_id"])
+    pings = data.pings_after(store.progress.get("last_ping_id"))
     lowest, highest = pings.agg(F.min("ping_id"), F.max("ping_id")).first()
     if lowest is None:
         create_empty(store, pings, merge)

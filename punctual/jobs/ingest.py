@@ -4,17 +4,17 @@ The history store also keeps every poll it has seen, so a poll that is delivered
 is stored once, and a job can always be repeated over the same files.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from punctual.functions.geo import make_point
 from punctual.operators.planning import concurrently
-from punctual.operators.polls import POLL_COLUMNS, decode_polls, numbered_pings, quarantined
+from punctual.operators.polls import decode_polls, numbered_pings, quarantined, reject_faulty
 from punctual.schemas import VEHICLE_POSITIONS
-from punctual.scratch import checkpoint
-from punctual.sources.dataset import Dataset
-from punctual.sources.store import Store
-from punctual.sources.warehouse import history_store, parts_in, utc_day
+from punctual.scratch import checkpoint, new_folder
+from punctual.sources.dataset import Dataset, Warehouse
+from punctual.sources.store import UNDIVIDED, Store
+from punctual.sources.warehouse import HIGHEST_IDS, history_store, utc_day
 
 PINGS = VEHICLE_POSITIONS.name
 POLLS = "polls"
@@ -25,20 +25,26 @@ FILE_ORDER = ("trip_id", "received_at")
 def decode_new_polls(store: Store, polls: DataFrame) -> DataFrame:
     """Decode, once, the polls that `record_polls` has not yet put in `store`.
 
-    Copies of a poll share its time, so only the days at hand are searched, however late they come.
+    Copies of a poll share its time, so only the times at hand are searched, however late they come.
     """
     if POLLS in store:
-        seen = store.read(POLLS, parts_in(polls, utc_day("received_at")))
-        polls = polls.join(seen, "poll_id", "left_anti")
+        micros = F.unix_micros("received_at")
+        days = F.collect_set(utc_day("received_at").cast("string"))
+        days, *ends = polls.agg(days, F.min(micros), F.max(micros)).first()
+        period = F.col("received_at").between(*(F.timestamp_micros(F.lit(end)) for end in ends))
+        polls = polls.join(store.read(POLLS, days).where(period), "poll_id", "left_anti")
     return checkpoint(decode_polls(polls))
 
 
-def record_polls(store: Store, decoded: DataFrame) -> DataFrame:
-    return store.append(POLLS, decoded.select(*POLL_COLUMNS), utc_day("received_at"))
+def append_by_day(store: Store, name: str, rows: DataFrame) -> DataFrame:
+    """Add a batch to a time series, keeping the number of its folders low."""
+    stored = store.append(name, rows, utc_day("received_at"))
+    store.fold(name, ["received_at"])
+    return stored
 
 
-def record_quarantine(store: Store, decoded: DataFrame) -> DataFrame:
-    return store.append(QUARANTINE, quarantined(decoded), utc_day("received_at"))
+def record_polls(store: Store, decoded: DataFrame) -> DataFrame:
+    return append_by_day(store, POLLS, decoded.drop("vehicles"))
 
 
 def store_pings(store: Store, pings: DataFrame) -> DataFrame:
@@ -47,30 +53,44 @@ def store_pings(store: Store, pings: DataFrame) -> DataFrame:
     return store.append(PINGS, with_point, utc_day("received_at"), FILE_ORDER)
 
 
-def append_polls(store: Store, polls: DataFrame) -> DataFrame:
-    """Add the pings and rejects of all new polls, yet to be published, and return the pings."""
+def append_polls(store: Store, polls: DataFrame, whole_polls: bool = False) -> DataFrame:
+    """Add the pings and rejects of all new polls, yet to be published, and return the pings.
+
+    With `whole_polls`, one faulty entity keeps all of its poll out of the history.
+    """
     decoded = decode_new_polls(store, polls)
+    if whole_polls:
+        decoded = reject_faulty(decoded)
 
     def record_pings() -> DataFrame:
-        pings = numbered_pings(decoded, store.progress.get("last_ping_id", 0))
-        return _note_ids(store, store_pings(store, pings))
+        pings = store_pings(store, numbered_pings(decoded, store.progress.get("last_ping_id", 0)))
+        _note_ids(store, pings, utc_day("received_at"))
+        store.fold(PINGS, FILE_ORDER)
+        return pings
 
     new_pings, *_ = concurrently(
         store.spark,
         record_pings,
         lambda: record_polls(store, decoded),
-        lambda: record_quarantine(store, decoded),
+        lambda: append_by_day(store, QUARANTINE, quarantined(decoded)),
     )
     return new_pings
 
 
-def ingest_polls(store: Store, polls: DataFrame) -> DataFrame:
+def ingest_polls(store: Store, polls: DataFrame, whole_polls: bool = False) -> DataFrame:
     """Ingest and publish all new polls, and return their pings as stored."""
-    new_pings = append_polls(store, polls)
+    new_pings = append_polls(store, polls, whole_polls)
     store.publish()
     return new_pings
 
 
+def warehouse_for(data: Dataset, output: str | None) -> str:
+    """Where a job that changes the history works: `output`, or else a new scratch warehouse."""
+    if output is None and isinstance(data, Warehouse):
+        raise ValueError("name an output, or use ingest and retain to change the warehouse itself")
+    return output or new_folder(data.spark, "warehouse")
+
+
 def open_history(data: Dataset, warehouse: str) -> Store:
     """The history store of `warehouse`. A new one starts from the pings in `data`.
 
@@ -82,14 +102,17 @@ def open_history(data: Dataset, warehouse: str) -> Store:
             store.adopt(PINGS, path, data.pings.schema)
         else:
             store_pings(store, data.pings)
-        _note_ids(store, data.pings)
+        _note_ids(store, data.pings, F.lit(UNDIVIDED) if path else utc_day("received_at"))
         store.publish()
     return store
 
 
-def _note_ids(store: Store, pings: DataFrame) -> DataFrame:
-    """Remember the highest id, so that none is given out again even after its ping has expired."""
-    highest = pings.agg(F.max("ping_id")).first()[0]
-    if highest is not None:
-        store.progress["last_ping_id"] = highest
-    return pings
+def _note_ids(store: Store, pings: DataFrame, part: Column) -> None:
+    """Remember the highest id, so that none is given out again even after its ping has expired.
+
+    Noted per part as well, it tells a follower of the history where to look for new pings.
+    """
+    if highest := dict(pings.groupBy(part.cast("string")).agg(F.max("ping_id")).collect()):
+        store.progress["last_ping_id"] = max(highest.values())
+        noted = store.progress.get(HIGHEST_IDS, {}) | highest
+        store.progress[HIGHEST_IDS] = {day: noted[day] for day in noted.keys() & store.parts(PINGS)}

@@ -42,7 +42,7 @@ class RouteDaily:
             "min(min_lateness_sec) AS min_lateness_sec",
             "max(max_lateness_sec) AS max_lateness_sec",
         ]
-        merge_aggregates(store, _TABLE, update, _KEYS, combine, F.trunc("service_date", "month"))
+        merge_aggregates(store, _TABLE, update, _KEYS, combine, F.col("service_date"))
 
     @staticmethod
     def read(store: Store) -> DataFrame:

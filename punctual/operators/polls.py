@@ -1,12 +1,13 @@
 """From polls of a live feed to flat vehicle pings, with an account of what was left out."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from punctual.functions.csv_fields import gtfs_date
-from punctual.operators.planning import computed_once, spread
+from punctual.operators.planning import broadcast_limit, computed_once, estimated_bytes, spread
 from punctual.schemas import STOP_STATUSES
+from punctual.scratch import stage
 from punctual.sources.feed_message import FEED, decode_payloads
 
 POLL_COLUMNS = (
@@ -21,7 +22,9 @@ POLL_COLUMNS = (
 ENTITY = ("poll_id", "entity_index")
 
 _LAST_SECOND_OF_9999 = 253402300799
-_ID_LANES = 4096
+_SMALLINT_MAX, _INT_MAX = 2**15 - 1, 2**31 - 1
+# Fewer polls than fill this many bytes are shuffled sooner than their ids are searched for repeats.
+SHUFFLED_BYTES = 32 * 2**20
 
 
 def _within(number: str, highest: int) -> str:
@@ -43,8 +46,7 @@ def decode_polls(polls: DataFrame) -> DataFrame:
     """
     decode = F.arrow_udf(decode_payloads, from_arrow_type(FEED))
     fetched = polls.withColumn("payload", F.expr("if(http_status < 400, payload, NULL)"))
-    distinct = spread(fetched, "poll_id").dropDuplicates(["poll_id"])
-    feeds = distinct.select("*", computed_once(F.struct(decode("payload").alias("feed"))))
+    feeds = _distinct(fetched).select("*", computed_once(F.struct(decode("payload").alias("feed"))))
     return feeds.selectExpr(
         "poll_id",
         "source_name",
@@ -59,6 +61,39 @@ def decode_polls(polls: DataFrame) -> DataFrame:
     )
 
 
+def _distinct(polls: DataFrame) -> DataFrame:
+    """One row per poll. Of a large input, only the payloads that came twice are shuffled."""
+    if estimated_bytes(polls) > SHUFFLED_BYTES:
+        repeated = stage(polls.groupBy("poll_id").count().where("count > 1"), "repeated-polls")
+        if 16 * repeated.count() <= broadcast_limit(polls.sparkSession):
+            once, again = (
+                polls.join(F.broadcast(repeated), "poll_id", how) for how in ("anti", "semi")
+            )
+            return once.union(again.dropDuplicates(["poll_id"]))
+    return spread(polls, "poll_id").dropDuplicates(["poll_id"])
+
+
+def reject_faulty(decoded: DataFrame) -> DataFrame:
+    """Give a poll the outcome 'rejected', and no `vehicles`, if one cannot be stored as it is.
+
+    Adds `faulty_entities` and `first_faulty_index`. An entity is faulty if it lacks its vehicle or
+    position, or has a start date of eight characters that is no date, or a number out of range.
+    """
+    day = _text("entity.trip.start_date")
+    is_faulty = f"""entity.vehicle_id IS NULL OR entity.position IS NULL
+        OR length({day}) = 8 AND {gtfs_date(day)} IS NULL
+        OR entity.trip.direction_id > {_SMALLINT_MAX}
+        OR entity.current_stop_sequence > {_INT_MAX}"""
+    faulty = f"filter(vehicles, entity -> {is_faulty}).entity_index AS faulty"
+    return decoded.selectExpr("*", faulty).selectExpr(
+        "* EXCEPT (outcome, vehicles, faulty)",
+        "bigint(nvl(array_size(faulty), 0)) AS faulty_entities",
+        "array_min(faulty) AS first_faulty_index",
+        "if(faulty_entities > 0, 'rejected', outcome) AS outcome",
+        "if(faulty_entities > 0, NULL, vehicles) AS vehicles",
+    )
+
+
 def accepted_pings(decoded: DataFrame, *extra: str) -> DataFrame:
     """One ping per entity that names its vehicle and has a position; `extra` adds SQL columns.
 
@@ -76,14 +111,14 @@ def accepted_pings(decoded: DataFrame, *extra: str) -> DataFrame:
             f"{_text('vehicle_id')} AS vehicle_id",
             f"{_text('trip.trip_id')} AS trip_id",
             f"{_text('trip.route_id')} AS route_id",
-            f"smallint({_within('trip.direction_id', 2**15 - 1)}) AS direction_id",
+            f"smallint({_within('trip.direction_id', _SMALLINT_MAX)}) AS direction_id",
             f"{gtfs_date(_text('trip.start_date'))} AS start_date",
             "double(position.latitude) AS vehicle_lat",
             "double(position.longitude) AS vehicle_lon",
             "position.bearing",
             "position.speed",
             f"map({statuses})[current_status] AS current_status",
-            f"int({_within('current_stop_sequence', 2**31 - 1)}) AS current_stop_seq",
+            f"int({_within('current_stop_sequence', _INT_MAX)}) AS current_stop_seq",
             f"{_text('stop_id')} AS stop_id",
             f"{_instant('timestamp')} AS vehicle_timestamp",
             "source_name",
@@ -92,19 +127,14 @@ def accepted_pings(decoded: DataFrame, *extra: str) -> DataFrame:
 
 
 def numbered_pings(decoded: DataFrame, after_id: int) -> DataFrame:
-    """`accepted_pings` with unique ids above `after_id`, the same whenever a task is retried.
+    """`accepted_pings` with unique ids above `after_id`. Ids have gaps.
 
-    Polls are hashed into lanes. Each lane counts its own entities, and their ids interleave, so
-    there is no global sort. Ids have gaps.
+    Each partition counts its own pings and their ids interleave, so nothing is shuffled. `decoded`
+    must come from a checkpoint, for a task that is retried to give the same ids.
     """
-    lane = Window.partitionBy("lane").orderBy("poll_id").rowsBetween(Window.unboundedPreceding, -1)
-    counted = (
-        decoded.where("vehicle_entities > 0")
-        .selectExpr("*", f"pmod(xxhash64(poll_id), {_ID_LANES}) AS lane")
-        .withColumn("entities_before", F.sum("entities").over(lane))
-    )
-    place = f"(nvl(entities_before, 0) + entity_index) * {_ID_LANES} + lane"
-    return accepted_pings(counted, f"{after_id}L + 1 + {place} AS ping_id")
+    partitions = decoded.rdd.getNumPartitions()
+    place = f"monotonically_increasing_id() % {2**33} * {partitions} + spark_partition_id()"
+    return accepted_pings(decoded, f"{after_id}L + 1 + {place} AS ping_id")
 
 
 def quarantined(decoded: DataFrame) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from punctual.jobs.ingest import QUARANTINE, ingest_polls, open_history
+from punctual.jobs.ingest import PINGS, POLLS, QUARANTINE, ingest_polls, open_history, warehouse_for
 from punctual.operators.polls import POLL_COLUMNS, decode_polls, quarantined
 from punctual.scratch import new_folder
 from punctual.sources.dataset import Data, open_dataset
 from punctual.sources.store import Store
-from punctual.sources.warehouse import utc_day
+from punctual.sources.warehouse import history_store, utc_day
 
 
 def feed_decode(spark: SparkSession, data: Data) -> DataFrame:
@@ -22,10 +22,30 @@ def ping_append(spark: SparkSession, data: Data, output: str | None = None) -> D
     Bad polls and entities go to its quarantine table.
     """
     data = open_dataset(spark, data)
-    store = open_history(data, output or new_folder(spark, "warehouse"))
+    store = open_history(data, warehouse_for(data, output))
     return ingest_polls(store, data["feed_payloads"]).drop("source_name", "geom")
 
 
+def ingest_whole_polls(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+    """Ingest each poll whole or not at all, and account for every poll of the warehouse `output`.
+
+    One faulty entity rejects its poll, for users who would rather miss a poll than see part of the
+    fleet. `pings_stored` is counted from the history as published.
+    """
+    store = history_store(spark, output or new_folder(spark, "warehouse"))
+    ingest_polls(store, open_dataset(spark, data)["feed_payloads"], whole_polls=True)
+    stored = store.read(PINGS).groupBy("poll_id").count()
+    polls = store.read(POLLS).join(stored, "poll_id", "left")
+    return polls.selectExpr(
+        "poll_id",
+        "source_name",
+        "if(outcome != 'ok', outcome, if(vehicle_entities = 0, 'empty', 'stored')) AS outcome",
+        "nvl(faulty_entities, 0) AS faulty_entities",
+        "first_faulty_index",
+        "nvl(count, 0) AS pings_stored",
+    )
+
+
 def ping_quarantine(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Rebuild the table of polls and vehicle entities that cannot become pings, with the reason."""
     store = Store(spark, output or new_folder(spark, "quarantine"))

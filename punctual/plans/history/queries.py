@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punctual.functions.clock import DEFAULT_ZONE, SECOND, local_date, local_hour, seconds_between
-from punctual.jobs.ingest import PINGS, open_history
+from punctual.jobs.ingest import PINGS, open_history, warehouse_for
 from punctual.jobs.retention import RAW_DAYS, SUMMARY, apply_retention, summarise_pings
 from punctual.operators.ordering import is_crowded, with_previous, with_row_number
 from punctual.operators.percentiles import median_seconds
 from punctual.operators.planning import exprs
 from punctual.operators.scoring import PING_ORDER
-from punctual.scratch import new_folder
 from punctual.sources.dataset import Data, open_dataset
 
 OPTIONAL_FIELDS = (
@@ -103,7 +102,8 @@ def retention_rollup(
 
     The policy is applied to the warehouse `output`, which starts from the dataset's pings if new.
     """
-    store = open_history(open_dataset(spark, data), output or new_folder(spark, "warehouse"))
+    data = open_dataset(spark, data)
+    store = open_history(data, warehouse_for(data, output))
     apply_retention(store, raw_days, zone)
     raw = summarise_pings(store.read(PINGS), zone).selectExpr("*", "'raw' AS tier")
     return (

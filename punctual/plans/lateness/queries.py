@@ -277,7 +277,7 @@ def ping_drop_reasons(spark: SparkSession, data: Data, zone: str = DEFAULT_ZONE)
                     ELSE 'unknown_trip' END AS reason""",
         )
     )
-    bracketed = bracket_pings(data.pings, data.schedule, data.schedule.timetables, zone)
+    bracketed = bracket_pings(data.pings, data.schedule, data.schedule.timed_calls, zone)
     located = with_lateness(bracketed, zone).selectExpr(
         "received_at",
         "vehicle_id",
@@ -367,15 +367,16 @@ def route_daily_merge(
     data = open_dataset(spark, data)
     store = Store(spark, output or new_folder(spark, "route-daily"))
     table = RouteDaily(data.schedule.staged(), zone)
-    catch_up(store, data.pings, table.merge, increments)
+    catch_up(store, data, table.merge, increments)
     return table.read(store)
 
 
 def lateness_by_agency_zone(spark: SparkSession, data: Data) -> DataFrame:
     """The route report with every trip scored in its own agency's time zone."""
     data = open_dataset(spark, data)
-    zoned = data.schedule.timetables.join(zoned_routes(data["routes"], data["agency"]), "route_id")
-    scored = score_pings(data.pings, data.schedule, F.col("agency_timezone"), zoned)
+    routes = zoned_routes(data["routes"], data["agency"])
+    zoned = data.schedule.shaped_trips.join(routes, "route_id")
+    scored = score_pings(data.pings, data.schedule, F.col("agency_timezone"), trips=zoned)
     return lateness_distribution(trim(scored), ["route_id", "agency_id", "agency_timezone"])
 
 
@@ -399,8 +400,8 @@ def multi_agency_lateness(spark: SparkSession, data: Data) -> DataFrame:
         spark, lambda: snapshots.schedule(current), lambda: stage(routes, "routes")
     )
     pings = accepted_pings(decoded).join(current, "source_name")
-    zoned = schedule.timetables.join(routes, [*SNAPSHOT, "route_id"])
-    scored = score_pings(pings, schedule, F.col("agency_timezone"), zoned, ENTITY)
+    zoned = schedule.shaped_trips.join(routes, [*SNAPSHOT, "route_id"])
+    scored = score_pings(pings, schedule, F.col("agency_timezone"), trips=zoned, ping_key=ENTITY)
     return lateness_distribution(
         trim(scored), ["source_name", "route_id", "agency_id", "snapshot_date"]
     )
@@ -426,3 +427,43 @@ def lateness_by_schedule_version(
         .where("snapshot_date <= service_date AND (next_date IS NULL OR service_date < next_date)")
     )
     return lateness_distribution(trim(score_pings(pings, schedule, zone)), [*SNAPSHOT, "route_id"])
+
+
+def schedule_reload_impact(spark: SparkSession, data: Data, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """How each loadable snapshot changes the route report, against its source's previous one.
+
+    The whole history is scored against both, so that a shift in the figures can be traced to a
+    load. A ping that both keep under a route is `shifted` if they differ by more than a second.
+    """
+    data = open_dataset(spark, data)
+    snapshots = Snapshots(data["snapshot_lines"])
+    compared = timeline(snapshots.loadable).where("coalesce(previous_date, next_date) IS NOT NULL")
+    schedule = snapshots.schedule(compared := stage(compared, "compared"))
+    versions = schedule.trips.join(compared, list(SNAPSHOT)).select("trip_id", *compared.columns)
+    pings = spread(data.pings, "ping_id").join(stage(versions, "trip-versions"), "trip_id")
+
+    # A score is the newer side of one comparison and the older side of the next.
+    sides = """stack(2, snapshot_date, previous_date, bigint(NULL), lateness_us,
+        next_date, snapshot_date, lateness_us, NULL) AS (newer, older, before_us, after_us)"""
+    keys = [*SNAPSHOT, "route_id", "previous_date"]
+    paired = checkpoint(
+        trim(score_pings(pings, schedule, zone))
+        .selectExpr("source_name", "route_id", "ping_id", sides)
+        .dropna(subset=["newer", "older"])
+        .withColumnsRenamed({"newer": "snapshot_date", "older": "previous_date"})
+        .groupBy(*keys, "ping_id")
+        .agg(*exprs("max(before_us) AS before_us", "max(after_us) AS after_us"))
+    )
+    report = paired.groupBy(*keys).agg(
+        *exprs(
+            "count_if(after_us IS NULL) AS lost_pings",
+            "count_if(before_us IS NULL) AS gained_pings",
+            "count(before_us, after_us) AS common_pings",
+            f"count_if(abs(after_us - before_us) > {SECOND}) AS shifted_pings",
+        )
+    )
+    for side in ("before", "after"):
+        kept = paired.dropna(subset=[f"{side}_us"])
+        medians = median_seconds(kept, keys, f"{side}_us", f"median_{side}_sec")
+        report = report.join(medians, keys, "left")
+    return report

@@ -1,28 +1,38 @@
 """Each query runs one streaming job until it has caught up, and returns the table it keeps.
 
-Called again with the same `output`, it resumes and reads only the files that came since. The
+Called again with the same `output`, it resumes and reads only the rows that came since. The
 results do not depend on how rows are cut into batches or on the order in which they arrive.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from punctual.functions.clock import DEFAULT_ZONE
-from punctual.jobs.increments import KeptTable
-from punctual.jobs.ingest import PINGS, append_polls
+from punctual.jobs.increments import KeptTable, catch_up
+from punctual.jobs.ingest import PINGS, append_polls, open_history, warehouse_for
+from punctual.operators.planning import concurrently
 from punctual.scratch import new_folder
-from punctual.sources.dataset import Data, open_dataset
+from punctual.sources.dataset import Data, Dataset, Warehouse, open_dataset
+from punctual.sources.store import Store
 from punctual.sources.warehouse import history_root
 from punctual.streaming.feeds import FeedHealth, LiveLateness
-from punctual.streaming.lateness import DelayAlerts, LatenessPercentiles, LatenessWindows
+from punctual.streaming.lateness import (
+    DelayAlerts,
+    LatenessPercentiles,
+    LatenessWindows,
+    RouteTotals,
+)
 from punctual.streaming.runner import run_to_end
 from punctual.streaming.vehicles import VehicleSessions, VehicleState
 
 _POLLS = "feed_payloads"
 
 
-def _caught_up(table: KeptTable, stream: DataFrame, output: str | None) -> DataFrame:
-    root = output or new_folder(stream.sparkSession, "stream")
-    return table.read(run_to_end(stream, root, table.merge))
+def _caught_up(table: KeptTable, data: Dataset, rows: str, output: str | None) -> DataFrame:
+    root = output or new_folder(data.spark, "stream")
+    if rows == PINGS and data.path(PINGS) is None:
+        catch_up(store := Store(data.spark, root), data, table.merge)
+        return table.read(store)
+    return table.read(run_to_end(data.stream(rows), root, table.merge))
 
 
 def stream_ingest(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
@@ -32,19 +42,43 @@ def stream_ingest(spark: SparkSession, data: Data, output: str | None = None) ->
     return store.read(PINGS).drop("source_name", "geom")
 
 
+def stream_follow_history(
+    spark: SparkSession, data: Data, output: str | None = None, zone: str = DEFAULT_ZONE
+) -> DataFrame:
+    """The live system end to end: polls extend a stored history, and route totals follow that.
+
+    The history is that of the warehouse `output`, which starts from the dataset's pings if new.
+    The totals have their own progress, and catch up between batches of the ingest.
+    """
+    data = open_dataset(spark, data)
+    warehouse = warehouse_for(data, output)
+    open_history(data, warehouse)
+    table, report = RouteTotals(data.schedule.staged(), zone), Store(spark, f"{warehouse}/totals")
+
+    def follow() -> None:
+        catch_up(report, Warehouse(spark, warehouse), table.merge)
+
+    def ingest_and_follow(history: Store, polls: DataFrame) -> None:
+        concurrently(spark, lambda: append_polls(history, polls), follow)
+
+    run_to_end(data.stream(_POLLS), history_root(warehouse), ingest_and_follow)
+    follow()
+    return table.read(report)
+
+
 def stream_lateness(
     spark: SparkSession, data: Data, output: str | None = None, zone: str = DEFAULT_ZONE
 ) -> DataFrame:
     """Score live vehicles against the loaded schedule as their polls arrive."""
     data = open_dataset(spark, data)
-    return _caught_up(LiveLateness(data.schedule.staged(), zone), data.stream(_POLLS), output)
+    return _caught_up(LiveLateness(data.schedule.staged(), zone), data, _POLLS, output)
 
 
 def stream_feed_health(
     spark: SparkSession, data: Data, output: str | None = None, window: str = FeedHealth.window
 ) -> DataFrame:
     """Failed, empty and stale polls per source and time window."""
-    return _caught_up(FeedHealth(window), open_dataset(spark, data).stream(_POLLS), output)
+    return _caught_up(FeedHealth(window), open_dataset(spark, data), _POLLS, output)
 
 
 def stream_lateness_windows(
@@ -57,7 +91,7 @@ def stream_lateness_windows(
     """Each route's live lateness per time window, the newest included."""
     data = open_dataset(spark, data)
     table = LatenessWindows(data.schedule.staged(), zone, window)
-    return _caught_up(table, data.stream(PINGS), output)
+    return _caught_up(table, data, PINGS, output)
 
 
 def stream_lateness_over_time(
@@ -70,7 +104,7 @@ def stream_lateness_over_time(
     """Each route's hourly lateness distribution, with exact percentiles, kept as pings arrive."""
     data = open_dataset(spark, data)
     table = LatenessPercentiles(data.schedule.staged(), zone, window)
-    return _caught_up(table, data.stream(PINGS), output)
+    return _caught_up(table, data, PINGS, output)
 
 
 def stream_delay_alerts(
@@ -78,12 +112,12 @@ def stream_delay_alerts(
 ) -> DataFrame:
     """One alert for each run that is more than five minutes late in three polls."""
     data = open_dataset(spark, data)
-    return _caught_up(DelayAlerts(data.schedule.staged(), zone), data.stream(PINGS), output)
+    return _caught_up(DelayAlerts(data.schedule.staged(), zone), data, PINGS, output)
 
 
 def stream_vehicle_state(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Every vehicle's latest position, for a live map."""
-    return _caught_up(VehicleState(), open_dataset(spark, data).stream(PINGS), output)
+    return _caught_up(VehicleState(), open_dataset(spark, data), PINGS, output)
 
 
 def stream_vehicle_sessions(
@@ -93,4 +127,4 @@ def stream_vehicle_sessions(
     gap_sec: int = VehicleSessions.gap_sec,
 ) -> DataFrame:
     """Each vehicle's spells of service, cut at silences above `gap_sec`, open ones included."""
-    return _caught_up(VehicleSessions(gap_sec), open_dataset(spark, data).stream(PINGS), output)
+    return _caught_up(VehicleSessions(gap_sec), open_dataset(spark, data), PINGS, output)

@@ -1,16 +1,23 @@
 """The tables that queries read, wherever they are kept."""
 
+from copy import copy
+from datetime import date, timedelta
 from functools import cached_property
+from math import inf
 from os import PathLike
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from punctual.functions.clock import DAY, DEFAULT_ZONE, scheduled_micros
 from punctual.operators.schedule import SCHEDULE_INPUTS, Schedule, TripShapes
 from punctual.schemas import DERIVED_TABLES, SCHEDULE_TABLES, SNAPSHOT, TABLES
 from punctual.sources.filesystem import Folder
 from punctual.sources.landing import read_parquet
-from punctual.sources.warehouse import PUBLISHED, history_store, schedule_store
+from punctual.sources.store import UNDIVIDED
+from punctual.sources.warehouse import HIGHEST_IDS, PUBLISHED, history_store, schedule_store
+
+_PINGS = "vehicle_positions"
 
 
 class Dataset:
@@ -46,7 +53,33 @@ class Dataset:
 
     @property
     def pings(self) -> DataFrame:
-        return self["vehicle_positions"]
+        return self[_PINGS]
+
+    def pings_after(self, ping_id: int | None) -> DataFrame:
+        """The pings that were stored after the one with this id; all of them for None."""
+        return self.pings if ping_id is None else self.pings.where(F.col("ping_id") > ping_id)
+
+    def between(
+        self, first: date | None = None, last: date | None = None, zone: str = DEFAULT_ZONE
+    ) -> "Dataset":
+        """The same tables with only the pings received from `first` to `last`, dates in `zone`."""
+
+        def midnight(day: date, days_later: int) -> Column:
+            return F.timestamp_micros(scheduled_micros(F.lit(day), F.lit(days_later * DAY), zone))
+
+        pings = self._pings_near(first or date.min, last or date.max)
+        if first:
+            pings = pings.where(F.col("received_at") >= midnight(first, 0))
+        if last:
+            pings = pings.where(F.col("received_at") < midnight(last, 1))
+        limited = copy(self)
+        limited._given = self._given | {_PINGS: pings}
+        limited._opened = self._opened | {_PINGS: pings}
+        return limited
+
+    def _pings_near(self, first: date, last: date) -> DataFrame:
+        """At least the pings that were received on these dates in some time zone."""
+        return self.pings
 
     @cached_property
     def trip_shapes(self) -> TripShapes:
@@ -95,12 +128,36 @@ class Warehouse(Dataset):
             return rows.where(F.col("source_name") == load.source_name).drop("load_part", *SNAPSHOT)
         if name == "ingest_log":
             return self._schedules.read(name)
-        rows = self._history.read(name)
-        if self._source_name is not None and "source_name" in rows.columns:
-            wanted = F.lit(self._source_name)
-            rows = rows.where(F.coalesce("source_name", wanted) == wanted)
+        rows = self._of_source(self._history.read(name))
         return rows.select(*TABLES[name].columns) if name in TABLES else rows
 
+    def pings_after(self, ping_id: int | None) -> DataFrame:
+        """Only the days that have such pings are read. Ingested ones also have their `poll_id`."""
+        if _PINGS in self._given:
+            return super().pings_after(ping_id)
+        if ping_id is None:
+            return self._of_source(self._history.read(_PINGS))
+        highest = self._history.progress.get(HIGHEST_IDS, {})
+        days = [day for day in self._history.parts(_PINGS) if highest.get(day, inf) > ping_id]
+        return self._of_source(self._history.read(_PINGS, days)).where(F.col("ping_id") > ping_id)
+
+    def _pings_near(self, first: date, last: date) -> DataFrame:
+        if _PINGS in self._given:
+            return self.pings
+
+        def is_near(day: date) -> bool:
+            return max(first - day, day - last) <= timedelta(days=1)
+
+        stored = self._history.parts(_PINGS)
+        days = [day for day in stored if day == UNDIVIDED or is_near(date.fromisoformat(day))]
+        return self._of_source(self._history.read(_PINGS, days)).select(*TABLES[_PINGS].columns)
+
+    def _of_source(self, rows: DataFrame) -> DataFrame:
+        if self._source_name is None or "source_name" not in rows.columns:
+            return rows
+        wanted = F.lit(self._source_name)
+        return rows.where(F.coalesce("source_name", wanted) == wanted)
+
     @cached_property
     def trip_shapes(self) -> TripShapes:
         return TripShapes(self["trips"], self["shapes"], lines=self["shapes_geom"])

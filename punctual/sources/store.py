@@ -8,9 +8,10 @@ second fails to publish.
 """
 
 import json
+import re
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import suppress
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,12 +21,20 @@ from punctual.sources.filesystem import Folder
 
 # The part that holds rows which were stored without being divided into parts.
 UNDIVIDED = ""
+# This many folders of one generation are folded into one of the next.
+FOLD_WIDTH = 8
 
 
 def _version_file(version: int) -> str:
     return f"_versions/{version:012d}.json"
 
 
+def _generation(folder: str) -> int:
+    """How often the folder's rows have been folded."""
+    found = re.search(r"-fold(\d+)(/|$)", folder)
+    return int(found[1]) if found else 0
+
+
 class Store:
     """The newest published version of the tables under `root`, plus this object's own changes.
 
@@ -97,6 +106,26 @@ class Store:
         self._list(name, rows.schema, written)
         return self._read_folders(rows.schema, written.values())
 
+    def fold(
+        self,
+        name: str,
+        order: Sequence[str] = (),
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Wherever a part has `FOLD_WIDTH` folders of like size, `combine` their rows into one.
+
+        After n appends a part has about log(n) folders, and no row was rewritten more often.
+        """
+        for part, folders in self._tables[name]["parts"].items():
+            for generation in range(max(map(_generation, folders)) + 1):
+                alike = [folder for folder in folders if _generation(folder) == generation]
+                if part != UNDIVIDED and len(alike) >= FOLD_WIDTH:
+                    folded = f"{name}/{uuid.uuid4().hex}-fold{generation + 1}"
+                    rows = combine(self._read_folders(self._schema(name), alike)).hint("rebalance")
+                    rows = rows.sortWithinPartitions(*order) if order else rows
+                    rows.write.parquet(f"{self._root.path}/{folded}")
+                    folders[:] = [*(folder for folder in folders if folder not in alike), folded]
+
     def replace(
         self,
         name: str,

@@ -13,6 +13,8 @@ from punctual.sources.store import Store
 
 # Names each source's live snapshot: source_name, snapshot_date, ingest_id and load_part.
 PUBLISHED = "published"
+# The history's note of the highest ping id in each of its parts.
+HIGHEST_IDS = "highest_ping_ids"
 
 
 def schedule_store(spark: SparkSession, warehouse: str) -> Store:

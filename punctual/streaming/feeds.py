@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from punctual.functions.clock import DEFAULT_ZONE, seconds_between
-from punctual.jobs.increments import merge_aggregates
-from punctual.jobs.ingest import decode_new_polls, record_polls
+from punctual.jobs.increments import Totals
+from punctual.jobs.ingest import append_by_day, decode_new_polls, record_polls
 from punctual.operators.planning import concurrently, exprs
 from punctual.operators.polls import ENTITY, accepted_pings
 from punctual.operators.schedule import Schedule
@@ -15,6 +15,18 @@ from punctual.operators.scoring import SCORE_COLUMNS, score_pings
 from punctual.sources.store import Store
 from punctual.sources.warehouse import utc_day
 
+_POLL_COUNTS = {
+    "polls": "count(*)",
+    "bad_polls": "count_if(outcome != 'ok')",
+    "empty_polls": "count_if(vehicle_entities = 0)",
+    "vehicle_entities": "nvl(sum(vehicle_entities), 0)",
+}
+_HEALTH = Totals(
+    "feed_health",
+    ["source_name", "window_start"],
+    [*(f"sum({name}) AS {name}" for name in _POLL_COUNTS), "max(max_lag_sec) AS max_lag_sec"],
+)
+
 
 @dataclass(frozen=True)
 class LiveLateness:
@@ -29,7 +41,7 @@ class LiveLateness:
         rows = scored.select(*ENTITY, *SCORE_COLUMNS, "lateness_sec")
         concurrently(
             store.spark,
-            lambda: store.append("live_lateness", rows, utc_day("received_at")),
+            lambda: append_by_day(store, "live_lateness", rows),
             lambda: record_polls(store, decoded),
         )
 
@@ -46,30 +58,20 @@ class FeedHealth:
 
     def merge(self, store: Store, polls: DataFrame) -> None:
         decoded = decode_new_polls(store, polls)
-        counts = {
-            "polls": "count(*)",
-            "bad_polls": "count_if(outcome != 'ok')",
-            "empty_polls": "count_if(vehicle_entities = 0)",
-            "vehicle_entities": "nvl(sum(vehicle_entities), 0)",
-        }
-        keys = ["source_name", "window_start"]
         update = (
             decoded.withColumn("window_start", F.window("received_at", self.window).start)
-            .groupBy(*keys)
+            .groupBy(*_HEALTH.keys)
             .agg(
-                *exprs(*(f"{count} AS {name}" for name, count in counts.items())),
+                *exprs(*(f"{count} AS {name}" for name, count in _POLL_COUNTS.items())),
                 F.max(seconds_between("feed_timestamp", "received_at")).alias("max_lag_sec"),
             )
         )
-        combine = [f"sum({name}) AS {name}" for name in counts]
-        combine.append("max(max_lag_sec) AS max_lag_sec")
-        part = utc_day("window_start")
         concurrently(
             store.spark,
-            lambda: merge_aggregates(store, "feed_health", update, keys, combine, part),
+            lambda: _HEALTH.add(store, update, utc_day("window_start")),
             lambda: record_polls(store, decoded),
         )
 
     @staticmethod
     def read(store: Store) -> DataFrame:
-        return store.read("feed_health")
+        return _HEALTH.read(store)

@@ -7,16 +7,36 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from punctual.functions.clock import DEFAULT_ZONE, SECOND
-from punctual.jobs.increments import merge_aggregates
+from punctual.jobs.increments import Totals
 from punctual.operators.percentiles import COMBINE_LATENESS_BINS, distribution_of, lateness_bins
 from punctual.operators.planning import exprs
 from punctual.operators.schedule import Schedule
 from punctual.operators.scoring import LATE_SEC, RUN, score_pings, trim
 from punctual.scratch import checkpoint
 from punctual.sources.store import Store
-from punctual.sources.warehouse import utc_day
+from punctual.sources.warehouse import parts_in, utc_day
 
 _ROUTE_WINDOW = ("route_id", "window_start")
+_ROUTE_RUN = (*RUN, "route_id")
+
+_COUNTS = (
+    "count(*) AS pings",
+    f"count_if(lateness_sec > {LATE_SEC}) AS late_pings",
+    "sum(double(lateness_us)) AS total_us",
+)
+_SUMS = tuple(f"sum({name}) AS {name}" for name in ("pings", "late_pings", "total_us"))
+_MEAN = f"total_us / pings / {SECOND} AS mean_lateness_sec"
+_WORST = "max(max_lateness_sec) AS max_lateness_sec"
+
+_ROUTES = Totals(
+    "route_totals", ["route_id"], [*_SUMS, "sum(new_pings) new_pings", "max(last_seen) last_seen"]
+)
+_WINDOWS = Totals("lateness_windows", _ROUTE_WINDOW, [*_SUMS, _WORST])
+_BINS = Totals("lateness_bins", [*_ROUTE_WINDOW, "bin"], COMBINE_LATENESS_BINS)
+# A ping that comes out of order can only make an alert earlier or worse.
+_ALERTS = Totals(
+    "delay_alerts", _ROUTE_RUN, ["min(first_late_at) first_late_at", "min(alert_at) alert_at", _WORST]
+)
 
 
 def _windowed(pings: DataFrame, schedule: Schedule, zone: str, window: str) -> DataFrame:
@@ -24,6 +44,25 @@ def _windowed(pings: DataFrame, schedule: Schedule, zone: str, window: str) -> D
     return kept.withColumn("window_start", F.window("received_at", window).start)
 
 
+@dataclass(frozen=True)
+class RouteTotals:
+    """Each route's lateness over the whole history. `new_pings` are the ingested, not imported."""
+
+    schedule: Schedule
+    zone: str = DEFAULT_ZONE
+
+    def merge(self, store: Store, pings: DataFrame) -> None:
+        ingested = "count(poll_id)" if "poll_id" in pings.columns else "0L"
+        totals = exprs(*_COUNTS, f"{ingested} AS new_pings", "max(received_at) AS last_seen")
+        update = trim(score_pings(pings, self.schedule, self.zone)).groupBy("route_id").agg(*totals)
+        _ROUTES.add(store, update, F.lit("routes"))
+
+    @staticmethod
+    def read(store: Store) -> DataFrame:
+        counts = ("pings", "new_pings", "late_pings")
+        return _ROUTES.read(store).selectExpr("route_id", *counts, _MEAN, "last_seen")
+
+
 @dataclass(frozen=True)
 class LatenessWindows:
     """Each route's lateness per time window. A late ping still adds to its own window."""
@@ -36,32 +75,14 @@ class LatenessWindows:
         update = (
             _windowed(pings, self.schedule, self.zone, self.window)
             .groupBy(*_ROUTE_WINDOW)
-            .agg(
-                *exprs(
-                    "count(*) AS pings",
-                    f"count_if(lateness_sec > {LATE_SEC}) AS late_pings",
-                    "sum(double(lateness_us)) AS total_us",
-                    "max(lateness_sec) AS max_lateness_sec",
-                )
-            )
+            .agg(*exprs(*_COUNTS, "max(lateness_sec) AS max_lateness_sec"))
         )
-        combine = [
-            *(f"sum({name}) AS {name}" for name in ("pings", "late_pings", "total_us")),
-            "max(max_lateness_sec) AS max_lateness_sec",
-        ]
-        day = utc_day("window_start")
-        merge_aggregates(store, "lateness_windows", update, _ROUTE_WINDOW, combine, day)
+        _WINDOWS.add(store, update, utc_day("window_start"))
 
     @staticmethod
     def read(store: Store) -> DataFrame:
-        return store.read("lateness_windows").selectExpr(
-            "route_id",
-            "window_start",
-            "pings",
-            "late_pings",
-            f"total_us / pings / {SECOND} AS mean_lateness_sec",
-            "max_lateness_sec",
-        )
+        counts = ("pings", "late_pings")
+        return _WINDOWS.read(store).selectExpr(*_ROUTE_WINDOW, *counts, _MEAN, "max_lateness_sec")
 
 
 @dataclass(frozen=True)
@@ -78,11 +99,11 @@ class LatenessPercentiles:
 
     def merge(self, store: Store, pings: DataFrame) -> None:
         kept = _windowed(pings, self.schedule, self.zone, self.window)
-        store.append("lateness_bins", lateness_bins(kept, _ROUTE_WINDOW), utc_day("window_start"))
+        _BINS.add(store, lateness_bins(kept, _ROUTE_WINDOW), utc_day("window_start"))
 
     @staticmethod
     def read(store: Store, keys: Sequence[str] = _ROUTE_WINDOW) -> DataFrame:
-        bins = store.read("lateness_bins").groupBy(*keys, "bin").agg(*exprs(*COMBINE_LATENESS_BINS))
+        bins = store.read(_BINS.name).groupBy(*keys, "bin").agg(*exprs(*_BINS.combine))
         return distribution_of(bins, keys)
 
 
@@ -100,14 +121,13 @@ class DelayAlerts:
     polls: int = 3
 
     def merge(self, store: Store, pings: DataFrame) -> None:
-        keys = [*RUN, "route_id"]
+        keys = list(_ROUTE_RUN)
         late_polls = checkpoint(
             trim(score_pings(pings, self.schedule, self.zone))
             .where(F.col("lateness_sec") > self.late_sec)
             .groupBy(*keys, "received_at")
             .agg(F.max("lateness_sec").alias("max_lateness_sec"))
         )
-        worst = "max(max_lateness_sec) AS max_lateness_sec"
         # Spark applies the rank filter before the shuffle, so a busy run sends only a few rows.
         rank = F.row_number().over(Window.partitionBy(*keys).orderBy("received_at"))
         update = (
@@ -115,15 +135,16 @@ class DelayAlerts:
             .where(F.col("rank") <= self.polls)
             .groupBy(*keys)
             .agg(F.expr("sort_array(collect_list(received_at)) AS late_at"))
-            .join(late_polls.groupBy(*keys).agg(F.expr(worst)), keys)
+            .join(late_polls.groupBy(*keys).agg(F.expr(_WORST)), keys)
         )
         times = "sort_array(array_distinct(flatten(collect_list(late_at))))"
-        combine = [f"slice({times}, 1, {self.polls}) AS late_at", worst]
+        late_runs = Totals("late_runs", keys, [f"slice({times}, 1, {self.polls}) AS late_at", _WORST])
         day = F.col("service_date")
-        touched = merge_aggregates(store, "late_runs", update, keys, combine, day)
+        changed = late_runs.add(store, update, day)
 
         alerts = (
-            store.read("late_runs", touched)
+            late_runs.read(store, parts_in(changed, day))
+            .join(changed, keys, "left_semi")
             .where(F.size("late_at") == self.polls)
             .selectExpr(
                 *keys,
@@ -132,8 +153,8 @@ class DelayAlerts:
                 "max_lateness_sec",
             )
         )
-        store.replace("delay_alerts", alerts, day, touched)
+        _ALERTS.add(store, alerts, day)
 
     @staticmethod
     def read(store: Store) -> DataFrame:
-        return store.read("delay_alerts")
+        return _ALERTS.read(store)

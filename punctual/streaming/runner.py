@@ -8,13 +8,15 @@ batch touches keeps executor memory flat and counts every row, however late.
 from collections.abc import Callable
 from contextlib import suppress
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from punctual.jobs.increments import KeptTable, Merge, create_empty
+from punctual.jobs.increments import KeptTable, Merge, catch_up, create_empty
+from punctual.jobs.ingest import PINGS
+from punctual.scratch import new_folder
 from punctual.sources.dataset import Dataset, Warehouse
 from punctual.sources.store import Store
-from punctual.sources.warehouse import schedule_store
+from punctual.sources.warehouse import history_store, schedule_store
 
 POLL_SEC = 30
 
@@ -52,6 +54,31 @@ def run_to_end(stream: DataFrame, root: str, merge: Merge) -> Store:
     return store
 
 
+def follow_history(
+    spark: SparkSession,
+    warehouse: str,
+    source_name: str | None,
+    root: str,
+    merge: Merge,
+    every_sec: float = POLL_SEC,
+) -> StreamingQuery:
+    """Every `every_sec` seconds, merge the pings that a warehouse has published meanwhile.
+
+    Progress is the last ping id merged, not a list of files. So folding or compacting the history
+    repeats no ping. The stream itself only keeps time.
+    """
+
+    def merge_news(*_) -> None:
+        if PINGS in history_store(spark, warehouse):
+            # If a maintenance job published first, the next tick merges these pings again.
+            with suppress(FileExistsError):
+                catch_up(Store(spark, root), Warehouse(spark, warehouse, source_name), merge)
+
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    writer = ticks.writeStream.option("checkpointLocation", new_folder(spark, "ticks"))
+    return writer.trigger(processingTime=f"{every_sec} seconds").foreachBatch(merge_news).start()
+
+
 def following_loads(
     warehouse: str, source_name: str | None, table_for: Callable[[Dataset], KeptTable]
 ) -> Merge:

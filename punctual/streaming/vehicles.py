@@ -38,8 +38,9 @@ class VehicleState:
 class VehicleSessions:
     """Each vehicle's spells of service: stretches of pings with no silence above `gap_sec`.
 
-    Sessions are also stored per trip, so that when a late ping joins two of them their distinct
-    trips can still be counted exactly.
+    A batch stores the sessions that it sees itself, under the days on which they end, and touches
+    nothing else. Those that belong together are joined up when a day's folders are folded, and when
+    the table is read. They are stored per trip, so that distinct trips can still be counted then.
     """
 
     gap_sec: int = 600
@@ -56,29 +57,16 @@ class VehicleSessions:
             )
             .select("vehicle_id", "started_at", "ended_at", "trip_id", "pings")
         )
-        reopened = self._days_within_reach(store, pieces)
-        if reopened:
-            pieces = pieces.unionByName(store.read("session_trips", reopened))
-
-        day = utc_day("ended_at")
-        per_trip = store.replace("session_trips", self._joined_up(pieces), day, reopened)
-        sessions = per_trip.groupBy("vehicle_id", "started_at", "ended_at").agg(
+        store.append("session_trips", self._joined_up(pieces), utc_day("ended_at"))
+        store.fold("session_trips", combine=self._joined_up)
+        store.progress["gap_sec"] = self.gap_sec
+
+    @classmethod
+    def read(cls, store: Store) -> DataFrame:
+        per_trip = cls(store.progress.get("gap_sec", cls.gap_sec))._joined_up(store.read("session_trips"))
+        return per_trip.groupBy("vehicle_id", "started_at", "ended_at").agg(
             *exprs("sum(pings) AS pings", "count(trip_id) AS trips")
         )
-        store.replace("vehicle_sessions", sessions, day, reopened)
-
-    @staticmethod
-    def read(store: Store) -> DataFrame:
-        return store.read("vehicle_sessions")
-
-    def _days_within_reach(self, store: Store, pieces: DataFrame) -> list[str]:
-        """The stored days on which a session could end that the new pieces touch."""
-        days = store.parts("session_trips")
-        if not days:
-            return []
-        reach = pieces.selectExpr(f"min(started_at) - INTERVAL {self.gap_sec} SECONDS AS since")
-        first_day = reach.select(utc_day("since").cast("string")).first()[0]
-        return [day for day in days if first_day and day >= first_day]
 
     def _joined_up(self, pieces: DataFrame) -> DataFrame:
         """Give every piece its session's span, and add up the pieces of one session and trip.

@@ -44,6 +44,15 @@ def test_a_day_of_operations(spark, run, tmp_path):
     run(f"stream live_lateness {warehouse} {landed} --output {tmp_path}/live --once")
     assert run(f"show {tmp_path}/live live_lateness").count("|V1") == 8
 
+    for _ in range(2):
+        run(f"stream vehicle_state {warehouse} --output {tmp_path}/state --once")
+    assert "|12   |" in run(f"show {tmp_path}/state vehicle_state")
+
+    count = "SELECT count(*) || :unit AS n FROM vehicle_positions"
+    assert "|2p " in run(f"sql {warehouse} --since 2026-06-25 --set unit=p", count)
+    assert "|12p|" in run(f"sql {warehouse} --until 2026-06-24 --zone US/Hawaii --set unit=p", count)
+    assert "|R1      |5 " in run(f"query lateness_by_route {warehouse} --until 2026-06-24")
+
     run(f"retain {warehouse} --raw-days 1")
     remaining = "SELECT count(*) || ' left' AS n FROM vehicle_positions"
     assert "|2 left|" in run(f"sql {warehouse}", remaining)

@@ -6,6 +6,7 @@ import pytest
 
 from punctual.jobs.ingest import PINGS, QUARANTINE, ingest_polls
 from punctual.jobs.retention import SUMMARY, compact_store
+from punctual.operators import polls as poll_operators
 from punctual.plans.feeds import queries as feeds
 from punctual.plans.history.queries import retention_rollup
 from punctual.schemas import VEHICLE_POSITIONS
@@ -82,6 +83,29 @@ def test_polls_decode_as_they_do_by_hand(spark, request, tables):
     assert_same_rows(feeds.ping_quarantine(spark, folder), rejects)
 
 
+def test_of_many_polls_only_repeated_payloads_are_shuffled(spark, monkeypatch, odd_folder):
+    monkeypatch.setattr(poll_operators, "SHUFFLED_BYTES", 0)
+    decoded = feeds.feed_decode(spark, odd_folder)
+    assert_same_rows(decoded, decode_by_hand(ODD_POLLS)[0])
+    plan = decoded._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("FileScan")]
+
+
+def test_one_faulty_entity_keeps_its_whole_poll_out(spark, tmp_path):
+    too_far = entity(VEHICLE, POSITION, (3, 2**31))
+    doubtful = [*ODD_ENTITIES, too_far]
+    polls = [poll(100 + n, NOW, feed(ODD_ENTITIES[1], odd)) for n, odd in enumerate(doubtful)]
+    folder = write_tables(tmp_path / "in", feed_payloads=polls + ODD_POLLS)
+    account = {row.poll_id: row[2:] for row in feeds.ingest_whole_polls(spark, folder).collect()}
+    faulty = {4, 5, 6, 7, 12, 13, 15}
+    for n in range(1, len(doubtful)):
+        expected = ("rejected", 1, 1, 0) if n in faulty else ("stored", 0, None, 2)
+        assert account[100 + n] == expected
+    assert (account[100], account[1]) == (("stored", 0, None, 1), ("rejected", 6, 4, 0))
+    outcomes = [account[poll_id][0] for poll_id in (2, 3, 4, 7)]
+    assert outcomes == ["empty", "empty", "undecodable", "fetch_failed"]
+
+
 def test_unset_fields_depend_on_whether_their_message_is_there(spark, odd_folder):
     pings = rows_of(feeds.ping_append(spark, odd_folder).where("poll_id = 1").sort("entity_index"))
     assert list(pings[0]) == ["poll_id", "entity_index", *VEHICLE_POSITIONS.columns]

@@ -1,6 +1,8 @@
 """Loading snapshots into a warehouse, and the reports that score against them."""
 
+from collections import defaultdict
 from datetime import date
+from statistics import median
 
 import pyarrow as pa
 import pytest
@@ -167,6 +169,21 @@ def test_a_quoted_field_may_span_lines_and_splits(spark, settings, tmp_path):
     assert by_key(snapshots.check_bad_values(spark, data), "line_no", "problem") == {9: "malformed"}
 
 
+def test_a_quoted_field_may_have_any_number_of_lines(spark, tmp_path):
+    # Text that is made up for the test; the quotes of B and D are deliberately stray.
+    stops = ["stop_id,stop_name", 'A,"', *["x"] * 5000, '"', 'B,5" gap', "C,c", 'D,6" gap']
+    files.write_folder(tmp_path / "corner" / "2026-06-01", {"stops.txt": stops})
+    data = Dataset(spark, snapshot_lines=read_snapshot_archive(spark, tmp_path))
+    names = by_key(snapshots.csv_scan_stops(spark, data), "stop_id", "stop_name")
+    assert names == {"A": "\n" + "x\n" * 5000, "C": "c"}
+
+
+def test_a_table_that_is_counted_twice_has_its_last_count(spark, tmp_path):
+    entry = {"ingest_id": 1, "status": "completed", "row_counts": '{"a":1,"b":2,"a":100}'}
+    counts = load_row_counts(spark, write_tables(tmp_path, ingest_log=[entry]))
+    assert by_key(counts, "table_name", "row_count") == {"a": 100, "b": 2}
+
+
 def test_stop_versions_can_be_merged_in_any_order_and_more_than_once(
     spark, awkward_folder, tmp_path
 ):
@@ -279,6 +296,30 @@ def test_each_schedule_version_scores_the_days_it_was_in_force(
     assert_same_rows(lateness.lateness_by_schedule_version(spark, raw_folder), expected)
 
 
+def test_a_reload_is_compared_with_the_snapshot_before_it(spark, raw_folder, loadable, tmp_path):
+    history, kept, expected = read_rows(raw_folder, "vehicle_positions"), {}, []
+    for number, (snapshot, tables) in enumerate(loadable):
+        alone = write_tables(tmp_path / str(number), **tables, vehicle_positions=history)
+        routes = kept[snapshot["source_name"], snapshot["snapshot_date"]] = defaultdict(dict)
+        for ping in stated(alone, "kept_pings"):
+            routes[ping["route_id"]][ping["ping_id"]] = ping["lateness_us"]
+    for source, older, newer in (map(row.get, (*SNAPSHOT, "next_date")) for row, _ in loadable):
+        for route in {*kept[source, older], *kept[source, newer]} if newer else ():
+            before, after = kept[source, older][route], kept[source, newer][route]
+            shifts = [abs(after[id] - before[id]) for id in before.keys() & after.keys()]
+            expected.append(
+                {"source_name": source, "snapshot_date": newer, "route_id": route}
+                | {"previous_date": older, "common_pings": len(shifts)}
+                | {"lost_pings": len(before) - len(shifts)}
+                | {"gained_pings": len(after) - len(shifts)}
+                | {"shifted_pings": sum(shift > 10**6 for shift in shifts)}
+                | {"median_before_sec": median(before.values()) / 1e6 if before else None}
+                | {"median_after_sec": median(after.values()) / 1e6 if after else None}
+            )
+    assert expected
+    assert_same_rows(lateness.schedule_reload_impact(spark, raw_folder), expected)
+
+
 def test_tables_written_by_other_means_can_be_audited(spark, tmp_path):
     pings = [*PINGS, PINGS[0], PINGS[0] | {"vehicle_id": None}]
     folder = write_tables(tmp_path, **SCHEDULE, vehicle_positions=pings)

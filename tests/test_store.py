@@ -34,6 +34,17 @@ def test_parts_are_read_and_replaced_on_their_own(spark, tmp_path):
     assert ids(store.read("numbers", ["2"])) == []
 
 
+def test_folding_keeps_the_folders_of_many_appends_few(spark, tmp_path):
+    store, folders = Store(spark, tmp_path), []
+    for number in range(70):
+        store.append("numbers", spark.range(number, number + 1, numPartitions=1), "today")
+        store.fold("numbers")
+        store.publish()
+        folders.append(store.folder_count("numbers", "today"))
+    assert (max(folders), folders[63], ids(store.read("numbers"))) == (14, 1, list(range(70)))
+    assert max(file.stat().st_size for file in tmp_path.glob("_versions/*.json")) < 1000
+
+
 def test_the_second_of_two_writers_fails_instead_of_undoing_the_first(spark, tmp_path):
     first, second = Store(spark, tmp_path), Store(spark, tmp_path)
     first.publish()

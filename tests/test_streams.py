@@ -1,26 +1,34 @@
 """Streams and incremental jobs end with the batch result, however their input is cut up."""
 
 import random
+import time
 
 import pytest
 
-from punctual.plans.catalog import all_queries
+from punctual.jobs.increments import catch_up
+from punctual.jobs.ingest import ingest_polls
+from punctual.jobs.retention import compact_store
+from punctual.plans.catalog import all_queries, statement
 from punctual.schemas import VEHICLE_POSITIONS
-from punctual.sources.dataset import ParquetFolder
+from punctual.sources import store as stores
+from punctual.sources.dataset import ParquetFolder, Warehouse
 from punctual.sources.landing import read_parquet
 from punctual.sources.store import Store
+from punctual.sources.warehouse import history_store
 from punctual.streaming import runner
-from punctual.streaming.lateness import LatenessPercentiles
-from punctual.streaming.vehicles import VehicleState
+from punctual.streaming.lateness import DelayAlerts, LatenessPercentiles, LatenessWindows
+from punctual.streaming.vehicles import VehicleSessions, VehicleState
 from tests.samples.corner_line import PINGS, A, ping
-from tests.samples.wire import decode_by_hand
+from tests.samples.wire import decode_by_hand, poll_of
 from tests.support import (
+    arrow_table,
     assert_same_rows,
     by_key,
     interrupted,
     land,
     read_rows,
     rows_of,
+    run_sql,
     stated,
     write_tables,
 )
@@ -173,3 +181,79 @@ def test_the_daily_table_resumes_and_takes_only_new_pings(spark, awkward_folder,
     version = Store(spark, tmp_path / "out").version
     assert_same_rows(merge(), stated(awkward_folder, "route_daily_merge"))
     assert Store(spark, tmp_path / "out").version == version == 3
+
+
+def as_polls(spark, pings: list[dict]):
+    return spark.createDataFrame(arrow_table("feed_payloads", map(poll_of, pings)))
+
+
+def test_folding_batches_together_changes_no_table(spark, monkeypatch, awkward_folder, tmp_path):
+    monkeypatch.setattr(stores, "FOLD_WIDTH", 2)
+    data = ParquetFolder(spark, awkward_folder)
+    for name, table in {
+        "stream_lateness_windows": LatenessWindows(data.schedule),
+        "stream_delay_alerts": DelayAlerts(data.schedule),
+        "stream_vehicle_sessions": VehicleSessions(),
+    }.items():
+        catch_up(store := Store(spark, tmp_path / name), data, table.merge, increments=3)
+        assert_same_rows(table.read(store), stated(awkward_folder, name))
+
+
+def test_an_ingest_reads_few_folders_however_many_came_before(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(stores, "FOLD_WIDTH", 2)
+    history = history_store(spark, tmp_path)
+    pings = [ping(n, "T1", A, f"2026-06-24 15:{n:02}") for n in range(8)]
+    for batch in range(1, 9):
+        assert ingest_polls(history, as_polls(spark, pings[:batch])).count() == 1
+        for name in ("polls", "vehicle_positions"):
+            assert history.folder_count(name, "2026-06-24") == batch.bit_count()
+
+
+def test_a_late_ping_rewrites_no_stored_session(spark, tmp_path):
+    def files_after(*days: int) -> set[str]:
+        land(tmp_path, "vehicle_positions", [ping(n, "T1", A, f"2026-06-{n:02}") for n in days])
+        QUERIES["stream_vehicle_sessions"](spark, tmp_path, str(tmp_path / "out"))
+        return set(Store(spark, tmp_path / "out").read("session_trips").inputFiles())
+
+    month, with_late_ping = files_after(*range(1, 31)), files_after(1)
+    (added,) = month ^ with_late_ping
+    assert "2026-06-01" in added
+
+
+def test_a_report_follows_the_history_through_stops_and_compaction(spark, sample, tmp_path):
+    history, polls = read_rows(sample, "vehicle_positions"), read_rows(sample, "feed_payloads")
+    tables = schedule_of(sample) | {"vehicle_positions": history}
+    folder, output = write_tables(tmp_path / "in", **tables, feed_payloads=polls[::3]), tmp_path
+
+    def resume():
+        return QUERIES["stream_follow_history"](spark, folder, str(output))
+
+    resume()
+    land(folder, "feed_payloads", polls[1::3])
+    with interrupted(after=1):
+        resume()
+    compact_store(history_store(spark, output))
+    land(folder, "feed_payloads", polls)
+
+    new = [row | {"ping_id": -number} for number, row in enumerate(decode_by_hand(polls)[1], 1)]
+    final = write_tables(tmp_path / "final", **tables | {"vehicle_positions": history + new})
+    totals = """route_id, count(*) AS pings, count(*) FILTER (ping_id < 0) AS new_pings,
+        count(*) FILTER (lateness_sec > 300) AS late_pings, avg(lateness_sec) AS mean_lateness_sec,
+        max(received_at) AS last_seen"""
+    expected = run_sql(final, f"SELECT {totals} FROM ({statement('kept_pings')}) GROUP BY ALL")
+    assert any(row["new_pings"] for row in expected)
+    assert_same_rows(resume(), expected)
+
+
+def test_a_running_stream_follows_what_is_ingested(spark, tmp_path):
+    table, output = VehicleState(), str(tmp_path / "out")
+    stream = runner.follow_history(spark, str(tmp_path), None, output, table.merge, every_sec=0.2)
+    try:
+        for version, (arrived, total) in enumerate([(PINGS[:5], 5), (PINGS, 12)], start=1):
+            ingest_polls(history_store(spark, tmp_path), as_polls(spark, arrived))
+            deadline = time.monotonic() + 120
+            while Store(spark, output).version < version and time.monotonic() < deadline:
+                stream.awaitTermination(0.1)
+            assert table.read(Store(spark, output)).first().pings == total
+    finally:
+        stream.stop()
