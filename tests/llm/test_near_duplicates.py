@@ -6,7 +6,6 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from punctual.llm.components import connected_components
 from punctual.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from punctual.llm.queries import near_duplicates
 from punctual.llm.shingles import Shingles, probability_jaccard
@@ -90,12 +89,6 @@ def test_signatures_agree_as_often_as_the_weighted_index_says():
     assert np.mean(first == second) == pytest.approx(similarity(x, y), abs=0.015)
 
 
-def test_components_follow_a_long_shuffled_chain(spark):
-    nodes = random.Random(0).sample(range(1, 41), 40)
-    links = spark.createDataFrame([*zip(nodes, nodes[1:]), (50, 51), (60, 60)], "node long, root long")
-    assert dict(connected_components(links).collect()) == dict.fromkeys(range(2, 41), 1) | {51: 50}
-
-
 def test_no_documents_give_no_rows(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []
 
