@@ -18,7 +18,7 @@ from punctual.llm.arrays import offsets, owners, split_words, text_slices
 from punctual.llm.folding import fold_texts, folding_table
 from punctual.llm.frames import look_up, whole_text
 from punctual.llm.shingles import Shingles
-from punctual.llm.toxicity import Lexicon, TermMatcher, length_norm, probability
+from punctual.llm.toxicity import Lexicon, TermMatcher, flatten_matches, probability, strength
 from punctual.operators.planning import exprs, spread
 from punctual.scratch import stage
 
@@ -27,7 +27,7 @@ _LENGTH_POWERS = (0.25, 0.5, 1.0)
 # A proposed term is in at least this many toxic texts, and this many times as common in them.
 _LEAST_TEXTS, _LEAST_RATIO = 2, 4
 # The cost of a new term's weight, and of any weight's squared distance from its first value.
-_LASSO, _RIDGE = 0.5, 0.01
+_LASSO, _RIDGE = 0.15, 0.002
 _SWEEPS, _NEW_TERMS_PER_SWEEP, _LONGEST_STEP = 40, 50, 2.0
 
 
@@ -53,14 +53,10 @@ def learn_lexicon(
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            matches, n_words = matcher.match(batch["text"])
-            counted = [np.unique(np.array(found, np.int32), return_counts=True) for found in matches]
-            terms, counts = (pa.array(part, pa.list_(pa.int32())) for part in zip(*counted))
-            yield pa.record_batch(
-                {"lot": batch["lot"], "toxic": batch["toxic"], "n_words": n_words, "terms": terms, "counts": counts}
-            )
-
-    schema = "lot long, toxic boolean, n_words long, terms array<int>, counts array<int>"
+            matched = matcher.match(batch["text"])
+            yield matched.append_column("toxic", batch["toxic"]).append_column("lot", batch["lot"])
+
+    schema = "n_words long, terms array<int>, matches array<int>, toxic boolean, lot long"
     matched = examples.mapInArrow(match, schema).toArrow().sort_by("lot")
     first = np.array([start.weights.get(term, 0.0) for term in terms])
     fits = (_fit(matched, first, start.bias, power) + (power,) for power in _LENGTH_POWERS)
@@ -78,16 +74,17 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
         .orderBy("lot")
         .limit(max_examples)
     )
-    texts = look_up(docs.select("doc_id", whole_text().alias("text")), stage(chosen, "labels"), "doc_id")
+    texts = docs.select("doc_id", whole_text().alias("text"))
+    labelled = look_up(texts, stage(chosen, "labels"), "doc_id")
 
     # Near copies mostly share their least shingle. Left in, all their words would look telling.
     @F.arrow_udf("long")
     def family(texts: pa.Array) -> pa.Array:
-        sliced = (Shingles.of(batch["text"], 5) for batch in text_slices([pa.record_batch({"text": texts})]))
+        sliced = (Shingles.of(texts[cut], width=5) for cut in text_cuts(texts))
         least = [shingles.hashes[offsets(shingles.sizes)[:-1]] for shingles in sliced]
         return pa.array(np.concatenate(least).view(np.int64))
 
-    distinct = texts.groupBy("lot", "toxic").agg(F.max("text").alias("text"))
+    distinct = labelled.groupBy("lot", "toxic").agg(F.max("text").alias("text"))
     distinct = stage(distinct.withColumn("family", family("text")), "examples")
     firsts = distinct.groupBy("family", "toxic").agg(F.min("lot").alias("lot")).select("lot")
     return look_up(spread(distinct), stage(firsts, "families"), "lot")
@@ -99,13 +96,15 @@ def _propose(examples: DataFrame, n_toxic: int, n_clean: int, max_terms: int) ->
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             words, uses, n_words = split_words(pa.array(fold_texts(batch["text"], table)))
-            word, text = np.divmod(pd.unique(uses * np.int64(len(batch)) + owners(n_words)), len(batch))
+            word, text = _distinct_pairs(uses, owners(n_words))
+            is_toxic = np.asarray(batch["toxic"])
             for forms in _forms(words):
                 terms = forms.dictionary_encode(null_encoding="encode")
-                pairs = pd.unique(terms.indices.to_numpy()[word] * np.int64(len(batch)) + text)
-                term, is_toxic = pairs // len(batch), np.asarray(batch["toxic"])[pairs % len(batch)]
-                toxic, clean = (np.bincount(term[label], minlength=len(terms.dictionary)) for label in (is_toxic, ~is_toxic))
-                yield pa.record_batch({"term": terms.dictionary, "toxic": toxic, "clean": clean}).drop_null()
+                term, holder = _distinct_pairs(terms.indices.to_numpy()[word], text)
+                holders = np.bincount(term)
+                toxic = np.bincount(term[is_toxic[holder]], minlength=len(holders))
+                counts = {"term": terms.dictionary, "toxic": toxic, "clean": holders - toxic}
+                yield pa.record_batch(counts).drop_null()
 
     ratio = F.col("toxic") / n_toxic / ((F.col("clean") + 0.5) / n_clean)
     telling = (
@@ -115,7 +114,19 @@ def _propose(examples: DataFrame, n_toxic: int, n_clean: int, max_terms: int) ->
         .where((F.col("toxic") >= _LEAST_TEXTS) & (ratio >= _LEAST_RATIO))
         .orderBy(F.desc(F.col("toxic") * F.log(ratio)), "term")
     )
-    return [row.term for row in telling.take(max_terms)]
+    toxic_texts = {row.term: row.toxic for row in telling.take(max_terms)}
+    # A stem that finds no more toxic texts than a longer term does could only add false matches.
+    needless = {
+        stem
+        for term, found in toxic_texts.items()
+        for stem in (f"{term.rstrip('*')[:length]}*" for length in _STEM_LENGTHS)
+        if stem != term and toxic_texts.get(stem) == found
+    }
+    return [term for term in toxic_texts if term not in needless]
+
+
+def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.divmod(pd.unique(left.astype(np.int64) * 2**32 + right), 2**32)
 
 
 def _forms(words: pa.Array) -> Iterator[pa.Array]:
@@ -132,11 +143,9 @@ def _fit(
 ) -> tuple[float, np.ndarray, float]:
     """The loss, weights and bias of a non-negative elastic net, by coordinate descent."""
     toxic = np.asarray(matched["toxic"], float)
-    term = pc.list_flatten(matched["terms"]).to_numpy()
+    text, term, matches, n_words = flatten_matches(matched)
     order = np.argsort(term, kind="stable")
-    text = owners(pc.list_value_length(matched["terms"]).to_numpy())[order]
-    norms = length_norm(matched["n_words"].to_numpy(), power)
-    term, value = term[order], pc.list_flatten(matched["counts"]).to_numpy()[order] / norms[text]
+    text, term, value = text[order], term[order], strength(matches, n_words, power)[order]
     bounds = offsets(np.bincount(term, minlength=len(first)))
     lasso = np.where(first > 0, 0, _LASSO)
 

@@ -1,5 +1,6 @@
 """Score toxicity by a weighted lexicon, matched by Aho-Corasick in folded text."""
 
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -7,10 +8,11 @@ from functools import cached_property
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from punctual.llm.arrays import owners, text_cuts
+from punctual.llm.arrays import text_cuts
 from punctual.llm.folding import fold_texts, folding_table
 from punctual.llm.frames import carry, restore, whole_text
 from punctual.operators.planning import spread
@@ -53,7 +55,7 @@ _SHORT_TEXT_WORDS = 100
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The log odds of toxicity are `bias` plus the weights of all matches, over a length norm."""
+    """The log odds of toxicity are `bias` plus each term's weight times its `strength`."""
 
     weights: Mapping[str, float] = field(default_factory=lambda: dict.fromkeys(INSULTS, INSULT_WEIGHT))
     exceptions: Sequence[str] = EXCEPTIONS
@@ -61,8 +63,9 @@ class Lexicon:
     length_power: float = 0.5
 
 
-def length_norm(n_words: np.ndarray, power: float) -> np.ndarray:
-    return (1 + n_words / _SHORT_TEXT_WORDS) ** power
+def strength(matches: np.ndarray, n_words: np.ndarray, length_power: float) -> np.ndarray:
+    """A term's matches in a text, normalised by its length. Saying it again adds ever less."""
+    return np.sqrt(matches) / (1 + n_words / _SHORT_TEXT_WORDS) ** length_power
 
 
 def probability(log_odds: np.ndarray) -> np.ndarray:
@@ -82,11 +85,17 @@ class TermMatcher:
             for entry, pattern in zip(entries, folded)
         ]
 
-    def match(self, texts: pa.Array) -> tuple[list[list[int]], np.ndarray]:
-        """Per text, the term number of every match, and the number of words."""
+    def match(self, texts: pa.Array) -> pa.RecordBatch:
+        """Per text: `n_words`, the numbers of its `terms`, and how many `matches` each has."""
         folded = fold_texts(texts, self._table)
-        n_words = np.array([text.count(" ") - 1 for text in folded], np.int64)
-        return [self._terms_in(text) for text in folded], n_words
+        found, numbers = [Counter(self._terms_in(text)) for text in folded], pa.list_(pa.int32())
+        return pa.record_batch(
+            {
+                "n_words": pa.array([text.count(" ") - 1 for text in folded], pa.int64()),
+                "terms": pa.array([list(counts) for counts in found], numbers),
+                "matches": pa.array([list(counts.values()) for counts in found], numbers),
+            }
+        )
 
     def _terms_in(self, text: str) -> list[int]:
         matches = self._automaton.iter(text) if len(self._automaton) else ()
@@ -109,6 +118,13 @@ class TermMatcher:
         return automaton
 
 
+def flatten_matches(matched: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, ...]:
+    """From `TermMatcher.match`, per text and term: the text, term, matches and words of the text."""
+    text = pc.list_parent_indices(matched["terms"]).to_numpy()
+    term, matches = (pc.list_flatten(matched[name]).to_numpy() for name in ("terms", "matches"))
+    return text, term, matches, matched["n_words"].to_numpy()[text]
+
+
 def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add `score`, the probability that the whole `text` is toxic, and the `terms` that it has.
 
@@ -119,11 +135,11 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     matcher = TermMatcher(names, lexicon.exceptions)
 
     def judge(texts: pa.Array) -> pa.StructArray:
-        matches, n_words = matcher.match(texts)
-        terms = np.array([term for found in matches for term in found], np.int64)
-        total = np.bincount(owners(list(map(len, matches))), weights[terms], len(texts))
-        score = probability(lexicon.bias + total / length_norm(n_words, lexicon.length_power))
-        named = [sorted({names[term] for term in found}) for found in matches]
+        matched = matcher.match(texts)
+        text, term, matches, n_words = flatten_matches(matched)
+        evidence = weights[term] * strength(matches, n_words, lexicon.length_power)
+        score = probability(lexicon.bias + np.bincount(text, evidence, len(texts)))
+        named = [sorted(names[number] for number in own) for own in matched["terms"].to_pylist()]
         columns = [pa.array(score), pa.array(named, pa.list_(pa.string()))]
         return pa.StructArray.from_arrays(columns, ["score", "terms"])
 

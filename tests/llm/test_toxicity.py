@@ -32,9 +32,10 @@ def test_terms_match_whole_words_outside_exceptions():
         "pond scum scum": [0],
         "": [],
     }
-    matches, n_words = matcher.match(pa.array(list(cases)))
-    assert dict(zip(cases, matches)) == cases
-    assert n_words.tolist() == [2, 3, 2, 2, 5, 3, 0]
+    rows = matcher.match(pa.array(list(cases))).to_pylist()
+    found = [Counter(dict(zip(row["terms"], row["matches"]))) for row in rows]
+    assert found == [Counter(terms) for terms in cases.values()]
+    assert [row["n_words"] for row in rows] == [2, 3, 2, 2, 5, 3, 0]
 
 
 def test_scores_fall_with_length_and_cover_odd_rows(spark):
