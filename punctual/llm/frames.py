@@ -64,8 +64,10 @@ def with_total_before(rows: DataFrame, order: Sequence[str], amount: Column) ->
             yield batch.append_column("in_range", pa.array(total + np.cumsum(amounts) - amounts))
             total += amounts.sum()
 
+    # Sorted first, so that a task that is run again breaks its ties as it did before.
     ranged = (
-        rows.withColumns({"amount": amount.cast("long"), "tie": F.monotonically_increasing_id()})
+        rows.sortWithinPartitions(*order)
+        .withColumns({"amount": amount.cast("long"), "tie": F.monotonically_increasing_id()})
         .repartitionByRange(*order, "tie")
         .sortWithinPartitions(*order)
         .withColumn("range_no", F.spark_partition_id())
@@ -76,9 +78,8 @@ def with_total_before(rows: DataFrame, order: Sequence[str], amount: Column) ->
     summed = stage(ranged.mapInArrow(sum_up, schema), "ranges")
     totals = dict(sorted(summed.groupBy("range_no").sum("amount").collect()))
     starts = [0, *accumulate(totals.values())][:-1]
-    earlier = rows.sparkSession.createDataFrame(
-        pa.table({"range_no": pa.array(totals.keys(), "int32"), "earlier": pa.array(starts, "int64")})
-    )
+    columns = {"range_no": pa.array(totals.keys(), "int32"), "earlier": pa.array(starts, "int64")}
+    earlier = rows.sparkSession.createDataFrame(pa.table(columns))
     return summed.join(F.broadcast(earlier), "range_no").select(
         *rows.columns, (F.col("earlier") + F.col("in_range")).alias("total_before")
     )

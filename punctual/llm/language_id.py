@@ -134,7 +134,8 @@ def train_language_model(labelled: DataFrame, max_features: int = 1_200_000) ->
     )
     languages = sorted(kept["lang"].unique().to_pylist())
     language_nos = pc.index_in(kept["lang"], pa.array(languages, pa.string())).to_numpy()
-    return LanguageModel(languages, kept["feature"].to_numpy(), language_nos, kept["gain"].to_numpy())
+    features, gains = kept["feature"].to_numpy(), kept["gain"].to_numpy()
+    return LanguageModel(languages, features, language_nos, gains)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:

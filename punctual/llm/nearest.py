@@ -50,7 +50,7 @@ def nearest_neighbours(
     if not (search.n_rows and search.n_probes):
         return search.ranked(vectors.sparkSession.createDataFrame([], _HITS))
     places = _places(search, curves, fit_rows, seed)
-    window = _measure_window(search, places, recall, test_queries, seed)
+    window = max(_measure_window(search, places, recall, test_queries, seed), 2 * (k + 1))
 
     def around(size: int) -> str:
         first, last = f"greatest(place - {window}, 0)", f"(place + {window})"
