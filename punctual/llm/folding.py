@@ -46,7 +46,9 @@ def folding_table() -> np.ndarray:
 
     def fold(character: str) -> int:
         parts = unicodedata.normalize("NFKD", plain.get(character, character))
-        bases = [part for part in parts if unicodedata.category(part) not in ("Mn", "Mc", "Me", "Cf")]
+        bases = [
+            part for part in parts if unicodedata.category(part) not in ("Mn", "Mc", "Me", "Cf")
+        ]
         if not bases:
             return _DROPPED
         base = bases[0] if len(bases) == 1 else character

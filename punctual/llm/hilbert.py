@@ -22,7 +22,9 @@ class Curve:
         width = sample.shape[1]
         axes = np.linalg.qr(random.normal(size=(width, min(_AXES, width))))[0]
         spread = (sample @ axes).std(axis=0).mean() or 1.0
-        return cls(sample.mean(axis=0), axes / spread, random.uniform(0, _LARGEST_SHIFT, axes.shape[1]))
+        return cls(
+            sample.mean(axis=0), axes / spread, random.uniform(0, _LARGEST_SHIFT, axes.shape[1])
+        )
 
     def keys(self, points: np.ndarray) -> np.ndarray:
         """A row of bytes per point, which sort in the order of the curve."""

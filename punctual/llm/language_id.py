@@ -60,7 +60,7 @@ class LanguageModel:
         n_words = sum_by_text(np.ones(len(words)))
         best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         if self.languages:
-            # Words are not independent, so evidence is let to grow only with the root of their number.
+            # Words are not independent, so evidence grows only with the root of their number.
             evidence = np.stack([sum_by_text(gains) for gains in self._word_gains(words)])
             evidence = evidence[:, n_words > 0] / np.sqrt(n_words[n_words > 0])
             best[n_words > 0] = evidence.argmax(axis=0)
@@ -199,7 +199,9 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words, word_nos, words_per_chunk = _words_in(chunks)
             chunk_uses = np.repeat(np.bincount(uses, minlength=len(chunks)), words_per_chunk)
             counts = np.bincount(word_nos, chunk_uses, len(words)).astype(np.int64)
-            yield pa.record_batch({"lang": pa.repeat(lang, len(words)), "word": words, "uses": counts})
+            yield pa.record_batch(
+                {"lang": pa.repeat(lang, len(words)), "word": words, "uses": counts}
+            )
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -156,8 +156,12 @@ def _fit(
     weights, bias = first.copy(), first_bias
     log_odds = bias + np.bincount(text, weights[term] * value, len(toxic))
     for _ in range(_SWEEPS):
-        slopes = np.bincount(term, (probability(log_odds) - toxic)[text] * value, len(first)) + lasso
-        newcomers = np.argsort(np.where(weights > 0, 0, slopes), kind="stable")[:_NEW_TERMS_PER_SWEEP]
+        slopes = np.bincount(
+            term, (probability(log_odds) - toxic)[text] * value, len(first)
+        ) + lasso
+        newcomers = np.argsort(
+            np.where(weights > 0, 0, slopes), kind="stable"
+        )[:_NEW_TERMS_PER_SWEEP]
         for number in [*np.flatnonzero(weights), *newcomers]:
             own = slice(bounds[number], bounds[number + 1])
             chances = probability(log_odds[text[own]])

@@ -26,7 +26,10 @@ NOTICES = (
     ),
     ("lgpl", "GNU Lesser General Public License"),
     ("agpl", "GNU Affero General Public License"),
-    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    (
+        "mpl-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    ),
     (
         "bsd",
         "Redistribution and use in source and binary forms, with or without modification, are"

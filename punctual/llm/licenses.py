@@ -59,7 +59,7 @@ def find_licenses(
 def contained_templates(
     texts: DataFrame, templates: Sequence[tuple[str, str]], threshold: float
 ) -> DataFrame:
-    """One row per block and template that it contains: `text_id`, `word`, `label`, `containment`."""
+    """Per block and template that it contains: `text_id`, `word`, `label`, `containment`."""
     spark = texts.sparkSession
     index_bytes = _INDEX_BYTES_PER_CHARACTER * sum(len(label + text) for label, text in templates)
     is_small = index_bytes <= broadcast_limit(spark)
@@ -94,8 +94,11 @@ def contained_templates(
 
     # Prefix filter: a block that lacks all of a template's rarest tokens cannot hold enough.
     prefixes = wanted.selectExpr(
-        "template_id", "needed", "explode(slice(wanted, 1, int(size(wanted) - needed + 1))) AS token"
+        "template_id",
+        "needed",
+        "explode(slice(wanted, 1, int(size(wanted) - needed + 1))) AS token",
     )
+    # Length and positional filters: enough tokens in all, and from the first shared one on.
     is_long_enough = "size(held) >= needed"
     has_enough_left = "size(held) - position >= needed"
     return (

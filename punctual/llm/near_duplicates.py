@@ -57,7 +57,7 @@ def drop_near_duplicates(
     band_rows: int = 5,
     tile_shingles: int = 500_000,
 ) -> DataFrame:
-    """Exactly one row, unchanged, of each of the `near_duplicate_classes`: one with its least id."""
+    """Of each of the `near_duplicate_classes`, exactly one row with its least id, unchanged."""
     classed = _classify(docs, threshold, shingle_words, bands, band_rows, tile_shingles)
     firsts = classed.where("class_size > 1 AND doc_id <=> class_id").dropDuplicates(["root"])
     return restore(classed.where("class_size = 1").unionByName(firsts), docs)
@@ -72,7 +72,7 @@ def _classify(
     members = _with_shingles(_neighbourhoods(nodes), nodes, texts, width)
     roots = _verify(members, threshold, tile_shingles)
 
-    rooted = nodes.drop("bands").join(roots, "node", "left").withColumn("root", F.nvl("root", "node"))
+    rooted = nodes.join(roots, "node", "left").withColumn("root", F.nvl("root", "node"))
     classes = rooted.groupBy("root").agg(*exprs("min(first_id) class_id", "sum(copies) class_size"))
     repeated = join_back(rooted, classes.where("class_size > 1"), ["root"])
     repeated = stage(repeated.select("text_id", "root", "class_id", "class_size"), "classes")
@@ -131,7 +131,8 @@ def _with_shingles(members: DataFrame, nodes: DataFrame, texts: DataFrame, width
             )
 
     wanted = stage(members.join(nodes.select("node", "text_id"), "node"), "members")
-    once = look_up(texts, wanted, "text_id").select("node", "hub", "text").dropDuplicates(["node", "hub"])
+    copies = look_up(texts, wanted, "text_id").select("node", "hub", "text")
+    once = copies.dropDuplicates(["node", "hub"])
     schema = "node long, hub long, load long, hashes array<long>, counts array<int>"
     return stage(once.mapInArrow(shingle, schema), "shingles")
 
@@ -182,9 +183,8 @@ def _unsettled_tiles(crowds: DataFrame, tile_shingles: int) -> DataFrame:
     return (
         look_up(crowds, plans, "hub")
         .selectExpr("*", f"{own} AS own", f"explode({others}) AS other")
-        .selectExpr(
-            "hub", "least(own, other) lane", "greatest(own, other) other_lane", "root", "hashes", "counts"
-        )
+        .selectExpr("*", "least(own, other) AS lane", "greatest(own, other) AS other_lane")
+        .select("hub", "lane", "other_lane", "root", "hashes", "counts")
     )
 
 
@@ -204,7 +204,9 @@ def _link(tiles: DataFrame, threshold: float) -> DataFrame:
                 for merged in merge_classes(shingles, tile["root"].to_numpy(), threshold):
                     nodes += merged[1:]
                     roots += merged[:1] * (len(merged) - 1)
-            yield pa.record_batch({"node": pa.array(nodes, "int64"), "root": pa.array(roots, "int64")})
+            yield pa.record_batch(
+                {"node": pa.array(nodes, "int64"), "root": pa.array(roots, "int64")}
+            )
 
     in_tiles = tiles.repartition(*keys).sortWithinPartitions(*keys)
     return in_tiles.mapInArrow(link, "node long, root long")

@@ -83,7 +83,7 @@ def _places(search: Search, n_curves: int, fit_rows: int, seed: int) -> DataFram
     longest = search.rows.selectExpr(f"sqrt(max({squared}))").first()[0]
 
     def on_sphere(embeddings: pa.Array, is_query: np.ndarray | bool) -> np.ndarray:
-        """One more axis makes the largest inner product the nearest point (Bachrach et al., 2014)."""
+        """With one more axis, the largest inner product is nearest (Bachrach et al., 2014)."""
         points = matrix(embeddings, width + 1)
         points /= np.where(is_query, np.linalg.norm(points, axis=1), longest)[:, None]
         points[:, -1] = np.sqrt(np.maximum(1 - np.square(points).sum(axis=1), 0))
@@ -115,14 +115,16 @@ def _places(search: Search, n_curves: int, fit_rows: int, seed: int) -> DataFram
     )
 
 
-def _measure_window(search: Search, places: DataFrame, recall: float, n_tests: int, seed: int) -> int:
-    """How far test queries must look, on the best curve for each, for `recall` of their neighbours."""
+def _measure_window(
+    search: Search, places: DataFrame, recall: float, n_tests: int, seed: int
+) -> int:
+    """How far test queries must look to find `recall` of their neighbours on some curve."""
     tests, width, k = _sample(search.queries, n_tests, seed), search.width, search.k
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_exact_hits(tests, batch, width, k + 1) for batch in batches)
 
-    asked = places.sparkSession.createDataFrame(tests.select(["vec_id", "probe"])).toDF("query_id", "probe")
+    asked = places.sparkSession.createDataFrame(tests).selectExpr("vec_id AS query_id", "probe")
     truth = merge_hits(search.rows.mapInArrow(brute_force, _HITS), k + 1)
     pairs = truth.selectExpr("probe", "explode(ids) AS vec_id").join(F.broadcast(asked), "probe")
     origins = places.where("is_query").selectExpr("vec_id AS probe", "curve", "place AS origin")
@@ -141,7 +143,9 @@ def _sample(vectors: DataFrame, size: int, seed: int) -> pa.Table:
     return vectors.orderBy(F.xxhash64(F.lit(seed), "vec_id")).limit(size).toArrow()
 
 
-def _exact_hits(probes: pa.Table, rows: pa.Table | pa.RecordBatch, width: int, k: int) -> pa.RecordBatch:
+def _exact_hits(
+    probes: pa.Table, rows: pa.Table | pa.RecordBatch, width: int, k: int
+) -> pa.RecordBatch:
     asked, offered = matrix(probes["embedding"], width), matrix(rows["embedding"], width)
     found = [np.zeros((2, 0), np.int64)]
     for start in range(0, len(asked) if len(offered) else 0, _QUERIES_AT_ONCE):

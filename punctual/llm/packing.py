@@ -1,4 +1,4 @@
-"""Hierarchical multi-length packing (Yao et al., 2025, "Hierarchical Balance Packing").
+"""Hierarchical multi-length packing of documents into training sequences (Yao et al., 2025).
 
 Every piece of a document is routed to the shortest context size that holds it. Each tier is packed
 on its own, longest first, and its gaps are filled from the shorter tiers. Short documents thus end
@@ -60,8 +60,9 @@ def pack_documents(
             pool["length"].to_numpy(), contexts, workers
         )
         first_id = pool["pool"][0].as_py() * pieces_per_pool
+        places = first_id + sequence, offset, context, first_id + step, worker
         placed = pool.drop_columns(["lot", "total_before", "pool"])
-        for name, values in zip(_PLACE, (first_id + sequence, offset, context, first_id + step, worker)):
+        for name, values in zip(_PLACE, places):
             placed = placed.append_column(name, pa.array(values, pa.int64()))
         return placed
 
@@ -137,9 +138,10 @@ def place_pieces(lengths: np.ndarray, contexts: Sequence[int], workers: int) ->
         sequences.sort(key=lambda pieces: -np.square(lengths[pieces]).sum())
         for rank, pieces in enumerate(sequences):
             # Dealing back and forth evens out the falling cost of attention among the workers.
-            lap, seat = divmod(rank % per_step, workers)
+            step, turn = divmod(rank, per_step)
+            lap, seat = divmod(turn, workers)
             worker = workers - 1 - seat if lap % 2 else seat
-            places[:, pieces] = [[sequence], [0], [context], [first_step + rank // per_step], [worker]]
+            places[:, pieces] = [[sequence], [0], [context], [first_step + step], [worker]]
             places[1, pieces] = offsets(lengths[pieces])[:-1]
             sequence += 1
         first_step += ceil(len(sequences) / per_step)
@@ -173,7 +175,7 @@ class _Stock:
         return pieces
 
     def _longer_of_pair(self, room: int) -> int:
-        """Of two lengths that add up to `room`, prefer plentiful ones, which spares scarce fillers."""
+        """Of two lengths that add up to `room`, prefer plentiful ones to spare scarce fillers."""
         counts = self._counts[: room + 1]
         pairs = np.minimum(counts, counts[::-1])
         if room % 2 == 0:

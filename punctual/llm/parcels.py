@@ -21,11 +21,12 @@ def wrap(kind: str, layout: np.dtype, bucket: np.ndarray, **fields: np.ndarray)
     firsts = np.flatnonzero(starts_run(bucket[order]))
     bounds = np.append(firsts, len(order)) * layout.itemsize
     buffers = [None, pa.py_buffer(bounds), pa.py_buffer(records.view(np.uint8))]
+    wrapped = pa.Array.from_buffers(pa.large_binary(), len(firsts), buffers)
     return pa.record_batch(
         {
             "bucket": bucket[order[firsts]].astype(np.int64),
             "kind": pa.repeat(kind, len(firsts)),
-            "records": pa.Array.from_buffers(pa.large_binary(), len(firsts), buffers).cast("binary"),
+            "records": wrapped.cast("binary"),
         }
     )
 

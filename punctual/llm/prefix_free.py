@@ -6,11 +6,13 @@ parsed alike wherever they stand. This choice of them (Edgar, 2021) also leaves
 string of the length sought holds a whole phrase, and is said to belong to the first that it holds.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh3_64_intdigest
 
 from punctual.llm.arrays import offsets, owners, ranges, starts_run
 
@@ -61,9 +63,12 @@ class Parse:
     def text_end(self) -> np.ndarray:
         return self.text_bounds[self.text + 1]
 
-    def substrings(self, starts: np.ndarray, ends: np.ndarray):
+    def substrings(self, starts: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
         return map(self.data.__getitem__, map(slice, memoryview(starts), memoryview(ends)))
 
+    def fingerprints(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return np.fromiter(map(xxh3_64_intdigest, self.substrings(starts, ends)), np.uint64)
+
     def surroundings(self, phrases: np.ndarray, latest: np.ndarray, length: int) -> np.ndarray:
         """A row of bytes per phrase: those of its strings up to the one that starts at `latest`.
 

@@ -70,8 +70,10 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's language, by a model that has not seen the quarter that is `held_out`."""
     docs = read_table(spark, folder, "documents")
     held_out = _fold(4) == 2
-    identified = identify_language(_texts(spark, folder), train_language_model(docs.where(~held_out)))
-    return identified.select("doc_id", held_out.eqNullSafe(True).alias("held_out"), "lang_pred", "score")
+    model = train_language_model(docs.where(~held_out))
+    return identify_language(_texts(spark, folder), model).select(
+        "doc_id", held_out.eqNullSafe(True).alias("held_out"), "lang_pred", "score"
+    )
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

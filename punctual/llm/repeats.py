@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest, xxh3_128_digest
+from xxhash import xxh3_128_digest
 
 from punctual.llm.arrays import even_cuts, offsets, ranges, starts_run, text_slices
 from punctual.llm.frames import digest
@@ -52,8 +52,9 @@ def remove_repeats(docs: DataFrame, length: int = 200, max_contexts: int = 2048)
     if length < SHORTEST_LENGTH:
         raise ValueError(f"length must be at least {SHORTEST_LENGTH}")
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    key = digest(F.concat(F.concat_ws("", "doc_id", F.lit(":")).cast("binary"), text))
-    texts = docs.select("doc_id", F.substring(key, 1, _KEY.itemsize).alias("key"), text.alias("text"))
+    named = F.concat(F.concat_ws("", "doc_id", F.lit(":")).cast("binary"), text)
+    key = F.substring(digest(named), 1, _KEY.itemsize)
+    texts = docs.select("doc_id", key.alias("key"), text.alias("text"))
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     search = _Search(length, max_contexts, max(partitions, n_bytes // _TEXT_BYTES_PER_BUCKET))
@@ -62,7 +63,9 @@ def remove_repeats(docs: DataFrame, length: int = 200, max_contexts: int = 2048)
         spread(texts.drop("doc_id"))
         .mapInArrow(search.list_phrases, PARCEL)
         .groupBy("bucket")
-        .applyInArrow(lambda parcels: search.judge(parcels), "key binary, no int, count int, state int")
+        .applyInArrow(
+            lambda parcels: search.judge(parcels), "key binary, no int, count int, state int"
+        )
         .groupBy("key")
         .agg(F.expr("collect_set(struct(no, count, state)) AS verdicts"))
     )
@@ -89,16 +92,15 @@ def _maximal_runs(spans: DataFrame) -> DataFrame:
 
 
 def _cut_out(texts: DataFrame) -> DataFrame:
-    between = (
-        "zip_with(array(0) || end, start || array(length(bytes)),"
-        " (from, to) -> string(substring(bytes, from + 1, to - from)))"
-    )
+    between = """zip_with(array(0) || end, start || array(length(bytes)),
+        (from, to) -> string(substring(bytes, from + 1, to - from)))"""
+    # Binding the text to a name copies it out of its row once, and not once per span.
+    kept = f"transform(array(text), bytes -> binary(array_join({between}, '')))[0]"
     return texts.selectExpr(
         "doc_id",
         "bigint(length(text)) AS n_bytes",
         "nvl(arrays_zip(start, end), array()) AS removed",
-        f"if(start IS NULL, text, transform(array(text), bytes -> binary(array_join({between}, '')))[0])"
-        " AS kept",
+        f"if(start IS NULL, text, {kept}) AS kept",
     )
 
 
@@ -114,13 +116,13 @@ class _Search:
         """Send a use of each phrase and context to the dictionary, and judge the others at once."""
         for batch in text_slices(batches):
             parse = Parse.of(batch["text"], self.length)
-            key, no = _keys(batch)[parse.text], np.arange(len(parse.text)) - parse.first_phrases[parse.text]
+            key = _keys(batch)[parse.text]
+            no = np.arange(len(key)) - parse.first_phrases[parse.text]
             context_end = np.minimum(parse.start + self.length, parse.text_end)
-            phrase, context = (
-                np.fromiter(map(xxh3_64_intdigest, parse.substrings(*bounds)), np.uint64)
-                for bounds in ((parse.start, parse.end), (parse.earliest, context_end))
-            )
+            phrase = parse.fingerprints(parse.start, parse.end)
+            context = parse.fingerprints(parse.earliest, context_end)
             tally = _Tally(phrase, context)
+            # So many contexts in one slice alone mark a phrase as crowded before any is shuffled.
             is_crowded = tally.per_phrase(tally.leads_context) ** 2 > self.max_contexts
             state = _REPEATED * tally.repeats | _TO_COUNT * (is_crowded & tally.leads_context)
             sent = np.where(is_crowded, tally.leads_phrase, tally.leads_context)
@@ -130,7 +132,8 @@ class _Search:
             runs = np.flatnonzero(starts_run(parse.text, state, sent))
             count = np.diff(runs, append=len(sent))[~sent[runs]]
             runs = runs[~sent[runs]]
-            yield wrap("verdict", _VERDICT, parse.text[runs] % self.buckets, count=count, **_take(fields, runs))
+            bucket = parse.text[runs] % self.buckets
+            yield wrap("verdict", _VERDICT, bucket, count=count, **_take(fields, runs))
 
     def judge(self, parcels: pa.Table) -> pa.Table:
         """The `state` of `count` phrases from number `no` of a text, unless they are unique."""
@@ -138,9 +141,10 @@ class _Search:
         tally = _Tally(uses["phrase"], uses["context"])
         repeats = tally.repeats | (uses["state"] & _REPEATED > 0)
         contexts = tally.per_phrase(tally.leads_context)
-        is_crowded = (tally.per_phrase(uses["state"] & _TO_COUNT) > 0) | (contexts > self.max_contexts)
+        is_marked = tally.per_phrase(uses["state"] & _TO_COUNT) > 0
         in_doubt = (contexts > 1) & (tally.per_phrase(~repeats) > 0)
-        state = _REPEATED * repeats | np.where(is_crowded, _TO_COUNT, _TO_SORT * in_doubt) * tally.leads_context
+        to_do = np.where(is_marked | (contexts > self.max_contexts), _TO_COUNT, _TO_SORT * in_doubt)
+        state = _REPEATED * repeats | to_do * tally.leads_context
         uses, known = uses[state > 0], unwrap(parcels, "verdict", _VERDICT)
         return _rows(
             np.concatenate([uses["key"], known["key"]]),
@@ -154,18 +158,17 @@ class _Search:
         for batch in text_slices(batches):
             batch = batch.take(np.unique(_keys(batch), return_index=True)[1])
             parse, keys = Parse.of(batch["text"], self.length), _keys(batch)
-            no, count, told = (field.to_numpy() for field in batch["verdicts"].flatten().flatten())
-            first = parse.first_phrases[pc.list_parent_indices(batch["verdicts"]).to_numpy()] + no
-            state = np.zeros(len(parse.text), np.uint8)
-            np.bitwise_or.at(state, ranges(first, count), np.repeat(told.astype(np.uint8), count))
+            state = _states(parse, batch["verdicts"])
 
             # A string that reaches to the end of a unique phrase is unique too.
             stop = np.where(state == 0, parse.end - 1, parse.text_end)
             latest = np.minimum(parse.start, np.minimum.accumulate(stop[::-1])[::-1] - self.length)
             state[latest < parse.earliest] = 0
 
-            repeated, to_sort, to_count = (np.flatnonzero(state & bit) for bit in (_REPEATED, _TO_SORT, _TO_COUNT))
-            yield self._wrap_spans(parse, keys, parse.text[repeated], parse.earliest[repeated], latest[repeated])
+            repeated = state & _REPEATED > 0
+            spans = parse.text[repeated], parse.earliest[repeated], latest[repeated]
+            yield self._wrap_spans(parse, keys, *spans)
+            to_sort, to_count = np.flatnonzero(state & _TO_SORT), np.flatnonzero(state & _TO_COUNT)
             yield self._wrap_excerpts(parse, keys, to_sort, latest[to_sort])
             n_strings = latest[to_count] - parse.earliest[to_count] + 1
             for cut in even_cuts(n_strings, 4 * _STRINGS_AT_ONCE):
@@ -179,19 +182,23 @@ class _Search:
         found = [
             (known["key"], known["start"], known["end"]),
             (strings["key"], strings["start"], strings["start"] + self.length),
+            *self._sort_suffixes(unwrap(parcels, "excerpt", self._excerpt)),
         ]
-        excerpts = unwrap(parcels, "excerpt", self._excerpt)
+        keys, starts, ends = map(np.concatenate, zip(*found))
+        return _rows(keys, start=starts, end=ends)
+
+    def _sort_suffixes(self, excerpts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Keys, starts and ends of the repeats among excerpts, some whole phrases at a time."""
         order = np.argsort(excerpts["phrase"])
         firsts = np.append(np.flatnonzero(starts_run(excerpts["phrase"][order])), len(order))
         n_strings = offsets((excerpts["most_lead"] - excerpts["least_lead"] + 1)[order])
         for cut in even_cuts(np.diff(n_strings[firsts]), _STRINGS_AT_ONCE):
             some = excerpts[order[firsts[cut.start] : firsts[cut.stop]]]
-            row, lead = repeated_strings(some["bytes"], some["least_lead"], some["most_lead"], self.length)
+            leads = some["least_lead"], some["most_lead"]
+            row, lead = repeated_strings(some["bytes"], *leads, self.length)
             starts = (some["start"][row] - lead)[::-1]
             row, starts, ends = _joined(row[::-1], starts, starts + self.length)
-            found.append((some["key"][row], starts, ends))
-        keys, starts, ends = map(np.concatenate, zip(*found))
-        return _rows(keys, start=starts, end=ends)
+            yield some["key"][row], starts, ends
 
     @property
     def _excerpt(self) -> np.dtype:
@@ -200,17 +207,23 @@ class _Search:
         return np.dtype([*place, ("least_lead", "i4"), ("most_lead", "i4"), ("bytes", "u1", width)])
 
     def _wrap_spans(
-        self, parse: Parse, keys: np.ndarray, text: np.ndarray, earliest: np.ndarray, latest: np.ndarray
+        self,
+        parse: Parse,
+        keys: np.ndarray,
+        text: np.ndarray,
+        earliest: np.ndarray,
+        latest: np.ndarray,
     ) -> pa.RecordBatch:
         text, start, end = _joined(text, earliest, latest + self.length)
         origin = parse.text_bounds[text]
-        return wrap("span", _SPAN, text % self.buckets, key=keys[text], start=start - origin, end=end - origin)
+        fields = {"key": keys[text], "start": start - origin, "end": end - origin}
+        return wrap("span", _SPAN, text % self.buckets, **fields)
 
     def _wrap_excerpts(
         self, parse: Parse, keys: np.ndarray, phrases: np.ndarray, latest: np.ndarray
     ) -> pa.RecordBatch:
         text, start = parse.text[phrases], parse.start[phrases]
-        phrase = np.fromiter(map(xxh3_64_intdigest, parse.substrings(start, parse.end[phrases])), np.uint64)
+        phrase = parse.fingerprints(start, parse.end[phrases])
         return wrap(
             "excerpt",
             self._excerpt,
@@ -226,13 +239,15 @@ class _Search:
     def _wrap_strings(
         self, parse: Parse, keys: np.ndarray, phrases: np.ndarray, n_strings: np.ndarray
     ) -> Iterator[pa.RecordBatch]:
-        text, start = np.repeat(parse.text[phrases], n_strings), ranges(parse.earliest[phrases], n_strings)
+        text = np.repeat(parse.text[phrases], n_strings)
+        start = ranges(parse.earliest[phrases], n_strings)
         digests = b"".join(map(xxh3_128_digest, parse.substrings(start, start + self.length)))
         high, low = np.frombuffer(digests, np.uint64).reshape(-1, 2).T
         tally = _Tally(high, low)
         repeats, sent = tally.repeats, tally.leads_context
         yield self._wrap_spans(parse, keys, text[repeats], start[repeats], start[repeats])
-        fields = {"high": high, "low": low, "key": keys[text], "start": start - parse.text_bounds[text]}
+        origin = parse.text_bounds[text]
+        fields = {"high": high, "low": low, "key": keys[text], "start": start - origin}
         yield wrap("string", _STRING, high[sent] % self.buckets, **_take(fields, sent))
 
 
@@ -254,6 +269,15 @@ class _Tally:
         return np.bincount(self._phrase_no, values)[self._phrase_no]
 
 
+def _states(parse: Parse, verdicts: pa.ListArray) -> np.ndarray:
+    """The state of each phrase, from each text's list of verdicts on runs of its phrases."""
+    no, count, told = (field.to_numpy() for field in verdicts.flatten().flatten())
+    first = parse.first_phrases[pc.list_parent_indices(verdicts).to_numpy()] + no
+    state = np.zeros(len(parse.text), np.uint8)
+    np.bitwise_or.at(state, ranges(first, count), np.repeat(told.astype(np.uint8), count))
+    return state
+
+
 def _joined(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     """Merge the spans that touch, given that starts and ends both rise within a text."""
     opens = starts_run(text)
@@ -270,6 +294,7 @@ def _take(fields: dict[str, np.ndarray], rows: np.ndarray) -> dict[str, np.ndarr
 
 
 def _rows(keys: np.ndarray, **numbers: np.ndarray) -> pa.Table:
-    fixed = pa.Array.from_buffers(pa.binary(_KEY.itemsize), len(keys), [None, pa.py_buffer(keys.tobytes())])
+    buffers = [None, pa.py_buffer(keys.tobytes())]
+    fixed = pa.Array.from_buffers(pa.binary(_KEY.itemsize), len(keys), buffers)
     columns = {name: values.astype(np.int32) for name, values in numbers.items()}
     return pa.table({"key": fixed.cast("binary"), **columns})

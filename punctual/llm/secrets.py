@@ -36,7 +36,7 @@ class BlobLedger:
 
     def entries(self) -> DataFrame:
         if not self._folder.exists():
-            return self._spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{_ENTRY}>>")))
+            return self._spark.createDataFrame([], _ENTRY).limit(0)
         return self._spark.read.schema(_ENTRY).parquet(self._folder.path)
 
     def scan(self, versions: DataFrame) -> None:
@@ -94,7 +94,8 @@ class BlobLedger:
             .groupBy("blob_id")
             .agg(secrets.alias("secrets"))
         )
-        paths = join_back(carry(versions, blob_id=digest(whole_text())), tainted, ["blob_id"], "left")
+        paths = carry(versions, blob_id=digest(whole_text()))
+        paths = join_back(paths, tainted, ["blob_id"], "left")
         paths = paths.withColumn("secrets", F.coalesce("secrets", F.array()))
         return restore(paths, versions, "secrets")
 
@@ -153,7 +154,7 @@ def _running_sums(values: Column) -> Column:
     """Prefix sums by doubling. Appending to an array would be quadratic in a dump of keys."""
 
     def add_earlier(sums: Column, reach: Column) -> Column:
-        added = F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+        added = F.transform(sums, lambda own, at: own + F.nvl(F.get(sums, at - reach), F.lit(0)))
         return F.when(reach < F.size(sums), added).otherwise(sums)
 
     return F.aggregate(F.lit([2**power for power in range(31)]), values, add_earlier)

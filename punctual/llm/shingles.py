@@ -32,10 +32,11 @@ class Shingles:
         """Words are lower-cased and end at white space. Fewer than `width` make one shingle."""
         words, uses, n_words = split_words(pc.utf8_lower(texts))
         encoded = words.cast(pa.large_binary()).to_pylist()
+        word_hashes = np.fromiter(map(xxh3_64_intdigest, encoded), np.uint64)
         padded = np.maximum(n_words, width)
         starts = offsets(padded)
         sequence = np.zeros(starts[-1], np.uint64)
-        sequence[ranges(starts[:-1], n_words)] = np.fromiter(map(xxh3_64_intdigest, encoded), np.uint64)[uses]
+        sequence[ranges(starts[:-1], n_words)] = word_hashes[uses]
         rolled = np.zeros(len(sequence) - width + 1, np.uint64)
         for step in range(width):
             rolled *= _STEP
@@ -133,7 +134,8 @@ def merge_classes(shingles: Shingles, classes: np.ndarray, threshold: float) ->
             frontier += waiting[joins].tolist()
             waiting = waiting[~joins]
             rows = ranges(bounds[waiting], sizes[waiting])
-            waiting_ids, waiting_shares, waiting_bounds = ids[rows], shares[rows], offsets(sizes[waiting])
+            waiting_ids, waiting_shares = ids[rows], shares[rows]
+            waiting_bounds = offsets(sizes[waiting])
     yield sorted(merged)
 
 

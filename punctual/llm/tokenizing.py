@@ -12,7 +12,7 @@ from punctual.llm.arrays import offsets, split_words
 
 _ID = np.dtype("<u4")
 _CACHED_WORDS = 1_000_000
-_WORDS_PER_CALL = 256
+_LINE_WORDS = 256
 _TEXTS_PER_CALL = 64
 
 # The steps of the public lower-case BPE with word ends. White space never changes its ids.
@@ -73,14 +73,17 @@ class WordEncoder(TextEncoder):
         )
         vocabulary = self._tokenizer.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self._ends_word[[id for token, id in vocabulary.items() if token.endswith(_WORD_END)]] = True
+        for token, number in vocabulary.items():
+            self._ends_word[number] = token.endswith(_WORD_END)
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, uses, words_per_text = split_words(texts)
         is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
-        mark = pc.if_else(pc.ends_with(words, "."), ".", pc.if_else(pc.ends_with(words, ","), ",", ""))
-        stems = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words, ".,")), "").dictionary_encode()
+        comma = pc.if_else(pc.ends_with(words, ","), ",", "")
+        mark = pc.if_else(pc.ends_with(words, "."), ".", comma)
+        letters = pc.utf8_lower(pc.ascii_rtrim(words, ".,"))
+        stems = pc.if_else(is_plain, letters, "").dictionary_encode()
         rests = pc.if_else(is_plain, mark, words).dictionary_encode()
         packed = pc.binary_join_element_wise(
             self._merged(stems.dictionary.to_pylist()).take(stems.indices),
@@ -95,9 +98,9 @@ class WordEncoder(TextEncoder):
             self._known.clear()
         self._known[""] = b""
         new = [stem for stem in stems if stem not in self._known]
-        lines = [" ".join(new[at : at + _WORDS_PER_CALL]) for at in range(0, len(new), _WORDS_PER_CALL)]
-        encodings = (self._merger.encode_batch_fast([line], add_special_tokens=False) for line in lines)
-        ids = np.fromiter(chain.from_iterable(encoding.ids for (encoding,) in encodings), _ID)
+        lines = (" ".join(new[at : at + _LINE_WORDS]) for at in range(0, len(new), _LINE_WORDS))
+        encodings = (self._merger.encode_batch_fast([line])[0] for line in lines)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), _ID)
         ends = ((np.flatnonzero(self._ends_word[ids]) + 1) * _ID.itemsize).tolist()
         data = ids.tobytes()
         self._known.update(zip(new, (data[a:b] for a, b in zip([0, *ends], ends)), strict=True))
@@ -107,13 +110,13 @@ class WordEncoder(TextEncoder):
 def encoder_for(definition: str) -> type[TextEncoder]:
     """The fastest encoder that gives exactly the ids of the tokenizer."""
     parts = json.loads(definition)
-    model = parts["model"]
+    model, added = parts["model"], [token["content"] for token in parts["added_tokens"]]
     is_word_bpe = (
         (parts["normalizer"] or {}).get("normalizers") == _WORD_BPE_NORMALIZERS
         and (parts["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_BPE_SPLITTERS
         and model.get("end_of_word_suffix") == _WORD_END
         and not model.get("dropout")
-        and all(token["content"][0] == "<" and " " not in token["content"] for token in parts["added_tokens"])
+        and all(token.startswith("<") and " " not in token for token in added)
     )
     return WordEncoder if is_word_bpe else TextEncoder
 

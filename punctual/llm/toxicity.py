@@ -57,7 +57,9 @@ _SHORT_TEXT_WORDS = 100
 class Lexicon:
     """The log odds of toxicity are `bias` plus each term's weight times its `strength`."""
 
-    weights: Mapping[str, float] = field(default_factory=lambda: dict.fromkeys(INSULTS, INSULT_WEIGHT))
+    weights: Mapping[str, float] = field(
+        default_factory=lambda: dict.fromkeys(INSULTS, INSULT_WEIGHT)
+    )
     exceptions: Sequence[str] = EXCEPTIONS
     bias: float = -3.0
     length_power: float = 0.5
@@ -119,7 +121,7 @@ class TermMatcher:
 
 
 def flatten_matches(matched: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, ...]:
-    """From `TermMatcher.match`, per text and term: the text, term, matches and words of the text."""
+    """For each term that a text has: the text, the term, its matches and the text's words."""
     text = pc.list_parent_indices(matched["terms"]).to_numpy()
     term, matches = (pc.list_flatten(matched[name]).to_numpy() for name in ("terms", "matches"))
     return text, term, matches, matched["n_words"].to_numpy()[text]

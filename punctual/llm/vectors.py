@@ -41,12 +41,18 @@ class Search:
         copy_no = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
         rows = _one_per_id(vectors).withColumn("copy_no", copy_no).where(f"copy_no <= {k + 1}")
         rows = stage(rows.drop("copy_no"), "vectors")
-        queries = _one_per_id(queries).withColumn("vector", digest(F.col("embedding").cast("string")))
+        queries = _one_per_id(queries).withColumn(
+            "vector", digest(F.col("embedding").cast("string"))
+        )
         probes = queries.groupBy("vector").agg(F.min("vec_id").alias("probe"))
         queries = stage(join_back(queries, probes, ["vector"]).drop("vector"), "queries")
         both = rows.unionByName(queries, allowMissingColumns=True)
         sizes = both.agg(
-            *exprs("count_if(probe IS NULL)", "count_if(probe = vec_id)", "nvl(max(size(embedding)), 0)")
+            *exprs(
+                "count_if(probe IS NULL)",
+                "count_if(probe = vec_id)",
+                "nvl(max(size(embedding)), 0)",
+            )
         )
         return cls(k, rows, queries, *sizes.first())
 
@@ -76,7 +82,9 @@ def merge_hits(hits: DataFrame, k: int) -> DataFrame:
         unfinished = []
         for batch in batches:
             rows = pa.Table.from_batches([*unfinished, batch])
-            probes = np.repeat(rows["probe"].to_numpy(), pc.list_value_length(rows["ids"]).to_numpy())
+            probes = np.repeat(
+                rows["probe"].to_numpy(), pc.list_value_length(rows["ids"]).to_numpy()
+            )
             flat = (pc.list_flatten(rows[name]).to_numpy() for name in ("ids", "scores"))
             merged = best_hits(probes, *flat, k).cast(batch.schema)
             yield merged[:-1]
@@ -102,7 +110,9 @@ def best_hits(probes: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -
     )
 
 
-def matrix(embeddings: pa.Array | pa.ChunkedArray, width: int, kind: type = np.float64) -> np.ndarray:
+def matrix(
+    embeddings: pa.Array | pa.ChunkedArray, width: int, kind: type = np.float64
+) -> np.ndarray:
     """A row per vector, padded with zeros."""
     rows = np.zeros((len(embeddings), width), kind)
     is_given = np.arange(width) < pc.list_value_length(embeddings).to_numpy()[:, None]

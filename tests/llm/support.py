@@ -56,12 +56,16 @@ def tuples(frame: DataFrame, *columns: str) -> Counter:
     return Counter(map(tuple, frame.select(*columns).collect()))
 
 
-def best_by_brute_force(rows: dict[int, np.ndarray], query_ids: Iterable[int], k: int) -> list[tuple]:
+def best_by_brute_force(
+    rows: dict[int, np.ndarray], query_ids: Iterable[int], k: int
+) -> list[tuple]:
     """`query_id`, `rank`, `vec_id` and `score` of each query's largest inner products."""
     ids, points = np.array(list(rows)), np.stack(list(rows.values()))
     found = []
     for query in query_ids:
         scores = np.cumsum(points * rows[query], axis=1)[:, -1]
         others = [row for row in np.lexsort((ids, -scores)) if ids[row] != query][:k]
-        found += [(query, rank, ids[row].item(), scores[row].item()) for rank, row in enumerate(others, 1)]
+        found += [
+            (query, rank, ids[row].item(), scores[row].item()) for rank, row in enumerate(others, 1)
+        ]
     return found

@@ -53,7 +53,10 @@ def test_the_model_keeps_to_its_size(spark, labelled):
     small = train_language_model(labelled, max_features=180)
     assert len(small.features) <= 180
     unseen = [{"text": prose(30, 1000, parts), "lang": lang} for lang, parts in SYLLABLES.items()]
-    assert all(row.lang == row.lang_pred for row in identify_language(documents(spark, unseen), small).collect())
+    assert all(
+        row.lang == row.lang_pred
+        for row in identify_language(documents(spark, unseen), small).collect()
+    )
 
 
 def test_without_labels_nothing_is_identified(spark):
@@ -66,6 +69,8 @@ def test_without_labels_nothing_is_identified(spark):
 def test_the_query_is_right_on_held_out_documents(spark, sample):
     truth = {row["doc_id"]: row["lang"] for row in read_rows(sample, "documents")}
     found = language_id(spark, sample).collect()
-    assert {row.doc_id: row.held_out for row in found} == {id: zlib.crc32(b"%d" % id) % 4 == 2 for id in truth}
+    assert {row.doc_id: row.held_out for row in found} == {
+        id: zlib.crc32(b"%d" % id) % 4 == 2 for id in truth
+    }
     hits = [row.lang_pred == truth[row.doc_id] for row in found if row.held_out]
     assert sum(hits) >= 0.99 * len(hits)

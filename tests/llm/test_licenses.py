@@ -49,7 +49,11 @@ def test_finds_every_block_that_comparing_all_would(spark, settings, threshold,
     texts = [
         "MIT LICENSE; mit-license, ÉMIT License mit licenses MİT license General\nPublic_License",
         f"{prose(40_000, 1)} Apache License",
-        *(f"{prose(n, n)} {damaged(text)} {prose(5, n)}" for _, text in NOTICES for n in range(0, 70, 9)),
+        *(
+            f"{prose(n, n)} {damaged(text)} {prose(5, n)}"
+            for _, text in NOTICES
+            for n in range(0, 70, 9)
+        ),
     ]
     rows = with_odd_rows(numbered(texts))
     found = find_licenses(documents(spark, rows), threshold=threshold).collect()
@@ -57,7 +61,9 @@ def test_finds_every_block_that_comparing_all_would(spark, settings, threshold,
     assert Counter(
         (row.doc_id, row.n_words, tuple(map(tuple, row.mentions)), tuple(map(tuple, row.notices)))
         for row in found
-    ) == Counter((id, len(words), mentions_in(words), notices_in(words, threshold)) for id, words in read)
+    ) == Counter(
+        (id, len(words), mentions_in(words), notices_in(words, threshold)) for id, words in read
+    )
     assert {row.word for row in found} == {"mine"}
 
 
@@ -72,7 +78,9 @@ def test_the_query_sums_up_the_sample(spark, sample):
         places = dict(mentions_in(words))
         labels = {*places.values(), *(label for _, label, _ in notices_in(words, 0.8))}
         assert (row.n_words, row.n_base) == (len(words), len(places))
-        assert (row.first_word, row.last_word) == (min(places, default=None), max(places, default=None))
+        assert (row.first_word, row.last_word) == (
+            min(places, default=None), max(places, default=None)
+        )
         assert row.base_labels == ",".join(sorted(set(places.values())))
         assert row.labels == ",".join(sorted(labels))
         assert 0.8 <= row.score <= 1 if labels else row.score == 0

@@ -49,10 +49,14 @@ def assert_meets_targets(planned: list, rows: list[dict]) -> None:
     )
     for source, target in targets_of(sizes).items():
         own, rate = by_source[source], target / max(sizes[source], 1)
-        assert all((row.source_size, row.target) == (sizes[source], pytest.approx(target)) for row in own)
+        assert all(
+            (row.source_size, row.target) == (sizes[source], pytest.approx(target)) for row in own
+        )
         assert {row.copies for row in own} <= {floor(rate), ceil(rate)}
         assert abs(sum(row.copies for row in own) - rate * len(own)) < 1.001
-        assert abs(sum(row.copies * row.size for row in own) - target) <= max(row.size for row in own)
+        assert abs(
+            sum(row.copies * row.size for row in own) - target
+        ) <= max(row.size for row in own)
 
 
 def test_sources_meet_their_targets_alike_under_any_plan(spark, settings):

@@ -16,7 +16,9 @@ from tests.support import read_rows
 
 def shingles_of(text: str | None, width: int = 5) -> Counter:
     words = (text or "").lower().encode().split()
-    return Counter(b" ".join(words[at : at + width]) for at in range(max(len(words) - width + 1, 1)))
+    return Counter(
+        b" ".join(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))
+    )
 
 
 def similarity(x: Counter, y: Counter) -> float:
@@ -25,7 +27,9 @@ def similarity(x: Counter, y: Counter) -> float:
         return 0.0
     a, b = np.array([(x[shingle], y[shingle]) for shingle in x | y]).T
     shared = Counter((x[shingle], y[shingle]) for shingle in x & y)
-    return sum(times / np.maximum(a / in_x, b / in_y).sum() for (in_x, in_y), times in shared.items())
+    return sum(
+        times / np.maximum(a / in_x, b / in_y).sum() for (in_x, in_y), times in shared.items()
+    )
 
 
 def classes_by_brute_force(rows: list[dict]) -> Counter:
@@ -61,22 +65,42 @@ def rows() -> list[dict]:
     weighted = ["spam " * 900 + prose(40, 6), "SPAM\n" * 950 + prose(40, 7)]
     long = [prose(20_000, 8), edited(prose(20_000, 8), 100, 9)]
     short = ["one two", "One  two", "two one"]
-    return with_odd_rows(numbered([*chain, *crowd, *boilerplate, *at_threshold, *weighted, *long, *short]))
+    return with_odd_rows(
+        numbered([*chain, *crowd, *boilerplate, *at_threshold, *weighted, *long, *short])
+    )
 
 
 @pytest.mark.parametrize(("tile_shingles", "broadcast_limit"), [(500_000, 2**27), (3000, 0)])
-def test_classes_are_those_of_comparing_all_pairs(spark, settings, rows, tile_shingles, broadcast_limit):
-    settings({BROADCAST_LIMIT_SETTING: broadcast_limit, "spark.sql.execution.arrow.maxRecordsPerBatch": 50})
+def test_classes_are_those_of_comparing_all_pairs(
+    spark, settings, rows, tile_shingles, broadcast_limit
+):
+    settings(
+        {
+            BROADCAST_LIMIT_SETTING: broadcast_limit,
+            "spark.sql.execution.arrow.maxRecordsPerBatch": 50,
+        }
+    )
     found = near_duplicate_classes(documents(spark, rows), tile_shingles=tile_shingles)
     assert tuples(found, "doc_id", "class_id", "class_size") == classes_by_brute_force(rows)
 
 
 def test_one_whole_row_of_each_class_stays(spark):
     text = prose(100, 0)
-    rows = [(7, text), (7, text), (7, edited(text, 1, 0)), (9, text), (None, text), (None, "a"), (None, "a"), (7, "b")]
+    rows = [
+        (7, text),
+        (7, text),
+        (7, edited(text, 1, 0)),
+        (9, text),
+        (None, text),
+        (None, "a"),
+        (None, "a"),
+        (7, "b"),
+    ]
     docs = documents(spark, [{"doc_id": id, "text": text} for id, text in rows])
     kept = drop_near_duplicates(docs).collect()
-    assert Counter((row.doc_id, len(row.text) > 1) for row in kept) == {(7, True): 1, (None, False): 1, (7, False): 1}
+    assert Counter(
+        (row.doc_id, len(row.text) > 1) for row in kept
+    ) == {(7, True): 1, (None, False): 1, (7, False): 1}
     assert set(kept) <= set(docs.collect())
 
 
@@ -95,4 +119,6 @@ def test_no_documents_give_no_rows(spark):
 
 def test_the_query_classes_the_sample(spark, data_root):
     folder = data_root / "sf0.001"
-    assert tuples(near_duplicates(spark, folder), "*") == classes_by_brute_force(read_rows(folder, "documents"))
+    assert tuples(
+        near_duplicates(spark, folder), "*"
+    ) == classes_by_brute_force(read_rows(folder, "documents"))

@@ -22,7 +22,9 @@ def assert_packs(pieces: list, rows: list[dict]) -> float:
     """Check that each id is in one piece and that sequences have no gaps; return the padding."""
     tokenizer, expected = Tokenizer.from_file(tokenizer_file()), Counter()
     for row in rows:
-        ids = np.array([*tokenizer.encode(row["text"] or "", add_special_tokens=False).ids, 2], "<u4")
+        ids = np.array(
+            [*tokenizer.encode(row["text"] or "", add_special_tokens=False).ids, 2], "<u4"
+        )
         for start in range(0, len(ids), 4096):
             part = ids[start : start + 4096]
             expected[row["doc_id"], start, len(part), zlib.crc32(part), len(ids)] += 1
@@ -35,13 +37,17 @@ def assert_packs(pieces: list, rows: list[dict]) -> float:
         *starts, filled = accumulate((piece.length for piece in own), initial=0)
         assert [piece.offset for piece in own] == starts
         assert filled == own[0].context or filled < own[0].context == 4096
-    return 1 - sum(piece.length for piece in pieces) / sum(own[0].context for own in sequences.values())
+    return 1 - sum(piece.length for piece in pieces) / sum(
+        own[0].context for own in sequences.values()
+    )
 
 
 def test_every_token_is_packed_once_and_can_be_read_back(spark):
     texts = [*(prose(n * 7 % 300, n) for n in range(300)), prose(9000, 0), "a " * 4095, "a " * 4096]
     rows = with_odd_rows(numbered(texts))
-    packed = pack_documents(documents(spark, rows), tokenizer_file(), 2, with_ids=True, pieces_per_pool=120)
+    packed = pack_documents(
+        documents(spark, rows), tokenizer_file(), 2, with_ids=True, pieces_per_pool=120
+    )
     pieces = packed.collect()
     assert assert_packs(pieces, rows) < 0.1
     sequences = {row.sequence_id: row for row in assemble_sequences(packed, pad_id=0).collect()}
@@ -71,13 +77,17 @@ def encoders() -> list[TextEncoder]:
     return [WordEncoder(definition), TextEncoder(definition)]
 
 
-PARTS = ["It", "'s", "Ärger", "ß", "ÿ", "í", "à", "é", "́", "ΟΣ", "<|endoftext|>", *".,  \n\x1c\x859"]
+PARTS = [
+    "It", "'s", "Ärger", "ß", "ÿ", "í", "à", "é", "́", "ΟΣ", "<|endoftext|>", *".,  \n\x1c\x859"
+]
 
 
 @settings(deadline=None)
 @given(st.lists(st.lists(st.sampled_from(PARTS) | st.text(max_size=3)).map("".join), min_size=1))
 def test_encoding_word_by_word_changes_no_id(encoders, texts):
-    by_word, whole = ([part.tolist() for part in encoder.encode(pa.array(texts))] for encoder in encoders)
+    by_word, whole = (
+        [part.tolist() for part in encoder.encode(pa.array(texts))] for encoder in encoders
+    )
     assert by_word == whole
 
 
@@ -91,4 +101,6 @@ def test_no_documents_give_no_rows(spark):
 
 
 def test_the_query_packs_the_sample_with_little_padding(spark, sample):
-    assert assert_packs(sequence_packing(spark, sample).collect(), read_rows(sample, "documents")) < 0.01
+    assert assert_packs(
+        sequence_packing(spark, sample).collect(), read_rows(sample, "documents")
+    ) < 0.01

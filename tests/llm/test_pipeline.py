@@ -13,7 +13,12 @@ from tests.llm.support import DOCUMENT, documents, prose, tuples, with_odd_rows
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     languages = {"aa": "ka lo mi nu pe ra si to vu we", "bb": "schö tz ber ung"}
     clean = [
-        {"doc_id": n, "text": prose(90, n + 10, languages[lang]), "lang": lang, "source": f"s{n % 3}"}
+        {
+            "doc_id": n,
+            "text": prose(90, n + 10, languages[lang]),
+            "lang": lang,
+            "source": f"s{n % 3}",
+        }
         for n, lang in enumerate(["aa", "bb"] * 30)
     ]
     near_copy = {**clean[4], "doc_id": 100, "text": clean[4]["text"] + " kalo"}
@@ -41,6 +46,8 @@ def test_no_documents_give_no_sequences(spark, tmp_path):
 
 def test_a_running_total_splits_a_pile_of_equal_rows(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
-    summed = with_total_before(spark.range(4000).selectExpr("id div 3900 AS kind"), ["kind"], F.lit(2))
+    summed = with_total_before(
+        spark.range(4000).selectExpr("id div 3900 AS kind"), ["kind"], F.lit(2)
+    )
     assert tuples(summed, "kind", "total_before") == {(n // 3900, 2 * n): 1 for n in range(4000)}
     assert len(summed.inputFiles()) == 8

@@ -51,7 +51,15 @@ def test_removes_exactly_the_bytes_of_repeated_strings(spark, max_contexts):
         *(f"{prose(n % 50, 100 + n)} {boilerplate} {prose(n % 7, 300 + n)}" for n in range(120)),
         *(f"{mark}{passage}{mark}" for mark in "<>" for passage in (just_short, just_enough)),
         *(halves, halves[:150], halves[150:]),
-        *("x" * 200, "y" * 201, "ab" * 5000, "\x00" * 230, "é" * 101, f"ä{prose(50, 6)}ä", f"ö{prose(50, 6)}ö"),
+        *(
+            "x" * 200,
+            "y" * 201,
+            "ab" * 5000,
+            "\x00" * 230,
+            "é" * 101,
+            f"ä{prose(50, 6)}ä",
+            f"ö{prose(50, 6)}ö",
+        ),
         f"{long} {long[5000:5400]}",
         long[90_000:91_000].replace("ka lo", "ka la"),
     ]
@@ -65,7 +73,10 @@ def test_is_exact_where_nearly_everything_nearly_repeats(spark):
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.text("ab\x00", min_size=10, max_size=60), min_size=1, max_size=4), st.integers(10, 25))
+@given(
+    st.lists(st.text("ab\x00", min_size=10, max_size=60), min_size=1, max_size=4),
+    st.integers(10, 25),
+)
 def test_suffix_order_alone_finds_every_repeat(parts, length):
     texts = [(part + parts[0] * 2)[number:].encode() for number, part in enumerate(parts)]
     parse = Parse.of(pa.array(texts), length)
@@ -75,7 +86,9 @@ def test_suffix_order_alone_finds_every_repeat(parts, length):
     rows = parse.surroundings(used, latest[used], length)
     row, lead = repeated_strings(rows, start - latest[used], start - parse.earliest[used], length)
     expected = zip(parse.text_bounds, repeat_starts(texts, length))
-    assert sorted(start[row] - lead) == [origin + at for origin, starts in expected for at in starts]
+    assert sorted(start[row] - lead) == [
+        origin + at for origin, starts in expected for at in starts
+    ]
 
 
 def test_no_documents_give_no_rows(spark):

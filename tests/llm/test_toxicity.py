@@ -59,7 +59,9 @@ def test_learns_stems_and_is_not_misled_by_copies(spark):
     docs = documents(spark, with_odd_rows(numbered(toxic + clean)))
     lexicon = learn_lexicon(docs, spark.createDataFrame(labels, LABELS))
     unseen = documents(spark, numbered([f"{prose(30, 77)} gru8xyz", rare]))
-    assert [row.score > 0.5 for row in sorted(score_toxicity(unseen, lexicon).collect())] == [True, False]
+    assert [
+        row.score > 0.5 for row in sorted(score_toxicity(unseen, lexicon).collect())
+    ] == [True, False]
 
 
 def test_without_examples_the_first_lexicon_stays(spark):
@@ -68,7 +70,9 @@ def test_without_examples_the_first_lexicon_stays(spark):
 
 
 def test_an_empty_lexicon_gives_every_text_its_bias(spark):
-    (row,) = score_toxicity(documents(spark, numbered(["idiot"])), Lexicon({}, (), bias=0)).collect()
+    (row,) = score_toxicity(
+        documents(spark, numbered(["idiot"])), Lexicon({}, (), bias=0)
+    ).collect()
     assert row.score == pytest.approx(0.5)
 
 

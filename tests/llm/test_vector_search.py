@@ -32,7 +32,10 @@ def assert_recalls(found, rows: dict[int, np.ndarray], query_ids: range, k: int)
     truth = best_by_brute_force(rows, query_ids, k)
     assert [hit[:2] for hit in hits] == [hit[:2] for hit in truth]
     assert hits == sorted(hits, key=lambda hit: (hit[0], -hit[3], hit[2]))
-    assert all(id != query and score == np.cumsum(rows[query] * rows[id])[-1] for query, _, id, score in hits)
+    assert all(
+        id != query and score == np.cumsum(rows[query] * rows[id])[-1]
+        for query, _, id, score in hits
+    )
     assert len({hit[::2] for hit in hits} & {hit[::2] for hit in truth}) >= 0.9 * len(truth)
 
 
@@ -51,7 +54,9 @@ def test_clustered_vectors_need_only_a_narrow_window(spark, monkeypatch):
     rows = as_stored(points / np.linalg.norm(points, axis=1, keepdims=True))
     table = vectors(spark, [*rows.items(), *UNUSABLE, (-50, [0.0] * 32), (1, rows[1])])
     windows, measure = [], nearest._measure_window
-    monkeypatch.setattr(nearest, "_measure_window", lambda *args: windows.append(measure(*args)) or windows[0])
+    monkeypatch.setattr(
+        nearest, "_measure_window", lambda *args: windows.append(measure(*args)) or windows[0]
+    )
     found = nearest_neighbours(table, table.where("vec_id % 10 = 0"), 10, page_rows=64)
     assert_recalls(found, rows, range(0, 6000, 10), 10)
     assert windows[0] < 40
@@ -72,7 +77,9 @@ def test_exact_search_is_brute_force_across_shards_with_ties(spark):
     rows = as_stored(points)
     table = vectors(spark, [*rows.items(), *UNUSABLE, (-50, [1e30]), (1, rows[1])])
     found = exact_top_k(table, table.where("vec_id % 10 = 0"), 5, shard_rows=200, block_queries=100)
-    assert sorted(map(tuple, found.collect())) == best_by_brute_force(quantized(rows), range(0, 3000, 10), 5)
+    assert sorted(map(tuple, found.collect())) == best_by_brute_force(
+        quantized(rows), range(0, 3000, 10), 5
+    )
 
 
 def test_bounds_and_shared_scores_spare_most_pairs():
@@ -100,4 +107,6 @@ def test_the_queries_search_the_sample(spark, sample):
     assert_recalls(approximate_neighbours(spark, sample), rows, range(0, len(rows), 20), 20)
     exact = top_k_search(spark, sample)
     assert [kind for _, kind in exact.dtypes] == ["bigint", "int", "bigint", "bigint"]
-    assert sorted(map(tuple, exact.collect())) == best_by_brute_force(quantized(rows), range(0, len(rows), 50), 5)
+    assert sorted(map(tuple, exact.collect())) == best_by_brute_force(
+        quantized(rows), range(0, len(rows), 50), 5
+    )
