@@ -80,7 +80,9 @@ def ingest(spark: SparkSession, options: Namespace) -> None:
     polls = _polls(spark, options, streaming=options.follow)
     if options.follow:
         merge = partial(append_polls, whole_polls=options.whole_polls)
-        runner.start(polls, history_root(options.warehouse), merge, options.every).awaitTermination()
+        runner.start(
+            polls, history_root(options.warehouse), merge, options.every
+        ).awaitTermination()
     else:
         pings = ingest_polls(history_store(spark, options.warehouse), polls, options.whole_polls)
         print(f"new pings: {pings.count()}")

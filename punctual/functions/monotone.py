@@ -17,7 +17,9 @@ def match_sequences(options: pa.Array) -> pa.Array:
 
     The chosen ones are the longest chain that never goes back. Points outside it get null.
     """
-    return pa.array((_longest_chain(choices.as_py()) for choices in options), pa.list_(pa.float64()))
+    return pa.array(
+        (_longest_chain(choices.as_py()) for choices in options), pa.list_(pa.float64())
+    )
 
 
 def _longest_chain(choices: list[list[float]]) -> list[float | None]:

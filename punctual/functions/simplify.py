@@ -57,10 +57,11 @@ def _shortcuts(
         ends = np.minimum(starts[:, None] + np.arange(seen + 1, seen + stride + 1), len(z) - 1)
         ray = z[ends] - z[starts, None]
         length = np.abs(ray)
-        first_far = np.take_along_axis(ray * (length > tolerance), (length > tolerance).argmax(1)[:, None], 1)
+        is_far = length > tolerance
+        first_far = np.take_along_axis(ray * is_far, is_far.argmax(axis=1)[:, None], axis=1)
         axis = np.where(axis == 0, first_far.conj(), axis)
         angle = np.angle(ray * axis)
-        spread = np.where(length > tolerance, np.arcsin(tolerance / length), np.inf)
+        spread = np.where(is_far, np.arcsin(tolerance / length), np.inf)
         low = np.maximum.accumulate(np.hstack([low, angle - spread]), axis=1)
         high = np.minimum.accumulate(np.hstack([high, angle + spread]), axis=1)
         furthest = np.maximum.accumulate(np.hstack([furthest, length]), axis=1)

@@ -48,8 +48,9 @@ def load_folder(
     """
     paths = schedule_paths(spark, folder)
     files = {table: spark.read.text(path, lineSep="\n") for table, path in paths.items()}
-    firsts = (lines.selectExpr("value", f"{header_names('value')} AS names") for lines in files.values())
-    headers = dict(zip(files, concurrently(spark, *(first.head for first in firsts))))
+    header = "value", f"{header_names('value')} AS names"
+    first_lines = (lines.selectExpr(*header).first for lines in files.values())
+    headers = dict(zip(files, concurrently(spark, *first_lines)))
     if empty := [table.file_name for table, header in headers.items() if header is None]:
         raise LoadError(f"{', '.join(empty)} in {folder} must at least have a header")
     if notes := _skipped_columns(headers):

@@ -55,8 +55,8 @@ def infer_trips(
 
     `dates` are the schedule's `service_dates`. A ping that names a route is only matched to that
     route, which keeps out other operators on the same street. `confidence` is the chosen trip's
-    share of the evidence for all trips that fit the ping. A trip fits only if the ping's lateness on
-    it is within `window_sec`, so no inferred lateness lies outside that.
+    share of the evidence for all trips that fit the ping. A trip fits only if the ping's lateness
+    on it is within `window_sec`, so no inferred lateness lies outside that.
     """
     unassigned = checkpoint(
         schedule.attach(pings, schedule.trips.select("trip_id"), "left_anti").selectExpr(

@@ -17,7 +17,8 @@ BRACKET = ("prev_call", "next_call")
 
 def index_calls(calls: pa.Table) -> pa.Table:
     """From rows of `trip_text` and `call`, one row per trip with its `calls` along the shape."""
-    trips, call = calls["trip_text"].combine_chunks().dictionary_encode(), calls["call"].combine_chunks()
+    trips = calls["trip_text"].combine_chunks().dictionary_encode()
+    call = calls["call"].combine_chunks()
     trip = trips.indices.to_numpy()
     order = np.lexsort((call.field("stop_sequence"), call.field("fraction"), trip))
     bounds = np.searchsorted(trip[order], np.arange(len(trips.dictionary) + 1)).astype(np.int32)

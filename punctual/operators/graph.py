@@ -36,7 +36,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
         # Each node hands its larger neighbours to the least that it knows, then its smaller ones.
         least = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-        links = join_back(links, least, ["root"], "left").selectExpr("node", "nvl(least, root) AS root")
+        links = join_back(links, least, ["root"], "left").selectExpr(
+            "node", "nvl(least, root) AS root"
+        )
         least = links.groupBy("node").agg(F.min("root").alias("least"))
         links = join_back(links, least, ["node"]).selectExpr(
             "if(root = least, node, root) AS node", "least AS root"

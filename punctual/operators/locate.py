@@ -156,7 +156,9 @@ def locate_in_shards(
         if bracket:
             calls = index_calls(shard.select(["trip_text", "call"]).drop_null())
             found += CallLookup(calls).around(group["trip_text"], found[0])
-        columns = [*group.select(own.names).columns, *shaped.select(joined.names).take(trip).columns]
+        columns = [
+            *group.select(own.names).columns, *shaped.select(joined.names).take(trip).columns
+        ]
         return pa.table([*columns, *found], names=schema.names).cast(arrow_schema)
 
     return (

@@ -71,7 +71,7 @@ def score_in_order(pings: DataFrame, schedule: Schedule, zone: str = DEFAULT_ZON
 
 
 def _match(points: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add the anchors `behind` and `ahead` of each `tick`, and as `fraction` a pass between them."""
+    """Add the anchors `behind` and `ahead` of each `tick`, and as `fraction` a pass between."""
     speaker = F.min(F.struct(F.expr("size(passes) = 0 AS is_lost"), *order, "passes"))
     point = F.struct(*(f"first.{name}" for name in order), "tick", "first.passes")
     chosen = F.arrow_udf(match_sequences, "array<double>")("points.passes")

@@ -61,7 +61,7 @@ def _sliced(
 
 
 def in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add `slice`, the number of a range of `order` that has about `ROWS_PER_SLICE` rows at most."""
+    """Add `slice`, the number of a range of `order` with about `ROWS_PER_SLICE` rows at most."""
     rows = checkpoint(rows)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     ranges = min(max(rows.count() // ROWS_PER_SLICE + 1, cores), _MAX_RANGES)

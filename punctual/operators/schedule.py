@@ -194,7 +194,7 @@ class Schedule(TripShapes):
         return self.locate(Points(calls, "stop_lon", "stop_lat", call_key, pass_margin))
 
     def timetable(self, *fields: str, among: DataFrame | None = None) -> Timetable:
-        """All calls, or those `among` the given rows, with these `fields`, to look up by position."""
+        """All calls, or those `among` the given rows, with these `fields`, to be looked up."""
         call = F.struct("fraction", "stop_sequence", *fields).alias("call")
         calls = self.calls if among is None else among
         return Timetable(calls.select(*self.trip_key, call), self.trip_key)

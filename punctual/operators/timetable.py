@@ -56,7 +56,7 @@ def bracket_by_broadcast(rows: DataFrame, timetable: Timetable, fraction: str) -
 def bracket_by_merging(rows: DataFrame, timetable: Timetable, fraction: str) -> DataFrame:
     """The same for trips of any length: rows and calls are sorted together into even ranges.
 
-    Each range is searched on its own, and learns the nearest calls outside it from the others' ends.
+    Each range is searched on its own, and learns the nearest calls outside it from the others.
     """
     trip, order = list(timetable.trip_key), ["position", "is_row", "tie"]
     points = rows.select(
@@ -70,7 +70,9 @@ def bracket_by_merging(rows: DataFrame, timetable: Timetable, fraction: str) ->
     both = in_ranges(points.unionByName(calls, allowMissingColumns=True), [*trip, *order])
 
     def earlier(group: list[str], *sorting) -> Window:
-        return Window.partitionBy(*group).orderBy(*sorting).rowsBetween(Window.unboundedPreceding, -1)
+        return Window.partitionBy(*group).orderBy(*sorting).rowsBetween(
+            Window.unboundedPreceding, -1
+        )
 
     piece = [*trip, "slice"]
     outside = both.groupBy(*piece).agg(

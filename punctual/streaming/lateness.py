@@ -35,7 +35,9 @@ _WINDOWS = Totals("lateness_windows", _ROUTE_WINDOW, [*_SUMS, _WORST])
 _BINS = Totals("lateness_bins", [*_ROUTE_WINDOW, "bin"], COMBINE_LATENESS_BINS)
 # A ping that comes out of order can only make an alert earlier or worse.
 _ALERTS = Totals(
-    "delay_alerts", _ROUTE_RUN, ["min(first_late_at) first_late_at", "min(alert_at) alert_at", _WORST]
+    "delay_alerts", _ROUTE_RUN, [
+        "min(first_late_at) first_late_at", "min(alert_at) alert_at", _WORST
+    ]
 )
 
 
@@ -138,7 +140,9 @@ class DelayAlerts:
             .join(late_polls.groupBy(*keys).agg(F.expr(_WORST)), keys)
         )
         times = "sort_array(array_distinct(flatten(collect_list(late_at))))"
-        late_runs = Totals("late_runs", keys, [f"slice({times}, 1, {self.polls}) AS late_at", _WORST])
+        late_runs = Totals(
+            "late_runs", keys, [f"slice({times}, 1, {self.polls}) AS late_at", _WORST]
+        )
         day = F.col("service_date")
         changed = late_runs.add(store, update, day)
 

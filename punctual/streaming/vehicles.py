@@ -63,7 +63,8 @@ class VehicleSessions:
 
     @classmethod
     def read(cls, store: Store) -> DataFrame:
-        per_trip = cls(store.progress.get("gap_sec", cls.gap_sec))._joined_up(store.read("session_trips"))
+        as_stored = cls(store.progress.get("gap_sec", cls.gap_sec))
+        per_trip = as_stored._joined_up(store.read("session_trips"))
         return per_trip.groupBy("vehicle_id", "started_at", "ended_at").agg(
             *exprs("sum(pings) AS pings", "count(trip_id) AS trips")
         )

@@ -50,7 +50,9 @@ def test_a_day_of_operations(spark, run, tmp_path):
 
     count = "SELECT count(*) || :unit AS n FROM vehicle_positions"
     assert "|2p " in run(f"sql {warehouse} --since 2026-06-25 --set unit=p", count)
-    assert "|12p|" in run(f"sql {warehouse} --until 2026-06-24 --zone US/Hawaii --set unit=p", count)
+    assert "|12p|" in run(
+        f"sql {warehouse} --until 2026-06-24 --zone US/Hawaii --set unit=p", count
+    )
     assert "|R1      |5 " in run(f"query lateness_by_route {warehouse} --until 2026-06-24")
 
     run(f"retain {warehouse} --raw-days 1")

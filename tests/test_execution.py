@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from punctual.functions import monotone, polyline, simplify, sql_geometry
 from punctual.operators import locate
+from punctual.operators.call_lookup import CallLookup
 from punctual.operators.line_lookup import LineLookup
 from punctual.operators.planning import BROADCAST_LIMIT_SETTING
 from punctual.plans.catalog import all_queries
@@ -121,6 +122,7 @@ def test_a_hot_join_key_is_split_in_any_session(spark, settings, final_plan, hot
 
 def test_task_code_needs_no_copy_of_the_package(tmp_path):
     shipped = [
+        CallLookup,
         LineLookup,
         decode_payloads,
         polyline.geodesic_lengths,
