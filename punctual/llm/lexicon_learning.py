@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from punctual.llm.arrays import offsets, owners, split_words, text_slices
+from punctual.llm.arrays import offsets, owners, split_words, text_cuts, text_slices
 from punctual.llm.folding import fold_texts, folding_table
 from punctual.llm.frames import look_up, whole_text
 from punctual.llm.shingles import Shingles
