@@ -121,14 +121,15 @@ def earliest_arrivals(
     earlier = by_leg.rowsBetween(Window.unboundedPreceding, -1)
 
     reached = news = origins.selectExpr(
-        "origin_id", "origin_id AS place_id", f"{start_sec} AS arrival_sec"
+        "origin_id", "origin_id AS place_id", f"{start_sec} AS arrival_sec", "int(NULL) AS known"
     )
     while not news.isEmpty():
         # With the calls broadcast, each origin's pass stays within one task and needs no shuffle.
         offers = (
             (on_all_cores(news, "origin_id") if is_small else news)
             .join(departures, "place_id")
-            .where("departure_time >= arrival_sec")
+            # What leaves from the time that was known before has been boarded already.
+            .where("departure_time >= arrival_sec AND nvl(departure_time < known, true)")
             .groupBy("origin_id", "trip_id", "leg", "last_leg")
             .agg(*exprs("min(stop_sequence) AS boarded", "min(departure_time) AS departed"))
             .withColumn("to_beat", F.min("departed").over(earlier))
