@@ -52,7 +52,7 @@ def measure_bytes(*tables: tuple[DataFrame, Sequence[str]]) -> list[int]:
     """The uncompressed size of the given flat columns of each table, all measured in one job."""
 
     def row_sizes(number: int, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        texts = [name for name, kind in rows.dtypes if name in columns and kind == "string"]
+        texts = [name for name in columns if dict(rows.dtypes)[name] in ("string", "binary")]
         size = " + ".join(
             [f"{8 * len(columns)}L", *(f"nvl(octet_length({name}), 0)" for name in texts)]
         )
