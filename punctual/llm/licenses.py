@@ -38,6 +38,7 @@ def find_licenses(
     overlap by half, so any notice lies wholly in one, however its lines are wrapped.
 
     A null text is empty and has neither. Only `text` is read, so equal texts get equal results.
+    A template of fewer than two words matches nothing.
     """
     texts = carry(docs, text=whole_text(), text_id=digest(whole_text()))
     found = (
