@@ -6,9 +6,13 @@ import pytest
 
 from punctual.cli import main
 from punctual.plans.catalog import all_queries
+from punctual.sources.dataset import Warehouse
+from punctual.sources.store import Store
+from punctual.streaming.vehicles import VehicleSessions
 from tests.samples import files
 from tests.samples.corner_line import FILES, PINGS
-from tests.samples.wire import feed, vehicle_entity
+from tests.samples.wire import feed, poll_of, vehicle_entity
+from tests.support import assert_same_rows, land, rows_of, stated, write_tables
 
 
 @pytest.fixture
@@ -62,6 +66,21 @@ def test_a_day_of_operations(spark, run, tmp_path):
     assert "/vehicle_positions/" in run(f"unused {tmp_path}/warehouse/history")
 
 
+def test_a_live_table_follows_a_warehouse_that_is_compacted_meanwhile(spark, run, tmp_path):
+    warehouse, polls = f"--warehouse {tmp_path}/warehouse", f"{tmp_path}/feed_payloads.parquet"
+    for arrived in (PINGS[0::3], PINGS[1::3], PINGS[2::3]):
+        land(tmp_path, "feed_payloads", map(poll_of, arrived))
+        run(f"ingest {warehouse} --polls {polls}")
+        run(f"stream vehicle_sessions {warehouse} --output {tmp_path}/live --once")
+        run(f"compact {tmp_path}/warehouse/history")
+    stored = rows_of(Warehouse(spark, f"{tmp_path}/warehouse").pings)
+    at_once = write_tables(tmp_path / "batch", vehicle_positions=stored)
+    live = VehicleSessions.read(Store(spark, tmp_path / "live"))
+    assert len(stored) == len(PINGS)
+    assert_same_rows(live, stated(at_once, "stream_vehicle_sessions"))
+    assert "name an output" in run(f"query retention_rollup {warehouse}", status=1)
+
+
 def test_an_archive_of_snapshots_can_be_checked_before_loading(run, tmp_path):
     files.write_folder(tmp_path / "corner" / "2026-06-01", files.BAD_KEYS)
     orphans = run(f"query check_foreign_key --snapshots {tmp_path}")
