@@ -10,10 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punctual.llm.frames import carry, digest, restore, whole_text
+from punctual.llm.frames import carry, digest, look_up, restore, whole_text
 from punctual.llm.secret_rules import RULES, Rule
 from punctual.operators.planning import join_back
-from punctual.scratch import new_folder
+from punctual.scratch import new_folder, stage
 from punctual.sources.filesystem import Folder
 
 _ENTRY = (
@@ -65,11 +65,13 @@ class BlobLedger:
             .parquet(self._folder.path)
         )
 
+    def findings(self) -> DataFrame:
+        """The `blob_id`, `start`, `end` and `rule_version` of what the present rules have found."""
+        found = self.entries().select("blob_id", F.inline("findings"))
+        return found.where(F.array_contains(self._versions(), F.col("rule_version")))
+
     def report(self, versions: DataFrame) -> DataFrame:
         """Add the `secrets` that the present rules have found in each row's `text`."""
-        current = F.filter(
-            "findings", lambda found: F.array_contains(self._versions(), found.rule_version)
-        )
         in_order = F.sort_array(
             F.collect_set(
                 F.struct(
@@ -88,12 +90,7 @@ class BlobLedger:
                 found.end.alias("end"),
             ),
         )
-        tainted = (
-            self.entries()
-            .select("blob_id", F.inline(current))
-            .groupBy("blob_id")
-            .agg(secrets.alias("secrets"))
-        )
+        tainted = self.findings().groupBy("blob_id").agg(secrets.alias("secrets"))
         paths = carry(versions, blob_id=digest(whole_text()))
         paths = join_back(paths, tainted, ["blob_id"], "left")
         paths = paths.withColumn("secrets", F.coalesce("secrets", F.array()))
@@ -112,10 +109,7 @@ def find_secrets(
     such as a path and a revision, and they may be null or repeat. A null text is empty and clean.
     Without `ledger_folder` the ledger is a new one in the session's shared folder.
     """
-    spark = versions.sparkSession
-    ledger = BlobLedger(spark, ledger_folder or new_folder(spark, "ledger"), rules)
-    ledger.scan(versions)
-    return ledger.report(versions)
+    return _scanned(versions, ledger_folder, rules).report(versions)
 
 
 def drop_leaks(
@@ -125,8 +119,16 @@ def drop_leaks(
 
     A leak goes whole, since the text around a credential tends to say what it opens.
     """
-    scanned = find_secrets(carry(docs, text="text"), ledger_folder, rules)
-    return restore(scanned.where(F.size("secrets") == 0), docs)
+    tainted = _scanned(docs, ledger_folder, rules).findings().select("blob_id").distinct()
+    rows = carry(docs, blob_id=digest(whole_text()))
+    return restore(look_up(rows, stage(tainted, "leaks"), "blob_id", "left_anti"), docs)
+
+
+def _scanned(versions: DataFrame, folder: str | None, rules: Sequence[Rule]) -> BlobLedger:
+    spark = versions.sparkSession
+    ledger = BlobLedger(spark, folder or new_folder(spark, "ledger"), rules)
+    ledger.scan(versions)
+    return ledger
 
 
 def _matches(text: Column, rule: Rule) -> Column:
