@@ -67,7 +67,8 @@ def plan_mix(
     copies. Repeated rows and null ids are sampled as separate documents. The same `seed` gives
     the same mix under any partitioning.
     """
-    planned = _with_copies(docs.select(*_measures(seed).values()), weigh, volume, max_epochs, seed)
+    measured = stage(docs.select(*_measures(seed).values()), "sizes")
+    planned = _with_copies(measured, weigh, volume, max_epochs, seed)
     return planned.select("doc_id", "source", "size", "source_size", "target", "copies")
 
 
@@ -75,8 +76,13 @@ def mix_sources(
     docs: DataFrame, weigh: Weigher, volume: float = 1.0, max_epochs: float = 2.0, seed: int = 0
 ) -> DataFrame:
     """The mix itself: every row of `docs`, unchanged, as often as `plan_mix` says."""
-    planned = _with_copies(carry(docs, **_measures(seed)), weigh, volume, max_epochs, seed)
-    return restore(planned.selectExpr("*", "explode(array_repeat(0, int(copies)))"), docs)
+    # Stored with a number each, rows can be told apart, and the plan is made without their texts.
+    measures = _measures(seed) | {"row_no": F.monotonically_increasing_id()}
+    rows = stage(carry(docs, **measures), "sizes")
+    planned = _with_copies(rows.select(*measures), weigh, volume, max_epochs, seed)
+    taken = stage(planned.where("copies > 0").selectExpr("row_no", "int(copies)"), "copies")
+    repeated = look_up(rows, taken, "row_no").selectExpr("*", "explode(array_repeat(0, copies))")
+    return restore(repeated, docs)
 
 
 def _measures(seed: int) -> dict[str, Column]:
@@ -94,7 +100,6 @@ def _measures(seed: int) -> dict[str, Column]:
 def _with_copies(
     measured: DataFrame, weigh: Weigher, volume: float, max_epochs: float, seed: int
 ) -> DataFrame:
-    measured = stage(measured, "sizes")
     sources = measured.groupBy("stratum", "source").agg(F.sum("size").alias("source_size"))
     weighted = stage(weigh(sources).select("stratum", "source_size", "weight"), "sources")
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
