@@ -5,6 +5,7 @@ on its own, longest first, and its gaps are filled from the shorter tiers. Short
 up in short sequences, where attention is cheap, and sequences of like cost share a training step.
 """
 
+import os
 import zlib
 from collections.abc import Iterator, Sequence
 from math import ceil
@@ -89,6 +90,8 @@ def cut_pieces(
     new_encoder = encoder_for(definition)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core, and a pool of threads beside it would only spin.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = new_encoder(definition)
         for batch in text_slices(batches):
             ids, counts = encoder.encode(batch["text"])

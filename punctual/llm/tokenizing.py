@@ -1,6 +1,7 @@
 """Token ids of whole texts from a `tokenizers` definition, for use inside tasks."""
 
 import json
+import string
 from itertools import chain
 
 import numpy as np
@@ -31,7 +32,9 @@ _WORD_BPE_SPLITTERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 _WORD_END = "</w>"
-_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]{1,64}[.,]?$"
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_SIGNS = string.digits + string.punctuation
+_PLAIN_WORD = f"^[{_LETTERS}]+[[:digit:][:punct:]]*$"
 
 
 class TextEncoder:
@@ -58,8 +61,8 @@ class TextEncoder:
 class WordEncoder(TextEncoder):
     """Gives the same ids several times faster, by encoding each distinct word once.
 
-    A word of Latin letters needs nothing but lower case before the merges. Anything else goes
-    through all steps of the tokenizer.
+    A word of Latin letters needs nothing but lower case before the merges. The signs after it,
+    and any other word, go through all steps of the tokenizer.
     """
 
     def __init__(self, definition: str):
@@ -80,11 +83,9 @@ class WordEncoder(TextEncoder):
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, uses, words_per_text = split_words(texts)
         is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
-        comma = pc.if_else(pc.ends_with(words, ","), ",", "")
-        mark = pc.if_else(pc.ends_with(words, "."), ".", comma)
-        letters = pc.utf8_lower(pc.ascii_rtrim(words, ".,"))
-        stems = pc.if_else(is_plain, letters, "").dictionary_encode()
-        rests = pc.if_else(is_plain, mark, words).dictionary_encode()
+        letters, signs = pc.ascii_rtrim(words, _SIGNS), pc.utf8_ltrim(words, _LETTERS)
+        stems = pc.if_else(is_plain, pc.utf8_lower(letters), "").dictionary_encode()
+        rests = pc.if_else(is_plain, signs, words).dictionary_encode()
         packed = pc.binary_join_element_wise(
             self._merged(stems.dictionary.to_pylist()).take(stems.indices),
             self._packed(rests.dictionary).take(rests.indices),
