@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punctual.operators.graph import earliest_arrivals, fewest_rides, parent_roots
+from punctual.operators.graph import fewest_rides, parent_roots
 from punctual.operators.proximity import chained_clusters
+from punctual.operators.reach import earliest_arrivals
 from punctual.operators.schedule import stop_places
 from punctual.operators.service import dated_trips, service_dates
 from punctual.scratch import stage

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from punctual.operators import graph, locate, ordering, schedule
+from punctual.operators import locate, ordering, reach, schedule
 from punctual.operators.graph import connected_components
 from punctual.operators.ordering import stretches, with_previous, with_row_number
 from punctual.operators.percentiles import lateness_distribution, median_seconds, summarise
@@ -215,7 +215,7 @@ def test_a_long_trip_is_split_without_changing_results(
 ):
     settings({BROADCAST_LIMIT_SETTING: 0})
     monkeypatch.setattr(schedule, "LONG_TRIP_CALLS", 100)
-    monkeypatch.setattr(graph, "SEQUENCES_PER_STRETCH", 64)
+    monkeypatch.setattr(reach, "SEQUENCES_PER_STRETCH", 64)
     assert_same_rows(QUERIES[name](spark, long_trip), stated(long_trip, name))
 
 
