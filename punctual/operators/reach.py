@@ -48,7 +48,8 @@ def earliest_arrivals(
     usable = stage(usable.where("nvl(arrival_time, departure_time) IS NOT NULL"), "calls")
     (size,) = measure_bytes((usable, usable.columns))
     search = _search_by_origin if size <= broadcast_limit(calls.sparkSession) else _search_by_joins
-    return search(usable, origins.select("origin_id").distinct(), start_sec)
+    origins = on_all_cores(origins.select("origin_id"), "origin_id").distinct()
+    return search(usable, origins, start_sec)
 
 
 def _search_by_origin(calls: DataFrame, origins: DataFrame, start_sec: int) -> DataFrame:
@@ -58,8 +59,7 @@ def _search_by_origin(calls: DataFrame, origins: DataFrame, start_sec: int) -> D
         for batch in batches:
             yield from network.value.arrivals(batch["origin_id"], start_sec)
 
-    schema = "origin_id string, place_id string, arrival_sec int"
-    return on_all_cores(origins, "origin_id").mapInArrow(search, schema)
+    return origins.mapInArrow(search, "origin_id string, place_id string, arrival_sec int")
 
 
 class _Network:

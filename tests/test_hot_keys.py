@@ -219,6 +219,12 @@ def test_a_long_trip_is_split_without_changing_results(
     assert_same_rows(QUERIES[name](spark, long_trip), stated(long_trip, name))
 
 
+def test_the_origins_of_a_search_are_shared_among_tasks(spark, long_trip):
+    found = QUERIES["station_reach"](spark, long_trip)
+    tasks = found.select(F.spark_partition_id()).distinct().count()
+    assert tasks >= min(spark.sparkContext.defaultParallelism, 2)
+
+
 def test_the_matrix_of_a_long_trip_is_shared_among_tasks(spark, settings, long_trip):
     digest = exprs("count(*) AS rows", "bit_xor(xxhash64(*)) AS digest")
     whole = QUERIES["sql_ping_stop_matrix"](spark, long_trip).agg(*digest).first()
