@@ -117,8 +117,7 @@ def test_matching_anchors_as_many_points_as_can_be_in_order(options):
         present = [fraction for fraction in fractions if fraction is not None]
         return present == sorted(present)
 
-    clocks = pa.array([range(len(options))], pa.list_(pa.int64()))
-    (matched,) = match_sequences(clocks, pa.array([options])).to_pylist()
+    (matched,) = match_sequences(pa.array([options])).to_pylist()
     choices = filter(in_order, product(*([None, *offered] for offered in options)))
     most = max(len(choice) - choice.count(None) for choice in choices)
     assert sum(point["is_anchor"] for point in matched) == most
