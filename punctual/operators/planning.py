@@ -104,7 +104,8 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
 def on_all_cores(rows: DataFrame, *columns: str) -> DataFrame:
     """Keep all cores on rows that are small for the work that the next step does on them.
 
-    Adaptive execution would merge their partitions, judging by their size before that step.
+    Adaptive execution would merge their partitions, judging by their size before that step. Call
+    this before a grouping on the same `columns`: after it, Spark may drop the shuffle as needless.
     """
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
 

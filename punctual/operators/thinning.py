@@ -46,14 +46,13 @@ def _thin_pieces(vertices: DataFrame, tolerance: float, size: int) -> DataFrame:
 
     piece = f"explode(sequence(greatest(row_no - 2, 0) div {size}, (row_no - 1) div {size}))"
     pieces = (
-        vertices.selectExpr("*", f"{piece} AS piece")
+        on_all_cores(vertices.selectExpr("*", f"{piece} AS piece"), "shape_id", "piece")
         .groupBy("shape_id", "piece")
         .agg(F.sort_array(F.collect_list(F.struct(*_VERTEX))).alias("vertices"))
+        .withColumn("kept", keep("vertices.shape_pt_lon", "vertices.shape_pt_lat"))
     )
     # A piece's first vertex is the last one of the piece before.
     unshared = "filter(kept, i -> i > 0 OR piece = 0)"
-    return (
-        on_all_cores(pieces, "shape_id", "piece")
-        .withColumn("kept", keep("vertices.shape_pt_lon", "vertices.shape_pt_lat"))
-        .selectExpr("shape_id", "piece", f"inline(transform({unshared}, i -> vertices[i]))")
+    return pieces.selectExpr(
+        "shape_id", "piece", f"inline(transform({unshared}, i -> vertices[i]))"
     )
