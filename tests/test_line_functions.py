@@ -120,5 +120,6 @@ def test_matching_anchors_as_many_points_as_can_be_in_order(options):
     (matched,) = match_sequences(pa.array([options])).to_pylist()
     choices = filter(in_order, product(*([None, *offered] for offered in options)))
     most = max(len(choice) - choice.count(None) for choice in choices)
-    assert sum(point["is_anchor"] for point in matched) == most
-    assert in_order([point["fraction"] for point in matched])
+    assert len(matched) - matched.count(None) == most
+    assert in_order(matched)
+    assert all(chosen in [None, *offered] for chosen, offered in zip(matched, options, strict=True))
