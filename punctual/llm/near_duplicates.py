@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from punctual.llm.arrays import offsets, starts_run, text_slices
 from punctual.llm.frames import carry, digest, look_up, restore, whole_text
-from punctual.llm.shingles import Shingles, merge_classes
+from punctual.llm.shingles import SLACK, Shingles, merge_classes
 from punctual.operators.graph import connected_components
 from punctual.operators.planning import exprs, join_back, spread
 from punctual.scratch import stage
@@ -157,18 +157,45 @@ def _verify(members: DataFrame, threshold: float, tile_shingles: int) -> DataFra
     if crowded.isEmpty():
         return roots
     crowds = look_up(look_up(members, crowded, "hub"), roots, "node", "left")
-    tiles = _unsettled_tiles(crowds.withColumn("root", F.nvl("root", "node")), tile_shingles)
+    contenders = _contenders(crowds.withColumn("root", F.nvl("root", "node")), threshold)
+    tiles = _unsettled_tiles(contenders, tile_shingles)
     return connected_components(roots.unionByName(_link(tiles, threshold)))
 
 
+def _contenders(crowds: DataFrame, threshold: float) -> DataFrame:
+    """The members that may yet link two classes, each in a `team` within which none can.
+
+    Shingles that other classes hold too make up shares a and b of two texts, whose index is then at
+    most 1 / (1/a + 1/b - 1). One count thus clears a crowd that has only boilerplate in common.
+    """
+    uses = (
+        crowds.withColumn("total", F.expr("aggregate(counts, 0L, (sum, count) -> sum + count)"))
+        .selectExpr("hub", "node", "root", "total", "inline(arrays_zip(hashes, counts))")
+        .withColumn("shingle", F.xxhash64("hub", "hashes"))
+    )
+    holders = uses.groupBy("shingle").agg(F.expr("min(root) < max(root) AS is_common"))
+    shares = (
+        look_up(uses, stage(holders.where("is_common").select("shingle"), "common"), "shingle")
+        .groupBy("hub", "node", "total")
+        .agg(F.expr("sum(counts) / total AS share"))
+        .groupBy("node")
+        .agg(F.max("share").alias("share"))
+    )
+    least = threshold - SLACK
+    shares = stage(shares.where(F.col("share") >= least), "shares")
+    # Two texts whose shares are both below this cannot be alike. No node has a negative number.
+    team = F.when(F.col("share") < 2 * least / (1 + least), -1).otherwise(F.col("root"))
+    return look_up(crowds, shares, "node").withColumn("team", team)
+
+
 def _unsettled_tiles(crowds: DataFrame, tile_shingles: int) -> DataFrame:
-    """Tiles in which all members of a neighbourhood meet, unless both are in its largest class."""
+    """Tiles in which all members of a neighbourhood meet, unless both are in its largest team."""
     plans = stage(
-        crowds.groupBy("hub", "root")
+        crowds.groupBy("hub", "team")
         .agg((F.sum("load") / tile_shingles).alias("tiles"))
         .groupBy("hub")
         .agg(
-            F.expr("max(struct(tiles, root)).root AS core"),
+            F.expr("max(struct(tiles, team)).team AS core"),
             F.expr("ceil(sum(tiles) - max(tiles)) AS fringe_lanes"),
             F.expr("ceil(max(tiles)) AS core_lanes"),
         )
@@ -176,10 +203,10 @@ def _unsettled_tiles(crowds: DataFrame, tile_shingles: int) -> DataFrame:
         "tiling",
     )
     own = (
-        "if(root = core, fringe_lanes + pmod(xxhash64(node), core_lanes),"
+        "if(team = core, fringe_lanes + pmod(xxhash64(node), core_lanes),"
         " pmod(xxhash64(node), fringe_lanes))"
     )
-    others = "sequence(0L, fringe_lanes + if(root = core, 0, core_lanes) - 1)"
+    others = "sequence(0L, fringe_lanes + if(team = core, 0, core_lanes) - 1)"
     return (
         look_up(crowds, plans, "hub")
         .selectExpr("*", f"{own} AS own", f"explode({others}) AS other")

@@ -16,7 +16,7 @@ from punctual.llm.arrays import offsets, owners, ranges, scramble, split_words,
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 # Keeps a similarity that equals the threshold from being lost to rounding.
-_SLACK = 1e-9
+SLACK = 1e-9
 
 
 @dataclass(frozen=True)
@@ -108,7 +108,7 @@ def merge_classes(shingles: Shingles, classes: np.ndarray, threshold: float) ->
     is_common = np.zeros(len(some_use), bool)
     is_common[ids[classes[text] != classes[text[some_use]][ids]]] = True
     useful = is_common[ids]
-    useful &= (np.bincount(text, shares * useful) >= threshold - _SLACK)[text]
+    useful &= (np.bincount(text, shares * useful) >= threshold - SLACK)[text]
     text, ids, shares = text[useful], ids[useful], shares[useful]
     sizes = np.bincount(text, minlength=len(classes))
     bounds = offsets(sizes)
@@ -143,10 +143,10 @@ def _similar(x: np.ndarray, y: np.ndarray, bounds: np.ndarray, threshold: float)
     """Which texts are alike the probe, given its share `x` and their own `y` of their shingles."""
     a, b = np.add.reduceat(x, bounds[:-1]), np.add.reduceat(y * (x > 0), bounds[:-1])
     # Were all shared shingles one, the index would be 1 / (1/a + 1/b - 1); it is never more.
-    may_be = (a > 0) & (a * b >= (threshold - _SLACK) * (a + b - a * b))
+    may_be = (a > 0) & (a * b >= (threshold - SLACK) * (a + b - a * b))
     found = []
     for other in np.flatnonzero(may_be).tolist():
         shared = bounds[other] + np.flatnonzero(x[bounds[other] : bounds[other + 1]])
-        if probability_jaccard(x[shared], y[shared]) >= threshold - _SLACK:
+        if probability_jaccard(x[shared], y[shared]) >= threshold - SLACK:
             found.append(other)
     return found

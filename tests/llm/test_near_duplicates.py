@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from punctual.llm import near_duplicates as search
 from punctual.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from punctual.llm.queries import near_duplicates
 from punctual.llm.shingles import Shingles, probability_jaccard
@@ -84,6 +85,24 @@ def test_classes_are_those_of_comparing_all_pairs(
     assert tuples(found, "doc_id", "class_id", "class_size") == classes_by_brute_force(rows)
 
 
+def test_a_crowd_that_shares_only_boilerplate_is_not_compared_in_pairs(spark, monkeypatch):
+    link, tiled_rows = search._link, []
+
+    def count_and_link(tiles, threshold):
+        tiled_rows.append(tiles.count())
+        return link(tiles, threshold)
+
+    monkeypatch.setattr(search, "_link", count_and_link)
+    # Two of these texts are alike if their own endings have at most 49 words together.
+    endings = [45] * 100 + [60] * 50 + [40, 39, 25, 24, 10]
+    rows = numbered(f"{prose(200, 0)} {prose(words, n + 1)}" for n, words in enumerate(endings))
+    found = near_duplicate_classes(documents(spark, rows), tile_shingles=3000)
+    expected = classes_by_brute_force(rows)
+    assert max(size for _, _, size in expected) >= 4
+    assert tuples(found, "doc_id", "class_id", "class_size") == expected
+    assert len(tiled_rows) == 2 and tiled_rows[1] < 2 * len(rows)
+
+
 def test_one_whole_row_of_each_class_stays(spark):
     text = prose(100, 0)
     rows = [
