@@ -138,11 +138,11 @@ def _write_if_sound(
 
     spark = files[STOP_TIMES].sparkSession
     raw = dict(zip(files, concurrently(spark, *(partial(write_raw, table) for table in files))))
-    if any(rows is None for rows in raw.values()) or not has_sound_keys(raw):
+    if any(rows is None for rows in raw.values()):
         return False
     by_name = {table.name: rows for table, rows in raw.items()}
-    write_geometry(Schedule(*(by_name[name] for name in SCHEDULE_INPUTS)), writer.write)
-    return True
+    schedule = Schedule(*(by_name[name] for name in SCHEDULE_INPUTS))
+    return write_geometry(schedule, writer.write, partial(has_sound_keys, raw))
 
 
 def _examine_and_load(
