@@ -75,12 +75,26 @@ def remove_repeats(docs: DataFrame, length: int = 200, max_contexts: int = 2048)
         .mapInArrow(search.cut_excerpts, PARCEL)
         .groupBy("bucket")
         .applyInArrow(lambda parcels: search.match(parcels), "key binary, start int, end int")
+        .unionByName(_repeated_rows(texts, length))
         .groupBy("key")
         .agg(F.expr("collect_set(struct(start, end)) AS spans"))
     )
     return _cut_out(join_back(texts, _maximal_runs(spans), ["key"], "left"))
 
 
+def _repeated_rows(texts: DataFrame, length: int) -> DataFrame:
+    """One span over the whole text of each key that several rows have.
+
+    The search cuts its excerpts from one row per key, so it cannot count these against each other.
+    """
+    return (
+        texts.groupBy("key", F.length("text").alias("end"))
+        .count()
+        .where(f"count > 1 AND end >= {length}")
+        .selectExpr("key", "0 AS start", "end")
+    )
+
+
 def _maximal_runs(spans: DataFrame) -> DataFrame:
     return spans.selectExpr(
         "key", "sort_array(spans.start) AS starts", "sort_array(spans.end) AS ends"

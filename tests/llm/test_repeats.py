@@ -66,6 +66,24 @@ def test_removes_exactly_the_bytes_of_repeated_strings(spark, max_contexts):
     assert_exact(spark, with_odd_rows(numbered(texts)), 200, max_contexts=max_contexts)
 
 
+def test_a_repeated_row_goes_whole_when_its_copies_lie_in_different_crowds(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    footer = prose(70, 1)
+    crowd = numbered(f"{prose(40, 100 + n)} {footer} {n} {prose(6, 300 + n)}" for n in range(122))
+    twice = [
+        crowd.pop(),
+        {**crowd.pop(), "doc_id": None},
+        {"doc_id": 200, "text": prose(90, 3)[:199]},
+        {"doc_id": 201, "text": prose(90, 4)[:200]},
+    ]
+    rows = [*crowd[:60], *twice, *crowd[60:], *twice]
+    halves = spark.sparkContext.parallelize(rows, 2).toDF("doc_id long, text string")
+    assert Counter(
+        (row.doc_id, row.n_bytes, tuple(map(tuple, row.removed)), bytes(row.kept))
+        for row in remove_repeats(halves).collect()
+    ) == Counter(by_brute_force(rows, 200))
+
+
 def test_is_exact_where_nearly_everything_nearly_repeats(spark):
     draw = random.Random(0)
     texts = ["".join(draw.choices("a\x00", k=draw.randint(0, 300))) for _ in range(200)]
