@@ -3,17 +3,20 @@
 A word that some language is known to use is scored by its log frequency in each. Any other word is
 scored by its character n-grams, of the greatest length at which one of them is known. A feature
 that a language lacks counts as rarer than anything in the model.
+
+A small model is sent to the executors whole. A large one stays a table, of which only the commonest
+words are sent; all other words and their n-grams are looked up by joins.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from punctual.llm.arrays import (
@@ -28,8 +31,8 @@ from punctual.llm.arrays import (
     text_cuts,
     text_slices,
 )
-from punctual.llm.frames import carry, restore, whole_text
-from punctual.operators.planning import join_back, spread
+from punctual.llm.frames import carry, digest, restore, whole_text
+from punctual.operators.planning import exprs, join_back, spread, union_all
 from punctual.scratch import stage
 
 UNDETERMINED = "und"
@@ -40,39 +43,49 @@ _LEVELS = (0, 5, 4, 3, 2, 1)
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Rows of a feature's hash, a language that has it, and its log frequency above the floor."""
+    """Rows of a feature's hash, a language that has it, and its log frequency above the floor.
+
+    If there is a `table`, these rows are only the commonest words, and it has the `level` and the
+    `gains` by language of every `feature`.
+    """
 
     languages: list[str]
     features: np.ndarray
     language_nos: np.ndarray
     gains: np.ndarray
+    table: DataFrame | None = None
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """The likeliest language of each text, and its probability among the learned ones."""
-        chunks, uses, chunks_per_text = split_words(texts)
-        words, word_nos, words_per_chunk = _words_in(chunks)
-        chunk_of_word, text_of_use = owners(words_per_chunk), owners(chunks_per_text)
-
-        def sum_by_text(of_words: np.ndarray) -> np.ndarray:
-            of_chunks = np.bincount(chunk_of_word, of_words[word_nos], len(chunks))
-            return np.bincount(text_of_use, of_chunks[uses], len(texts))
-
-        n_words = sum_by_text(np.ones(len(words)))
+        if self.table is not None:
+            raise ValueError("a model with a table needs identify_language")
+        read = _Reading(texts)
+        n_words = read.sum_by_text(np.ones(len(read.words)))
         best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         if self.languages:
             # Words are not independent, so evidence grows only with the root of their number.
-            evidence = np.stack([sum_by_text(gains) for gains in self._word_gains(words)])
+            evidence = np.stack([read.sum_by_text(gains) for gains in self._word_gains(read.words)])
             evidence = evidence[:, n_words > 0] / np.sqrt(n_words[n_words > 0])
             best[n_words > 0] = evidence.argmax(axis=0)
             score[n_words > 0] = 1 / np.exp(evidence - evidence.max(axis=0)).sum(axis=0)
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
         return pa.StructArray.from_arrays([names, pa.array(score)], ["lang_pred", "score"])
 
-    def _word_gains(self, words: pa.Array) -> np.ndarray:
+    def weigh_common_words(self, texts: pa.Array) -> pa.StructArray:
+        """Per text: `n_words`, the `gains` of the words held here, and each use of a `rare` one."""
+        read = _Reading(texts)
+        n_words = read.sum_by_text(np.ones(len(read.words))).astype(np.int64)
+        sums = [read.sum_by_text(gains) for gains in self._word_gains(read.words, levels=[0])]
+        flat = pa.array(np.stack(sums, axis=1).ravel(), pa.float64())
+        gains = pa.ListArray.from_arrays(np.arange(len(texts) + 1) * len(sums), flat)
+        rare = read.list_by_text(self._index[0].get_indexer(_features(read.words, 0)[0]) < 0)
+        return pa.StructArray.from_arrays([n_words, gains, rare], ["n_words", "gains", "rare"])
+
+    def _word_gains(self, words: pa.Array, levels: Sequence[int] = _LEVELS) -> np.ndarray:
         known, first_rows, row_counts = self._index
         gains = np.zeros((len(self.languages), len(words)), np.float32)
         unscored = np.arange(len(words))
-        for level in _LEVELS:
+        for level in levels:
             hashes, word = _features(words.take(unscored), level)
             found = known.get_indexer(hashes)
             word, found = word[found >= 0], found[found >= 0]
@@ -91,12 +104,33 @@ class LanguageModel:
         return pd.Index(self.features[first_rows]), first_rows, row_counts
 
 
+class _Reading:
+    """The distinct `words` of some texts, and where they are used."""
+
+    def __init__(self, texts: pa.Array):
+        chunks, self._uses, chunks_per_text = split_words(texts)
+        self.words, self._word_nos, words_per_chunk = _words_in(chunks)
+        self._chunk_of_word, self._text_of_use = owners(words_per_chunk), owners(chunks_per_text)
+        self._n_chunks, self._n_texts = len(chunks), len(texts)
+
+    def sum_by_text(self, of_words: np.ndarray) -> np.ndarray:
+        of_chunks = np.bincount(self._chunk_of_word, of_words[self._word_nos], self._n_chunks)
+        return np.bincount(self._text_of_use, of_chunks[self._uses], self._n_texts)
+
+    def list_by_text(self, is_chosen: np.ndarray) -> pa.ListArray:
+        """Every use that each text makes of the chosen words."""
+        chosen = is_chosen[self._word_nos]
+        per_chunk = np.bincount(self._chunk_of_word[chosen], minlength=self._n_chunks)
+        places = ranges(offsets(per_chunk)[self._uses], per_chunk[self._uses])
+        bounds = offsets(self.sum_by_text(is_chosen).astype(np.int64))
+        return pa.ListArray.from_arrays(bounds, self.words.take(self._word_nos[chosen][places]))
+
+
 def train_language_model(labelled: DataFrame, max_features: int = 1_200_000) -> LanguageModel:
     """Count words and n-grams over every `text` that has a `lang`.
 
-    The model keeps the commonest features of each language and length, at most `max_features` in
-    all, which bounds what is sent to the executors at about 16 bytes each. Rarer words are scored
-    by their n-grams.
+    The model keeps every feature. `max_features` bounds what is sent to the executors, at about 16
+    bytes each, and changes no result beyond rounding.
     """
     texts = labelled.where(F.col("lang").isNotNull()).select("lang", whole_text().alias("text"))
     counts = stage(
@@ -109,33 +143,38 @@ def train_language_model(labelled: DataFrame, max_features: int = 1_200_000) ->
         .agg(F.sum("uses").alias("uses")),
         "features",
     )
-    # A table of n uses has at most sqrt(2n) different counts, so these windows stay small.
-    table = Window.partitionBy("lang", "level")
-    spectrum = stage(
-        counts.groupBy("lang", "level", "uses")
-        .count()
-        .withColumn("total", F.sum(F.col("uses") * F.col("count")).over(table))
-        .withColumn("as_common", F.sum("count").over(table.orderBy(F.desc("uses")))),
-        "spectrum",
-    )
-    per_table = max_features // max(spectrum.select("lang", "level").distinct().count(), 1)
-    limits = (
-        spectrum.where(F.col("as_common") <= per_table)
-        .groupBy("lang", "level", "total")
-        .agg(F.min("uses").alias("least"))
-        .withColumn("floor", F.min(F.expr("least / total / 2")).over(Window.partitionBy("level")))
+    totals = stage(
+        counts.groupBy("lang", "level")
+        .agg(*exprs("sum(uses) AS total", "min(uses) AS least", "count(*) AS size"))
+        .withColumn("floor", F.min(F.expr("least / total / 2")).over(Window.partitionBy("level"))),
+        "totals",
     )
-    kept = (
-        join_back(counts, limits, ["lang", "level"])
-        .where("uses >= least")
-        .selectExpr("feature", "lang", "float(ln(uses / total / floor)) AS gain")
-        .toArrow()
-        .sort_by([("feature", "ascending"), ("lang", "ascending")])
+    sizes = dict(totals.groupBy("lang").sum("size").collect())
+    languages = sorted(sizes)
+    rows = join_back(counts, totals, ["lang", "level"]).withColumn(
+        "gain", F.expr("float(ln(uses / total / floor))")
     )
-    languages = sorted(kept["lang"].unique().to_pylist())
-    language_nos = pc.index_in(kept["lang"], pa.array(languages, pa.string())).to_numpy()
-    features, gains = kept["feature"].to_numpy(), kept["gain"].to_numpy()
-    return LanguageModel(languages, features, language_nos, gains)
+    table = None
+    if sum(sizes.values()) > max_features:
+        gains = (F.max(F.when(F.col("lang") == lang, F.col("gain"))) for lang in languages)
+        table = stage(
+            rows.groupBy("level", "feature").agg(
+                *exprs("sum(uses) AS uses", "count(*) AS size"),
+                F.array(*(F.nvl(gain, F.expr("0F")) for gain in gains)).alias("gains"),
+            ),
+            "model",
+        )
+        rows = (
+            _commonest_words(table, max_features)
+            .select("feature", F.explode(F.map_from_arrays(F.lit(languages), "gains")))
+            .toDF("feature", "lang", "gain")
+            .where("gain > 0")
+        )
+    sent = rows.select("feature", "lang", "gain").toArrow()
+    sent = sent.sort_by([("feature", "ascending"), ("lang", "ascending")])
+    language_nos = pc.index_in(sent["lang"], pa.array(languages, pa.string())).to_numpy()
+    features, gains = sent["feature"].to_numpy(), sent["gain"].to_numpy()
+    return LanguageModel(languages, features, language_nos, gains, table)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -144,6 +183,10 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter is `und` with score 0, as are all if the model has learned
     no language. A tie goes to the language that sorts first.
     """
+    if model.table is not None:
+        rows = carry(docs, text_id=digest(whole_text()))
+        guessed = join_back(rows, _predict_by_joins(docs, model), ["text_id"])
+        return restore(guessed, docs, "lang_pred", "score")
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -162,6 +205,85 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     return restore(identified.where(is_accepted), docs)
 
 
+def _commonest_words(table: DataFrame, max_rows: int) -> DataFrame:
+    """The words used most, as far as they fit `max_rows` with all the languages that have them."""
+    words = table.where("level = 0")
+    # A table of n uses has at most sqrt(2n) different counts, so this list stays small.
+    for uses, size in sorted(words.groupBy("uses").sum("size").collect(), reverse=True):
+        max_rows -= size
+        if max_rows < 0:
+            return words.where(F.col("uses") > uses)
+    return words
+
+
+def _predict_by_joins(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """`text_id`, `lang_pred` and `score` of each distinct text, by a model that has a table."""
+    head = replace(model, table=None)
+
+    @F.arrow_udf("n_words long, gains array<double>, rare array<string>")
+    def weigh(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            parts = [head.weigh_common_words(texts[cut]) for cut in text_cuts(texts)]
+            yield pa.concat_arrays(parts)
+
+    weighed = spread(docs).select(digest(whole_text()), weigh.asNondeterministic()(whole_text()))
+    texts = stage(
+        weighed.toDF("text_id", "read").dropDuplicates(["text_id"]).select("text_id", "read.*"),
+        "weighed",
+    )
+    uses = texts.selectExpr("text_id", "explode(rare) AS word")
+    rare = join_back(uses, _look_up_words(uses.select("word").distinct(), model), ["word"])
+    sums = (
+        texts.drop("rare")
+        .unionByName(rare.selectExpr("text_id", "0L AS n_words", "gains"))
+        .groupBy("text_id")
+        .agg(F.sum("n_words").alias("n_words"), _per_language("sum", model))
+        .withColumn("best", F.array_max("gains"))
+    )
+    likeliest = F.element_at(F.lit(model.languages), F.expr("int(array_position(gains, best))"))
+    odds = "aggregate(gains, 0D, (odds, gain) -> odds + exp((gain - best) / sqrt(n_words)))"
+    return sums.select(
+        "text_id",
+        F.when(F.col("n_words") > 0, likeliest).otherwise(UNDETERMINED).alias("lang_pred"),
+        F.expr(f"if(n_words > 0, 1 / {odds}, 0D) AS score"),
+    )
+
+
+def _look_up_words(words: DataFrame, model: LanguageModel) -> DataFrame:
+    """The `gains` of each distinct `word` that has any feature in the model's table."""
+    scored = []
+    # Few words are left after the longest n-grams, so all shorter ones are tried in one join.
+    for levels in (_LEVELS[:1], _LEVELS[1:2], _LEVELS[2:]):
+        features = words.mapInArrow(partial(_list_features, levels), "word string, feature long")
+        known = model.table.where(F.col("level").isin(*levels)).select("feature", "level", "gains")
+        tried = stage(
+            join_back(features, known, ["feature"])
+            .unionByName(words, allowMissingColumns=True)
+            .groupBy("word", "level")
+            .agg(_per_language("avg", model))
+            .groupBy("word")
+            .agg(F.expr("cast(max_by(gains, level) AS array<float>) AS gains")),
+            "words",
+        )
+        scored.append(tried.where("gains IS NOT NULL"))
+        words = tried.where("gains IS NULL").select("word")
+    return union_all(scored)
+
+
+def _per_language(aggregate: str, model: LanguageModel) -> Column:
+    each = (f"{aggregate}(gains[{number}])" for number in range(len(model.languages)))
+    return F.array(*exprs(*each)).alias("gains")
+
+
+def _list_features(
+    levels: Sequence[int], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for level in levels:
+            hashes, word = _features(batch["word"], level)
+            yield pa.record_batch({"word": batch["word"].take(word), "feature": hashes})
+
+
 def _words_in(chunks: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """`encode_lists` of the lower-case words: letters, each with the marks that follow it."""
     spaced = pc.replace_substring_regex(pc.utf8_lower(chunks), r"^\PL+|[^\pL\pM]\PL*", " ")

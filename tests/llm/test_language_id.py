@@ -59,6 +59,21 @@ def test_the_model_keeps_to_its_size(spark, labelled):
     )
 
 
+def test_what_is_sent_to_executors_changes_no_result(spark, labelled, model):
+    mixed = [prose(3, n, " ".join(SYLLABLES.values())) for n in range(60)]
+    known = [prose(5, 0, syllables) for syllables in SYLLABLES.values()]
+    texts = ["Tzbertzungtz!", "kalomi-kalomi kalomi ka", "same", "ж", "中文", *mixed, *known]
+    docs = documents(spark, with_odd_rows(numbered(texts)))
+    small = train_language_model(labelled, max_features=12)
+    assert 0 < len(small.features) <= 12
+    found, expected = (
+        sorted(identify_language(docs, each).collect(), key=lambda row: repr(row[:2]))
+        for each in (small, model)
+    )
+    assert [row[:-1] for row in found] == [row[:-1] for row in expected]
+    assert [row.score for row in found] == pytest.approx([row.score for row in expected], abs=1e-5)
+
+
 def test_without_labels_nothing_is_identified(spark):
     untaught = train_language_model(documents(spark, []))
     found = identify_language(documents(spark, numbered(["word"])), untaught)
