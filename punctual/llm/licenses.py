@@ -8,7 +8,7 @@ length and positional filters of PPJoin (Xiao, Wang, Lin and Yu, 2008).
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from punctual.llm.frames import carry, digest, restore, whole_text
@@ -21,6 +21,8 @@ _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # A bound on what one character of a template adds to any of the tables made from it.
 _INDEX_BYTES_PER_CHARACTER = 64
+# Templates of up to 32 words share their blocks, as do those of up to 256, 2,048 and so on.
+_SIZE_CLASS = "greatest(length(bin(n_words - 1)), 5) div 3"
 
 
 def find_licenses(
@@ -34,8 +36,9 @@ def find_licenses(
     `mentions` has the `word` and `label` of every place where the words of one of the lower-case
     `phrases` stand together. `notices` has one element for each block and (label, text) template
     of whose tokens the block holds a share of at least `threshold`: the block's first `word`, the
-    `label`, and that share as `containment`. Blocks are twice as long as the longest template and
-    overlap by half, so any notice lies wholly in one, however its lines are wrapped.
+    `label`, and that share as `containment`. Blocks are twice as long as the longest template of
+    like size and overlap by half. So any notice lies wholly in one, however its lines are wrapped,
+    and a short declaration is not pieced together from words that stand far apart.
 
     A null text is empty and has neither. Only `text` is read, so equal texts get equal results.
     A template of fewer than two words matches nothing.
@@ -69,33 +72,35 @@ def contained_templates(
         return F.broadcast(table) if is_small else table
 
     template_tokens = _template_tokens(spark, templates)
-    stride = (template_tokens.agg(F.max("word")).first()[0] or 0) + 2
+    strides = template_tokens.select("token", "stride").distinct()
 
     # A token that no template has adds to no overlap, so it is dropped before any shuffle.
     uses = _tokens(texts, "text_id").join(shipped(template_tokens), "token", "left_semi")
-    first_block = f"greatest((word + 1) div {stride} - 1, 0)"
-    in_blocks = f"explode(sequence({first_block}, word div {stride})) AS block"
+    first_block = "greatest((word + 1) div stride - 1, 0)"
+    in_blocks = f"explode(sequence({first_block}, word div stride)) AS block"
     uses = stage(uses, "tokens")
     frequencies = stage(uses.groupBy("token").agg(F.count("*").alias("uses")), "frequencies")
 
     rarest_first = "sort_array(collect_set(struct(nvl(uses, 0) AS uses, token))).token"
     wanted = stage(
         template_tokens.join(shipped(frequencies), "token", "left")
-        .groupBy("template_id", "label")
+        .groupBy("template_id", "label", "stride")
         .agg(F.expr(f"{rarest_first} AS wanted"))
         .withColumn("needed", F.greatest(F.ceil(F.size("wanted") * threshold - 1e-9), F.lit(1))),
         "templates",
     )
     blocks = (
         uses.join(shipped(frequencies), "token")
-        .selectExpr("text_id", "token", "uses", in_blocks)
-        .groupBy("text_id", "block")
+        .join(shipped(strides), "token")
+        .selectExpr("text_id", "token", "uses", "stride", in_blocks)
+        .groupBy("text_id", "stride", "block")
         .agg(F.expr(f"{rarest_first} AS held"))
     )
 
     # Prefix filter: a block that lacks all of a template's rarest tokens cannot hold enough.
     prefixes = wanted.selectExpr(
         "template_id",
+        "stride",
         "needed",
         "explode(slice(wanted, 1, int(size(wanted) - needed + 1))) AS token",
     )
@@ -104,15 +109,15 @@ def contained_templates(
     has_enough_left = "size(held) - position >= needed"
     return (
         blocks.select("*", F.posexplode("held").alias("position", "token"))
-        .join(shipped(prefixes), "token")
+        .join(shipped(prefixes), ["token", "stride"])
         .where(f"{is_long_enough} AND {has_enough_left}")
-        .join(shipped(wanted.drop("needed")), "template_id")
+        .join(shipped(wanted.drop("needed", "stride")), "template_id")
         .withColumn("shared", F.array_intersect("wanted", "held"))
         .where("size(shared) >= needed AND get(shared, 0) = token")
         .select(
             "text_id",
             "label",
-            *exprs(f"block * {stride} AS word", "size(shared) / size(wanted) AS containment"),
+            *exprs("block * stride AS word", "size(shared) / size(wanted) AS containment"),
         )
     )
 
@@ -138,7 +143,13 @@ def _template_tokens(spark: SparkSession, templates: Sequence[tuple[str, str]])
             "text": pa.array([text for _, text in templates], "string"),
         }
     )
-    return _tokens(spark.createDataFrame(table), "template_id", "label").where("token IS NOT NULL")
+    sized = (
+        spark.createDataFrame(table)
+        .withColumn("n_words", F.regexp_count("text", F.lit(_WORD)))
+        .withColumn("stride", F.max("n_words").over(Window.partitionBy(F.expr(_SIZE_CLASS))))
+    )
+    tokens = _tokens(sized, "template_id", "label", "stride").where("token IS NOT NULL")
+    return stage(tokens, "template-tokens")
 
 
 def _mentions(text: Column, phrases: Mapping[str, str]) -> Column:

@@ -27,12 +27,16 @@ def mentions_in(words: list[str]) -> tuple:
 
 
 def notices_in(words: list[str], threshold: float) -> tuple:
-    templates = [(label, set(pairwise(words_of(text)))) for label, text in NOTICES]
-    stride = max(len(words_of(text)) for _, text in NOTICES)
+    read = [(label, words_of(text)) for label, text in NOTICES]
+    strides = [max(len(own) for _, own in read if len(own) <= most) for most in (32, 256, 2048)]
+    templates = [
+        (label, set(pairwise(own)), min(stride for stride in strides if stride >= len(own)))
+        for label, own in read
+    ]
     shares = (
         (at, label, len(tokens.intersection(pairwise(words[at : at + 2 * stride]))) / len(tokens))
+        for label, tokens, stride in templates
         for at in range(0, len(words), stride)
-        for label, tokens in templates
     )
     return tuple(sorted(found for found in shares if found[2] >= threshold))
 
@@ -67,6 +71,31 @@ def test_finds_every_block_that_comparing_all_would(spark, settings, threshold,
     assert {row.word for row in found} == {"mine"}
 
 
+def test_a_licence_is_found_without_its_opening_words(spark):
+    # The MIT text with its opening deliberately reworded, made up for the test.
+    reworded = """
+        Anyone may work with this code, including without limitation the rights to use, copy,
+        modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to
+        permit persons to whom the Software is furnished to do so, subject to the following
+        conditions: The above copyright notice and this permission notice shall be included in all
+        copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT
+        WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF
+        MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+        AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN
+        AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE
+        SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+    """
+    docs = documents(spark, numbered(f"{prose(n, n)} {reworded}" for n in range(0, 450, 50)))
+    found = find_licenses(docs).collect()
+    assert [{notice.label for notice in row.notices} for row in found] == [{"mit"}] * 9
+
+
+def test_a_declaration_is_not_pieced_together_from_distant_words(spark):
+    text = f"General Public License, version 3 {prose(100, 0)} version 2"
+    (row,) = find_licenses(documents(spark, numbered([text]))).collect()
+    assert {notice.label for notice in row.notices} == {"gpl-3.0"}
+
+
 def test_no_documents_give_no_rows(spark):
     assert find_licenses(documents(spark, [])).collect() == []
 
