@@ -5,10 +5,10 @@ scored by its character n-grams, of the greatest length at which one of them is
 that a language lacks counts as rarer than anything in the model.
 
 A small model is sent to the executors whole. A large one stays a table, of which only the commonest
-words are sent; all other words and their n-grams are looked up by joins.
+features are sent; all other words and n-grams are looked up by joins.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
@@ -16,10 +16,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+import xxhash
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from punctual.llm.arrays import (
+    SLICE_BYTES,
     code_points,
     encode_lists,
     offsets,
@@ -32,21 +34,23 @@ from punctual.llm.arrays import (
     text_slices,
 )
 from punctual.llm.frames import carry, digest, restore, whole_text
-from punctual.operators.planning import exprs, join_back, spread, union_all
+from punctual.operators.planning import exprs, join_back, spread
 from punctual.scratch import stage
 
 UNDETERMINED = "und"
 
 # Features are tried in this order of lengths, where 0 stands for the whole word.
 _LEVELS = (0, 5, 4, 3, 2, 1)
+# With this seed a word has the same hash in Python as from Spark's xxhash64.
+_SPARK_SEED = 42
 
 
 @dataclass(frozen=True)
 class LanguageModel:
     """Rows of a feature's hash, a language that has it, and its log frequency above the floor.
 
-    If there is a `table`, these rows are only the commonest words, and it has the `level` and the
-    `gains` by language of every `feature`.
+    If there is a `table`, these rows are only the commonest features, and it has the `level` and
+    the `gains` by language of every other `feature`.
     """
 
     languages: list[str]
@@ -76,11 +80,46 @@ class LanguageModel:
         read = _Reading(texts)
         n_words = read.sum_by_text(np.ones(len(read.words))).astype(np.int64)
         sums = [read.sum_by_text(gains) for gains in self._word_gains(read.words, levels=[0])]
-        flat = pa.array(np.stack(sums, axis=1).ravel(), pa.float64())
-        gains = pa.ListArray.from_arrays(np.arange(len(texts) + 1) * len(sums), flat)
+        gains = _as_lists(np.stack(sums).astype(np.float64))
         rare = read.list_by_text(self._index[0].get_indexer(_features(read.words, 0)[0]) < 0)
         return pa.StructArray.from_arrays([n_words, gains, rare], ["n_words", "gains", "rare"])
 
+    def back_off(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Score each use of a `word` that has no `gains` yet by the n-grams that are held here.
+
+        A use gets the mean `gains` of its `hits` at the first `level` that has any. It is `open` if
+        the table may have more at that level or before, and then has a row for each such `feature`.
+        """
+
+        def rows(uses, level, hits, is_open, gains=None, feature=None) -> pa.RecordBatch:
+            size = len(uses)
+            columns = {
+                "text_no": uses["text_no"],
+                "use_no": pc.if_else(np.full(size, is_open), uses["use_no"], None),
+                "level": np.full(size, level, np.int32),
+                "hits": np.full(size, hits, np.int64),
+                "open": np.full(size, is_open),
+                "gains": pa.nulls(size, pa.list_(pa.float32())) if gains is None else gains,
+                "feature": pa.nulls(size, pa.int64()) if feature is None else feature,
+            }
+            return pa.record_batch(columns)
+
+        for batch in batches:
+            known, uses = batch.drop_null(), batch.filter(batch["gains"].is_null())
+            yield rows(known, 0, 1, False, known["gains"].cast(pa.list_(pa.float32())))
+            is_open = np.zeros(len(uses), bool)
+            for level in _LEVELS[1:]:
+                hashes, word = _features(uses["word"], level)
+                is_held = self._index[0].get_indexer(hashes) >= 0
+                is_open[word[~is_held]] = True
+                asking = uses.select(["text_no", "use_no"]).take(word[~is_held])
+                yield rows(asking, level, 1, True, feature=hashes[~is_held])
+                hits = np.bincount(word[is_held], minlength=len(uses))
+                scored, uses = uses.filter(hits > 0), uses.filter(hits == 0)
+                gains = _as_lists(self._word_gains(scored["word"], [level]))
+                yield rows(scored, level, hits[hits > 0], is_open[hits > 0], gains)
+                is_open = is_open[hits == 0]
+
     def _word_gains(self, words: pa.Array, levels: Sequence[int] = _LEVELS) -> np.ndarray:
         known, first_rows, row_counts = self._index
         gains = np.zeros((len(self.languages), len(words)), np.float32)
@@ -139,38 +178,32 @@ def train_language_model(labelled: DataFrame, max_features: int = 1_200_000) ->
         .groupBy("lang", "word")
         .agg(F.sum("uses").alias("uses"))
         .mapInArrow(_count_features, "lang string, level int, feature long, uses long")
-        .groupBy("lang", "level", "feature")
-        .agg(F.sum("uses").alias("uses")),
+        .repartition("feature")
+        .groupBy("feature", "level", "lang")
+        .agg(F.sum("uses").alias("uses"))
+        .groupBy("feature", "level")
+        .agg(*exprs("sum(uses) uses", "map_from_entries(collect_list(struct(lang, uses))) counts")),
         "features",
     )
-    totals = stage(
-        counts.groupBy("lang", "level")
-        .agg(*exprs("sum(uses) AS total", "min(uses) AS least", "count(*) AS size"))
-        .withColumn("floor", F.min(F.expr("least / total / 2")).over(Window.partitionBy("level"))),
-        "totals",
-    )
-    sizes = dict(totals.groupBy("lang").sum("size").collect())
-    languages = sorted(sizes)
-    rows = join_back(counts, totals, ["lang", "level"]).withColumn(
-        "gain", F.expr("float(ln(uses / total / floor))")
+    per_language = F.explode("counts").alias("lang", "count")
+    totals = (
+        counts.select("level", per_language)
+        .groupBy("lang", "level")
+        .agg(*exprs("sum(count) AS total", "min(count) AS least", "count(*) AS size"))
+        .collect()
     )
-    table = None
-    if sum(sizes.values()) > max_features:
-        gains = (F.max(F.when(F.col("lang") == lang, F.col("gain"))) for lang in languages)
-        table = stage(
-            rows.groupBy("level", "feature").agg(
-                *exprs("sum(uses) AS uses", "count(*) AS size"),
-                F.array(*(F.nvl(gain, F.expr("0F")) for gain in gains)).alias("gains"),
-            ),
-            "model",
-        )
-        rows = (
-            _commonest_words(table, max_features)
-            .select("feature", F.explode(F.map_from_arrays(F.lit(languages), "gains")))
-            .toDF("feature", "lang", "gain")
-            .where("gain > 0")
-        )
-    sent = rows.select("feature", "lang", "gain").toArrow()
+    languages = sorted({row.lang for row in totals})
+    if not languages:
+        return LanguageModel([], *(np.zeros(0, kind) for kind in (np.int64, np.int32, np.float32)))
+    gain, table = _gain(totals, languages), None
+    if sum(row.size for row in totals) > max_features:
+        is_sent = F.col("uses") > _most_uses_not_sent(counts, max_features)
+        each = (gain(lang, F.try_element_at("counts", lang)) for lang in map(F.lit, languages))
+        gains = F.array(*(F.coalesce(one, F.expr("0F")) for one in each))
+        table = counts.where(~is_sent).select("level", "feature", gains.alias("gains"))
+        counts = counts.where(is_sent)
+    rows = counts.select("feature", "level", per_language)
+    sent = rows.select("feature", "lang", gain(rows["lang"], rows["count"]).alias("gain")).toArrow()
     sent = sent.sort_by([("feature", "ascending"), ("lang", "ascending")])
     language_nos = pc.index_in(sent["lang"], pa.array(languages, pa.string())).to_numpy()
     features, gains = sent["feature"].to_numpy(), sent["gain"].to_numpy()
@@ -205,15 +238,27 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     return restore(identified.where(is_accepted), docs)
 
 
-def _commonest_words(table: DataFrame, max_rows: int) -> DataFrame:
-    """The words used most, as far as they fit `max_rows` with all the languages that have them."""
-    words = table.where("level = 0")
+def _gain(totals: list[Row], languages: list[str]) -> Callable[[Column, Column], Column]:
+    """From a language and its count of a feature, the log frequency above the `level`'s floor."""
+    sums, floors = np.ones((len(languages), len(_LEVELS))), np.ones(len(_LEVELS))
+    for row in totals:
+        sums[languages.index(row.lang), row.level] = row.total
+        floors[row.level] = min(floors[row.level], row.least / row.total / 2)
+    by_level = F.array(*(F.lit(of_language) for of_language in sums.tolist()))
+    total, level = F.map_from_arrays(F.lit(languages), by_level), F.col("level")
+    floor = F.lit(floors.tolist())[level]
+    return lambda lang, count: F.ln(count / total[lang][level] / floor).cast("float")
+
+
+def _most_uses_not_sent(counts: DataFrame, max_rows: int) -> int:
+    """The features used more often than this fit `max_rows`, with all languages that have them."""
+    sizes = counts.groupBy("uses").agg(F.sum(F.size("counts")))
     # A table of n uses has at most sqrt(2n) different counts, so this list stays small.
-    for uses, size in sorted(words.groupBy("uses").sum("size").collect(), reverse=True):
+    for uses, size in sorted(sizes.collect(), reverse=True):
         max_rows -= size
         if max_rows < 0:
-            return words.where(F.col("uses") > uses)
-    return words
+            return uses
+    return 0
 
 
 def _predict_by_joins(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -227,17 +272,13 @@ def _predict_by_joins(docs: DataFrame, model: LanguageModel) -> DataFrame:
             yield pa.concat_arrays(parts)
 
     weighed = spread(docs).select(digest(whole_text()), weigh.asNondeterministic()(whole_text()))
-    texts = stage(
-        weighed.toDF("text_id", "read").dropDuplicates(["text_id"]).select("text_id", "read.*"),
-        "weighed",
-    )
-    uses = texts.selectExpr("text_id", "explode(rare) AS word")
-    rare = join_back(uses, _look_up_words(uses.select("word").distinct(), model), ["word"])
+    # A rare word travels with its text's number, which is far shorter than the digest.
+    number = F.monotonically_increasing_id().alias("text_no")
+    texts = stage(weighed.toDF("text_id", "read").select(number, "text_id", "read.*"), "weighed")
+    rare = _weigh_rare_words(texts.selectExpr("text_no", "explode(rare) AS word"), model)
     sums = (
-        texts.drop("rare")
-        .unionByName(rare.selectExpr("text_id", "0L AS n_words", "gains"))
-        .groupBy("text_id")
-        .agg(F.sum("n_words").alias("n_words"), _per_language("sum", model))
+        texts.join(rare.withColumnRenamed("gains", "more"), "text_no", "left")
+        .withColumn("gains", F.expr("nvl(zip_with(gains, more, (a, b) -> a + b), gains)"))
         .withColumn("best", F.array_max("gains"))
     )
     likeliest = F.element_at(F.lit(model.languages), F.expr("int(array_position(gains, best))"))
@@ -246,42 +287,38 @@ def _predict_by_joins(docs: DataFrame, model: LanguageModel) -> DataFrame:
         "text_id",
         F.when(F.col("n_words") > 0, likeliest).otherwise(UNDETERMINED).alias("lang_pred"),
         F.expr(f"if(n_words > 0, 1 / {odds}, 0D) AS score"),
-    )
+    ).dropDuplicates(["text_id"])
 
 
-def _look_up_words(words: DataFrame, model: LanguageModel) -> DataFrame:
-    """The `gains` of each distinct `word` that has any feature in the model's table."""
-    scored = []
-    # Few words are left after the longest n-grams, so all shorter ones are tried in one join.
-    for levels in (_LEVELS[:1], _LEVELS[1:2], _LEVELS[2:]):
-        features = words.mapInArrow(partial(_list_features, levels), "word string, feature long")
-        known = model.table.where(F.col("level").isin(*levels)).select("feature", "level", "gains")
-        tried = stage(
-            join_back(features, known, ["feature"])
-            .unionByName(words, allowMissingColumns=True)
-            .groupBy("word", "level")
-            .agg(_per_language("avg", model))
-            .groupBy("word")
-            .agg(F.expr("cast(max_by(gains, level) AS array<float>) AS gains")),
-            "words",
-        )
-        scored.append(tried.where("gains IS NOT NULL"))
-        words = tried.where("gains IS NULL").select("word")
-    return union_all(scored)
+def _weigh_rare_words(uses: DataFrame, model: LanguageModel) -> DataFrame:
+    """Per `text_no`, the summed `gains` of its uses of a `word` that the executors do not hold."""
+    words, ngrams = model.table.where("level = 0"), model.table.where("level > 0")
+    found = uses.join(words, F.xxhash64("word") == F.col("feature"), "left")
+    found = found.selectExpr("text_no", "monotonically_increasing_id() AS use_no", "word", "gains")
+    schema = "text_no long, use_no long, level int, hits long, open boolean, gains array<float>"
+    parts = stage(
+        found.mapInArrow(replace(model, table=None).back_off, f"{schema}, feature long"), "words"
+    )
+    answered = parts.drop("gains").join(ngrams, ["feature", "level"])
+    closed = (
+        parts.where("open AND feature IS NULL")
+        .unionByName(answered)
+        .groupBy("text_no", "use_no", "level")
+        .agg(_per_language("sum(double(gains[{}]) * hits) / sum(hits)", model))
+        .groupBy("text_no", "use_no")
+        .agg(F.max_by("gains", "level").alias("gains"))
+    )
+    settled = parts.where("NOT open").select("text_no", "gains").union(closed.drop("use_no"))
+    return settled.groupBy("text_no").agg(_per_language("sum(gains[{}])", model))
 
 
 def _per_language(aggregate: str, model: LanguageModel) -> Column:
-    each = (f"{aggregate}(gains[{number}])" for number in range(len(model.languages)))
-    return F.array(*exprs(*each)).alias("gains")
+    return F.array(*exprs(*map(aggregate.format, range(len(model.languages))))).alias("gains")
 
 
-def _list_features(
-    levels: Sequence[int], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for level in levels:
-            hashes, word = _features(batch["word"], level)
-            yield pa.record_batch({"word": batch["word"].take(word), "feature": hashes})
+def _as_lists(by_language: np.ndarray) -> pa.ListArray:
+    languages, size = by_language.shape
+    return pa.ListArray.from_arrays(np.arange(size + 1) * languages, by_language.T.ravel())
 
 
 def _words_in(chunks: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -295,10 +332,11 @@ def _features(words: pa.Array, level: int) -> tuple[np.ndarray, np.ndarray]:
     sizes = pc.utf8_length(words).to_numpy() + 2
     if not len(words):
         return np.zeros(0, np.int64), owners(sizes)
-    points = code_points(f" {'  '.join(words.to_pylist())} ").astype(np.uint64)
     if level == 0:
-        placed = scramble(points + (ranges(0, sizes).astype(np.uint64) << np.uint64(32)))
-        return np.add.reduceat(placed, offsets(sizes)[:-1]).view(np.int64), np.arange(len(words))
+        encoded = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        hashes = (xxhash.xxh64_intdigest(word, _SPARK_SEED) for word in encoded)
+        return np.fromiter(hashes, np.uint64).view(np.int64), np.arange(len(words))
+    points = code_points(f" {'  '.join(words.to_pylist())} ").astype(np.uint64)
     # A space alone is no evidence: it would give a language to a script that none is written in.
     skipped = int(level == 1)
     counts = np.maximum(sizes - level + 1 - 2 * skipped, 0)
@@ -326,8 +364,20 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Larger batches, so that more n-grams are added up before they are shuffled."""
+    held = []
     for batch in batches:
+        held.append(batch)
+        if sum(each.nbytes for each in held) >= SLICE_BYTES:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held = []
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+
+def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _gathered(batches):
         for lang, words in _by_language(batch):
             for level in _LEVELS:
                 hashes, word = _features(words["word"], level)

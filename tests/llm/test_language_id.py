@@ -74,6 +74,18 @@ def test_what_is_sent_to_executors_changes_no_result(spark, labelled, model):
     assert [row.score for row in found] == pytest.approx([row.score for row in expected], abs=1e-5)
 
 
+def test_common_ngrams_are_sent_so_that_only_rare_features_are_joined(spark, labelled, model):
+    half = train_language_model(labelled, max_features=len(model.features) // 2)
+    sent, joined = set(half.features), {row.feature for row in half.table.collect()}
+    assert sent | joined == set(model.features) and not sent & joined
+    assert half.table.where("level = 1").isEmpty()
+    mixed = [prose(3, n, " ".join(SYLLABLES.values())) for n in range(200)]
+    docs = documents(spark, numbered([*mixed, *(f"{text} {text}" for text in mixed)]))
+    found, expected = (sorted(identify_language(docs, each).collect()) for each in (half, model))
+    assert [row.lang_pred for row in found] == [row.lang_pred for row in expected]
+    assert [row.score for row in found] == pytest.approx([row.score for row in expected], abs=1e-5)
+
+
 def test_without_labels_nothing_is_identified(spark):
     untaught = train_language_model(documents(spark, []))
     found = identify_language(documents(spark, numbered(["word"])), untaught)
