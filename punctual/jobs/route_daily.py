@@ -9,7 +9,7 @@ from punctual.functions.clock import DEFAULT_ZONE, SECOND
 from punctual.jobs.increments import merge_aggregates
 from punctual.operators.planning import exprs
 from punctual.operators.schedule import Schedule
-from punctual.operators.scoring import score_pings, trim
+from punctual.operators.scoring import SCORING_INPUTS, score_pings, trim
 from punctual.sources.store import Store
 
 _TABLE = "route_daily"
@@ -25,7 +25,7 @@ class RouteDaily:
 
     def merge(self, store: Store, pings: DataFrame) -> None:
         update = (
-            trim(score_pings(pings, self.schedule, self.zone))
+            trim(score_pings(pings, self.schedule, self.zone, columns=SCORING_INPUTS))
             .groupBy(*_KEYS)
             .agg(
                 *exprs(

@@ -35,6 +35,8 @@ SCORE_COLUMNS = (
     "service_date",
     "actual_fraction",
 )
+# All that scoring reads of a ping. Spark cannot prune other columns from a shuffle into shards.
+SCORING_INPUTS = ("ping_id", "received_at", "trip_id", "start_date", "vehicle_lon", "vehicle_lat")
 
 _FIRST_PERIOD_SEC = 900
 _PERIOD_GROWTH = 100
@@ -67,13 +69,20 @@ def bracket_pings(
     zone: Column | str = DEFAULT_ZONE,
     trips: DataFrame | None = None,
     ping_key: Sequence[str] = ("ping_id",),
+    columns: Sequence[str] = ("*",),
 ) -> DataFrame:
     """All located pings, with the `prev_call` and `next_call` of the `timetable` around them."""
-    return _dated(schedule.locate_between_calls(_points(pings, ping_key), timetable, trips), zone)
+    points = _points(pings, ping_key, columns=columns)
+    return _dated(schedule.locate_between_calls(points, timetable, trips), zone)
 
 
-def _points(pings: DataFrame, key: Sequence[str], pass_margin: float | None = None) -> Points:
-    rows = spread(pings, *key).drop(*_UNUSED_CLAIMS)
+def _points(
+    pings: DataFrame,
+    key: Sequence[str],
+    pass_margin: float | None = None,
+    columns: Sequence[str] = ("*",),
+) -> Points:
+    rows = spread(pings, *key).select(*columns).drop(*_UNUSED_CLAIMS)
     return Points(rows, "vehicle_lon", "vehicle_lat", key, pass_margin)
 
 
@@ -119,14 +128,16 @@ def score_pings(
     timetable: Timetable | None = None,
     trips: DataFrame | None = None,
     ping_key: Sequence[str] = ("ping_id",),
+    columns: Sequence[str] = ("*",),
 ) -> DataFrame:
     """The pings that lie between two timed calls of their trip, with their untrimmed lateness.
 
     Only arrival times count, so a scheduled layover shows as lateness. `timetable` and `trips`
     replace the schedule's `timed_calls` and `shaped_trips`, and `zone` may be a column of `trips`.
+    Only the named `columns` of the pings are carried along.
     """
     timetable = timetable or schedule.timed_calls
-    bracketed = bracket_pings(pings, schedule, timetable, zone, trips, ping_key)
+    bracketed = bracket_pings(pings, schedule, timetable, zone, trips, ping_key, columns)
     return with_lateness(bracketed, zone).where("lateness_us IS NOT NULL")
 
 
