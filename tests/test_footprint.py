@@ -1,5 +1,10 @@
 """What scoring shuffles and holds in memory as schedules and histories grow."""
 
+import importlib
+import tracemalloc
+
+import pyarrow as pa
+
 from punctual.operators import locate
 from punctual.sources.dataset import open_dataset
 from tests.samples.corner_line import shape, trip
@@ -13,3 +18,23 @@ def test_a_line_is_copied_only_to_the_shards_that_its_trips_fill(spark, monkeypa
     schedule = open_dataset(spark, write_tables(tmp_path, shapes=shapes, trips=trips)).schedule
     lines = locate.shard_lines(schedule.lines, schedule.shaped_trips, ["trip_id"], ["shape_id"])
     assert lines.rows.count() == 20
+
+
+def test_workers_search_broadcast_lines_without_a_copy_of_their_own(spark):
+    geom = "transform(sequence(0, 4999), n -> named_struct('lon', n / 5000D, 'lat', id / 10D))"
+    rows = spark.range(100).selectExpr("string(id) AS id", f"{geom} AS geom", "1D AS length_m")
+    lines = locate.broadcast_lines(rows, ["id"])
+
+    def search(batches):
+        importlib.import_module("pandas")
+        tracemalloc.start()
+        lookup = lines.value
+        held = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        yield pa.record_batch({"held": [held], "line_lat": pa.nulls(1, pa.float64())})
+        at = lookup.positions(lookup.find(pa.array(["7"])), pa.array([0.5]), pa.array([1.0]), None)
+        yield pa.record_batch({"held": [0], "line_lat": at.field("line_lat")})
+
+    found = spark.range(1, numPartitions=1).mapInArrow(search, "held long, line_lat double")
+    held, line_lat = found.selectExpr("max(held)", "max(line_lat)").first()
+    assert held < 1_000_000 and line_lat == 0.7
