@@ -3,8 +3,10 @@
 import importlib
 import tracemalloc
 
+import numpy as np
 import pyarrow as pa
 
+from punctual.functions.polyline import geodesic_lengths
 from punctual.operators import locate
 from punctual.sources.dataset import open_dataset
 from tests.samples.corner_line import shape, trip
@@ -38,3 +40,15 @@ def test_workers_search_broadcast_lines_without_a_copy_of_their_own(spark):
     found = spark.range(1, numPartitions=1).mapInArrow(search, "held long, line_lat double")
     held, line_lat = found.selectExpr("max(held)", "max(line_lat)").first()
     assert held < 1_000_000 and line_lat == 0.7
+
+
+def test_measuring_many_lines_takes_little_more_memory_than_they_do():
+    steps = np.arange(400_000) / 10_000
+    vertices = pa.StructArray.from_arrays([steps, steps], ["lon", "lat"])
+    lines = pa.ListArray.from_arrays(np.arange(0, 400_001, 100), vertices)
+    tracemalloc.start()
+    lengths = geodesic_lengths(lines)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2 * lines.nbytes
+    assert lengths[80:90] == geodesic_lengths(lines[80:90])
