@@ -5,8 +5,11 @@ The module is sent along with the tasks that use it, like `punctual.functions.po
 
 import sys
 from bisect import bisect_right
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -22,6 +25,53 @@ def match_sequences(options: pa.Array) -> pa.Array:
     )
 
 
+def with_anchors(
+    keys: Sequence[str], time: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """To points sorted by `keys` and travel order, add the anchors `behind` and `ahead`.
+
+    Points have a `tick` and `passes`. An anchor is its point's `time` and the `fraction` chosen.
+    Only one batch and the sequence that runs into it are held.
+    """
+    held = []
+    for batch in batches:
+        points = pa.Table.from_batches([*held, batch])
+        starts = _sequence_starts(points, keys)
+        if starts[-1]:
+            yield from _anchored(points[: starts[-1]], starts, time).to_batches()
+        held = points[starts[-1] :].to_batches()
+    if held and len(points := pa.Table.from_batches(held)):
+        yield from _anchored(points, np.array([0, len(points)]), time).to_batches()
+
+
+def _sequence_starts(points: pa.Table, keys: Sequence[str]) -> np.ndarray:
+    changes = [pc.not_equal(points[key][1:], points[key][:-1]).to_numpy() for key in keys]
+    return np.append(0, np.flatnonzero(np.any(changes, axis=0)) + 1)
+
+
+def _anchored(points: pa.Table, bounds: np.ndarray, time: str) -> pa.Table:
+    """The first point of a tick that has a pass speaks for it, and all share its anchors."""
+    times, ticks, passes = (points[name].combine_chunks() for name in (time, "tick", "passes"))
+    size, place = len(points), np.arange(len(points))
+    sequence = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    tick = sequence * size + ticks.dictionary_encode().indices.to_numpy()
+    by_right = np.argsort(passes.value_lengths().to_numpy() == 0, kind="stable")
+    distinct, first = np.unique(tick[by_right], return_index=True)
+    speaker, speakers = by_right[first][np.searchsorted(distinct, tick)], np.sort(by_right[first])
+
+    options = pa.ListArray.from_arrays(np.searchsorted(speakers, bounds), passes.take(speakers))
+    chosen = match_sequences(options).flatten()
+    fraction, is_anchor = np.zeros(size), np.zeros(size, bool)
+    fraction[speakers], is_anchor[speakers] = np.asarray(chosen), np.asarray(chosen.is_valid())
+    anchors = np.concatenate([[-1], place[is_anchor], [size]])
+    passed = np.searchsorted(anchors, speaker, side="right")
+    for side, at in {"behind": anchors[passed - 1], "ahead": anchors[passed]}.items():
+        is_outside = (at < bounds[sequence]) | (at >= bounds[sequence + 1])
+        found = pa.StructArray.from_arrays([times, fraction], [time, "fraction"])
+        points = points.append_column(side, found.take(pa.array(at, mask=is_outside)))
+    return points.combine_chunks()
+
+
 def _longest_chain(choices: list[list[float]]) -> list[float | None]:
     """Patience sorting. A point's options go in from the highest, so no chain takes two of them."""
     ends, chains = [], []

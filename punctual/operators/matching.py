@@ -6,28 +6,32 @@ sequence of points takes the passes that keep most of it moving forward: its *an
 
 A vehicle is in one place at a time, so only one point of each second has a say in that chain. Its
 size thus follows a run's duration, not its rows, and no run is ever cut. All points are then placed
-between the anchors around them by a join.
+between the anchors around them: in the same pass, or by a join if their run has very many rows.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from punctual.functions.clock import DEFAULT_ZONE
+from punctual.functions.clock import DEFAULT_ZONE, service_date
 from punctual.functions.geo import great_circle_m
-from punctual.functions.monotone import match_sequences
+from punctual.functions.monotone import match_sequences, with_anchors
 from punctual.operators.ordering import time_slice
 from punctual.operators.planning import computed_once, join_back
 from punctual.operators.schedule import Schedule
 from punctual.operators.scoring import PING_ORDER, RUN, locate_pings, with_lateness
 from punctual.operators.timetable import Timetable
-from punctual.scratch import checkpoint
+from punctual.scratch import checkpoint, stage
 
 # A pass that is within this many degrees, about 50 m, of being the nearest may be the true one.
 PASS_MARGIN = 0.0005
 # A ping further than this from its shape says nothing about how far along it is.
 MAX_OFFSET_M = 200
+# The rows of a sequence that has more than this are not gathered in one task.
+LONG_SEQUENCE_ROWS = 20_000
 
 
 def timetable_in_order(schedule: Schedule) -> Timetable:
@@ -37,7 +41,7 @@ def timetable_in_order(schedule: Schedule) -> Timetable:
     calls = schedule.locate_calls(PASS_MARGIN).selectExpr(
         *schedule.trip_key, "stop_sequence", "arrival_time", "passes", tick
     )
-    matched = _match(checkpoint(calls), schedule.trip_key, ["stop_sequence"])
+    matched = _match(calls, schedule.trip_key, ["stop_sequence"], schedule.stop_times)
     timed = matched.where("fraction IS NOT NULL AND arrival_time IS NOT NULL")
     return schedule.timetable("arrival_time", among=timed)
 
@@ -49,29 +53,59 @@ def score_in_order(pings: DataFrame, schedule: Schedule, zone: str = DEFAULT_ZON
     interpolated in time between the anchors around it, and is null outside them.
     """
     offset = great_circle_m("vehicle_lon", "vehicle_lat", "line_lon", "line_lat")
-    located = checkpoint(
-        locate_pings(pings, schedule, zone, pass_margin=PASS_MARGIN).select(
-            *RUN,
-            "route_id",
-            *PING_ORDER,
-            time_slice("received_at", 1).alias("tick"),
-            F.col("actual_fraction").alias("nearest_fraction"),
-            F.when(offset <= MAX_OFFSET_M, F.col("passes")).otherwise(F.array()).alias("passes"),
-        )
+    located = locate_pings(pings, schedule, zone, pass_margin=PASS_MARGIN).select(
+        *RUN,
+        "route_id",
+        *PING_ORDER,
+        time_slice("received_at", 1).alias("tick"),
+        F.col("actual_fraction").alias("nearest_fraction"),
+        F.when(offset <= MAX_OFFSET_M, F.col("passes")).otherwise(F.array()).alias("passes"),
     )
+    dated = pings.withColumn("service_date", service_date(zone))
     since, until = (f"unix_micros({side}.received_at)" for side in ("behind", "ahead"))
     share = f"(unix_micros(received_at) - {since}) / ({until} - {since})"
     between = f"behind.fraction + greatest({share}, 0) * (ahead.fraction - behind.fraction)"
-    matched = _match(located, RUN, PING_ORDER).selectExpr(
+    matched = _match(located, RUN, PING_ORDER, dated).selectExpr(
         *(*RUN, "route_id", *PING_ORDER, "nearest_fraction"),
         "fraction IS NOT NULL AS is_anchor",
         f"nvl(fraction, {between}) AS actual_fraction",
     )
-    return with_lateness(schedule.bracket(matched, timetable_in_order(schedule)), zone)
+    return with_lateness(schedule.bracket(matched, timetable_in_order(schedule), pings), zone)
 
 
-def _match(points: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add the anchors `behind` and `ahead` of each `tick`, and as `fraction` a pass between."""
+def _match(
+    points: DataFrame, keys: Sequence[str], order: Sequence[str], source: DataFrame
+) -> DataFrame:
+    """Put the anchors `behind` and `ahead` in place of `tick`, with a pass between as `fraction`.
+
+    Sequences are counted in the `source` of the points, so that none is located for that.
+    """
+    sizes = source.groupBy(F.xxhash64(*keys).alias("sequence_hash")).count()
+    long = stage(sizes.where(F.col("count") > LONG_SEQUENCE_ROWS), "long-sequences")
+    points = points.where(" AND ".join(f"{name} IS NOT NULL" for name in (*keys, "tick")))
+    if long.isEmpty():
+        placed = _anchor_in_one_pass(points, keys, order)
+    else:
+        points, is_long = checkpoint(points), F.xxhash64(*keys) == F.col("sequence_hash")
+        usual, rest = (points.join(long, is_long, how) for how in ("left_anti", "left_semi"))
+        placed = _anchor_in_one_pass(usual, keys, order)
+        placed = placed.unionByName(_anchor_by_joining(rest, keys, order))
+    fits = "pass -> pass BETWEEN nvl(behind.fraction, pass) AND nvl(ahead.fraction, pass)"
+    return placed.selectExpr("*", f"array_min(filter(passes, {fits})) AS fraction")
+
+
+def _anchor_in_one_pass(points: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    in_order = (
+        points.repartition(*keys)
+        .sortWithinPartitions(F.xxhash64(*keys), *keys, *order, "tick", "passes")
+        .withColumn("tick", F.col("tick").cast("string"))
+    )
+    anchor = StructType([points.schema[order[0]]]).add("fraction", "double")
+    schema = StructType([*in_order.schema]).add("behind", anchor).add("ahead", anchor).toNullable()
+    return in_order.mapInArrow(partial(with_anchors, keys, order[0]), schema).drop("tick")
+
+
+def _anchor_by_joining(points: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     speaker = F.min(F.struct(F.expr("size(passes) = 0 AS is_lost"), *order, "passes"))
     point = F.struct(*(f"first.{name}" for name in order), "tick", "first.passes")
     chosen = F.arrow_udf(match_sequences, "array<double>")("points.passes")
@@ -90,6 +124,4 @@ def _match(points: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
         .select(*keys, "tick", F.max(anchor).over(so_far), F.min(anchor).over(to_come))
         .toDF(*keys, "tick", "behind", "ahead")
     )
-    fits = "pass -> pass BETWEEN nvl(behind.fraction, pass) AND nvl(ahead.fraction, pass)"
-    placed = join_back(points, ticks, [*keys, "tick"])
-    return placed.selectExpr("*", f"array_min(filter(passes, {fits})) AS fraction")
+    return join_back(points, ticks, [*keys, "tick"]).drop("tick")

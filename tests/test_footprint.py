@@ -5,20 +5,31 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pytest
+from pyspark.sql import DataFrame
 
 from punctual.functions.polyline import geodesic_lengths
-from punctual.operators import locate
+from punctual.operators import locate, matching, schedule, timetable
+from punctual.operators.planning import BROADCAST_LIMIT_SETTING
+from punctual.plans.catalog import all_queries
 from punctual.sources.dataset import open_dataset
 from tests.samples.corner_line import shape, trip
-from tests.support import write_tables
+from tests.support import rows_of, write_tables
+
+QUERIES = all_queries()
+
+
+def final_plan(result: DataFrame) -> str:
+    result.toArrow()
+    return result._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
 
 
 def test_a_line_is_copied_only_to_the_shards_that_its_trips_fill(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(locate, "TRIPS_PER_SHARD", 10)
     shapes = [vertex for n in range(20) for vertex in shape(f"s{n}", [(n, 50), (n, 51)])]
     trips = [trip(f"t{n}", f"s{n % 20}") for n in range(200)]
-    schedule = open_dataset(spark, write_tables(tmp_path, shapes=shapes, trips=trips)).schedule
-    lines = locate.shard_lines(schedule.lines, schedule.shaped_trips, ["trip_id"], ["shape_id"])
+    network = open_dataset(spark, write_tables(tmp_path, shapes=shapes, trips=trips)).schedule
+    lines = locate.shard_lines(network.lines, network.shaped_trips, ["trip_id"], ["shape_id"])
     assert lines.rows.count() == 20
 
 
@@ -52,3 +63,30 @@ def test_measuring_many_lines_takes_little_more_memory_than_they_do():
     tracemalloc.stop()
     assert peak < 2 * lines.nbytes
     assert lengths[80:90] == geodesic_lengths(lines[80:90])
+
+
+def test_matching_in_order_shuffles_pings_by_run_once(spark, awkward_folder):
+    plan = final_plan(QUERIES["match_pings_in_order"](spark, awkward_folder))
+    assert plan.count("Exchange hashpartitioning(trip_id") == 1
+
+
+def test_matching_is_the_same_across_batches_and_for_long_runs(
+    spark, settings, monkeypatch, awkward_folder
+):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 37})
+    in_one_pass = rows_of(QUERIES["match_pings_in_order"](spark, awkward_folder))
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 10_000, BROADCAST_LIMIT_SETTING: 0})
+    monkeypatch.setattr(matching, "LONG_SEQUENCE_ROWS", 3)
+    monkeypatch.setattr(schedule, "LONG_TRIP_CALLS", 5)
+    joined = rows_of(QUERIES["match_pings_in_order"](spark, awkward_folder))
+    assert sorted(joined, key=str) == sorted(in_one_pass, key=str)
+
+
+def test_short_trips_are_bracketed_without_a_total_order(
+    spark, settings, monkeypatch, awkward_folder
+):
+    broadcast = rows_of(QUERIES["untimed_call_times"](spark, awkward_folder))
+    settings({BROADCAST_LIMIT_SETTING: 0})
+    monkeypatch.setattr(timetable, "in_ranges", lambda *_: pytest.fail("all rows were sorted"))
+    sharded = rows_of(QUERIES["untimed_call_times"](spark, awkward_folder))
+    assert sharded and sorted(sharded, key=str) == sorted(broadcast, key=str)
