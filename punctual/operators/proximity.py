@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from punctual.functions.geo import cartesian_m, great_circle_m, is_on_earth
 from punctual.operators.graph import connected_components
-from punctual.operators.planning import computed_once, exprs, join_back, spread
+from punctual.operators.planning import computed_once, exprs, join_back
 from punctual.scratch import checkpoint
 
+PINGS_PER_TASK = 500_000
+
 _AXES = ("x", "y", "z")
 _CUBE = [f"cube_{axis}" for axis in _AXES]
 _MARGIN_M = 0.001
@@ -40,7 +42,8 @@ def nearest_stops(pings: DataFrame, stops: DataFrame, radius_m: float) -> DataFr
     """Per `ping_id`, the nearest `stop_id` within `radius_m` and its `distance_m`, or nulls.
 
     Stops at one position are reduced to their smallest id first, which also settles ties, so a
-    pile of stops at a placeholder position counts as a single candidate.
+    pile of stops at a placeholder position counts as a single candidate. Pings stream past the
+    stops of their cube, and are sorted only in tasks of about `PINGS_PER_TASK`.
     """
     sites = (
         stops.where(is_on_earth("stop_lon", "stop_lat"))
@@ -49,20 +52,28 @@ def nearest_stops(pings: DataFrame, stops: DataFrame, radius_m: float) -> DataFr
         .withColumns(cartesian_m("stop_lon", "stop_lat"))
     )
     position = ["vehicle_lon", "vehicle_lat"]
-    points = spread(pings, "ping_id").select("ping_id", *position)
-    points = points.withColumns(cartesian_m(*position))
-    candidates = _in_own_cube(points, radius_m).join(
-        _in_reachable_cubes(sites, radius_m).drop(*_AXES), _CUBE, "left"
+    points = pings.select("ping_id", *position).withColumns(cartesian_m(*position))
+    # Cubes that share a hash only add candidates that are too far away.
+    cube = F.xxhash64(*_CUBE).alias("cube")
+    reachable = _in_reachable_cubes(sites, radius_m).select(cube, "stop_id", "stop_lon", "stop_lat")
+    candidates = (
+        _in_own_cube(points, radius_m)
+        .select(cube, "ping_id", *position)
+        .join(reachable.hint("shuffle_hash"), "cube", "left")
     )
+    cores = pings.sparkSession.sparkContext.defaultParallelism
+    tasks = max(pings.count() // PINGS_PER_TASK + 1, cores)
     distance = F.when(
         F.col("stop_id").isNotNull() & is_on_earth(*position),
         great_circle_m(*position, "stop_lon", "stop_lat"),
     )
     return (
         candidates.select("*", computed_once(F.struct(distance.alias("distance_m"))))
+        .selectExpr("ping_id", "stop_id", f"if(distance_m <= {radius_m}, distance_m, NULL) near_m")
+        .repartition(tasks, "ping_id")
         .groupBy("ping_id")
-        .agg(F.expr(f"min(if(distance_m <= {radius_m}, struct(distance_m, stop_id), NULL)) best"))
-        .select("ping_id", "best.stop_id", "best.distance_m")
+        .agg(F.expr("min(if(near_m IS NULL, NULL, struct(near_m, stop_id))) AS best"))
+        .selectExpr("ping_id", "best.stop_id", "best.near_m AS distance_m")
     )
 
 

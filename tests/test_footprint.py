@@ -7,9 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from punctual.functions.polyline import geodesic_lengths
-from punctual.operators import locate, matching, schedule, timetable
+from punctual.operators import locate, matching, proximity, schedule, timetable
 from punctual.operators.planning import BROADCAST_LIMIT_SETTING
 from punctual.plans.catalog import all_queries
 from punctual.sources.dataset import open_dataset
@@ -90,3 +91,15 @@ def test_short_trips_are_bracketed_without_a_total_order(
     monkeypatch.setattr(timetable, "in_ranges", lambda *_: pytest.fail("all rows were sorted"))
     sharded = rows_of(QUERIES["untimed_call_times"](spark, awkward_folder))
     assert sharded and sorted(sharded, key=str) == sorted(broadcast, key=str)
+
+
+def test_more_pings_get_more_tasks_to_choose_their_nearest_stop(spark, monkeypatch):
+    monkeypatch.setattr(proximity, "PINGS_PER_TASK", 200, raising=False)
+    pings = spark.range(6000, numPartitions=1).selectExpr(
+        "id AS ping_id", "id / 1e6 AS vehicle_lon", "0D AS vehicle_lat"
+    )
+    stops = spark.sql("SELECT 'a' AS stop_id, 0D AS stop_lon, 0D AS stop_lat")
+    found = proximity.nearest_stops(pings, stops, 100).withColumn("task", F.spark_partition_id())
+    rows = found.toPandas()
+    assert len(rows) == 6000 and rows.task.value_counts().max() < 300
+    assert sorted(rows.ping_id[rows.stop_id == "a"]) == list(range(900))
