@@ -19,6 +19,7 @@ from punctual.operators.scoring import (
     LATE_SEC,
     RUN,
     SCORE_COLUMNS,
+    SCORING_INPUTS,
     TRIM_SEC,
     bracket_pings,
     lateness_micros,
@@ -277,7 +278,8 @@ def ping_drop_reasons(spark: SparkSession, data: Data, zone: str = DEFAULT_ZONE)
                     ELSE 'unknown_trip' END AS reason""",
         )
     )
-    bracketed = bracket_pings(data.pings, data.schedule, data.schedule.timed_calls, zone)
+    schedule, columns = data.schedule, (*SCORING_INPUTS, "vehicle_id")
+    bracketed = bracket_pings(data.pings, schedule, schedule.timed_calls, zone, columns=columns)
     located = with_lateness(bracketed, zone).selectExpr(
         "received_at",
         "vehicle_id",

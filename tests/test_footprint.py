@@ -14,7 +14,7 @@ from punctual.operators import locate, matching, proximity, schedule, timetable
 from punctual.operators.planning import BROADCAST_LIMIT_SETTING
 from punctual.plans.catalog import all_queries
 from punctual.sources.dataset import open_dataset
-from tests.samples.corner_line import shape, trip
+from tests.samples.corner_line import PINGS, calls, shape, trip
 from tests.support import rows_of, write_tables
 
 QUERIES = all_queries()
@@ -103,3 +103,12 @@ def test_more_pings_get_more_tasks_to_choose_their_nearest_stop(spark, monkeypat
     rows = found.toPandas()
     assert len(rows) == 6000 and rows.task.value_counts().max() < 300
     assert sorted(rows.ping_id[rows.stop_id == "a"]) == list(range(900))
+
+
+def test_many_calls_do_not_make_pings_shuffle_for_facts_about_trips(spark, settings, tmp_path):
+    settings({BROADCAST_LIMIT_SETTING: 1000, "spark.sql.autoBroadcastJoinThreshold": -1})
+    tables = {"trips": [trip("T1", "line")], "stop_times": calls("T1", ["a"] * 100, range(100))}
+    data = open_dataset(spark, write_tables(tmp_path, **tables, vehicle_positions=PINGS))
+    assert not data.schedule.is_small
+    plan = final_plan(data.schedule.attach(data.pings, data["trips"].select("trip_id"), "left"))
+    assert "hashpartitioning" not in plan
