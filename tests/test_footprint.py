@@ -1,6 +1,7 @@
 """What scoring shuffles and holds in memory as schedules and histories grow."""
 
 import importlib
+import re
 import tracemalloc
 
 import numpy as np
@@ -112,3 +113,13 @@ def test_many_calls_do_not_make_pings_shuffle_for_facts_about_trips(spark, setti
     assert not data.schedule.is_small
     plan = final_plan(data.schedule.attach(data.pings, data["trips"].select("trip_id"), "left"))
     assert "hashpartitioning" not in plan
+
+
+def test_comparing_periods_scores_once_and_groups_only_values_near_a_percentile(
+    spark, settings, awkward_folder
+):
+    settings({"spark.sql.debug.maxToStringFields": 100})
+    plan = final_plan(QUERIES["sql_period_comparison"](spark, awkward_folder))
+    by_value = re.findall(r"Aggregate\(keys=\[([^]]*\bus#[^]]*)]", plan)
+    assert by_value and all("rank#" in keys for keys in by_value)
+    assert len(re.findall(r"ArrowEvalPython .*vehicle_lon", plan)) == 1
