@@ -23,7 +23,7 @@ from punctual.operators.ordering import time_slice
 from punctual.operators.planning import exprs, join_back, spread
 from punctual.operators.schedule import Schedule
 from punctual.operators.scoring import RUN, SCORE_COLUMNS, score_pings
-from punctual.scratch import checkpoint
+from punctual.scratch import checkpoint, stage
 
 SPELL_SEC, SPELL_DEGREES = 1800, 0.04
 # A ping fits a trip if it is this near its shape, and by default no earlier or later than this.
@@ -77,8 +77,9 @@ def infer_trips(
         map_tile("vehicle_lon", "vehicle_lat", SPELL_DEGREES).alias("area"),
     )
     placed = unassigned.where(is_on_earth("vehicle_lon", "vehicle_lat")).withColumn("spell", spell)
-    candidates = _candidates(placed, schedule, dates, zone, window_sec)
-    tried = join_back(placed.drop("start_date"), candidates, ["spell"])
+    # Stored, because scoring in shards reads its input a second time to size them.
+    candidates = stage(_candidates(placed, schedule, dates, zone, window_sec), "candidates")
+    tried = placed.drop("start_date", "reported_route_id").join(candidates, "spell").drop("spell")
     offset = great_circle_m("vehicle_lon", "vehicle_lat", "line_lon", "line_lat")
     fitting = checkpoint(
         score_pings(tried, schedule, zone, timetable_in_order(schedule))

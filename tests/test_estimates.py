@@ -11,7 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from punctual.functions.simplify import vertices_to_keep
+from punctual.models import trip_inference
 from punctual.models.profiles import cluster_rows
+from punctual.operators.planning import BROADCAST_LIMIT_SETTING
 from punctual.operators.thinning import thin_shapes
 from punctual.plans.catalog import all_queries, statement
 from punctual.plans.learning.queries import CUTOFF
@@ -316,3 +318,25 @@ def test_hidden_trip_ids_are_recovered_and_foreign_vehicles_left_alone(spark, sa
     foreign = [row["ping_id"] for row in pings if row["vehicle_id"] not in own and row["trip_id"]]
     mistaken = sum(inferred.get(ping_id) is not None for ping_id in foreign)
     assert len(foreign) > 1000 and mistaken < 0.1 * len(foreign)
+
+
+def test_candidate_trips_are_searched_once_for_a_large_schedule(
+    spark, settings, monkeypatch, shuttle, tmp_path
+):
+    folder = write_tables(tmp_path, **shuttle, vehicle_positions=shuttle_pings(None, range(9)))
+    search, seen, found = trip_inference._candidates, spark.sparkContext.accumulator(0), []
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    def counted_search(*arguments):
+        found.append(search(*arguments))
+        return found[0].mapInArrow(count, found[0].schema)
+
+    settings({BROADCAST_LIMIT_SETTING: 0})
+    monkeypatch.setattr(trip_inference, "_candidates", counted_search)
+    inferred = QUERIES["infer_missing_trips"](spark, folder).collect()
+    assert [row.inferred_trip_id for row in inferred] == ["first"] * 9
+    assert seen.value == found[0].count() > 0
