@@ -378,7 +378,8 @@ def lateness_by_agency_zone(spark: SparkSession, data: Data) -> DataFrame:
     data = open_dataset(spark, data)
     routes = zoned_routes(data["routes"], data["agency"])
     zoned = data.schedule.shaped_trips.join(routes, "route_id")
-    scored = score_pings(data.pings, data.schedule, F.col("agency_timezone"), trips=zoned)
+    zone = F.col("agency_timezone")
+    scored = score_pings(data.pings, data.schedule, zone, trips=zoned, columns=SCORING_INPUTS)
     return lateness_distribution(trim(scored), ["route_id", "agency_id", "agency_timezone"])
 
 

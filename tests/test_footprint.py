@@ -67,6 +67,21 @@ def test_measuring_many_lines_takes_little_more_memory_than_they_do():
     assert lengths[80:90] == geodesic_lengths(lines[80:90])
 
 
+def test_a_shard_s_pings_are_scored_a_batch_at_a_time(spark, settings, monkeypatch, awkward_folder):
+    class OfOneBatch(locate.LineLookup):
+        def positions(self, rows, *rest):
+            if len(rows) > 37:
+                raise MemoryError(f"{len(rows)} points were held at once")
+            return super().positions(rows, *rest)
+
+    broadcast = rows_of(QUERIES["lateness_by_agency_zone"](spark, awkward_folder))
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 37, BROADCAST_LIMIT_SETTING: 0})
+    monkeypatch.setattr(locate, "LineLookup", OfOneBatch)
+    monkeypatch.setattr(locate, "POINTS_PER_LANE", 200)
+    sharded = rows_of(QUERIES["lateness_by_agency_zone"](spark, awkward_folder))
+    assert sharded and sorted(sharded, key=str) == sorted(broadcast, key=str)
+
+
 def test_matching_in_order_shuffles_pings_by_run_once(spark, awkward_folder):
     plan = final_plan(QUERIES["match_pings_in_order"](spark, awkward_folder))
     assert plan.count("Exchange hashpartitioning(trip_id") == 1
