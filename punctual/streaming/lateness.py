@@ -11,7 +11,7 @@ from punctual.jobs.increments import Totals
 from punctual.operators.percentiles import COMBINE_LATENESS_BINS, distribution_of, lateness_bins
 from punctual.operators.planning import exprs
 from punctual.operators.schedule import Schedule
-from punctual.operators.scoring import LATE_SEC, RUN, score_pings, trim
+from punctual.operators.scoring import LATE_SEC, RUN, SCORING_INPUTS, score_pings, trim
 from punctual.scratch import checkpoint
 from punctual.sources.store import Store
 from punctual.sources.warehouse import parts_in, utc_day
@@ -123,9 +123,9 @@ class DelayAlerts:
     polls: int = 3
 
     def merge(self, store: Store, pings: DataFrame) -> None:
-        keys = list(_ROUTE_RUN)
+        keys, columns = list(_ROUTE_RUN), (*SCORING_INPUTS, "vehicle_id")
         late_polls = checkpoint(
-            trim(score_pings(pings, self.schedule, self.zone))
+            trim(score_pings(pings, self.schedule, self.zone, columns=columns))
             .where(F.col("lateness_sec") > self.late_sec)
             .groupBy(*keys, "received_at")
             .agg(F.max("lateness_sec").alias("max_lateness_sec"))

@@ -14,7 +14,7 @@ from punctual.functions.polyline import geodesic_lengths
 from punctual.operators import locate, matching, proximity, schedule, timetable
 from punctual.operators.planning import BROADCAST_LIMIT_SETTING
 from punctual.plans.catalog import all_queries
-from punctual.sources.dataset import open_dataset
+from punctual.sources.dataset import ParquetFolder, open_dataset
 from tests.samples.corner_line import PINGS, calls, shape, trip
 from tests.support import rows_of, write_tables
 
@@ -82,6 +82,16 @@ def test_a_shard_s_pings_are_scored_a_batch_at_a_time(spark, settings, monkeypat
     assert sharded and sorted(sharded, key=str) == sorted(broadcast, key=str)
 
 
+def test_delay_alerts_send_no_unused_column_to_the_shards(spark, settings, awkward_folder):
+    broadcast = rows_of(QUERIES["stream_delay_alerts"](spark, awkward_folder))
+    settings({BROADCAST_LIMIT_SETTING: 0})
+    unreadable = F.raise_error(F.concat(F.lit("read the status of "), "vehicle_id")).cast("string")
+    pings = open_dataset(spark, awkward_folder).pings.withColumn("current_status", unreadable)
+    data = ParquetFolder(spark, awkward_folder, vehicle_positions=pings)
+    sharded = rows_of(QUERIES["stream_delay_alerts"](spark, data))
+    assert sharded and sorted(sharded, key=str) == sorted(broadcast, key=str)
+
+
 def test_matching_in_order_shuffles_pings_by_run_once(spark, awkward_folder):
     plan = final_plan(QUERIES["match_pings_in_order"](spark, awkward_folder))
     assert plan.count("Exchange hashpartitioning(trip_id") == 1
